@@ -75,6 +75,9 @@ class Entity:
     def clean_schema(self) -> str:
         return ", ".join(f"{field.name} {field.clean_type}" for field in self.fields)
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
 
 COLLECTORS = Entity(
     "collectors",

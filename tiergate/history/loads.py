@@ -1,7 +1,7 @@
 """What each load added to a table, and which load broke it.
 
-Ids are reduced to the load that first held them before anything is put in order, so the windows
-here run over one row per load.
+Ids are packed into words per load before anything is put in order, so no window here runs over more
+than about one row per load, however often an id occurs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.functions.fingerprints import content_fingerprint
+from tiergate.functions.id_sets import members, without, word
+from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.quality.reconcile import looks_doubled
 
@@ -22,15 +24,14 @@ RawTables = Mapping[Entity, DataFrame]
 
 def history(raw: RawTables) -> DataFrame:
     """Per table and load: its version, time, rows, files and new ids, and the table's size after."""
-    rows = _stamped_ids(raw)
-    files = rows.groupBy("table_name", "loaded_at", "origin").agg(F.count("*").alias("rows"))
-    first_loads = (
-        rows.where(F.col("id").isNotNull()).groupBy("table_name", "id").agg(F.min("loaded_at").alias("loaded_at"))
+    origins = union_all(
+        rows.select(*_load(entity), F.col(entity.feed.lineage_column).alias("origin"))
+        for entity, rows in raw.items()
     )
     loads = (
-        union_all([files, first_loads])
+        union_all([_sightings(raw), origins.distinct()])
         .groupBy("table_name", "loaded_at")
-        .agg(F.sum("rows").alias("rows_added"), F.count("origin").alias("files"), F.count("id").alias("new_ids"))
+        .agg(F.sum("rows").alias("rows_added"), F.count("origin").alias("files"), *_sums("new_ids"))
     )
     return loads.select(
         "table_name", _version(), *loads.columns[1:], _so_far("rows_added").alias("total_rows")
@@ -39,7 +40,8 @@ def history(raw: RawTables) -> DataFrame:
 
 def snapshot_counts(raw: RawTables, moment: datetime) -> DataFrame:
     """Per table: the version, rows and distinct ids at version 0, at `moment` and now."""
-    loads = with_placeholders(history(raw), "table_name", [entity.raw_table for entity in raw])
+    sizes = _sightings(raw).groupBy("table_name", "loaded_at").agg(*_sums("rows", "new_ids"))
+    loads = _with_empty_tables(sizes.select("*", _version()), raw)
     holds = {"version_0": F.col("version") == 0, "as_of": F.col("loaded_at") <= moment, "now": F.lit(True)}
     snapshots = [F.struct(F.lit(name).alias("snapshot"), test.alias("held")) for name, test in holds.items()]
 
@@ -51,7 +53,7 @@ def snapshot_counts(raw: RawTables, moment: datetime) -> DataFrame:
         .groupBy("table_name", "snapshot")
         .agg(
             F.max(held("version")).alias("version"),
-            F.sum(held("rows_added")).alias("row_count"),
+            F.sum(held("rows")).alias("row_count"),
             F.sum(held("new_ids")).alias("distinct_ids"),
         )
         .fillna(0, ["row_count", "distinct_ids"])
@@ -64,21 +66,8 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
     `duplicate`: an id occurs twice. `replay`: over half of a load's rows have an id from an earlier
     load. `doubled`: the rows per id reach the ratio at which the reconciliation warns.
     """
-    rows = _stamped_ids(raw)
-    sizes = rows.groupBy("table_name", "loaded_at").agg(F.count("*").alias("rows"), F.count("id").alias("keyed"))
-    first_loads = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy("table_name", "id", "loaded_at")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("table_name", "id")
-        .agg(F.min("loaded_at").alias("loaded_at"), F.min_by("copies", "loaded_at").alias("unseen"))
-    )
-    loads = (
-        union_all([sizes, first_loads])
-        .groupBy("table_name", "loaded_at")
-        .agg(*[F.sum(name).alias(name) for name in ("rows", "keyed", "unseen")], F.count("id").alias("new_ids"))
-        .fillna(0)
-    )
+    sightings = _sightings(raw, count_copies=True)
+    loads = sightings.groupBy("table_name", "loaded_at").agg(*_sums("rows", "keyed", "new_ids", "unseen"))
     has_null_id = (_so_far("rows") > _so_far("keyed")).cast("int")
     signs = {
         "duplicate": _so_far("keyed") > _so_far("new_ids"),
@@ -91,18 +80,15 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
         for sign in signs
         for column, suffix in (("version", "version"), ("loaded_at", "at"))
     ]
-    names = [entity.raw_table for entity in raw]
-    return with_placeholders(flagged, "table_name", names).groupBy("table_name").agg(*firsts)
+    return _with_empty_tables(flagged, raw).groupBy("table_name").agg(*firsts)
 
 
 def repeated_files(raw: RawTables) -> DataFrame:
     """Each loaded file whose rows had been loaded before, under any name, with the earliest such."""
     batches = union_all(
-        rows.groupBy(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.col(entity.load_column).alias("loaded_at"),
-            F.col(entity.feed.lineage_column).alias("source_file"),
-        ).agg(content_fingerprint([F.col(name) for name in entity.columns]).alias("content"))
+        rows.groupBy(*_load(entity), F.col(entity.feed.lineage_column).alias("source_file")).agg(
+            content_fingerprint([F.col(name) for name in entity.columns]).alias("content")
+        )
         for entity, rows in raw.items()
     )
     earliest_first = Window.partitionBy("table_name", "content").orderBy("loaded_at", "source_file")
@@ -116,16 +102,43 @@ def repeated_files(raw: RawTables) -> DataFrame:
     ).where(F.col("original_loaded_at") < F.col("loaded_at"))
 
 
-def _stamped_ids(raw: RawTables) -> DataFrame:
-    return union_all(
-        rows.select(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.col(entity.key).alias("id"),
-            F.col(entity.load_column).alias("loaded_at"),
-            F.col(entity.feed.lineage_column).alias("origin"),
-        )
-        for entity, rows in raw.items()
+def _sightings(raw: RawTables, count_copies: bool = False) -> DataFrame:
+    """Partial counts per table and load: `rows`, those `keyed` by an id, and `new_ids`.
+
+    `count_copies` adds `unseen`, the rows that hold a new id, at the price of one more shuffle.
+    """
+
+    def copies_of_ids(entity: Entity, rows: DataFrame) -> DataFrame:
+        ids = rows.select(typed_column(rows, entity, entity.key).alias("id"), entity.load_column)
+        counted = ids.groupBy(*ids.columns).count() if count_copies else ids.withColumn("count", F.lit(1))
+        return counted.select(*_load(entity), "id", F.col("count").alias("copies"))
+
+    words = (
+        union_all(copies_of_ids(entity, rows) for entity, rows in raw.items())
+        .groupBy("table_name", "loaded_at", word("id"), "copies")
+        .agg(members("id").alias("ids"), F.sum("copies").alias("rows"))
+    )
+    same_word = Window.partitionBy("table_name", "word").orderBy(F.unix_micros("loaded_at"))
+    seen_before = F.bit_or("ids").over(same_word.rangeBetween(Window.unboundedPreceding, -1))
+    counts = words.withColumns(
+        {
+            "keyed": F.when(F.isnull("word"), 0).otherwise(F.col("rows")),
+            "new_ids": F.coalesce(F.bit_count(without(F.col("ids"), seen_before)), F.lit(0)),
+        }
     )
+    return counts.withColumn("unseen", F.col("new_ids") * F.col("copies")) if count_copies else counts
+
+
+def _load(entity: Entity) -> list[Column]:
+    return [F.lit(entity.raw_table).alias("table_name"), F.col(entity.load_column).alias("loaded_at")]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _with_empty_tables(loads: DataFrame, raw: RawTables) -> DataFrame:
+    return with_placeholders(loads, "table_name", [entity.raw_table for entity in raw])
 
 
 def _version() -> Column:

@@ -30,8 +30,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def import_history(table: Table, raw: DataFrame, period: Column) -> None:
     """Replace a table by existing raw rows, with a folder for each numbered `period` of loads."""
-    balanced = raw.withColumn("label", period).hint("rebalance", "label")
-    table.point_to(raw.schema, list(table.stage_apart(balanced, F.col("label")).values()))
+    table.point_to(raw.schema, list(table.stage_apart(raw, period).values()))
 
 
 def restore(table: Table, entity: Entity, version: int) -> DataFrame:

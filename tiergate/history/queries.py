@@ -54,7 +54,8 @@ def compact_small_files(
 ) -> DataFrame:
     """The detail of bronze orders, stored load by load, before and after compaction."""
     table = Warehouse.at(spark, None).table(ORDERS.raw_table)
-    maintenance.import_history(table, Dataset(spark, data_dir).raw(ORDERS), F.unix_micros(ORDERS.load_column))
+    by_load = Dataset(spark, data_dir).raw(ORDERS).hint("rebalance", ORDERS.load_column)
+    maintenance.import_history(table, by_load, F.unix_micros(ORDERS.load_column))
     before = maintenance.table_detail(table, ORDERS).select(F.lit("before").alias("phase"), "*")
     maintenance.compact(table, target_bytes)
     return before.unionByName(maintenance.table_detail(table, ORDERS).withColumn("phase", F.lit("after")))

@@ -16,30 +16,27 @@ from tiergate.sources.delivery import Delivery, file_name
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
-# A number that the parser's detour through a double might change: very long, or a huge exponent.
-_LONG_NUMBER = r"[:,\[]\s*+-?[0-9.]++(?:(?<=[0-9.]{17})|[eE][+-]?[0-9]{3})"
-
 
 def as_received(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
-    """One row per line, losing nothing; the lines may be a batch or a stream.
+    """One row per line, with every value it holds; the lines may be a batch or a stream.
 
-    Business columns hold text, so `"n/a"` survives where a number belongs, and a number reads the
-    same quoted or not. Other fields go to the map `_extra`. `_line` keeps the text of a line that
-    is `_malformed`, repeats a field, or has a number with more digits than a double.
+    Business columns hold text, so `"n/a"` survives where a number belongs, and an integer reads the
+    same quoted or not. Other fields go to the map `_extra`. `_line` keeps the text of a line that is
+    `_malformed` or names a field twice. Unquoted fractions keep the precision of a double.
     """
     fields = F.col("fields")
-    repeats_a_field = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
-    keep_line = fields.isNull() | repeats_a_field | F.col("line").rlike(_LONG_NUMBER)
-    lineage = {"_source_file": F.col("source_file")} | _lineage(entity)
-    return with_fields(lines).select(
-        *[fields[name].alias(name) for name in entity.columns],
-        F.when(~repeats_a_field, F.map_filter(fields, lambda name, _: ~name.isin(entity.columns))).alias(
-            "_extra"
-        ),
+    parsed = with_fields(lines).withColumns({name: fields[name] for name in entity.columns})
+    # Nearly all lines have just the declared fields, and are spared the closer look.
+    has_more = F.size(fields) > _filled_values(entity)
+    extra = F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(entity.columns)))
+    repeats_a_field = has_more & (F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields))
+    audit = {entity.load_column: loaded_at, "_source_file": F.col("source_file")} | _lineage(entity)
+    return parsed.select(
+        *entity.columns,
+        F.when(F.size(extra) > 0, extra).alias("_extra"),
         fields.isNull().alias("_malformed"),
-        F.when(keep_line, F.col("line")).alias("_line"),
-        loaded_at.alias(entity.load_column),
-        *[value.alias(name) for name, value in lineage.items()],
+        F.when(fields.isNull() | repeats_a_field, F.col("line")).alias("_line"),
+        *[value.alias(name) for name, value in audit.items()],
     )
 
 

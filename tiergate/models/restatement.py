@@ -45,7 +45,7 @@ def touched_days(bronze_orders: DataFrame, bronze_payments: DataFrame, since: da
     )
     both_days = F.array(utc_day(F.coalesce("old", "new")["order_ts"]), utc_day("new.order_ts"))
     return (
-        _states(bronze_orders, ORDERS, since, "collector_id", "shop_id", "order_ts")
+        _states(bronze_orders, ORDERS, since, "order_ts")
         .join(repaid_orders, "order_id", "left")
         .where(is_touched | F.col("repaid"))
         .select(F.explode(both_days).alias("order_date"))
@@ -73,7 +73,6 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _states(raw: DataFrame, entity: Entity, since: datetime, *leading_columns: str) -> DataFrame:
-    earlier = (F.col(entity.load_column) < since).alias("earlier")
-    versions = typed_versions(raw, entity).select(entity.key, entity.load_column, *leading_columns, earlier)
+def _states(raw: DataFrame, entity: Entity, since: datetime, needed: str) -> DataFrame:
+    versions = typed_versions(raw, entity, [needed]).withColumn("earlier", F.col(entity.load_column) < since)
     return before_and_after(versions, entity.key, "earlier")

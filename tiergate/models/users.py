@@ -9,7 +9,7 @@ from tiergate.entities import REVIEWS
 from tiergate.functions.dates import utc_day
 from tiergate.models.revenue import TOTAL, or_zero
 from tiergate.models.usd_revenue import USD_TOTAL, convert_to_usd
-from tiergate.operators.current import greatest_per_key, typed_columns
+from tiergate.operators.current import greatest_per_key, typed_column
 from tiergate.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans, number_sessions
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -35,8 +35,7 @@ def weigh_raw_reviews(reviews_raw: DataFrame) -> DataFrame:
 
     Weights rank tied versions as their texts would, since any text is greater than none.
     """
-    typed = typed_columns(reviews_raw, REVIEWS)
-    key, user, rating = (typed[name].alias(name) for name in ("review_id", "user_id", "rating"))
+    key, user, rating = (typed_column(reviews_raw, REVIEWS, name) for name in REVIEWS.columns[:3])
     versions = reviews_raw.select(key, REVIEWS.load_column, user, rating, _review_weight())
     return greatest_per_key(versions, REVIEWS.key).select("user_id", "rating", "weight")
 

@@ -11,22 +11,21 @@ from tiergate.entities import Entity
 from tiergate.functions.casts import convert, normalize_text
 
 
-def typed_columns(raw: DataFrame, entity: Entity) -> dict[str, Column]:
-    """Every business column in its clean type, whether `raw` holds it as text or half typed."""
-    stored_types = dict(raw.dtypes)
-    columns = {}
-    for field in entity.fields:
-        value = convert(F.col(field.name), stored_types[field.name], field.clean_type)
-        columns[field.name] = normalize_text(value) if field.normalized else value
-    return columns
+def typed_column(raw: DataFrame, entity: Entity, name: str) -> Column:
+    """A business column in its clean type, whether `raw` holds it as text or half typed."""
+    field = entity.field(name)
+    value = convert(F.col(name), raw.schema[name].dataType.simpleString(), field.clean_type)
+    return (normalize_text(value) if field.normalized else value).alias(name)
 
 
-def typed_versions(raw: DataFrame, entity: Entity) -> DataFrame:
+def typed_versions(raw: DataFrame, entity: Entity, needed: Sequence[str] | None = None) -> DataFrame:
     """Every raw row, typed: the key, the load time, then the other business columns.
 
-    That is the order in which versions of one key are ranked.
+    That is the order in which versions of one key are ranked. Columns after the last `needed` one
+    cannot change which values win in those before it, so they are neither read nor shuffled.
     """
-    key, *values = (value.alias(name) for name, value in typed_columns(raw, entity).items())
+    last = max(entity.columns.index(name) for name in needed or entity.columns)
+    key, *values = (typed_column(raw, entity, name) for name in entity.columns[: last + 1])
     return raw.select(key, entity.load_column, *values)
 
 
@@ -45,13 +44,10 @@ def greatest_per_key(rows: DataFrame, key: str, **aggregated: Column) -> DataFra
 def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed row per id, from its latest load; within a load the greatest values win.
 
-    Naming `columns` returns only those and the key. Columns after the last of them cannot change
-    the outcome, so they are neither read nor shuffled.
+    Naming `columns` returns only those and the key.
     """
-    wanted = list(columns or entity.columns[1:])
-    last = max(entity.columns.index(name) for name in wanted)
-    versions = typed_versions(raw, entity).drop(*entity.columns[last + 1 :])
-    return greatest_per_key(versions, entity.key).select(entity.key, *wanted)
+    winners = greatest_per_key(typed_versions(raw, entity, columns), entity.key)
+    return winners.select(*dict.fromkeys([entity.key, *(columns or entity.columns)]))
 
 
 def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:

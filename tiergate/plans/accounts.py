@@ -15,7 +15,7 @@ from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert
 from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
 from tiergate.quality.gate import run_gate
-from tiergate.quality.suite import BAD_STATUSES, Report, bundled_suite
+from tiergate.quality.suite import BAD_STATUSES, bundled_suite
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.tables import WriteId

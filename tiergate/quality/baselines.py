@@ -11,7 +11,7 @@ from tiergate.entities import MONEY, ORDERS, REVIEWS, TRANSACTIONS, Entity
 from tiergate.functions.dates import utc_day
 from tiergate.models.revenue import SKETCH_PRECISION
 from tiergate.operators.clipping import clip_outliers
-from tiergate.operators.current import typed_columns
+from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import fill_calendar, union_all, with_placeholders
 from tiergate.operators.skew import frequent_values
 
@@ -113,7 +113,7 @@ def arrival_lags(raw: Mapping[Entity, DataFrame]) -> DataFrame:
         rows.select(
             F.lit(entity.raw_table).alias("table_name"),
             F.datediff(
-                utc_day(entity.load_column), utc_day(typed_columns(rows, entity)[EVENT_TIMES[entity]])
+                utc_day(entity.load_column), utc_day(typed_column(rows, entity, EVENT_TIMES[entity]))
             ).alias("lag_days"),
         )
         for entity, rows in raw.items()

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import MONEY, PAYABLE_STATUSES, PAYMENTS, TRANSACTIONS, Entity
+from tiergate.functions.id_sets import members, word
 from tiergate.models.revenue import TOTAL, or_zero, payments_per_order
 from tiergate.models.usd_revenue import convert_to_usd
-from tiergate.operators.current import greatest_per_key, typed_versions
+from tiergate.operators.current import greatest_per_key, typed_column, typed_versions
 from tiergate.operators.reshape import union_all, with_placeholders
 
 ONE_CENT = Decimal("0.01")
@@ -41,23 +42,21 @@ def revenue_conservation(
 def row_conservation(raw: Mapping[Entity, DataFrame], clean: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per raw table, whether its cleaned table has exactly one row for each non-null raw id."""
     ids = union_all(
-        typed_versions(rows, entity).select(
-            F.lit(entity.raw_table).alias("table_name"), F.col(entity.key).alias("id")
-        )
+        rows.select(F.lit(entity.raw_table), typed_column(rows, entity, entity.key)).toDF("table_name", "id")
         for entity, rows in raw.items()
     )
-    copies = ids.groupBy("table_name", "id").agg(F.count("*").alias("copies"))
+    words = ids.groupBy("table_name", word("id")).agg(F.count("*").alias("rows"), members("id").alias("ids"))
     sizes = [
         clean[entity].agg(F.count("*").alias("size")).withColumn("table_name", F.lit(entity.raw_table))
         for entity in raw
     ]
     return (
-        union_all([copies, *sizes])
+        union_all([words, *sizes])
         .groupBy("table_name")
         .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.sum(F.when(F.col("id").isNull(), F.col("copies"))).alias("null_id_rows"),
-            F.count("id").alias("distinct_ids"),
+            F.sum("rows").alias("raw_rows"),
+            F.sum(F.when(F.isnull("word"), F.col("rows"))).alias("null_id_rows"),
+            F.sum(F.bit_count("ids")).alias("distinct_ids"),
             F.max("size").alias("clean_rows"),
         )
         .fillna(0)

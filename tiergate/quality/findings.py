@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.entities import (
-    CARDS,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    REVIEWS,
-    TRANSACTIONS,
-    Entity,
-)
-from tiergate.operators.current import typed_columns
+from tiergate.entities import CARDS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TRANSACTIONS, Entity
+from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import union_all
+from tiergate.operators.skew import find_hot_keys
 from tiergate.sources.tables import Table
 
 # The allowed codes of each coded column.
@@ -37,20 +30,33 @@ NEVER_NEGATIVE = (
 )
 
 
-def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Each id with several raw rows: its `copies`, `loads` and `variants`, which is 1 for a replay."""
-    values = F.struct(*entity.columns[1:])
-    return (
-        raw.where(F.col(entity.key).isNotNull())
-        .groupBy(F.col(entity.key).alias("id"))
-        .agg(
+def repeated_keys(raw: DataFrame, entity: Entity, hot: Sequence | None = None) -> DataFrame:
+    """Each id with several raw rows: its `copies`, `loads` and `variants`, which is 1 for a replay.
+
+    Sorting an id's rows takes a third of the time of two distinct counts, but happens in one task.
+    So the `hot` ids, which are measured unless given, are counted instead.
+    """
+    if hot is None:
+        hot = find_hot_keys(raw, entity.key)[entity.key]
+    rows = raw.select(F.col(entity.key).alias("id"), entity.load_column, *entity.columns[1:]).dropna(subset="id")
+    is_hot, same_id = F.col("id").isin(list(hot)), Window.partitionBy("id")
+    found = (
+        rows.where(~is_hot)
+        .withColumn("copies", F.count("*").over(same_id))
+        .where(F.col("copies") > 1)
+        .withColumn("loads", F.dense_rank().over(same_id.orderBy(entity.load_column)))
+        .withColumn("variants", F.dense_rank().over(same_id.orderBy(*entity.columns[1:])))
+        .groupBy("id")
+        .agg(*[F.max(name).cast("bigint").alias(name) for name in ("copies", "loads", "variants")])
+    )
+    if hot:
+        counted = rows.where(is_hot).groupBy("id").agg(
             F.count("*").alias("copies"),
             F.count_distinct(entity.load_column).alias("loads"),
-            F.count_distinct(values).alias("variants"),
+            F.count_distinct(F.struct(*entity.columns[1:])).alias("variants"),
         )
-        .where(F.col("copies") > 1)
-        .select(F.lit(entity.raw_table).alias("table_name"), "*")
-    )
+        found = found.unionByName(counted.where(F.col("copies") > 1))
+    return found.select(F.lit(entity.raw_table).alias("table_name"), "*")
 
 
 def rows_with_nulls(clean: DataFrame, entity: Entity) -> DataFrame:
@@ -120,17 +126,16 @@ def _cast_columns(entity: Entity) -> list[str]:
 
 
 def _lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
-    typed = typed_columns(raw, entity)
     candidates = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.when(typed[name].isNull(), F.col(name).cast("string")).alias("raw_value"),
+            F.when(typed_column(raw, entity, name).isNull(), F.col(name).cast("string")).alias("raw_value"),
         )
         for name in _cast_columns(entity)
     ]
     return raw.select(
         F.lit(entity.raw_table).alias("table_name"),
-        typed[entity.key].alias("id"),
+        typed_column(raw, entity, entity.key).alias("id"),
         F.col(entity.load_column).alias("loaded_at"),
         F.inline(F.array(*candidates)),
     ).where(F.col("raw_value").isNotNull())

@@ -12,9 +12,8 @@ from tiergate.entities import CHILDREN, FOREIGN_KEYS, ORDERS, PARENTS, Entity, F
 from tiergate.functions.dates import utc_day
 from tiergate.operators.reshape import union_all
 from tiergate.operators.skew import HotKeys, lookup
-from tiergate.quality.checks import exceeds_percentage
+from tiergate.quality.checks import ParentMatches, exceeds_percentage
 from tiergate.session import concurrently
-from tiergate.sources.literals import literal_frame
 from tiergate.sources.warehouse import Warehouse
 
 Frames = Mapping[Entity, DataFrame]
@@ -42,29 +41,26 @@ def orphans(silver: Frames, hot: Mapping[Entity, HotKeys]) -> DataFrame:
 
 def orphan_rates(silver: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFrame:
     """Per foreign key, its orphans as a percentage of all rows, judged against its limit."""
-    values = union_all(_key_values(silver[child], child, child.clean_table) for child in CHILDREN)
-    counts = values.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))
-    known = union_all(_ids(silver[parent], parent, F.lit(True).alias("known")) for parent in PARENTS)
-    declared = literal_frame(
-        counts.sparkSession,
-        [(key.child.clean_table, key.column, limits[key]) for key in FOREIGN_KEYS],
-        "table_name string, column_name string, max_orphan_pct decimal(6,3)",
-    )
-    is_orphan = F.col("value").isNotNull() & F.col("known").isNull()
-    totals = (
-        union_all([counts.join(known, ["column_name", "value"], "left"), declared])
-        .groupBy("table_name", "column_name")
+    tables = {entity.clean_table: rows for entity, rows in silver.items()}
+    totals = union_all(
+        ParentMatches(key.child.clean_table, key.column, key.parent.clean_table, key.column)
+        .frame(tables)
         .agg(
-            F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.sum("rows").alias("total_rows"),
-            F.max("max_orphan_pct").alias("max_orphan_pct"),
+            F.lit(key.child.clean_table).alias("table_name"),
+            F.lit(key.column).alias("column_name"),
+            F.sum("orphan_rows").alias("orphan_rows"),
+            F.sum("row_count").alias("total_rows"),
+            F.lit(limit).cast("decimal(6,3)").alias("max_orphan_pct"),
         )
-        .fillna(0, ["orphan_rows", "total_rows"])
-    )
+        for key, limit in limits.items()
+    ).fillna(0, ["orphan_rows", "total_rows"])
     part, whole = F.col("orphan_rows"), F.col("total_rows")
     percentage = F.try_divide((part * 100).cast("decimal(18,0)"), whole.cast("decimal(18,0)"))
     return totals.select(
-        *totals.columns[:4],
+        "table_name",
+        "column_name",
+        part,
+        whole,
         percentage.cast("decimal(6,3)").alias("orphan_pct"),
         "max_orphan_pct",
         exceeds_percentage(part, whole, F.col("max_orphan_pct")).alias("failed"),
@@ -73,23 +69,9 @@ def orphan_rates(silver: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFr
 
 def parent_delays(bronze: Frames) -> DataFrame:
     """Per foreign key and load day: the rows whose parent came on a later day, or never."""
-    day = utc_day("_loaded_at")
-    values = union_all(
-        _key_values(bronze[child], child, child.raw_table, day.alias("load_date")) for child in CHILDREN
-    )
-    counts = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value", "load_date")
-        .agg(F.count("*").alias("rows"))
-    )
-    arrivals = (
-        union_all(_ids(bronze[parent], parent, day.alias("arrived")) for parent in PARENTS)
-        .groupBy("column_name", "value")
-        .agg(F.min("arrived").alias("arrived"))
-    )
-    wait, rows = F.datediff("arrived", "load_date"), F.col("rows")
+    wait, rows = F.col("wait"), F.col("count")
     return (
-        counts.join(arrivals, ["column_name", "value"], "left")
+        union_all(_waits(bronze, key) for key in FOREIGN_KEYS)
         .groupBy("table_name", "column_name", "load_date")
         .agg(
             F.sum(rows).alias("child_rows"),
@@ -151,14 +133,19 @@ def _is_orphan(key: str) -> Column:
     return F.col(key).isNotNull() & F.col(f"{key}_passes").isNull()
 
 
-def _key_values(rows: DataFrame, child: Entity, table_name: str, *also: Column) -> DataFrame:
-    """One row per row and foreign key, so that all keys are measured by one join."""
-    pairs = [
-        F.struct(F.lit(parent.key).alias("column_name"), F.col(parent.key).alias("value"))
-        for parent in parents_of(child)
-    ]
-    return rows.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*pairs)), *also)
-
-
-def _ids(rows: DataFrame, parent: Entity, *also: Column) -> DataFrame:
-    return rows.select(F.lit(parent.key).alias("column_name"), F.col(parent.key).alias("value"), *also)
+def _waits(bronze: Frames, key: ForeignKey) -> DataFrame:
+    """The `count` of child rows per value and load day, and the days they `wait` for the parent."""
+    counts = (
+        bronze[key.child]
+        .dropna(subset=key.column)
+        .groupBy(key.column, utc_day(key.child.load_column).alias("load_date"))
+        .count()
+    )
+    arrivals = bronze[key.parent].groupBy(key.column).agg(F.min(key.parent.load_column).alias("arrived"))
+    return counts.join(arrivals, key.column, "left").select(
+        F.lit(key.child.raw_table).alias("table_name"),
+        F.lit(key.column).alias("column_name"),
+        "load_date",
+        "count",
+        F.datediff(utc_day("arrived"), "load_date").alias("wait"),
+    )

@@ -76,14 +76,15 @@ def declared_check_suite(
 def counts_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bronze against silver row counts, logged: lost rows, invented rows and masked double loads."""
     data, log = Dataset(spark, data_dir), AuditLog(Warehouse.at(spark, target))
-    bronze, silver = data.raws(MARKETPLACE), data.currents(MARKETPLACE)
+    bronze, silver = data.raws(MARKETPLACE), {e: data.current(e, e.key) for e in MARKETPLACE}
     return run_reconciliation(bronze, silver, log, unique_name("run"), enforce=False).counts
 
 
 def rows_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table, proof that deduplication is the only loss of rows, and its size."""
     data = Dataset(spark, data_dir)
-    return conservation.row_conservation(data.raws(ENTITIES.values()), data.currents(ENTITIES.values()))
+    clean = {entity: data.current(entity, entity.key) for entity in ENTITIES.values()}
+    return conservation.row_conservation(data.raws(clean), clean)
 
 
 def revenue_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def cast_failures(spark: SparkSession, data_dir: str, target: str | None = None)
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated bronze id, telling plain repeats from conflicting versions."""
     data = Dataset(spark, data_dir)
-    return union_all(findings.repeated_keys(data.raw(entity), entity) for entity in MARKETPLACE)
+    return union_all(concurrently(spark, lambda e: findings.repeated_keys(data.raw(e), e), MARKETPLACE))
 
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,5 +274,5 @@ def _audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_keys(data: Dataset) -> dict[Entity, DataFrame]:
-    """The silver tables, those with foreign keys reduced to their keys."""
-    return {e: data.current(e, *[parent.key for parent in parents_of(e)]) for e in MARKETPLACE}
+    """The silver tables, reduced to their own and their foreign keys."""
+    return {e: data.current(e, e.key, *[parent.key for parent in parents_of(e)]) for e in MARKETPLACE}

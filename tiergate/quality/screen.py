@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiergate.functions.id_sets import bit, without, word
 from tiergate.operators.reshape import union_all
 from tiergate.operators.upsert import MAX_BROADCAST_KEYS
 from tiergate.sources.scratch import materialize
@@ -20,20 +21,16 @@ def screen_orphans(
 ) -> DataFrame:
     """Per child table, the integer keys that the parent lacks, with their number of rows.
 
-    Keys are packed into 64-bit words before the shuffle, which moves up to 64 times fewer rows than
-    a join where ids are dense. Unlike a Bloom filter this has no size limit and misses nothing. The
-    children are then scanned once more to count the rows of the keys left over.
+    The keys of all tables are compared as packed id sets. Unlike a Bloom filter these have no size
+    limit and miss nothing. The children are then scanned once more, to count the rows of the keys
+    that are left over.
     """
     keys = union_all(
         rows.select(F.lit(name).alias("table_name"), key) for name, rows in children.items()
     ).where(F.col(key).isNotNull())
-    both = union_all(
-        [
-            keys.select(_word(key), _bit(key).alias("used")),
-            parent.select(_word(key), _bit(key).alias("known")),
-        ]
-    )
-    unknown = F.bit_or("used").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("known"), F.lit(0))))
+    used = keys.select(word(key), bit(key).alias("used"))
+    both = union_all([used, parent.select(word(key), bit(key).alias("known"))])
+    unknown = without(F.bit_or("used"), F.bit_or("known"))
     words = both.groupBy("word").agg(unknown.alias("unknown")).where(F.col("unknown") != 0)
     words = materialize(words, "screen")
 
@@ -42,17 +39,9 @@ def screen_orphans(
         words = F.broadcast(words)
     else:
         counted = _sum_rows(counted, key)
-    suspects = counted.withColumn("word", _word(key)).join(words, "word")
-    return _sum_rows(suspects.where(F.col("unknown").bitwiseAND(_bit(key)) != 0), key)
+    suspects = counted.withColumn("word", word(key)).join(words, "word")
+    return _sum_rows(suspects.where(F.col("unknown").bitwiseAND(bit(key)) != 0), key)
 
 
 def _sum_rows(counted: DataFrame, key: str) -> DataFrame:
     return counted.groupBy("table_name", key).agg(F.sum("row_count").alias("row_count"))
-
-
-def _word(key: str) -> Column:
-    return F.shiftright(key, 6).alias("word")
-
-
-def _bit(key: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(63).cast("int"))

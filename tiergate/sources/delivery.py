@@ -1,12 +1,12 @@
 """A vendor delivery: JSON-lines files, one folder per entity.
 
-Two layouts are read. Vendors send plain files, `<root>/<folder>/<file>`. Spark writes a file in
-parts, so that no task has to hold all of it: `<root>/folder=<folder>/file=<file>/part-*`.
+A file is `<root>/<folder>/<file>`, or a folder of that name which holds it in parts. Spark writes
+the second kind, so that no task has to hold a whole file, and names the two levels `folder=<folder>`
+and `file=<file>`. Both spellings are read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,6 @@ LINES_PER_PART = 250_000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,6 +32,7 @@ class Delivery:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        self._root_segments = len(self.root.rstrip("/").split("/"))
 
     @classmethod
     def unpack(cls, lines: DataFrame, root: str) -> Delivery:
@@ -63,7 +63,7 @@ class Delivery:
         reader = self.spark.readStream.options(**_TEXT_OPTIONS, **ANY_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _non_blank(reader.text(path))
+        return self._non_blank(reader.text(path))
 
     def files(self, folders: Iterable[str] | None = None) -> DataFrame:
         """`folder`, `file_name` and `row_count` of every file, empty ones too."""
@@ -71,28 +71,31 @@ class Delivery:
         rows = self._rows(paths)
         counted = rows.groupBy("source_file").agg(F.count("*").alias("row_count"))
         listed = self.listing(rows).withColumn("row_count", F.lit(0))
+        folder = _name(F.split("source_file", "/")[self._root_segments], "folder=")
         return (
             counted.unionByName(listed)
-            .groupBy(self.folder_name().alias("folder"), file_name("source_file").alias("file_name"))
+            .groupBy(folder.alias("folder"), file_name("source_file").alias("file_name"))
             .agg(F.sum("row_count").alias("row_count"))
         )
 
     def listing(self, rows: DataFrame) -> DataFrame:
         """The `source_file` behind each part that `rows` scans, which shows files without rows too."""
         parts = literal_frame(self.spark, [(path,) for path in rows.inputFiles()], "path string")
-        return parts.select(_source_file(F.regexp_replace("path", ":///", ":/")))
-
-    def folder_name(self, source_file: str = "source_file") -> Column:
-        """The delivery folder that holds a file."""
-        depth = re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/").count("/")
-        segments = F.split(F.regexp_replace(source_file, _SCHEME_AND_HOST, ""), "/")
-        return _name(segments[depth + 1], "folder=")
+        return parts.select(self._source_file(F.regexp_replace("path", ":///", ":/")))
 
     def _rows(self, paths: list[str]) -> DataFrame:
         present = [path for path in paths if self._files.exists(path)]
         if not present:
             return empty_frame(self.spark, "source_file string, line string")
-        return _non_blank(self.spark.read.options(**_TEXT_OPTIONS).text(present))
+        return self._non_blank(self.spark.read.options(**_TEXT_OPTIONS).text(present))
+
+    def _non_blank(self, text: DataFrame) -> DataFrame:
+        lines = text.select(self._source_file(F.col("_metadata.file_path")), F.col("value").alias("line"))
+        return lines.where(is_row("line"))
+
+    def _source_file(self, path: Column) -> Column:
+        """The URI of the delivered file; for a file in parts, that of the folder holding them."""
+        return F.substring_index(path, "/", self._root_segments + 2).alias("source_file")
 
 
 def file_name(source_file: Column | str) -> Column:
@@ -100,18 +103,6 @@ def file_name(source_file: Column | str) -> Column:
     return _name(F.substring_index(source_file, "/", -1), "file=")
 
 
-def _non_blank(text: DataFrame) -> DataFrame:
-    lines = text.select(_source_file(F.col("_metadata.file_path")), F.col("value").alias("line"))
-    return lines.where(is_row("line"))
-
-
-def _source_file(path: Column) -> Column:
-    """The path of the delivered file; for a file in parts, that of the folder holding them."""
-    is_part = F.substring_index(path, "/", -2).startswith("file=")
-    parent = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-    return F.when(is_part, parent).otherwise(path).alias("source_file")
-
-
 def _name(segment: Column, prefix: str) -> Column:
     """Decode a URI segment, and a second time if Spark escaped it as a partition value."""
     name = _percent_decoded(segment)

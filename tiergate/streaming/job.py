@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiergate.operators.reshape import union_all
+from tiergate.operators.upsert import narrow_to_batch
 from tiergate.sources.tables import Table, WriteId
 
 
@@ -21,6 +23,7 @@ class StreamJob(ABC):
 
     def __init__(self, table: Table):
         self.table = table
+        self.checkpoint = f"{table.location}/_checkpoint"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -39,29 +42,25 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.location}/_checkpoint")
+            .writeStream.option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
             .start()
         )
 
     def _apply_once(self, batch: DataFrame, batch_number: int) -> None:
-        checkpoint = json.loads(self.table.files.read_text(f"{self.table.location}/_checkpoint/metadata"))
-        write_id = WriteId(checkpoint["id"], batch_number)
-        if self.table.has(write_id):
-            # The batch still has to be computed, or Spark would not advance its own state.
-            batch.write.format("noop").mode("append").save()
-        else:
+        stream_id = json.loads(self.table.files.read_text(f"{self.checkpoint}/metadata"))["id"]
+        write_id = WriteId(stream_id, batch_number)
+        if not self.table.has(write_id):
             self.apply(batch, write_id)
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream once, however long after the original a copy comes.
+def unseen_rows(batch: DataFrame, stored: DataFrame, narrowed_by: str) -> DataFrame:
+    """The different rows of a batch that are not stored yet; null equals null.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before
-    the shuffle, and a row is new exactly if the first batch that held it is also the latest.
+    The stored table is the only memory, so a copy is recognised however long after it comes. An
+    aggregation rather than an anti-join merges the copies of a row before the shuffle.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    known = narrow_to_batch(stored, batch, narrowed_by).withColumn("_stored", F.lit(True))
+    both = union_all([batch, known]).groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
+    return both.where(F.col("_stored") == 0).drop("_stored")

@@ -14,7 +14,7 @@ from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, first_seen
+from tiergate.streaming.job import StreamJob, unseen_rows
 
 
 class BronzeIngest(StreamJob):
@@ -53,12 +53,12 @@ class ReplayFilter(StreamJob):
         self.entity = entity
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        rows = first_seen(raw.select(*self.entity.columns))
+        rows = raw.select(*self.entity.columns)
         self.table.create(rows.schema)
         return rows
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.table.append(batch, write_id)
+        self.table.append(unseen_rows(batch, self.table.read(), self.entity.key), write_id)
 
 
 class SilverUpsert(StreamJob):

@@ -9,12 +9,12 @@ from tiergate.entities import MONEY, TRANSACTIONS
 from tiergate.functions.dates import utc_day
 from tiergate.models.revenue import or_zero
 from tiergate.models.usd_revenue import USD_TOTAL
-from tiergate.operators.current import before_and_after, greatest_per_key, typed_versions
+from tiergate.operators.current import before_and_after, greatest_per_key, typed_column, typed_versions
 from tiergate.operators.sessions import event_spans, merge_spans
 from tiergate.operators.upsert import UpsertTable, narrow_to_batch
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, first_seen
+from tiergate.streaming.job import StreamJob, unseen_rows
 
 
 class LiveDailyRevenue(StreamJob):
@@ -58,22 +58,28 @@ class LiveDailyRevenue(StreamJob):
 
 
 class LiveUserSessions(StreamJob):
-    """30-minute user sessions. A late event extends a stored session, or joins two into one."""
+    """30-minute user sessions. A late event extends a stored session, or joins two into one.
+
+    The job remembers the events it has counted, so that replays and corrected amounts add none.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.table("live_user_sessions"))
+        super().__init__(warehouse.table("session_events"))
+        self.table.create("transaction_id bigint, user_id bigint, transacted_at timestamp")
         self.sessions = UpsertTable(
-            self.table,
+            warehouse.table("live_user_sessions"),
             "user_id bigint, session_start timestamp, session_end timestamp, events bigint",
             lambda spans: merge_spans(spans, "user_id").drop("session_id"),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        events = typed_versions(raw, TRANSACTIONS).select("transaction_id", "user_id", "transacted_at")
-        return first_seen(events.dropna(subset=["user_id", "transacted_at"]))
+        return raw.select(*[typed_column(raw, TRANSACTIONS, name) for name in self.table.schema.names])
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.sessions.upsert(event_spans(batch, "user_id", "transacted_at"), write_id)
+        events = batch.dropna(subset=["user_id", "transacted_at"])
+        new = self.table.stage(unseen_rows(events, self.table.read(), TRANSACTIONS.key))
+        self.sessions.upsert(event_spans(self.table.read([new]), "user_id", "transacted_at"), write_id)
+        self.table.swap(events.schema, [], [new], write_id)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
