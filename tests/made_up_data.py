@@ -56,7 +56,14 @@ LOAD_TIMES = [
         "2024-06-07 06:00",
     )
 ]
-BAD_TIMES = ["", "n/a", "2024-02-30 10:00:00", "2024-3-5 1:02:03", "2024-03-05T10:00:00", "2024-03-05 24:00:00"]
+BAD_TIMES = [
+    "",
+    "n/a",
+    "2024-02-30 10:00:00",
+    "2024-3-5 1:02:03",
+    "2024-03-05T10:00:00",
+    "2024-03-05 24:00:00",
+]
 ODD_MONEY = [0.0, -3.5, -0.004, 1.005, 2.675, 99999999.99, 99999999.995, 1e12, float("inf"), float("nan")]
 TEXTS = {
     "handle": ["", "  ", "Ñandu", " ñandu ", "a3@example.test", *(f"handle{n}" for n in range(40))],
@@ -164,7 +171,11 @@ def _dirty_line(random: Random, entity: Entity) -> str | None:
 
 
 def _log_rows(random: Random) -> list[tuple]:
-    checks = [("unique", "silver_orders", "order_id"), ("orphans", "silver_orders", "collector_id"), ("n", "t", "")]
+    checks = [
+        ("unique", "silver_orders", "order_id"),
+        ("orphans", "silver_orders", "collector_id"),
+        ("n", "t", ""),
+    ]
     rows = []
     for _ in range(400):
         days = random.choice([*range(12), *range(24, 30)])

@@ -8,40 +8,101 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiergate.entities import ACCOUNTS, ENTITIES, MARKETPLACE, Entity
+from tiergate.entities import ACCOUNTS, ENTITIES, MARKETPLACE
 from tiergate.errors import JobError
 from tiergate.functions.dates import utc
 from tiergate.history import loads, maintenance, versions
-from tiergate.ingest.bronze import ingest_source, load_bronze
+from tiergate.ingest import bronze, manifest, schemas
+from tiergate.ingest.export import Export
 from tiergate.models.cleaned import rebuild_clean_table
 from tiergate.named_queries import named_queries
 from tiergate.plans.accounts import AccountsRun, Layers
 from tiergate.plans.marketplace import STEPS, MarketplaceRun
-from tiergate.quality.audit import AuditLog
+from tiergate.plans.model_build import build_models, model_checks
+from tiergate.quality import gate, log_reports
+from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
-from tiergate.quality.gate import run_gate
 from tiergate.quality.suite import Report, bundled_suite, parse_suite, select_stage
 from tiergate.session import build_session
 from tiergate.sources.dataset import read_rates
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.scratch import unique_name
-from tiergate.sources.tables import Table, WriteId
+from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 from tiergate.streaming.loads import ingest_new_files
 
+Job = Callable[[SparkSession, Namespace], None]
+
 SHOWN_ROWS = 200
 
+LOG_REPORTS = {
+    "not-clean": log_reports.not_clean,
+    "verdicts": log_reports.run_verdicts,
+    "trend": log_reports.daily_trend,
+    "drift": log_reports.weekly_drift,
+    "incidents": log_reports.incidents,
+    "baseline": log_reports.threshold_baseline,
+}
+
+
+def version_or_time(text: str) -> int | datetime:
+    return int(text) if text.isdigit() else utc(text)
+
 
+OPTIONS = {
+    "entity": {"choices": ENTITIES},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "report": {"choices": LOG_REPORTS},
+    "--as-of": {"required": True, "type": version_or_time, "help": "a version number or a UTC time"},
+    "--check-manifest": {"action": "store_true", "help": "also hold the files against the manifest"},
+    "--data": {"required": True, "help": "folder of raw Parquet tables"},
+    "--keep-failures": {"action": "store_true", "help": "store what offends in failures_<check> tables"},
+    "--keep-loads": {"action": "store_true", "help": "add to bronze instead of replacing it"},
+    "--keep-null-keys": {"action": "store_true", "help": "keep all rows without an id, not just one"},
+    "--landing": {"required": True, "help": "folder with one folder of JSON-lines files per entity"},
+    "--lookback-days": {"type": int, "help": "update the mart from so many days before its latest day"},
+    "--min-age-days": {"type": float, "default": 7, "help": "spare folders that may still be in use"},
+    "--output": {"help": "new folder for the whole result as Parquet; otherwise its start is shown"},
+    "--rates": {"required": True, "help": "Parquet list of currency and rate_to_usd"},
+    "--run-id": {"help": "give the same id again to resume a run; a new one by default"},
+    "--schema": {"help": "catalog schema in which to keep SQL views of the tables, created if absent"},
+    "--schema-prefix": {"default": "", "help": "put before the schema names bronze, silver and gold"},
+    "--skip-gate": {"action": "store_true", "help": "end with the candidate mart, unpublished"},
+    "--stage": {"help": "run only the checks of this stage"},
+    "--stop-before": {"nargs": "+", "choices": STEPS, "default": (), "metavar": "STEP"},
+    "--suite": {"help": "a .toml file of checks, or the name of a bundled suite"},
+    "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES},
+    "--to": {"required": True, "help": "folder below which a new delivery folder is made"},
+    "--version": {"required": True, "type": int},
+    "--warehouse": {"required": True, "help": "folder of the stored tables"},
+}
+
+COMMANDS: dict[Job, list[str]] = {}
+
+
+def command(options: str) -> Callable[[Job], Job]:
+    """Make a function a subcommand that takes these `OPTIONS`; its docstring is the help text."""
+
+    def register(job: Job) -> Job:
+        COMMANDS[job] = options.split()
+        return job
+
+    return register
+
+
+@command(
+    "--landing --warehouse --schema --run-id --suite --skip-gate --keep-loads --check-manifest --stop-before"
+)
 def marketplace_run(spark: SparkSession, args: Namespace) -> None:
     """Load a marketplace delivery, clean and check it, and publish the revenue mart."""
     run = MarketplaceRun(
         Delivery(spark, args.landing),
-        Warehouse(spark, args.warehouse, args.schema),
+        _warehouse(spark, args),
         args.run_id,
         checks=_suite(args.suite or "marketplace"),
         skip_gate=args.skip_gate,
@@ -49,128 +110,185 @@ def marketplace_run(spark: SparkSession, args: Namespace) -> None:
         check_manifest=args.check_manifest,
         stop_before=args.stop_before,
     )
-    _show_report(spark, run.run().report)
+    _conclude(spark, run.run().report)
 
 
+@command("--landing --warehouse --rates --schema-prefix --run-id --suite --lookback-days")
 def accounts_run(spark: SparkSession, args: Namespace) -> None:
     """Ingest users, reviews and transactions, build and verify the models, and publish or alert."""
-    layers = Layers.create(spark, args.warehouse, args.schema_prefix)
-    delivery, rates = Delivery(spark, args.landing), read_rates(spark, args.rates)
-    run = AccountsRun(delivery, rates, layers, args.run_id, _suite(args.suite or "accounts"))
-    _show_report(spark, run.run().report)
+    run = AccountsRun(
+        Delivery(spark, args.landing),
+        read_rates(spark, args.rates),
+        Layers.create(spark, args.warehouse, args.schema_prefix),
+        args.run_id,
+        checks=_suite(args.suite or "accounts"),
+        lookback_days=args.lookback_days,
+    )
+    _conclude(spark, run.run().report)
 
 
+@command("--landing --warehouse --check-manifest")
+def check_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Count the files and rows of a marketplace delivery, and fail unless it is complete."""
+    delivery = Delivery(spark, args.landing)
+    manifest.delivery_status(delivery, MARKETPLACE).show()
+    manifest.require_delivered(delivery, MARKETPLACE)
+    if args.check_manifest:
+        manifest.require_manifest_match(delivery, _warehouse(spark, args))
+
+
+@command("entity --landing --warehouse --schema --keep-loads --run-id")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Land one entity's folder in its bronze table, exactly as received."""
-    delivery, warehouse = Delivery(spark, args.landing), Warehouse(spark, args.warehouse)
-    load_bronze(delivery, ENTITIES[args.entity], warehouse, args.keep_loads, WriteId(args.run_id))
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    delivery = Delivery(spark, args.landing)
+    manifest.require_delivered(delivery, [entity])
+    bronze.load_bronze(delivery, entity, warehouse, args.keep_loads, WriteId(args.run_id))
+    warehouse.expose([entity.raw_table])
 
 
+@command("entity --landing --warehouse --schema --run-id")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append one entity's folder to its fixed-schema raw table."""
-    delivery, warehouse = Delivery(spark, args.landing), Warehouse(spark, args.warehouse)
-    ingest_source(delivery, ENTITIES[args.entity], warehouse, WriteId(args.run_id))
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    bronze.ingest_source(Delivery(spark, args.landing), entity, warehouse, WriteId(args.run_id))
+    warehouse.expose([entity.raw_table])
+
+
+@command("--landing --warehouse --schema --run-id --output")
+def append_files(spark: SparkSession, args: Namespace) -> None:
+    """Append the marketplace files that fit their table's schema, and list those that do not."""
+    warehouse, delivery = _warehouse(spark, args), Delivery(spark, args.landing)
+    verdicts = schemas.append_conforming_files(delivery, MARKETPLACE, warehouse, args.run_id)
+    warehouse.expose(entity.raw_table for entity in MARKETPLACE)
+    _hand_over(verdicts.where("NOT accepted"), args)
 
 
+@command("--landing --warehouse --schema")
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Stream every file that has not been loaded yet into bronze, exactly once."""
-    ingest_new_files(Delivery(spark, args.landing), MARKETPLACE + ACCOUNTS, Warehouse(spark, args.warehouse))
+    warehouse = _warehouse(spark, args)
+    ingest_new_files(Delivery(spark, args.landing), MARKETPLACE + ACCOUNTS, warehouse)
+    warehouse.expose(entity.raw_table for entity in MARKETPLACE + ACCOUNTS)
 
 
+@command("entity --warehouse --schema --keep-null-keys")
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one entity's cleaned table from its raw table."""
-    table, entity = _raw_table(spark, args)
-    rebuild_clean_table(table.read(), entity, Warehouse(spark, args.warehouse))
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    rebuild_clean_table(warehouse[entity.raw_table], entity, warehouse, keep_null_keys=args.keep_null_keys)
+    warehouse.expose([entity.clean_table])
 
 
+@command("--warehouse --rates --schema-prefix --suite --lookback-days")
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the models of an accounts warehouse; a failed check halts only the branch below it."""
+    layers = Layers.create(spark, args.warehouse, args.schema_prefix)
+    sources = layers.sources(read_rates(spark, args.rates))
+    checks = model_checks(_suite(args.suite or "accounts"))
+    built = build_models(sources, layers.silver, checks, lookback_days=args.lookback_days)
+    layers.expose()
+    built.summary().show()
+    built.report.raise_on_failure()
+
+
+@command("--warehouse --schema --run-id")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the row counts of the stored bronze and silver tables, and log the results."""
+    warehouse = _warehouse(spark, args)
+    raw = {entity: warehouse[entity.raw_table] for entity in MARKETPLACE}
+    cleaned = {entity: warehouse[entity.clean_table] for entity in MARKETPLACE}
+    report = gate.run_reconciliation(raw, cleaned, AuditLog(warehouse), args.run_id, enforce=False).report
+    warehouse.expose([LOG_TABLE])
+    _conclude(spark, report)
+
+
+@command("--warehouse --schema --suite --stage --run-id --keep-failures")
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run a suite of checks, or one stage of it, on a warehouse's tables and log the results."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     checks = select_stage(_suite(args.suite or "marketplace"), args.stage)
-    report = run_gate(checks, warehouse, AuditLog(warehouse), args.run_id, enforce=False)
-    _show_report(spark, report)
-    report.raise_on_failure()
+    report = gate.run_gate(checks, warehouse, AuditLog(warehouse), args.run_id, enforce=False)
+    kept = gate.store_failures(checks, report, warehouse, warehouse) if args.keep_failures else []
+    warehouse.expose([LOG_TABLE, *kept])
+    _conclude(spark, report)
+
 
+@command("report --warehouse --output")
+def log(spark: SparkSession, args: Namespace) -> None:
+    """Report on a warehouse's audit log."""
+    _hand_over(LOG_REPORTS[args.report](_warehouse(spark, args)[LOG_TABLE]), args)
 
+
+@command("entity --warehouse --output")
 def history(spark: SparkSession, args: Namespace) -> None:
     """List the loads of a raw table, with their version numbers."""
-    table, entity = _raw_table(spark, args)
-    _deliver(loads.history({entity: table.read()}).orderBy("version", ascending=False), args)
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    _hand_over(loads.history({entity: warehouse[entity.raw_table]}).orderBy("version", ascending=False), args)
 
 
+@command("entity --warehouse --as-of --output")
 def read(spark: SparkSession, args: Namespace) -> None:
     """Read a raw table as of a version number or a moment."""
-    table, entity = _raw_table(spark, args)
-    _deliver(versions.as_of(table.read(), entity, args.as_of), args)
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    _hand_over(versions.as_of(warehouse[entity.raw_table], entity, args.as_of), args)
 
 
+@command("entity --warehouse --schema --version")
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Take a raw table back to an earlier version."""
-    maintenance.restore(*_raw_table(spark, args), args.version)
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    maintenance.restore(warehouse.table(entity.raw_table), entity, args.version)
+    warehouse.expose([entity.raw_table])
+
 
+@command("entity --warehouse")
+def detail(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows, loads, files and bytes of a raw table."""
+    entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
+    maintenance.table_detail(warehouse.table(entity.raw_table), entity).show()
 
+
+@command("--warehouse --schema --target-bytes")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the small files of a raw table, and show its detail before and after."""
-    table, entity = _raw_table(spark, args)
-    before = maintenance.table_detail(table, entity)
-    maintenance.compact(table, args.target_bytes)
-    before.unionByName(maintenance.table_detail(table, entity)).show()
+    """Rewrite the small files of a warehouse's raw tables and of its audit log."""
+    warehouse = _warehouse(spark, args)
+    appended_to = [*(entity.raw_table for entity in ENTITIES.values()), LOG_TABLE]
+    for name in appended_to:
+        maintenance.compact(warehouse.table(name), args.target_bytes)
+    warehouse.expose(appended_to)
 
 
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of raw Parquet tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+@command("--warehouse --min-age-days")
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table reads any more. Removing them is left to you."""
+    for folder in maintenance.unused_folders(_warehouse(spark, args), timedelta(days=args.min_age_days)):
+        print(folder)
 
 
-_OPTIONS = {
-    "entity": {"choices": ENTITIES},
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "--as-of": {"required": True, "type": lambda text: _version_or_moment(text), "help": "version or UTC time"},
-    "--check-manifest": {"action": "store_true", "help": "also hold the files against the manifest"},
-    "--data": {"required": True, "help": "folder of raw Parquet tables"},
-    "--keep-loads": {"action": "store_true", "help": "add to bronze instead of replacing it"},
-    "--landing": {"required": True, "help": "folder with one folder of JSON-lines files per entity"},
-    "--output": {"help": "new folder for the whole result as Parquet; otherwise its start is shown"},
-    "--rates": {"required": True, "help": "Parquet list of currency and rate_to_usd"},
-    "--run-id": {"help": "give the same id again to resume a run; a new one by default"},
-    "--schema": {"required": True, "help": "catalog schema for the SQL views, created if absent"},
-    "--schema-prefix": {"default": "", "help": "put before the schema names bronze, silver and gold"},
-    "--skip-gate": {"action": "store_true", "help": "end with the candidate mart, unpublished"},
-    "--stage": {"help": "run only the checks of this stage"},
-    "--stop-before": {"nargs": "+", "choices": STEPS, "default": (), "metavar": "STEP"},
-    "--suite": {"help": "a .toml file of checks, or the name of a bundled suite"},
-    "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES},
-    "--version": {"required": True, "type": int},
-    "--warehouse": {"required": True, "help": "folder of the stored tables"},
-}
+@command("entity --warehouse --to")
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a cleaned table as a JSON-lines delivery, and print the folder it is in."""
+    entity, delivery = ENTITIES[args.entity], Export(spark, args.to)
+    delivery.write(entity, _warehouse(spark, args)[entity.clean_table])
+    print(delivery.root)
 
-_COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    marketplace_run: [
-        *("--landing", "--warehouse", "--schema", "--run-id", "--suite"),
-        *("--skip-gate", "--keep-loads", "--check-manifest", "--stop-before"),
-    ],
-    accounts_run: ["--landing", "--warehouse", "--rates", "--schema-prefix", "--run-id", "--suite"],
-    load: ["entity", "--landing", "--warehouse", "--keep-loads", "--run-id"],
-    ingest: ["entity", "--landing", "--warehouse", "--run-id"],
-    catch_up: ["--landing", "--warehouse"],
-    clean: ["entity", "--warehouse"],
-    check: ["--warehouse", "--suite", "--stage", "--run-id"],
-    history: ["entity", "--warehouse", "--output"],
-    read: ["entity", "--warehouse", "--as-of", "--output"],
-    restore: ["entity", "--warehouse", "--version"],
-    compact: ["entity", "--warehouse", "--target-bytes"],
-    query: ["name", "--data", "--output"],
-}
+
+@command("name --data --output")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of raw Parquet tables."""
+    _hand_over(named_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tiergate", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job, options in _COMMANDS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, options in COMMANDS.items():
+        name = job.__name__.replace("_", "-")
+        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(job=job, run_id=unique_name("run"))
+            subcommand.add_argument(option, **OPTIONS[option])
+        subcommand.set_defaults(job=job, run_id=unique_name("run"), schema=None)
     return parser
 
 
@@ -184,26 +302,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _suite(name: str) -> list[Check]:
-    return parse_suite(Path(name).read_text("utf-8")) if name.endswith(".toml") else bundled_suite(name)
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse, args.schema)
+    warehouse.create_schema()
+    return warehouse
 
 
-def _version_or_moment(text: str) -> int | datetime:
-    return int(text) if text.isdigit() else utc(text)
-
-
-def _raw_table(spark: SparkSession, args: Namespace) -> tuple[Table, Entity]:
-    entity = ENTITIES[args.entity]
-    return Warehouse(spark, args.warehouse).table(entity.raw_table), entity
+def _suite(name: str) -> list[Check]:
+    return parse_suite(Path(name).read_text("utf-8")) if name.endswith(".toml") else bundled_suite(name)
 
 
-def _show_report(spark: SparkSession, report: Report) -> None:
+def _conclude(spark: SparkSession, report: Report) -> None:
+    """Show every result and the verdict, and end the job if a check failed."""
     results = report.frame(spark).select("stage", "kind", "table_name", "column_name", "status", "message")
     results.show(len(report.results), truncate=80)
     print(f"verdict: {report.verdict}")
+    report.raise_on_failure()
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-MONEY = "decimal(10,2)"
+from tiergate.functions.money import MONEY
 
 # Order statuses for which money is due.
 PAYABLE_STATUSES = ("completed", "shipped", "returned")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiergate.functions.money import MONEY, to_money
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INTEGER = r"[+-]?[0-9]+"
 
@@ -38,6 +40,8 @@ def convert(value: Column, source_type: str, target_type: str) -> Column:
         return value
     if source_type == "string":
         return parse(value, target_type)
+    if (source_type, target_type) == ("double", MONEY):
+        return to_money(value)
     return value.try_cast(target_type)
 
 

@@ -74,7 +74,7 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
         "replay": (F.col("keyed") - F.col("unseen")) * 2 > F.col("rows"),
         "doubled": looks_doubled(_so_far("rows"), _so_far("new_ids") + has_null_id),
     }
-    flagged = loads.select("table_name", "loaded_at", _version(), *[s.alias(name) for name, s in signs.items()])
+    flagged = loads.withColumns({"version": _version(), **signs})
     firsts = [
         F.min(F.when(F.col(sign), F.col(column))).alias(f"{sign}_{suffix}")
         for sign in signs

@@ -1,7 +1,7 @@
 """Upkeep of stored tables: importing a history, restoring a version, and compacting small files.
 
 Each job switches readers in one step at its end, so one that stops midway has changed nothing and
-can simply be run again.
+can simply be run again. Only names and sizes of files are collected, as for any scan.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import posixpath
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,9 +24,11 @@ from tiergate.history.versions import in_version
 from tiergate.operators.reshape import union_all
 from tiergate.session import concurrently
 from tiergate.sources.literals import empty_frame
-from tiergate.sources.tables import Table
+from tiergate.sources.tables import POINTER_FOLDER, ROWS_FOLDER, Table
+from tiergate.sources.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# What Spark gives one task to read.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def import_history(table: Table, raw: DataFrame, period: Column) -> None:
@@ -68,7 +71,9 @@ def table_detail(table: Table, entity: Entity) -> DataFrame:
     """One row on a raw table as it is now: rows, distinct rows, loads, files and bytes."""
     rows = table.read()
     copies = rows.groupBy(*_comparable(rows)).agg(F.count("*").alias("copies"))
-    loads = copies.groupBy(entity.load_column).agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct"))
+    loads = copies.groupBy(entity.load_column).agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("distinct")
+    )
     return (
         union_all([loads, data_files(table)])
         .agg(
@@ -103,6 +108,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     table.swap(rows.schema, list(affected), [*large, compacted])
 
 
+def unused_folders(warehouse: Warehouse, min_age: timedelta) -> list[str]:
+    """The folders of superseded or abandoned writes that are at least `min_age` old.
+
+    Publishing shares folders between tables, so those of neighbouring warehouses count as users
+    too. The age has to exceed that of any job that may still be reading or writing.
+    """
+    files, newest = warehouse.files, datetime.now(timezone.utc) - min_age
+    pointers = files.matches(f"{posixpath.dirname(warehouse.root)}/*/*/{POINTER_FOLDER}")
+    tables = [Table(warehouse.spark, posixpath.dirname(folder)) for folder in pointers]
+    used = [path for table in tables for path in table.paths]
+    return [
+        folder
+        for folder in files.matches(f"{warehouse.root}/*/{ROWS_FOLDER}_*")
+        if not any(path.startswith(folder) for path in used) and files.modified_at(folder) <= newest
+    ]
+
+
 def _paths_holding(paths: Sequence[str], files: Iterable[str]) -> list[str]:
     """Those of a table's folders and files that are, or contain, one of these files."""
     places = {place for path in files for place in (path, posixpath.dirname(path))}

@@ -43,7 +43,7 @@ def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_before_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of bronze payments, restored to the last version before their double load."""
-    table = Warehouse.at(spark, None).table(PAYMENTS.raw_table)
+    table = Warehouse.scratch(spark).table(PAYMENTS.raw_table)
     period = period_number(PAYMENTS.load_column, DAYS_PER_IMPORTED_FOLDER * SECONDS_PER_DAY)
     maintenance.import_history(table, Dataset(spark, data_dir).raw(PAYMENTS), period)
     return maintenance.undo_double_load(table, PAYMENTS)
@@ -53,7 +53,7 @@ def compact_small_files(
     spark: SparkSession, data_dir: str, target_bytes: int = maintenance.TARGET_FILE_BYTES
 ) -> DataFrame:
     """The detail of bronze orders, stored load by load, before and after compaction."""
-    table = Warehouse.at(spark, None).table(ORDERS.raw_table)
+    table = Warehouse.scratch(spark).table(ORDERS.raw_table)
     by_load = Dataset(spark, data_dir).raw(ORDERS).hint("rebalance", ORDERS.load_column)
     maintenance.import_history(table, by_load, F.unix_micros(ORDERS.load_column))
     before = maintenance.table_detail(table, ORDERS).select(F.lit("before").alias("phase"), "*")

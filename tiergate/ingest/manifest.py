@@ -13,9 +13,10 @@ from tiergate.functions.json_lines import json_type, with_fields
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
-from tiergate.sources.tables import Table
+from tiergate.sources.warehouse import Warehouse
 
 MANIFEST_FOLDER = "manifest"
+REPORT_TABLE = "manifest_report"
 MANIFEST_FIELDS = {"folder": "string", "file_name": "string", "rows": "bigint"}
 
 
@@ -68,8 +69,9 @@ def compare_with_manifest(delivery: Delivery) -> DataFrame:
     )
 
 
-def require_manifest_match(delivery: Delivery, report: Table) -> None:
-    """Store the whole comparison in `report`, then raise `DeliveryRejected` if a file is not ok."""
+def require_manifest_match(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Store the comparison as `manifest_report`, then raise `DeliveryRejected` if a file is not ok."""
+    report = warehouse.table(REPORT_TABLE)
     problems = report.replace(compare_with_manifest(delivery)).where(F.col("status") != "ok")
     counts = sorted(problems.groupBy("status").count().collect())
     if counts:

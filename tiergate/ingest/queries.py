@@ -43,7 +43,7 @@ def bronze_load(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered users, reviews and transactions appended to copies of their raw tables."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, None)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     delivery = data.delivery(ACCOUNTS)
 
     def ingest(entity: Entity) -> DataFrame:
@@ -56,7 +56,7 @@ def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_enforced_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file appended to a fixed-schema table, or rejected whole."""
-    delivery, warehouse = Dataset(spark, data_dir).delivery(MARKETPLACE), Warehouse.at(spark, None)
+    delivery, warehouse = Dataset(spark, data_dir).delivery(MARKETPLACE), Warehouse.scratch(spark)
     verdicts = schemas.append_conforming_files(delivery, MARKETPLACE, warehouse, unique_name("run"))
     return schemas.with_stored_rows(verdicts, MARKETPLACE, warehouse)
 

@@ -32,7 +32,8 @@ def infer_fields(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     lines = union_all(delivery.rows(e.name).select(F.lit(e.name).alias("folder"), "line") for e in entities)
     names = F.explode_outer(F.array_distinct(F.map_keys("fields")))
     values = with_fields(lines, "variant").select("folder", "fields", names.alias("field_name"))
-    by_type = values.groupBy("folder", "field_name", json_type(F.col("fields")[F.col("field_name")]).alias("type"))
+    value_type = json_type(F.col("fields")[F.col("field_name")])
+    by_type = values.groupBy("folder", "field_name", value_type.alias("type"))
     counts = by_type.agg(F.count("field_name").alias("lines")).where(F.col("lines") > 0)
 
     types, lines_with = F.sort_array(F.collect_set("type")), F.col("lines")
@@ -57,7 +58,7 @@ def judge_files(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     rows = []
     for entity in entities:
         lines = delivery.rows(entity.name)
-        judged = with_fields(lines, "variant").select("source_file", "line", _problem(entity).alias("problem"))
+        judged = with_fields(lines, "variant").withColumn("problem", _problem(entity)).drop("fields")
         rows.append(union_all([judged, delivery.listing(lines)]).withColumn("entity", F.lit(entity.name)))
     by_problem = (
         union_all(rows).groupBy("entity", "source_file", "problem").agg(F.count("line").alias("lines"))
@@ -92,8 +93,8 @@ def append_conforming_files(
 
 def with_stored_rows(verdicts: DataFrame, entities: Sequence[Entity], warehouse: Warehouse) -> DataFrame:
     """The verdicts by file name, with the number of each file's rows that its table now holds."""
-    origins = union_all(warehouse[e.raw_table].select(F.col("_source_file").alias("source_file")) for e in entities)
-    stored = origins.groupBy("source_file").agg(F.count("*").alias("stored_rows"))
+    origins = union_all(warehouse[entity.raw_table].select("_source_file") for entity in entities)
+    stored = origins.groupBy("_source_file").count().toDF("source_file", "stored_rows")
     return verdicts.join(stored, "source_file", "left").select(
         "entity",
         file_name("source_file").alias("file_name"),

@@ -43,7 +43,8 @@ def _fit(daily: DataFrame) -> DataFrame:
     """Set `expected` and its bounds on every day, from the days flagged in `teaches`."""
     everything, day = Window.partitionBy(), F.unix_date("order_date")
     known = F.when(F.col("teaches"), F.col("orders"))
-    factor = F.coalesce(F.try_divide(F.avg(known).over(_weekday()), F.avg(known).over(everything)), F.lit(1.0))
+    relative_mean = F.try_divide(F.avg(known).over(_weekday()), F.avg(known).over(everything))
+    factor = F.coalesce(relative_mean, F.lit(1.0))
     levelled = daily.withColumn("factor", factor).withColumn("level", F.try_divide(known, "factor"))
 
     slope = F.coalesce(F.regr_slope("level", day).over(everything), F.lit(0.0))
@@ -53,8 +54,9 @@ def _fit(daily: DataFrame) -> DataFrame:
 
     expected = F.col("expected")
     scale = F.sqrt(F.greatest(expected, F.lit(1.0)))
+    usual_error = F.median(F.abs(known - expected) / scale).over(everything)
     # Counts vary at least as much as a Poisson distribution, however calm the past was.
-    dispersion = F.greatest(F.median(F.abs(known - expected) / scale).over(everything) / MEDIAN_DEVIATION, F.lit(1))
+    dispersion = F.greatest(usual_error / MEDIAN_DEVIATION, F.lit(1))
     margin = BOUND_DEVIATIONS * dispersion * scale
     return forecast.withColumns(
         {"low_bound": F.greatest(expected - margin, F.lit(0.0)), "high_bound": expected + margin}

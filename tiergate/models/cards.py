@@ -49,11 +49,11 @@ def with_demand(
     """
     if hot_orders is None:
         hot_orders = find_hot_keys(lines, "order_id")["order_id"]
-    per_order = (
-        lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull())
-        .groupBy("card_id", "order_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    counted = lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull())
+    if not hot_orders:
+        # One shuffle then serves both the sum per order and the join.
+        counted = counted.repartition("order_id")
+    per_order = counted.groupBy("order_id", "card_id").agg(F.sum("quantity").alias("units"))
     payable = orders.where(F.col("status").isin(*PAYABLE_STATUSES)).select(
         "order_id",
         "collector_id",

@@ -17,10 +17,29 @@ from tiergate.sources.warehouse import Warehouse
 
 
 def rebuild_clean_table(
-    raw: DataFrame, entity: Entity, warehouse: Warehouse, write_id: WriteId | None = None
+    raw: DataFrame,
+    entity: Entity,
+    warehouse: Warehouse,
+    write_id: WriteId | None = None,
+    keep_null_keys: bool = False,
 ) -> DataFrame:
-    """Overwrite the entity's cleaned table, schema included, and return its stored rows."""
-    return warehouse.table(entity.clean_table).replace(current_rows(raw, entity), write_id)
+    """Overwrite the entity's cleaned table, schema included, and return its stored rows.
+
+    All rows without an id count as one id, so a not-null check finds one of them at most.
+    `keep_null_keys` keeps them all.
+    """
+    rows = current_rows(raw, entity)
+    if keep_null_keys:
+        lacks_id = F.col(entity.key).isNull()
+        all_without_id = typed_versions(raw, entity).where(lacks_id).select(*entity.columns)
+        rows = rows.where(~lacks_id).unionByName(all_without_id)
+    return warehouse.table(entity.clean_table).replace(rows, write_id)
+
+
+def read_clean_table(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
+    """The entity's cleaned table as stored in the warehouse, or else as a rebuild would store it."""
+    table = warehouse.table(entity.clean_table)
+    return table.read() if table.exists() else current_rows(raw, entity)
 
 
 class MergedCleanTable:

@@ -104,7 +104,7 @@ def silver_orders_merge(
 ) -> DataFrame:
     """Silver orders kept by merging three periods of loads; a repeated merge changes nothing."""
     bronze = Dataset(spark, data_dir).raw(ORDERS)
-    silver = MergedCleanTable(Warehouse.at(spark, None).table(ORDERS.clean_table), ORDERS)
+    silver = MergedCleanTable(Warehouse.scratch(spark).table(ORDERS.clean_table), ORDERS)
     loaded_at, (first, second) = F.col(ORDERS.load_column), cutoffs
     middle = (loaded_at >= first) & (loaded_at < second)
     for period in (loaded_at < first, middle, loaded_at >= second, middle):
@@ -131,7 +131,7 @@ def daily_revenue_restatement(
     data = Dataset(spark, data_dir)
     orders, payments = data.raw(ORDERS), data.raw(PAYMENTS)
     earlier = F.col(ORDERS.load_column) < since
-    mart = Warehouse.at(spark, None).table(revenue.MART)
+    mart = Warehouse.scratch(spark).table(revenue.MART)
     mart.replace(_daily_revenue(orders.where(earlier), payments.where(earlier)))
     return restate(mart, orders, payments, since)
 
@@ -211,7 +211,7 @@ def daily_revenue_incremental(
 ) -> DataFrame:
     """The daily USD mart after a first run at `first_run_at` and an incremental run now."""
     data = Dataset(spark, data_dir)
-    mart = Warehouse.at(spark, None).table("daily_revenue_enriched")
+    mart = Warehouse.scratch(spark).table("daily_revenue_enriched")
     now = data.raws(ACCOUNTS)
     then = {entity: raw.where(F.col(entity.load_column) < first_run_at) for entity, raw in now.items()}
     for raw in (then, now):

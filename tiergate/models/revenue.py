@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.functions.dates import utc_day
+from tiergate.functions.money import TOTAL, or_zero
+from tiergate.functions.sketches import distinct_sketch
 from tiergate.operators.reshape import fill_calendar
 
 MART = "fct_daily_revenue"
-TOTAL = "decimal(20,2)"
 MART_SCHEMA = f"order_date date, orders bigint, collectors bigint, revenue {TOTAL}, returned_revenue {TOTAL}"
 
 # The staging views are SQL so that the same text serves frames and catalog views.
@@ -24,8 +25,6 @@ STG_ORDERS = (
 STG_PAYMENTS = ("payment_id", "order_id", "method", "paid_amount")
 
 TRAILING_SPANS = (1, 7, 28)
-# 2^15 registers estimate a distinct count with a standard error of 0.6%.
-SKETCH_PRECISION = 15
 
 
 def stage_orders(silver_orders: DataFrame) -> DataFrame:
@@ -44,7 +43,8 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     Joining this to orders pairs one row with one row, however many payments name the same order.
     """
     return payments.groupBy("order_id").agg(
-        F.count("*").alias("payments"), F.sum("paid_amount").alias("paid")
+        F.count("*").alias("payments"),
+        F.sum("paid_amount").alias("paid"),
     )
 
 
@@ -96,7 +96,7 @@ def active_collectors(orders: DataFrame, payments: DataFrame) -> DataFrame:
     sketches = (
         dated.join(payments.select("order_id").distinct(), "order_id")
         .groupBy("order_date")
-        .agg(F.hll_sketch_agg("collector_id", SKETCH_PRECISION).alias("sketch"))
+        .agg(distinct_sketch("collector_id").alias("sketch"))
     )
     age = F.col("age")
     estimates = [
@@ -112,8 +112,3 @@ def active_collectors(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("youngest") == 0)
         .drop("youngest")
     )
-
-
-def or_zero(amount: Column, data_type: str) -> Column:
-    """An amount of the given decimal type, with 0 for null."""
-    return F.coalesce(amount.cast(data_type), F.lit(0).cast(data_type))

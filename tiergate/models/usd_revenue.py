@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.dates import SECONDS_PER_DAY, utc_midnight
+from tiergate.functions.money import USD_TOTAL
 from tiergate.operators.upsert import replace_keys
 from tiergate.sources.scratch import materialize
 from tiergate.sources.tables import Table
 
-USD_TOTAL = "decimal(33,8)"
-
 
 def convert_to_usd(transactions: DataFrame, rates: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """Add the exact `amount_usd`. Rows in an unlisted currency drop out, or stay without a value."""

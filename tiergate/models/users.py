@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import REVIEWS
 from tiergate.functions.dates import utc_day
-from tiergate.models.revenue import TOTAL, or_zero
-from tiergate.models.usd_revenue import USD_TOTAL, convert_to_usd
+from tiergate.functions.money import TOTAL, USD_TOTAL, or_zero
+from tiergate.models.usd_revenue import convert_to_usd
 from tiergate.operators.current import greatest_per_key, typed_column
 from tiergate.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans, number_sessions
 

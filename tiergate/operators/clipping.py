@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import isqrt
 
 import pyarrow as pa
@@ -95,9 +95,11 @@ def _blocks(values: DataFrame, key: str, leading_bits: int) -> DataFrame:
 def _trim_groups(blocks: DataFrame, key: str, deviations: int) -> DataFrame:
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            groups = batch.column("blocks")
+            measures = [_exact_integers(measure) for measure in groups.values.flatten()]
             outcomes = [
-                _trim(*(field.to_pylist() for field in group.values.flatten()), deviations)
-                for group in batch.column("blocks")
+                _trim(*(measure[start:end] for measure in measures), deviations)
+                for start, end in pairwise(groups.offsets.to_pylist())
             ]
             yield pa.record_batch([batch.column(key), *map(list, zip(*outcomes))], [key, *_OUTCOME])
 
@@ -105,9 +107,14 @@ def _trim_groups(blocks: DataFrame, key: str, deviations: int) -> DataFrame:
     return blocks.mapInArrow(trim, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
+def _exact_integers(numbers: pa.Array) -> list[int]:
+    """Whole numbers of any width. Going by way of text is many times faster than by `Decimal`."""
+    return list(map(int, numbers.cast(pa.string()).to_numpy(zero_copy_only=False)))
+
+
 def _trim(lows: list, highs: list, counts: list, totals: list, squares: list, deviations: int) -> tuple:
     """Trim one group's blocks as far as whole blocks go; the values are those of `_OUTCOME`."""
-    running = [[0, *accumulate(map(int, measure))] for measure in (counts, totals, squares)]
+    running = [[0, *accumulate(measure)] for measure in (counts, totals, squares)]
     given = running[0][-1]
     first, end, steps = 0, len(lows), 0
     while True:

@@ -33,8 +33,8 @@ def greatest_per_key(rows: DataFrame, key: str, **aggregated: Column) -> DataFra
     """The greatest row of each key, comparing the other columns in order with null lowest.
 
     All null keys count as one. Columns named in `aggregated` take no part in the ranking and get
-    that aggregate instead. Unlike a window, this reduces a key's copies before the shuffle and
-    shrinks to a scan of the key where nothing else is used.
+    that aggregate instead. A key's copies are reduced before the shuffle, and where nothing but the
+    key is used, the plan shrinks to a scan of the key.
     """
     greatest = F.max(_version(rows, key, *aggregated)).alias("greatest")
     others = [value.alias(name) for name, value in aggregated.items()]

@@ -6,13 +6,13 @@ the parent side usually comes out of an aggregation, so the hot keys are salted
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity, parents_of
+from tiergate.functions.sketches import frequent_values
 from tiergate.session import concurrently
 
 HotKeys = Mapping[str, Sequence]
@@ -22,29 +22,20 @@ MIN_HOT_ROWS = 10_000
 MIN_HOT_SHARE = 0.001
 
 
-def frequent_values(column: str, share: float) -> Column:
-    """An aggregate: the `item` and estimated `count` of the values in at least `share` of the rows.
+def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """Per column, the values that would overload a join task, null too, from one scan.
 
-    Nulls count for nothing. The sketch has a fixed size, merges before the shuffle, and misses a
-    count by less than a fifth of `share` of the rows.
+    A hot value has at least a thousandth of the rows, so there are about a thousand at most.
     """
-    most = math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(10 * most))
-    return F.filter(
-        top, lambda value: value["item"].isNotNull() & (value["count"] >= F.count(column) * share)
-    )
-
-
-def hot_values(rows: DataFrame, column: str) -> Column:
-    """An aggregate: the values that would overload a join task, a thousand or so at most."""
     share = max(MIN_HOT_SHARE, 1 / (4 * _shuffle_partitions(rows)))
-    hot = F.filter(frequent_values(column, share), lambda value: value["count"] >= MIN_HOT_ROWS)
-    return hot["item"]
 
+    def measure(name: str) -> Column:
+        hot = F.filter(frequent_values(name, share), lambda value: value["count"] >= MIN_HOT_ROWS)["item"]
+        nulls = F.count("*") - F.count(name)
+        null_is_hot = (nulls >= MIN_HOT_ROWS) & (nulls >= F.count("*") * share)
+        return F.when(null_is_hot, F.concat(hot, F.array(F.lit(None)))).otherwise(hot).alias(name)
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
-    """The hot values of each column, from one scan of these columns."""
-    return rows.agg(*[hot_values(rows, name).alias(name) for name in columns]).first().asDict()
+    return rows.agg(*map(measure, columns)).first().asDict()
 
 
 def find_hot_foreign_keys(children: Mapping[Entity, DataFrame]) -> dict[Entity, HotKeys]:
@@ -58,13 +49,16 @@ def find_hot_foreign_keys(children: Mapping[Entity, DataFrame]) -> dict[Entity,
 
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
-    """Join `rows` to `parents` on `key`, spreading the rows of null and `hot` keys over many tasks.
+    """Join `rows` to `parents` on `key`, spreading the rows of `hot` keys over many tasks.
 
     Only the parents of hot keys are copied. The result is that of the plain join whatever `hot`
-    holds; `how` is inner, left, left_semi or left_anti.
+    holds; `how` is inner, left, left_semi or left_anti. Without hot keys it is the plain join, which
+    does not shuffle parents that are partitioned by the key already.
     """
+    if not hot:
+        return rows.join(parents, key, how)
     salts = _salts(rows)
-    is_hot = F.col(key).isin(list(hot))
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(F.col(key).isNull() | is_hot, _salt(rows.columns, salts)).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -86,9 +80,7 @@ def with_group_sums(rows: DataFrame, keys: Sequence[str], row_id: str, **values:
     subtotals = sliced.groupBy("_group", "_salt").agg(
         *[F.sum(value).alias(name) for name, value in values.items()]
     )
-    totals = subtotals.withColumns(
-        {name: F.sum(name).over(Window.partitionBy("_group")) for name in values}
-    )
+    totals = subtotals.withColumns({name: F.sum(name).over(Window.partitionBy("_group")) for name in values})
     return sliced.join(totals, ["_group", "_salt"], "left").drop("_group", "_salt")
 
 

@@ -81,7 +81,9 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     The batch's key range lets the scan skip row groups. A batch with few enough rows also has its
     keys broadcast as a filter. Either way the stored table is not shuffled. Null is a key too.
     """
-    rows, filled, low, high = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+    extent = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key))
+    # Arrow hands times over as instants. A Row holds local times, which repeat when clocks go back.
+    rows, filled, low, high = extent.toArrow().to_pylist()[0].values()
     wanted = F.col(key).between(low, high) if filled else F.lit(False)
     in_range = stored.where(wanted | F.col(key).isNull() if filled < rows else wanted)
     if rows > MAX_BROADCAST_KEYS:

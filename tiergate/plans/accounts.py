@@ -17,6 +17,7 @@ from tiergate.quality.checks import Check
 from tiergate.quality.gate import run_gate
 from tiergate.quality.suite import BAD_STATUSES, bundled_suite
 from tiergate.session import concurrently
+from tiergate.sources.dataset import RATES_TABLE
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
@@ -39,47 +40,56 @@ class Layers:
             warehouse.create_schema()
         return cls(*layers)
 
+    def sources(self, rates: DataFrame) -> dict[str, DataFrame]:
+        """What the models are built from, by name: the stored raw tables and the rates."""
+        return {entity.raw_table: self.bronze[entity.raw_table] for entity in ACCOUNTS} | {RATES_TABLE: rates}
+
+    def expose(self) -> None:
+        """Offer every layer's tables to SQL users."""
+        self.bronze.expose(entity.raw_table for entity in ACCOUNTS)
+        self.silver.expose([*(model.name for layer in LAYERS for model in layer), LOG_TABLE])
+        self.gold.expose([*GOLD_MODELS, ALERTS_TABLE])
+
 
 @dataclass(frozen=True)
 class AccountsRun:
-    """One run over one delivery. Repeating it under the same id ingests nothing a second time."""
+    """One run over one delivery. Repeating it under the same id ingests nothing a second time.
+
+    The daily mart is rebuilt in full, or with `lookback_days` updated from so many days before its
+    latest day. Should that miss a late row, the check on conserved revenue holds back publishing.
+    """
 
     delivery: Delivery
     rates: DataFrame
     layers: Layers
     run_id: str
     checks: Sequence[Check] = field(default_factory=lambda: bundled_suite("accounts"))
+    lookback_days: int | None = None
 
     def run(self) -> RunOutcome:
         """The job's entry point: `attempt`, refresh the SQL views, and fail if a check did."""
         outcome = self.attempt()
-        self.expose()
+        self.layers.expose()
         outcome.report.raise_on_failure()
         return outcome
 
     def attempt(self) -> RunOutcome:
         """Ingest, build and verify, and publish the gold models if every check passed."""
-        raw = concurrently(self.delivery.spark, self._ingest, ACCOUNTS)
-        sources = {entity.raw_table: rows for entity, rows in zip(ACCOUNTS, raw)} | {"fx_rates": self.rates}
-        build = build_models(sources, self.layers.silver)
+        concurrently(self.delivery.spark, self._ingest, ACCOUNTS)
+        sources = self.layers.sources(self.rates)
+        build = build_models(sources, self.layers.silver, lookback_days=self.lookback_days)
         return verify_and_publish(build, self.checks, self.layers, self.run_id)
 
-    def expose(self) -> None:
-        """Offer every layer's tables to SQL users."""
-        self.layers.bronze.expose(entity.raw_table for entity in ACCOUNTS)
-        self.layers.silver.expose([*(model.name for layer in LAYERS for model in layer), LOG_TABLE])
-        self.layers.gold.expose([*GOLD_MODELS, ALERTS_TABLE])
-
-    def _ingest(self, entity: Entity) -> DataFrame:
+    def _ingest(self, entity: Entity) -> None:
         ingest_source(self.delivery, entity, self.layers.bronze, WriteId(self.run_id))
-        return self.layers.bronze[entity.raw_table]
 
 
 def verify_and_publish(build: Build, checks: Sequence[Check], layers: Layers, run_id: str) -> RunOutcome:
     """Audit every stage of a build, log the results, and publish its gold models or alert."""
     report = run_gate(checks, build.tables, AuditLog(layers.silver), run_id, enforce=False)
     candidates = {name: layers.silver.table(name) for name in GOLD_MODELS if name in build.tables}
-    return RunOutcome(build.tables[DAILY_MART], report, publish_or_alert(candidates, report, layers.gold, run_id))
+    published = publish_or_alert(candidates, report, layers.gold, run_id)
+    return RunOutcome(build.tables[DAILY_MART], report, published)
 
 
 def stage_summary(results: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tiergate.ingest.bronze import load_bronze
 from tiergate.ingest.manifest import require_delivered, require_manifest_match
 from tiergate.models import revenue
 from tiergate.models.cleaned import rebuild_clean_table
-from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert
+from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert, store_alert
 from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
 from tiergate.quality.gate import GATE_SOURCE, run_gate, run_reconciliation
@@ -53,8 +53,10 @@ class MarketplaceRun:
 
     def run(self) -> RunOutcome:
         """The job's entry point: `attempt`, refresh the SQL views, and fail if a check did."""
-        outcome = self.attempt()
-        self.expose()
+        try:
+            outcome = self.attempt()
+        finally:
+            self.expose()
         outcome.report.raise_on_failure()
         return outcome
 
@@ -64,13 +66,15 @@ class MarketplaceRun:
         log = AuditLog(self.warehouse)
         require_delivered(self.delivery, MARKETPLACE)
         if self.check_manifest:
-            require_manifest_match(self.delivery, self.warehouse.table("manifest_report"))
+            require_manifest_match(self.delivery, self.warehouse)
 
         tables: dict[str, DataFrame] = {}
         for layers in concurrently(self.warehouse.spark, self._load_and_clean, MARKETPLACE):
             tables |= layers
         report = self._reconcile(tables, log)
-        report.raise_on_failure()
+        if report.failed:
+            store_alert(report, self.warehouse, self.run_id)
+            report.raise_on_failure()
         mart = self._build_mart(tables)
         if self.skip_gate:
             return RunOutcome(mart, report, published=False)
@@ -81,8 +85,7 @@ class MarketplaceRun:
         """Offer the layers, the staging views, the logs and the published mart to SQL users."""
         self.warehouse.expose([*LAYER_TABLES, LOG_TABLE, ALERTS_TABLE, revenue.MART])
         for entity, columns in ((ORDERS, revenue.STG_ORDERS), (PAYMENTS, revenue.STG_PAYMENTS)):
-            silver = self.warehouse.view_name(entity.clean_table)
-            self.warehouse.create_view(f"stg_{entity.name}", f"SELECT {', '.join(columns)} FROM {silver}")
+            self.warehouse.expose_as(f"stg_{entity.name}", entity.clean_table, columns)
 
     def _load_and_clean(self, entity: Entity) -> dict[str, DataFrame]:
         write_id = WriteId(self.run_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import ACCOUNTS, Entity
 from tiergate.models import users
-from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue
+from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, update_daily_usd_revenue
 from tiergate.operators.current import current_rows
 from tiergate.operators.reshape import union_all
 from tiergate.quality.checks import Check
@@ -21,6 +21,7 @@ from tiergate.sources.warehouse import Warehouse
 
 DAILY_MART = "daily_revenue_enriched"
 GOLD_MODELS = (DAILY_MART, "user_activity")
+CROSS_STAGE = "singular"
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,14 @@ class Model:
     """A table, the function that makes it, and the tables which that function takes, in order.
 
     `also_needs` names models that it does not read but whose rules it repeats: if their checks fail,
-    its figures are wrong too.
+    its figures are wrong too. `update` brings the stored table up to date without a full rebuild.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     also_needs: tuple[str, ...] = ()
+    update: Callable[..., DataFrame] | None = None
 
 
 def _staging(entity: Entity) -> Model:
@@ -54,7 +56,7 @@ LAYERS = (
         Model("fx_normalized", convert_to_usd, ("stg_transactions", "fx_rates")),
     ],
     [
-        Model(DAILY_MART, daily_usd_revenue, ("fx_normalized", "review_scores")),
+        Model(DAILY_MART, daily_usd_revenue, ("fx_normalized", "review_scores"), update=update_daily_usd_revenue),
         Model(
             "user_activity",
             users.activity,
@@ -91,21 +93,30 @@ class Build:
         return union_all([outcomes, *sizes]).groupBy("model").agg(*measures)
 
 
+def model_checks(checks: Sequence[Check]) -> list[Check]:
+    """The checks that judge a model as it is built, which those spanning several stages do not."""
+    return [check for check in checks if check.stage != CROSS_STAGE]
+
+
 def build_models(
     sources: dict[str, DataFrame],
     warehouse: Warehouse,
     checks: Sequence[Check] = (),
     leave_out: Collection[str] = (),
+    lookback_days: int | None = None,
 ) -> Build:
     """Write every model as a table, layer by layer, running its `checks` before building on it.
 
     A model below one that failed a check, or was left out, is skipped and keeps its earlier table.
-    Other branches go on.
+    Other branches go on. With `lookback_days`, models that can be updated are not rebuilt.
     """
     spark, tables, statuses, report = warehouse.spark, dict(sources), {}, Report()
 
     def write(model: Model) -> DataFrame:
-        return warehouse.table(model.name).replace(model.build(*[tables[name] for name in model.inputs]))
+        table, inputs = warehouse.table(model.name), [tables[name] for name in model.inputs]
+        if model.update and lookback_days is not None:
+            return model.update(table, *inputs, lookback_days)
+        return table.replace(model.build(*inputs))
 
     def is_ready(model: Model) -> bool:
         needed = [statuses[name] for name in model.inputs + model.also_needs if name not in sources]

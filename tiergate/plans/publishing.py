@@ -28,14 +28,20 @@ def publish_or_alert(candidates: Mapping[str, Table], report: Report, gold: Ware
     """Publish the candidates under the given names if no check failed, and say whether it did.
 
     Publishing copies no rows: the published table and its view are pointed at the candidate's
-    finished files. Otherwise the table `alerts` gets a row for every failed check.
+    finished files. Otherwise an alert is stored, and readers stay where they are.
     """
     if report.failed:
-        alert = Report(tuple(report.failed)).frame(gold.spark).drop("execution_time_s")
-        stamped = alert.select(F.current_timestamp().alias("raised_at"), F.lit(run_id).alias("run_id"), "*")
-        gold.table(ALERTS_TABLE).append(stamped.coalesce(1), WriteId(run_id))
+        store_alert(report, gold, run_id)
         return False
     for name, candidate in candidates.items():
         gold.table(name).point_to(candidate.schema, candidate.paths)
     gold.expose(candidates)
     return True
+
+
+def store_alert(report: Report, warehouse: Warehouse, run_id: str) -> None:
+    """Add a row for every failed check to the table `alerts`, once per run."""
+    failed = Report(tuple(report.failed)).frame(warehouse.spark).drop("execution_time_s")
+    stamped = failed.select(F.current_timestamp().alias("raised_at"), F.lit(run_id).alias("run_id"), "*")
+    # One row per check, so one file.
+    warehouse.table(ALERTS_TABLE).append(stamped.coalesce(1), WriteId(run_id))

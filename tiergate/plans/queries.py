@@ -16,11 +16,11 @@ from tiergate.errors import ChecksFailed, DeliveryRejected, RunStopped
 from tiergate.models.revenue import MART_SCHEMA
 from tiergate.plans.accounts import AccountsRun, Layers, stage_summary, verify_and_publish
 from tiergate.plans.marketplace import MarketplaceRun
-from tiergate.plans.model_build import DAILY_MART, Build, build_models
+from tiergate.plans.model_build import DAILY_MART, Build, build_models, model_checks
 from tiergate.plans.publishing import RunOutcome
 from tiergate.quality.audit import AuditLog
 from tiergate.quality.suite import Report, bundled_suite, run_checks, select_stage
-from tiergate.sources.dataset import Dataset
+from tiergate.sources.dataset import RATES_TABLE, Dataset
 from tiergate.sources.literals import empty_frame
 from tiergate.sources.scratch import scratch_folder, unique_name
 from tiergate.sources.warehouse import Warehouse
@@ -68,13 +68,13 @@ def verified_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_model_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The eight models built with their checks in between; a failure halts only its own branch."""
-    own_checks = [check for check in bundled_suite("accounts") if check.stage != "singular"]
-    return build_models(_sources(spark, data_dir), Warehouse.at(spark, target), own_checks).summary()
+    checks = model_checks(bundled_suite("accounts"))
+    return build_models(_sources(spark, data_dir), Warehouse.at(spark, target), checks).summary()
 
 
 def verify_integrity(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """The audit of staging, intermediate and gold models and of conservation, or of one `stage`."""
-    build = _build_up_to_mart(spark, data_dir, Warehouse.at(spark, None))
+    build = _build_up_to_mart(spark, data_dir, Warehouse.scratch(spark))
     report = run_checks(spark, select_stage(bundled_suite("accounts"), stage), build.tables)
     return report.frame(spark).select("stage", "kind", "table_name", "column_name", "failures", "status")
 
@@ -107,7 +107,7 @@ def _layers(spark: SparkSession) -> Layers:
 
 def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     data = Dataset(spark, data_dir)
-    return data.raw_tables(ACCOUNTS) | {"fx_rates": data.rates()}
+    return data.raw_tables(ACCOUNTS) | {RATES_TABLE: data.rates()}
 
 
 def _build_up_to_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Build:

@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.entities import MONEY, ORDERS, REVIEWS, TRANSACTIONS, Entity
+from tiergate.entities import ORDERS, REVIEWS, TRANSACTIONS, Entity
 from tiergate.functions.dates import utc_day
-from tiergate.models.revenue import SKETCH_PRECISION
+from tiergate.functions.money import MONEY
+from tiergate.functions.sketches import distinct_sketch, frequent_values
 from tiergate.operators.clipping import clip_outliers
 from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import fill_calendar, union_all, with_placeholders
-from tiergate.operators.skew import frequent_values
 
 EVENT_TIMES = {ORDERS: "order_ts", REVIEWS: "created_at", TRANSACTIONS: "transacted_at"}
 
@@ -54,14 +54,12 @@ def approximate_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls and an estimate of the distinct values. Only sketches are shuffled."""
 
     def measures(name: str) -> Column:
-        # Hashing first lets the sketch take any type, and empty text, which it would skip.
-        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_PRECISION)).alias("approx_distinct"),
+            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
@@ -86,7 +84,7 @@ def dominant_values(
 def daily_volumes(raw: Mapping[Entity, DataFrame], tolerance_pct: int = VOLUME_TOLERANCE_PCT) -> DataFrame:
     """Rows loaded per table and day, judged against the median of the four same weekdays before."""
     loads = union_all(
-        rows.select(F.lit(entity.raw_table).alias("table_name"), utc_day(entity.load_column).alias("load_date"))
+        rows.select(F.lit(entity.raw_table), utc_day(entity.load_column)).toDF("table_name", "load_date")
         for entity, rows in raw.items()
     )
     counts = loads.groupBy("table_name", "load_date").agg(F.count("*").alias("row_count"))

@@ -2,7 +2,7 @@
 
 A check names a probe, which is a way of looking at a table, and an aggregate that counts failures
 in it. Checks with equal probes are measured by one Spark query: all row-level checks of a table
-share a scan, and the count and the rate of one foreign key's orphans share a join.
+share a scan, and the count and the rate of one foreign key's orphans share a shuffle.
 """
 
 from __future__ import annotations
@@ -52,7 +52,11 @@ class ValueCounts:
 
 @dataclass(frozen=True)
 class ParentMatches:
-    """Value counts of a foreign key with `orphan_rows`. Counting first keeps the join free of skew."""
+    """Each `value` of a foreign key or its parent, with the child's `row_count` and `orphan_rows`.
+
+    Both tables meet in one aggregation instead of a join, so a hot value is counted before the
+    shuffle, and repeated parents multiply nothing.
+    """
 
     table: str
     column: str
@@ -60,11 +64,13 @@ class ParentMatches:
     parent_column: str
 
     def frame(self, tables: Tables) -> DataFrame:
-        known = tables[self.parent].select(F.col(self.parent_column).alias("known")).distinct()
-        counts = ValueCounts(self.table, self.column).frame(tables)
-        is_orphan = F.col("value").isNotNull() & F.col("known").isNull()
-        return counts.join(known, F.col("value") == F.col("known"), "left").select(
-            "value", "row_count", F.when(is_orphan, F.col("row_count")).otherwise(0).alias("orphan_rows")
+        used = tables[self.table].select(self.column, F.lit(True))
+        known = tables[self.parent].select(self.parent_column, F.lit(False))
+        both = used.union(known).toDF("value", "is_child")
+        rows = F.count_if("is_child")
+        is_orphan = F.col("value").isNotNull() & F.bool_and("is_child")
+        return both.groupBy("value").agg(
+            rows.alias("row_count"), F.when(is_orphan, rows).otherwise(0).alias("orphan_rows")
         )
 
 

@@ -8,14 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.entities import MONEY, PAYABLE_STATUSES, PAYMENTS, TRANSACTIONS, Entity
+from tiergate.entities import PAYABLE_STATUSES, PAYMENTS, TRANSACTIONS, Entity
 from tiergate.functions.id_sets import members, word
-from tiergate.models.revenue import TOTAL, or_zero, payments_per_order
+from tiergate.functions.money import MONEY, ONE_CENT, TOTAL, or_zero
+from tiergate.models.revenue import payments_per_order
 from tiergate.models.usd_revenue import convert_to_usd
 from tiergate.operators.current import greatest_per_key, typed_column, typed_versions
 from tiergate.operators.reshape import union_all, with_placeholders
 
-ONE_CENT = Decimal("0.01")
 BRIDGE_BUCKETS = ("superseded", "no_order_id", "orphan", "undated", "reported")
 
 

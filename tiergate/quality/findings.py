@@ -38,8 +38,10 @@ def repeated_keys(raw: DataFrame, entity: Entity, hot: Sequence | None = None) -
     """
     if hot is None:
         hot = find_hot_keys(raw, entity.key)[entity.key]
-    rows = raw.select(F.col(entity.key).alias("id"), entity.load_column, *entity.columns[1:]).dropna(subset="id")
-    is_hot, same_id = F.col("id").isin(list(hot)), Window.partitionBy("id")
+    hot = [value for value in hot if value is not None]
+    keyed = raw.where(F.col(entity.key).isNotNull())
+    rows = keyed.select(F.col(entity.key).alias("id"), entity.load_column, *entity.columns[1:])
+    is_hot, same_id = F.col("id").isin(hot), Window.partitionBy("id")
     found = (
         rows.where(~is_hot)
         .withColumn("copies", F.count("*").over(same_id))
@@ -50,7 +52,8 @@ def repeated_keys(raw: DataFrame, entity: Entity, hot: Sequence | None = None) -
         .agg(*[F.max(name).cast("bigint").alias(name) for name in ("copies", "loads", "variants")])
     )
     if hot:
-        counted = rows.where(is_hot).groupBy("id").agg(
+        hot_rows = rows.where(is_hot)
+        counted = hot_rows.groupBy("id").agg(
             F.count("*").alias("copies"),
             F.count_distinct(entity.load_column).alias("loads"),
             F.count_distinct(F.struct(*entity.columns[1:])).alias("variants"),
@@ -99,8 +102,11 @@ def measure_cast_failures(raw: Mapping[Entity, DataFrame], side_table: Table) ->
     """
     lost = side_table.replace(union_all(_lost_values(rows, entity) for entity, rows in raw.items()))
     sizes = [
-        rows.agg(F.count("*").alias("row_count"), F.count_if(F.isnull(name)).alias("raw_nulls")).withColumns(
-            {"table_name": F.lit(entity.raw_table), "column_name": F.lit(name)}
+        rows.agg(
+            F.lit(entity.raw_table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("raw_nulls"),
         )
         for entity, rows in raw.items()
         for name in _cast_columns(entity)

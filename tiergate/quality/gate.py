@@ -11,6 +11,8 @@ from tiergate.quality.audit import AuditLog
 from tiergate.quality.checks import Check, Tables
 from tiergate.quality.reconcile import RECONCILE_SOURCE, Reconciliation, reconcile
 from tiergate.quality.suite import Report, run_checks
+from tiergate.session import concurrently
+from tiergate.sources.warehouse import Warehouse
 
 GATE_SOURCE = "gate"
 
@@ -39,3 +41,21 @@ def run_reconciliation(
     if enforce:
         reconciliation.report.raise_on_failure()
     return reconciliation
+
+
+def store_failures(
+    checks: Sequence[Check], report: Report, tables: Tables, warehouse: Warehouse
+) -> list[str]:
+    """Keep what offends each check of a report in a table `failures_<check>`; return their names.
+
+    A check without failures costs no query. If it has such a table from before, that is emptied.
+    """
+    offended = {}
+    for check, result in zip(checks, report.results, strict=True):
+        name = f"failures_{check.name}"
+        if result.failures:
+            offended[name] = check.evidence(tables)
+        elif result.status != "error" and warehouse.table(name).exists():
+            offended[name] = warehouse[name].limit(0)
+    concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(offended[name]), offended)
+    return list(offended)

@@ -25,7 +25,7 @@ from tiergate.entities import (
     Entity,
     parents_of,
 )
-from tiergate.models.cleaned import rebuild_clean_table
+from tiergate.models.cleaned import read_clean_table, rebuild_clean_table
 from tiergate.models.revenue import MART, daily_revenue, stage_orders, stage_payments
 from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue
 from tiergate.operators.reshape import union_all
@@ -75,16 +75,16 @@ def declared_check_suite(
 
 def counts_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bronze against silver row counts, logged: lost rows, invented rows and masked double loads."""
-    data, log = Dataset(spark, data_dir), AuditLog(Warehouse.at(spark, target))
-    bronze, silver = data.raws(MARKETPLACE), {e: data.current(e, e.key) for e in MARKETPLACE}
-    return run_reconciliation(bronze, silver, log, unique_name("run"), enforce=False).counts
+    bronze, warehouse = Dataset(spark, data_dir).raws(MARKETPLACE), Warehouse.at(spark, target)
+    silver = {entity: read_clean_table(rows, entity, warehouse) for entity, rows in bronze.items()}
+    return run_reconciliation(bronze, silver, AuditLog(warehouse), unique_name("run"), enforce=False).counts
 
 
-def rows_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_conserved(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per raw table, proof that deduplication is the only loss of rows, and its size."""
-    data = Dataset(spark, data_dir)
-    clean = {entity: data.current(entity, entity.key) for entity in ENTITIES.values()}
-    return conservation.row_conservation(data.raws(clean), clean)
+    raw, warehouse = Dataset(spark, data_dir).raws(ENTITIES.values()), Warehouse.at(spark, target)
+    clean = {entity: read_clean_table(rows, entity, warehouse) for entity, rows in raw.items()}
+    return conservation.row_conservation(raw, clean)
 
 
 def revenue_conserved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import tomllib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from importlib import resources
@@ -87,6 +87,9 @@ def parse_suite(text: str, kinds: Mapping[str, type[Check]] = BUILT_IN_KINDS) ->
         for entry in section["checks"]:
             defaults = declared.get("kinds", {}).get(entry["kind"], {})
             checks.append(_build_check({"table": table, **defaults, **inherited, **entry}, kinds))
+    repeated = [name for name, count in Counter(check.name for check in checks).items() if count > 1]
+    if repeated:
+        raise ValueError(f"the audit log could not tell apart the checks named {', '.join(repeated)}")
     return checks
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.entities import ENTITIES, Entity
+from tiergate.functions.money import RATE
 from tiergate.operators.current import current_rows
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.scratch import scratch_folder
 
-RATES_SCHEMA = "currency string, rate_to_usd decimal(12,6)"
+RATES_TABLE = "fx_rates"
+RATES_SCHEMA = f"currency string, rate_to_usd {RATE}"
 LANDING_SCHEMA = "folder string, file_name string, line_no bigint, line_text string"
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -47,7 +49,7 @@ class Dataset:
         return {entity.raw_table: self.raw(entity) for entity in entities}
 
     def rates(self) -> DataFrame:
-        return read_rates(self.spark, f"{self.folder}/fx_rates.parquet")
+        return read_rates(self.spark, f"{self.folder}/{RATES_TABLE}.parquet")
 
     def landing_lines(self, entities: Iterable[Entity] | None = None) -> DataFrame:
         """The archived delivery: the folders of these entities, or else all folders."""

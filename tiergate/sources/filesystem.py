@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +28,20 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
-        """The greatest of the paths that match a glob pattern."""
+        """The greatest of the paths that match a glob pattern, without fetching the others."""
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
@@ -41,10 +50,11 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not taken yet."""
+        if not self.exists(target) and self._fs.rename(self._path(source), self._path(target)):
+            return
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

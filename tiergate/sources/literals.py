@@ -13,18 +13,19 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(1).select(*nulls).limit(0)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of the given rows. Handing them over as Arrow spares a job in Python workers."""
-    struct = _struct(schema)
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, struct)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _struct(schema: StructType | str) -> StructType:
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema as an object, whether it is given as one or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,8 +2,8 @@
 
 Spark writes new rows to a fresh folder. Only then does a small numbered pointer file name the
 folders that make up the table, so readers see it as it was before a write or after, never a mix.
-Nothing is overwritten or removed; folders that the latest pointers no longer name are left to the
-storage's own retention.
+Several jobs may write to one table where a rename refuses to replace a file, as on HDFS; elsewhere
+they have to take turns. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 
 from tiergate.errors import SchemaMismatch, WriteConflict
 from tiergate.sources.filesystem import FileSystem
-from tiergate.sources.literals import empty_frame
+from tiergate.sources.literals import as_struct, empty_frame
 from tiergate.sources.scratch import unique_name
 
+ROWS_FOLDER = "rows"
+POINTER_FOLDER = "_current"
+
 
 @dataclass(frozen=True)
 class WriteId:
@@ -36,6 +39,9 @@ class _Pointer:
     paths: tuple[str, ...] = ()
     applied: dict[str, int] = field(default_factory=dict)
 
+    def has(self, write_id: WriteId | None) -> bool:
+        return write_id is not None and self.applied.get(write_id.writer, -1) >= write_id.sequence
+
 
 class Table:
     """A table stored below `location`."""
@@ -44,6 +50,7 @@ class Table:
         self.spark = spark
         self.files = FileSystem(spark, location)
         self.location = self.files.qualified(location)
+        self._last_seen: _Pointer | None = None
 
     @property
     def schema(self) -> StructType:
@@ -59,25 +66,26 @@ class Table:
 
     def has(self, write_id: WriteId | None) -> bool:
         """Whether the write with this id has already reached the table."""
-        return bool(write_id) and self._pointer().applied.get(write_id.writer, -1) >= write_id.sequence
+        return write_id is not None and self._pointer().has(write_id)
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only the rows under `paths`. Later writes do not affect it."""
         pointer = self._existing()
-        return self._scan(pointer.schema, pointer.paths if paths is None else paths)
+        paths = pointer.paths if paths is None else paths
+        if not paths:
+            return empty_frame(self.spark, pointer.schema)
+        return self.spark.read.schema(pointer.schema).parquet(*paths)
 
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.point_to(empty_frame(self.spark, schema).schema, [])
+            self._advance(_Pointer(), as_struct(schema), [], None)
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
         """Overwrite the table, schema included, and return the stored rows."""
-        if self.has(write_id):
-            return self.read()
-        path = self.stage(rows)
-        self.point_to(rows.schema, [path], write_id)
-        return self._scan(rows.schema, [path])
+        if not self.has(write_id):
+            self.point_to(rows.schema, [self.stage(rows)], write_id)
+        return self.read()
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Add rows, creating the table if need be. Other columns or types are refused."""
@@ -90,7 +98,7 @@ class Table:
         stored = self._pointer().schema
         if stored is None:
             return
-        expected, found = ({f.name: f.dataType.simpleString() for f in s} for s in (stored, schema))
+        expected, found = _types_by_name(stored), _types_by_name(schema)
         problems = [
             f"{name} is {found.get(name, 'absent')} but should be {expected.get(name, 'absent')}"
             for name in expected | found
@@ -101,35 +109,34 @@ class Table:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a fresh folder that readers do not see yet."""
-        path = f"{self.location}/{unique_name('rows')}"
+        path = f"{self.location}/{unique_name(ROWS_FOLDER)}"
         rows.write.parquet(path)
         return path
 
     def stage_apart(self, rows: DataFrame, label: Column) -> dict[str, str]:
         """Stage rows in one pass, in a folder for each value of a number or plain word."""
-        path = f"{self.location}/{unique_name('rows')}"
+        path = f"{self.location}/{unique_name(ROWS_FOLDER)}"
         rows.withColumn("label", label).write.partitionBy("label").parquet(path)
         folders = [name for name in self.files.names(path) if name.startswith("label=")]
         return {name.removeprefix("label="): f"{path}/{name}" for name in folders}
 
     def point_to(self, schema: StructType, paths: Sequence[str], write_id: WriteId | None = None) -> None:
         """Switch readers to exactly these finished folders."""
-        self._advance(self._pointer(), schema, paths, write_id)
+        if not self._advance(self._pointer(), schema, paths, write_id):
+            raise WriteConflict(f"{self.location} was written by another job")
 
     def swap(
         self, schema: StructType, old: Sequence[str], new: Sequence[str], write_id: WriteId | None = None
     ) -> None:
-        """Switch readers from the `old` paths to the `new` ones, keeping all others."""
-        pointer, leaving = self._pointer(), set(old)
-        if not leaving.issubset(pointer.paths):
-            raise WriteConflict(f"{self.location} was rewritten by another job")
-        staying = [path for path in pointer.paths if path not in leaving]
-        self._advance(pointer, pointer.schema or schema, [*staying, *new], write_id)
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        """Switch readers from the `old` paths to the `new` ones, keeping whatever others have added."""
+        leaving = set(old)
+        while not (pointer := self._pointer()).has(write_id):
+            if not leaving.issubset(pointer.paths):
+                raise WriteConflict(f"{self.location} was rewritten by another job")
+            self.require_schema(schema)
+            staying = [path for path in pointer.paths if path not in leaving]
+            if self._advance(pointer, pointer.schema or schema, [*staying, *new], write_id):
+                return
 
     def _existing(self) -> _Pointer:
         pointer = self._pointer()
@@ -138,7 +145,14 @@ class Table:
         return pointer
 
     def _pointer(self) -> _Pointer:
-        latest = self.files.last_match(f"{self.location}/_current/*.json")
+        """The latest pointer. Their folder is listed again only after another job has written."""
+        pointer = self._last_seen
+        if pointer is None or self.files.exists(self._pointer_path(pointer.number + 1)):
+            pointer = self._last_seen = self._read_latest_pointer()
+        return pointer
+
+    def _read_latest_pointer(self) -> _Pointer:
+        latest = self.files.last_match(f"{self.location}/{POINTER_FOLDER}/*.json")
         if latest is None:
             return _Pointer()
         stored = json.loads(self.files.read_text(latest))
@@ -147,13 +161,21 @@ class Table:
 
     def _advance(
         self, pointer: _Pointer, schema: StructType, paths: Sequence[str], write_id: WriteId | None
-    ) -> None:
-        number = pointer.number + 1
+    ) -> bool:
+        """Write the successor of `pointer`; false if another job has done so first."""
         applied = pointer.applied | ({write_id.writer: write_id.sequence} if write_id else {})
-        text = json.dumps(
-            {"number": number, "schema": schema.jsonValue(), "paths": list(paths), "applied": applied}
-        )
+        successor = _Pointer(pointer.number + 1, schema, tuple(paths), applied)
+        text = json.dumps(vars(successor) | {"schema": schema.jsonValue()})
         try:
-            self.files.create_text(f"{self.location}/_current/{number:012d}.json", text)
-        except FileExistsError as error:
-            raise WriteConflict(f"{self.location} was written by another job") from error
+            self.files.create_text(self._pointer_path(successor.number), text)
+        except FileExistsError:
+            return False
+        self._last_seen = successor
+        return True
+
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.location}/{POINTER_FOLDER}/{number:012d}.json"
+
+
+def _types_by_name(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

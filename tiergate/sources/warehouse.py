@@ -14,27 +14,42 @@ from tiergate.sources.tables import Table
 
 
 class Warehouse:
-    """Tables stored side by side below `root`. Indexing it by name reads one."""
+    """Tables stored side by side below `root`. Indexing it by name reads one.
+
+    Without a `schema` it has no views, and leaves the catalog alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
-        self.root = FileSystem(spark, root).qualified(root)
+        self.files = FileSystem(spark, root)
+        self.root = self.files.qualified(root)
         self.schema = schema
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at `root`, or an empty one in the shared checkpoint folder."""
-        return cls(spark, root or scratch_folder(spark, "warehouse"))
+        """The warehouse at `root`, or else a `scratch` one."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in the shared checkpoint folder."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}")
+        return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
     def create_schema(self) -> None:
         """Create the catalog schema, unless it exists."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._qualified()}" " LOCATION {root}", root=self.root)
+        if self.schema:
+            # The schema has a folder of its own, so that dropping it cannot take the tables along.
+            statement = f"CREATE SCHEMA IF NOT EXISTS {self._qualified()} LOCATION {{folder}}"
+            self.spark.sql(statement, folder=f"{self.root}/_schema")
 
     def view_name(self, name: str) -> str:
         """The name under which SQL users find an exposed table."""
@@ -42,22 +57,15 @@ class Warehouse:
 
     def expose(self, names: Iterable[str]) -> None:
         """Create or refresh a catalog view for each of these tables that exists."""
-        concurrently(self.spark, self._expose, names)
+        concurrently(self.spark, lambda name: self.expose_as(name, name), names)
 
-    def create_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS {query}")
-
-    def _expose(self, name: str) -> None:
+    def expose_as(self, view: str, name: str, columns: Sequence[str] | None = None) -> None:
+        """Create or refresh a view of a table as it is now: all its columns, or these expressions."""
         table = self.table(name)
-        if not table.exists():
-            return
-        schema, paths = table.schema, table.paths
-        if paths:
-            columns = ", ".join(map(_quoted, schema.names))
-            self.create_view(name, f"SELECT {columns} FROM parquet.{_quoted(_glob(paths))}")
-        else:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in schema]
-            self.create_view(name, f"SELECT {', '.join(nulls)} LIMIT 0")
+        if self.schema and table.exists():
+            selected = ", ".join(columns or map(_quoted, table.schema.names))
+            query = f"SELECT {selected} FROM {_relation(table)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(view)} AS {query}")
 
     def _qualified(self, *names: str) -> str:
         if not self.schema:
@@ -65,6 +73,14 @@ class Warehouse:
         return ".".join(map(_quoted, [*self.schema.split("."), *names]))
 
 
+def _relation(table: Table) -> str:
+    """SQL that reads a table's present files."""
+    if paths := table.paths:
+        return f"parquet.{_quoted(_glob(paths))}"
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in table.schema]
+    return f"(SELECT {', '.join(nulls)} LIMIT 0)"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

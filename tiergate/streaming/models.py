@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.entities import MONEY, TRANSACTIONS
+from tiergate.entities import TRANSACTIONS
 from tiergate.functions.dates import utc_day
-from tiergate.models.revenue import or_zero
-from tiergate.models.usd_revenue import USD_TOTAL
+from tiergate.functions.money import MONEY, RATE, USD_TOTAL, or_zero
 from tiergate.operators.current import before_and_after, greatest_per_key, typed_column, typed_versions
 from tiergate.operators.sessions import event_spans, merge_spans
 from tiergate.operators.upsert import UpsertTable, narrow_to_batch
@@ -30,7 +29,7 @@ class LiveDailyRevenue(StreamJob):
         self.counted = UpsertTable(
             self.table,
             "transaction_id bigint, _ingested_at timestamp, user_id bigint, transacted_at timestamp, "
-            f"amount {MONEY}, currency string, rate_to_usd decimal(12,6)",
+            f"amount {MONEY}, currency string, rate_to_usd {RATE}",
             lambda versions: greatest_per_key(versions, TRANSACTIONS.key),
         )
         self.totals = UpsertTable(

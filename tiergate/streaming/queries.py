@@ -21,7 +21,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze per file after a delivery arrived in two halves, and the job ran once more for nothing."""
     entities = MARKETPLACE + ACCOUNTS
     lines = Dataset(spark, data_dir).landing_lines(entities)
-    landing, warehouse = scratch_folder(spark, "landing"), Warehouse.at(spark, None)
+    landing, warehouse = scratch_folder(spark, "landing"), Warehouse.scratch(spark)
     comes_early = F.xxhash64("folder", "file_name") < 0
     for half in (comes_early, ~comes_early):
         ingest_new_files(Delivery.unpack(lines.where(half), landing), entities, warehouse)
@@ -31,34 +31,34 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order lines, kept current from a stream of bronze rows."""
-    job = SilverUpsert(Warehouse.at(spark, None), ORDER_ITEMS)
+    job = SilverUpsert(Warehouse.scratch(spark), ORDER_ITEMS)
     return backfill(job, Dataset(spark, data_dir).raws([ORDER_ITEMS])).drop("first_loaded_at")
 
 
 def stream_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed payments without their replays, but with their real corrections."""
-    job = ReplayFilter(Warehouse.at(spark, None), PAYMENTS)
+    job = ReplayFilter(Warehouse.scratch(spark), PAYMENTS)
     return backfill(job, Dataset(spark, data_dir).raws([PAYMENTS]))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily USD revenue per currency, kept live from a stream of transactions."""
     data = Dataset(spark, data_dir)
-    return backfill(LiveDailyRevenue(Warehouse.at(spark, None), data.rates()), data.raws([TRANSACTIONS]))
+    return backfill(LiveDailyRevenue(Warehouse.scratch(spark), data.rates()), data.raws([TRANSACTIONS]))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-minute user sessions from a stream of transactions, merged where late events connect them."""
-    return backfill(LiveUserSessions(Warehouse.at(spark, None)), Dataset(spark, data_dir).raws([TRANSACTIONS]))
+    return backfill(LiveUserSessions(Warehouse.scratch(spark)), Dataset(spark, data_dir).raws([TRANSACTIONS]))
 
 
 def stream_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed payment whose order did not arrive within a day."""
-    job = OrphanPaymentWatch(Warehouse.at(spark, None))
+    job = OrphanPaymentWatch(Warehouse.scratch(spark))
     return backfill(job, Dataset(spark, data_dir).raws([PAYMENTS, ORDERS]))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and the orphan rate of each load of orders, checked as it streams in."""
     data = Dataset(spark, data_dir)
-    return backfill(OrderQualityMonitor(Warehouse.at(spark, None), data.raw(COLLECTORS)), data.raws([ORDERS]))
+    return backfill(OrderQualityMonitor(Warehouse.scratch(spark), data.raw(COLLECTORS)), data.raws([ORDERS]))
