@@ -13,7 +13,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiergate.entities import ACCOUNTS, ENTITIES, MARKETPLACE
+from tiergate.entities import (
+    ACCOUNTS,
+    COLLECTORS,
+    ENTITIES,
+    MARKETPLACE,
+    ORDERS,
+    PAYMENTS,
+    TRANSACTIONS,
+    Entity,
+)
 from tiergate.errors import JobError
 from tiergate.functions.dates import utc
 from tiergate.history import loads, maintenance, versions
@@ -29,12 +38,15 @@ from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
 from tiergate.quality.suite import Report, bundled_suite, parse_suite, select_stage
 from tiergate.session import build_session
-from tiergate.sources.dataset import read_rates
+from tiergate.sources.dataset import Dataset, read_rates
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.scratch import unique_name
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.loads import ingest_new_files
+from tiergate.streaming.job import StreamJob
+from tiergate.streaming.loads import ReplayFilter, SilverUpsert, ingest_new_files
+from tiergate.streaming.models import LiveDailyRevenue, LiveUserSessions
+from tiergate.streaming.monitors import OrderQualityMonitor, OrphanPaymentWatch
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -61,6 +73,7 @@ OPTIONS = {
     "--as-of": {"required": True, "type": version_or_time, "help": "a version number or a UTC time"},
     "--check-manifest": {"action": "store_true", "help": "also hold the files against the manifest"},
     "--data": {"required": True, "help": "folder of raw Parquet tables"},
+    "--every": {"help": "keep running at an interval such as '1 minute'; otherwise stop when caught up"},
     "--keep-failures": {"action": "store_true", "help": "store what offends in failures_<check> tables"},
     "--keep-loads": {"action": "store_true", "help": "add to bronze instead of replacing it"},
     "--keep-null-keys": {"action": "store_true", "help": "keep all rows without an id, not just one"},
@@ -76,7 +89,7 @@ OPTIONS = {
     "--stage": {"help": "run only the checks of this stage"},
     "--stop-before": {"nargs": "+", "choices": STEPS, "default": (), "metavar": "STEP"},
     "--suite": {"help": "a .toml file of checks, or the name of a bundled suite"},
-    "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES},
+    "--target-bytes": {"type": int, "help": "file size to aim at; up to 128 MB by default"},
     "--to": {"required": True, "help": "folder below which a new delivery folder is made"},
     "--version": {"required": True, "type": int},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
@@ -137,6 +150,12 @@ def check_delivery(spark: SparkSession, args: Namespace) -> None:
         manifest.require_manifest_match(delivery, _warehouse(spark, args))
 
 
+@command("--landing --output")
+def fields(spark: SparkSession, args: Namespace) -> None:
+    """List the fields of a delivery with their types, which shows new fields and drifting types."""
+    _hand_over(schemas.infer_fields(Delivery(spark, args.landing), MARKETPLACE + ACCOUNTS), args)
+
+
 @command("entity --landing --warehouse --schema --keep-loads --run-id")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Land one entity's folder in its bronze table, exactly as received."""
@@ -274,6 +293,45 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(delivery.root)
 
 
+@command("entity --data --warehouse --every --output")
+def stream_clean(spark: SparkSession, args: Namespace) -> None:
+    """Keep one entity's cleaned table current as files are added to its raw table."""
+    entity = ENTITIES[args.entity]
+    _follow(SilverUpsert(_warehouse(spark, args), entity), [entity], args)
+
+
+@command("entity --data --warehouse --every --output")
+def stream_distinct(spark: SparkSession, args: Namespace) -> None:
+    """Keep a copy of a raw table without its replayed rows."""
+    entity = ENTITIES[args.entity]
+    _follow(ReplayFilter(_warehouse(spark, args), entity), [entity], args)
+
+
+@command("--data --warehouse --rates --every --output")
+def stream_revenue(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily USD revenue per currency current as transactions arrive."""
+    _follow(LiveDailyRevenue(_warehouse(spark, args), read_rates(spark, args.rates)), [TRANSACTIONS], args)
+
+
+@command("--data --warehouse --every --output")
+def stream_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Keep user sessions current as transactions arrive."""
+    _follow(LiveUserSessions(_warehouse(spark, args)), [TRANSACTIONS], args)
+
+
+@command("--data --warehouse --every --output")
+def watch_payments(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert for every arriving payment whose order does not come within a day."""
+    _follow(OrphanPaymentWatch(_warehouse(spark, args)), [PAYMENTS, ORDERS], args)
+
+
+@command("--data --warehouse --every --output")
+def watch_orders(spark: SparkSession, args: Namespace) -> None:
+    """Audit every arriving load of orders for null ids, repeated ids and unknown collectors."""
+    collectors = Dataset(spark, args.data).raw(COLLECTORS)
+    _follow(OrderQualityMonitor(_warehouse(spark, args), collectors), [ORDERS], args)
+
+
 @command("name --data --output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of raw Parquet tables."""
@@ -320,6 +378,12 @@ def _conclude(spark: SparkSession, report: Report) -> None:
     report.raise_on_failure()
 
 
+def _follow(job: StreamJob, entities: Sequence[Entity], args: Namespace) -> None:
+    data = Dataset(job.table.spark, args.data)
+    job.start(*map(data.stream, entities), every=args.every).awaitTermination()
+    _hand_over(job.read(), args)
+
+
 def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

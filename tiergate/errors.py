@@ -18,7 +18,7 @@ class SchemaMismatch(JobError):
 
 
 class WriteConflict(JobError):
-    """Another writer changed the table in the meantime; the write can be repeated."""
+    """Another job changed the table in the meantime, so this one has to start afresh."""
 
 
 class ContentChanged(JobError):

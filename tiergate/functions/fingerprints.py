@@ -8,16 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def row_hashes(values: Sequence[Column]) -> dict[str, Column]:
+    """Two differently seeded 64-bit hashes of a row. Different rows share both once in 2^128.
+
+    Spark's hash skips nulls, hence the flags that say where they are.
+    """
+    row = [part for value in values for part in (value.isNull(), value)]
+    return {seed: F.xxhash64(F.lit(seed), *row) for seed in ("first", "second")}
+
+
 def content_fingerprint(values: Sequence[Column]) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order.
 
-    It is the row count and two sums of differently seeded 64-bit row hashes. Sums combine before
-    the shuffle, so a group of any size moves one row per task, and different contents collide with
-    a chance of about 2^-128. The hash skips nulls, hence the flags that say where they are.
+    It is the row count and the sums of both row hashes. Sums combine before the shuffle, so a group
+    of any size moves one row per task.
     """
-    row = [part for value in values for part in (value.isNull(), value)]
-    sums = [
-        F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)")).alias(seed)
-        for seed in ("first", "second")
-    ]
+    sums = [F.sum(hashed.cast("decimal(20,0)")).alias(seed) for seed, hashed in row_hashes(values).items()]
     return F.struct(F.count("*").alias("row_count"), *sums)

@@ -18,6 +18,8 @@ from tiergate.functions.id_sets import members, without, word
 from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.quality.reconcile import looks_doubled
+from tiergate.sources.literals import only_row
+from tiergate.sources.scratch import materialize
 
 RawTables = Mapping[Entity, DataFrame]
 
@@ -40,8 +42,7 @@ def history(raw: RawTables) -> DataFrame:
 
 def snapshot_counts(raw: RawTables, moment: datetime) -> DataFrame:
     """Per table: the version, rows and distinct ids at version 0, at `moment` and now."""
-    sizes = _sightings(raw).groupBy("table_name", "loaded_at").agg(*_sums("rows", "new_ids"))
-    loads = _with_empty_tables(sizes.select("*", _version()), raw)
+    loads = _with_empty_tables(_load_counts(raw).select("*", _version()), raw)
     holds = {"version_0": F.col("version") == 0, "as_of": F.col("loaded_at") <= moment, "now": F.lit(True)}
     snapshots = [F.struct(F.lit(name).alias("snapshot"), test.alias("held")) for name, test in holds.items()]
 
@@ -66,13 +67,15 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
     `duplicate`: an id occurs twice. `replay`: over half of a load's rows have an id from an earlier
     load. `doubled`: the rows per id reach the ratio at which the reconciliation warns.
     """
-    sightings = _sightings(raw, count_copies=True)
-    loads = sightings.groupBy("table_name", "loaded_at").agg(*_sums("rows", "keyed", "new_ids", "unseen"))
-    has_null_id = (_so_far("rows") > _so_far("keyed")).cast("int")
+    loads = materialize(_load_counts(raw), "loads")
+    in_doubt = loads.where(_is_over_half("fewest_known") != _is_over_half("most_known"))
+    if names := [row.table_name for row in in_doubt.select("table_name").distinct().collect()]:
+        recounted = _load_counts({e: raw[e] for e in raw if e.raw_table in names}, count_copies=True)
+        loads = loads.where(~F.col("table_name").isin(names)).unionByName(recounted)
     signs = {
         "duplicate": _so_far("keyed") > _so_far("new_ids"),
-        "replay": (F.col("keyed") - F.col("unseen")) * 2 > F.col("rows"),
-        "doubled": looks_doubled(_so_far("rows"), _so_far("new_ids") + has_null_id),
+        "replay": _is_over_half("fewest_known"),
+        "doubled": _is_doubled(),
     }
     flagged = loads.withColumns({"version": _version(), **signs})
     firsts = [
@@ -83,6 +86,12 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
     return _with_empty_tables(flagged, raw).groupBy("table_name").agg(*firsts)
 
 
+def first_doubled_load(raw: DataFrame, entity: Entity) -> datetime | None:
+    """The time of the first load after which a table's rows per id suggested a double load."""
+    doubled = _load_counts({entity: raw}).withColumn("doubled", _is_doubled()).where("doubled")
+    return only_row(doubled.agg(F.min("loaded_at")))[0]
+
+
 def repeated_files(raw: RawTables) -> DataFrame:
     """Each loaded file whose rows had been loaded before, under any name, with the earliest such."""
     batches = union_all(
@@ -102,10 +111,18 @@ def repeated_files(raw: RawTables) -> DataFrame:
     ).where(F.col("original_loaded_at") < F.col("loaded_at"))
 
 
+def _load_counts(raw: RawTables, count_copies: bool = False) -> DataFrame:
+    """The counts of `_sightings`, summed to one row per table and load."""
+    measures = _sums("rows", "keyed", "new_ids", "fewest_known", "most_known")
+    return _sightings(raw, count_copies).groupBy("table_name", "loaded_at").agg(*measures)
+
+
 def _sightings(raw: RawTables, count_copies: bool = False) -> DataFrame:
     """Partial counts per table and load: `rows`, those `keyed` by an id, and `new_ids`.
 
-    `count_copies` adds `unseen`, the rows that hold a new id, at the price of one more shuffle.
+    A word does not tell which of its ids a load repeats, so the rows with an id from an earlier load
+    only lie between `fewest_known` and `most_known`. `count_copies` makes the two equal, at the
+    price of shuffling every id.
     """
 
     def copies_of_ids(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -126,7 +143,23 @@ def _sightings(raw: RawTables, count_copies: bool = False) -> DataFrame:
             "new_ids": F.coalesce(F.bit_count(without(F.col("ids"), seen_before)), F.lit(0)),
         }
     )
-    return counts.withColumn("unseen", F.col("new_ids") * F.col("copies")) if count_copies else counts
+    keyed, new, copies = F.col("keyed"), F.col("new_ids"), F.col("copies")
+    known = F.bit_count("ids") - new
+    return counts.withColumns(
+        {
+            "fewest_known": F.when(new == 0, keyed).otherwise(known * copies),
+            "most_known": F.when(known == 0, 0).otherwise(keyed - new * copies),
+        }
+    )
+
+
+def _is_over_half(count: str) -> Column:
+    return F.col(count) * 2 > F.col("rows")
+
+
+def _is_doubled() -> Column:
+    has_null_id = (_so_far("rows") > _so_far("keyed")).cast("int")
+    return looks_doubled(_so_far("rows"), _so_far("new_ids") + has_null_id)
 
 
 def _load(entity: Entity) -> list[Column]:

@@ -18,8 +18,8 @@ from pyspark.sql.types import MapType
 
 from tiergate.entities import Entity
 from tiergate.errors import ContentChanged
-from tiergate.functions.fingerprints import content_fingerprint
-from tiergate.history.loads import first_bad_versions
+from tiergate.functions.fingerprints import content_fingerprint, row_hashes
+from tiergate.history.loads import first_doubled_load
 from tiergate.history.versions import in_version
 from tiergate.operators.reshape import union_all
 from tiergate.session import concurrently
@@ -27,8 +27,9 @@ from tiergate.sources.literals import empty_frame
 from tiergate.sources.tables import POINTER_FOLDER, ROWS_FOLDER, Table
 from tiergate.sources.warehouse import Warehouse
 
-# What Spark gives one task to read.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# The least and the most that Spark by default gives one task to read.
+MIN_FILE_BYTES = 4 * 1024 * 1024
+MAX_FILE_BYTES = 128 * 1024 * 1024
 
 
 def import_history(table: Table, raw: DataFrame, period: Column) -> None:
@@ -37,26 +38,14 @@ def import_history(table: Table, raw: DataFrame, period: Column) -> None:
 
 
 def restore(table: Table, entity: Entity, version: int) -> DataFrame:
-    """Take a stored table back to a version and return it; version -1 leaves it empty.
-
-    Folders of earlier loads stay as they are, and only rows that share a folder with a later load
-    are written again.
-    """
-    paths = table.paths
-    rows = table.read(paths)
-    stays = in_version(rows, entity, version)
-    later_files = rows.where(~stays).select("_metadata.file_path").distinct().collect()
-    affected = _paths_holding(paths, (unquote(row.file_path) for row in later_files))
-    if affected:
-        survivors = table.read(affected).where(stays)
-        table.swap(rows.schema, affected, [] if survivors.isEmpty() else [table.stage(survivors)])
-    return table.read()
+    """Take a stored table back to a version and return it; version -1 leaves it empty."""
+    return _keep_only(table, in_version(table.read(), entity, version))
 
 
 def undo_double_load(table: Table, entity: Entity) -> DataFrame:
     """Restore a table to just before its rows per id first suggested a double load, if they did."""
-    bad_version = first_bad_versions({entity: table.read()}).select("doubled_version").first()[0]
-    return table.read() if bad_version is None else restore(table, entity, bad_version - 1)
+    bad_load = first_doubled_load(table.read(), entity)
+    return table.read() if bad_load is None else _keep_only(table, F.col(entity.load_column) < bad_load)
 
 
 def data_files(table: Table, paths: Sequence[str] | None = None) -> DataFrame:
@@ -70,7 +59,8 @@ def data_files(table: Table, paths: Sequence[str] | None = None) -> DataFrame:
 def table_detail(table: Table, entity: Entity) -> DataFrame:
     """One row on a raw table as it is now: rows, distinct rows, loads, files and bytes."""
     rows = table.read()
-    copies = rows.groupBy(*_comparable(rows)).agg(F.count("*").alias("copies"))
+    hashes = row_hashes(_comparable(rows))
+    copies = rows.withColumns(hashes).groupBy(entity.load_column, *hashes).agg(F.count("*").alias("copies"))
     loads = copies.groupBy(entity.load_column).agg(
         F.sum("copies").alias("rows"), F.count("*").alias("distinct")
     )
@@ -87,14 +77,17 @@ def table_detail(table: Table, entity: Entity) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: Table, target_bytes: int | None = None) -> None:
     """Rewrite the files under half the target size into few files near it, without a shuffle.
 
-    Larger files are left alone. Readers switch only once the new files are found to hold exactly
-    the rows of the old ones.
+    The default target is 128 MB, or less where the table would then leave cores without a file.
+    Readers switch only once the new files are found to hold exactly the rows of the old ones.
     """
     paths = table.paths
     sizes = dict(data_files(table, paths).collect())
+    if target_bytes is None:
+        per_core = sum(sizes.values()) // table.spark.sparkContext.defaultParallelism
+        target_bytes = min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
     small = {path: size for path, size in sizes.items() if 2 * size < target_bytes}
     if len(small) < 2:
         return
@@ -125,6 +118,18 @@ def unused_folders(warehouse: Warehouse, min_age: timedelta) -> list[str]:
     ]
 
 
+def _keep_only(table: Table, stays: Column) -> DataFrame:
+    """Take the other rows out of a table. Only rows that share a folder with them are written again."""
+    paths = table.paths
+    rows = table.read(paths)
+    mixed_files = rows.where(~stays).select("_metadata.file_path").distinct().collect()
+    affected = _paths_holding(paths, (unquote(row.file_path) for row in mixed_files))
+    if affected:
+        survivors = table.read(affected).where(stays)
+        table.swap(rows.schema, affected, [] if survivors.isEmpty() else [table.stage(survivors)])
+    return table.read()
+
+
 def _paths_holding(paths: Sequence[str], files: Iterable[str]) -> list[str]:
     """Those of a table's folders and files that are, or contain, one of these files."""
     places = {place for path in files for place in (path, posixpath.dirname(path))}

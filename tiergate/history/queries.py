@@ -49,9 +49,7 @@ def restore_before_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.undo_double_load(table, PAYMENTS)
 
 
-def compact_small_files(
-    spark: SparkSession, data_dir: str, target_bytes: int = maintenance.TARGET_FILE_BYTES
-) -> DataFrame:
+def compact_small_files(spark: SparkSession, data_dir: str, target_bytes: int | None = None) -> DataFrame:
     """The detail of bronze orders, stored load by load, before and after compaction."""
     table = Warehouse.scratch(spark).table(ORDERS.raw_table)
     by_load = Dataset(spark, data_dir).raw(ORDERS).hint("rebalance", ORDERS.load_column)

@@ -9,48 +9,28 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import ORDERS, PAYMENTS, Entity
 from tiergate.functions.dates import utc_day
-from tiergate.models.revenue import daily_revenue, stage_orders, stage_payments
-from tiergate.operators.current import before_and_after, current_rows, typed_versions
+from tiergate.models.revenue import revenue_per_day
+from tiergate.operators.current import before_and_after, typed_versions
 from tiergate.operators.upsert import replace_keys
 from tiergate.sources.scratch import materialize
 from tiergate.sources.tables import Table
 
 
-def restate(
-    mart: Table, bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime
-) -> DataFrame:
+def restate(mart: Table, bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime) -> DataFrame:
     """Apply the loads from `since` on to a mart built from the earlier ones; report what changed.
 
-    Only the days that these loads touch are recomputed, however far back they lie, and the mart
-    ends equal to a full rebuild.
+    Only the days that an order or payment of these loads enters or leaves are recomputed, however
+    far back they lie, and the mart ends equal to a full rebuild.
     """
     old = mart.read()
+    ledger = materialize(_ledger(bronze_orders, bronze_payments, since), "ledger")
+    both_days = F.explode(F.array("former_date", "order_date")).alias("day")
     # One row per calendar day at most, so this is safe to broadcast.
-    days = F.broadcast(materialize(touched_days(bronze_orders, bronze_payments, since), "days"))
-    orders = stage_orders(current_rows(bronze_orders, ORDERS))
-    on_those_days = orders.join(days, orders["order_date"].eqNullSafe(days["order_date"]), "left_semi")
-    recomputed = daily_revenue(on_those_days, stage_payments(current_rows(bronze_payments, PAYMENTS)))
-    return mart_changes(old, mart.replace(replace_keys(old, recomputed, "order_date", days)))
-
-
-def touched_days(bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime) -> DataFrame:
-    """Every `order_date` that an order or a payment loaded from `since` on enters or leaves."""
-    is_touched = F.col("new._loaded_at") >= since
-    repaid_orders = (
-        _states(bronze_payments, PAYMENTS, since, "order_id")
-        .where(is_touched)
-        .select(F.explode(F.array("old.order_id", "new.order_id")).alias("order_id"))
-        .distinct()
-        .withColumn("repaid", F.lit(True))
-    )
-    both_days = F.array(utc_day(F.coalesce("old", "new")["order_ts"]), utc_day("new.order_ts"))
-    return (
-        _states(bronze_orders, ORDERS, since, "order_ts")
-        .join(repaid_orders, "order_id", "left")
-        .where(is_touched | F.col("repaid"))
-        .select(F.explode(both_days).alias("order_date"))
-        .distinct()
-    )
+    days = F.broadcast(ledger.where("touched").select(both_days).distinct())
+    on_those_days = ledger.join(days, F.col("order_date").eqNullSafe(F.col("day")), "left_semi")
+    recomputed = revenue_per_day(on_those_days.where("is_paid"))
+    new = mart.replace(replace_keys(old, recomputed, "order_date", days.toDF("order_date")))
+    return mart_changes(old, new)
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -73,6 +53,39 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _states(raw: DataFrame, entity: Entity, since: datetime, needed: str) -> DataFrame:
-    versions = typed_versions(raw, entity, [needed]).withColumn("earlier", F.col(entity.load_column) < since)
-    return before_and_after(versions, entity.key, "earlier")
+def _ledger(bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime) -> DataFrame:
+    """Each current order with its payments, its former day, and whether the later loads touch it."""
+    orders = _states(bronze_orders, ORDERS, since)
+    return orders.join(_payments_per_order(bronze_payments, since), "order_id", "left").select(
+        "new.collector_id",
+        "new.status",
+        utc_day("new.order_ts").alias("order_date"),
+        utc_day(F.coalesce("old", "new")["order_ts"]).alias("former_date"),
+        "is_paid",
+        "paid",
+        (F.col("touched") | F.col("payments_touched")).alias("touched"),
+    )
+
+
+def _payments_per_order(bronze_payments: DataFrame, since: datetime) -> DataFrame:
+    """What each order is paid now. A payment moved to another order also touches the one it left."""
+    was_moved = F.isnotnull("old.order_id") & ~F.col("old.order_id").eqNullSafe(F.col("new.order_id"))
+    roles = F.when(was_moved, F.lit([True, False])).otherwise(F.lit([True]))
+    pays = F.col("pays")
+    return (
+        _states(bronze_payments, PAYMENTS, since)
+        .withColumn("pays", F.explode(roles))
+        .groupBy(F.when(pays, F.col("new.order_id")).otherwise(F.col("old.order_id")).alias("order_id"))
+        .agg(
+            F.bool_or(pays).alias("is_paid"),
+            F.sum(F.when(pays, F.col("new.paid_amount"))).alias("paid"),
+            F.bool_or("touched").alias("payments_touched"),
+        )
+    )
+
+
+def _states(raw: DataFrame, entity: Entity, since: datetime) -> DataFrame:
+    """Each id's `old` and `new` current row, and whether a load from `since` on `touched` it."""
+    versions = typed_versions(raw, entity).withColumn("earlier", F.col(entity.load_column) < since)
+    states = before_and_after(versions, entity.key, "earlier")
+    return states.withColumn("touched", F.col("new")[entity.load_column] >= since)

@@ -53,16 +53,17 @@ def daily_revenue(stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
 
     Unpaid orders and payments without an order drop out. Revenue includes what was later returned.
     """
+    return revenue_per_day(stg_orders.join(payments_per_order(stg_payments), "order_id"))
+
+
+def revenue_per_day(paid_orders: DataFrame) -> DataFrame:
+    """The mart's rows, from one row per order that has payments, with their sum in `paid`."""
     returned = F.when(F.col("status") == "returned", F.col("paid")).otherwise(0)
-    return (
-        stg_orders.join(payments_per_order(stg_payments), "order_id")
-        .groupBy("order_date")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("collector_id").alias("collectors"),
-            F.sum("paid").cast(TOTAL).alias("revenue"),
-            F.sum(returned).cast(TOTAL).alias("returned_revenue"),
-        )
+    return paid_orders.groupBy("order_date").agg(
+        F.count("*").alias("orders"),
+        F.count_distinct("collector_id").alias("collectors"),
+        F.sum("paid").cast(TOTAL).alias("revenue"),
+        F.sum(returned).cast(TOTAL).alias("returned_revenue"),
     )
 
 

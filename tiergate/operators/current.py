@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.functions.casts import convert, normalize_text
+from tiergate.operators.narrowing import narrow_to_keys
+from tiergate.sources.scratch import materialize
 
 
 def typed_column(raw: DataFrame, entity: Entity, name: str) -> Column:
@@ -46,8 +48,19 @@ def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None =
 
     Naming `columns` returns only those and the key.
     """
-    winners = greatest_per_key(typed_versions(raw, entity, columns), entity.key)
-    return winners.select(*dict.fromkeys([entity.key, *(columns or entity.columns)]))
+    return _winners(typed_versions(raw, entity, columns), entity, columns)
+
+
+def current_rows_where(
+    raw: DataFrame, entity: Entity, condition: Column, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Those `current_rows` that meet a condition on `columns`, which few rows are expected to meet.
+
+    A current row can meet it only if some version of its id does, so other ids are not shuffled.
+    """
+    versions = typed_versions(raw, entity, columns)
+    suspects = materialize(versions.where(condition).select(entity.key), "suspects")
+    return _winners(narrow_to_keys(versions, suspects, entity.key), entity, columns).where(condition)
 
 
 def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:
@@ -61,5 +74,10 @@ def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:
     )
 
 
+def _winners(versions: DataFrame, entity: Entity, columns: Sequence[str] | None) -> DataFrame:
+    names = dict.fromkeys([entity.key, *(columns or entity.columns)])
+    return greatest_per_key(versions, entity.key).select(*names)
+
+
 def _version(rows: DataFrame, *excluded: str) -> Column:
     return F.struct(*[name for name in rows.columns if name not in excluded])

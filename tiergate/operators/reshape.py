@@ -14,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_placeholders(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+def with_placeholders(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Add a row of nulls for each value, so that grouping by `column` reports empty groups too."""
     one_row = rows.sparkSession.range(0, 1, numPartitions=1)
     return union_all([rows, one_row.select(F.explode(F.lit(list(values))).alias(column))])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tiergate.sources.tables import Table, WriteId
 
-MAX_BROADCAST_KEYS = 2_000_000
 MAX_PENDING_SHARE = 0.25
 MAX_PENDING_WRITES = 200
 
@@ -58,6 +57,7 @@ class UpsertTable:
             self._write(self._resolved(self.table.read(paths)), paths)
 
     def read(self) -> DataFrame:
+        """One row per key, pending changes applied."""
         paths = self.table.paths
         rows = self.table.read(paths)
         return self._resolved(rows) if len(paths) > 1 else rows
@@ -75,23 +75,6 @@ class UpsertTable:
         return sum(pending) >= MAX_PENDING_SHARE * merged or len(pending) >= MAX_PENDING_WRITES
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Every stored row that shares its key with the batch, and as few others as come cheaply.
-
-    The batch's key range lets the scan skip row groups. A batch with few enough rows also has its
-    keys broadcast as a filter. Either way the stored table is not shuffled. Null is a key too.
-    """
-    extent = batch.agg(F.count("*"), F.count(key), F.min(key), F.max(key))
-    # Arrow hands times over as instants. A Row holds local times, which repeat when clocks go back.
-    rows, filled, low, high = extent.toArrow().to_pylist()[0].values()
-    wanted = F.col(key).between(low, high) if filled else F.lit(False)
-    in_range = stored.where(wanted | F.col(key).isNull() if filled < rows else wanted)
-    if rows > MAX_BROADCAST_KEYS:
-        return in_range
-    keys = F.broadcast(batch.select(F.col(key).alias("_key")))
-    return in_range.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-
-
 def replace_keys(stored: DataFrame, replacements: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """`stored` without its rows for `keys`, plus `replacements`. Null is a key like any other."""
     leaving = keys.select(F.col(key).alias("_key"))

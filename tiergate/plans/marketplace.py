@@ -35,7 +35,8 @@ class MarketplaceRun:
 
     Every write carries the run id and happens at most once under it. A run that was cut off is
     resumed by starting it again with the same id: finished steps are skipped, and a half-written
-    table, which no reader has seen, is written anew.
+    table, which no reader has seen, is written anew. Once a later run has replaced its tables, a run
+    can no longer be resumed.
 
     `skip_gate` ends the run with the candidate mart, unchecked and so unpublished. `keep_loads` adds
     to bronze instead of replacing it. `check_manifest` also holds the files against the vendor's

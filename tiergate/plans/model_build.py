@@ -56,7 +56,12 @@ LAYERS = (
         Model("fx_normalized", convert_to_usd, ("stg_transactions", "fx_rates")),
     ],
     [
-        Model(DAILY_MART, daily_usd_revenue, ("fx_normalized", "review_scores"), update=update_daily_usd_revenue),
+        Model(
+            DAILY_MART,
+            daily_usd_revenue,
+            ("fx_normalized", "review_scores"),
+            update=update_daily_usd_revenue,
+        ),
         Model(
             "user_activity",
             users.activity,
@@ -94,7 +99,7 @@ class Build:
 
 
 def model_checks(checks: Sequence[Check]) -> list[Check]:
-    """The checks that judge a model as it is built, which those spanning several stages do not."""
+    """The checks that apply to a model as it is built, which those spanning several stages do not."""
     return [check for check in checks if check.stage != CROSS_STAGE]
 
 

@@ -28,23 +28,28 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def exact_profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, nulls, distinct values and the count of the commonest value, in one scan."""
-    names = rows.columns
+def exact_profile(clean: DataFrame, entity: Entity) -> DataFrame:
+    """Per column of a cleaned table: rows, nulls, distinct values and the count of the commonest.
+
+    One scan serves all columns. The ids are known to differ, so they are counted but not shuffled.
+    """
+    names = entity.columns
+    rows = clean.withColumn(entity.key, F.when(F.isnotnull(entity.key), True))
     grouped_by = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
     counts = rows.groupingSets([[name] for name in names], *names).agg(
         grouped_by.alias("column_name"), F.count("*").alias("rows")
     )
     filled = F.coalesce(*[F.when(F.col(name).isNotNull(), F.col("rows")) for name in names])
     values = counts.select("column_name", "rows", filled.alias("filled"))
+    is_key = F.col("column_name") == entity.key
     return (
         with_placeholders(values, "column_name", names)
-        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .groupBy(F.lit(entity.clean_table).alias("table_name"), "column_name")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(F.isnull("filled"), F.col("rows"))).alias("null_count"),
-            F.count("filled").alias("distinct_count"),
-            F.max("filled").alias("top_count"),
+            F.when(is_key, F.sum("filled")).otherwise(F.count("filled")).alias("distinct_count"),
+            F.when(is_key, F.count("filled")).otherwise(F.max("filled")).alias("top_count"),
         )
         .fillna(0)
     )

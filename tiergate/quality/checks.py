@@ -52,11 +52,7 @@ class ValueCounts:
 
 @dataclass(frozen=True)
 class ParentMatches:
-    """Each `value` of a foreign key or its parent, with the child's `row_count` and `orphan_rows`.
-
-    Both tables meet in one aggregation instead of a join, so a hot value is counted before the
-    shuffle, and repeated parents multiply nothing.
-    """
+    """Each `value` of a foreign key or its parent, with the child's `row_count` and `orphan_rows`."""
 
     table: str
     column: str
@@ -66,12 +62,7 @@ class ParentMatches:
     def frame(self, tables: Tables) -> DataFrame:
         used = tables[self.table].select(self.column, F.lit(True))
         known = tables[self.parent].select(self.parent_column, F.lit(False))
-        both = used.union(known).toDF("value", "is_child")
-        rows = F.count_if("is_child")
-        is_orphan = F.col("value").isNotNull() & F.bool_and("is_child")
-        return both.groupBy("value").agg(
-            rows.alias("row_count"), F.when(is_orphan, rows).otherwise(0).alias("orphan_rows")
-        )
+        return match_values(used.union(known).toDF("value", "is_child"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -320,6 +311,19 @@ BUILT_IN_KINDS: dict[str, type[Check]] = {
 }
 
 
+def match_values(values: DataFrame, *groups: str) -> DataFrame:
+    """The `row_count` and `orphan_rows` of each `value`, from parent rows and those flagged `is_child`.
+
+    Both tables meet in one aggregation instead of a join, so a hot value is counted before the
+    shuffle, and repeated parents multiply nothing.
+    """
+    rows = F.count_if("is_child")
+    is_orphan = F.col("value").isNotNull() & F.bool_and("is_child")
+    return values.groupBy(*groups, "value").agg(
+        rows.alias("row_count"), F.when(is_orphan, rows).otherwise(0).alias("orphan_rows")
+    )
+
+
 def exceeds_percentage(part: Column, whole: Column, percentage: Column) -> Column:
     """Whether `part` is more than `percentage` of `whole`, without dividing or rounding."""
     return part * 100 > whole * percentage

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.entities import CARDS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, TRANSACTIONS, Entity
-from tiergate.operators.current import typed_column
+from tiergate.operators.current import current_rows_where, typed_column
 from tiergate.operators.reshape import union_all
 from tiergate.operators.skew import find_hot_keys
 from tiergate.sources.tables import Table
 
 # The allowed codes of each coded column.
-ALLOWED_VALUES = {
-    (REVIEWS, "rating"): (1, 2, 3, 4, 5),
-    (ORDERS, "status"): ("completed", "shipped", "returned", "cancelled"),
-    (ORDER_ITEMS, "condition"): ("mint", "light_wear", "worn", "heavy_wear", "damaged"),
-    (PAYMENTS, "method"): ("card", "wallet", "voucher"),
-}
+ALLOWED_VALUES = (
+    (REVIEWS, "rating", (1, 2, 3, 4, 5)),
+    (ORDERS, "status", ("completed", "shipped", "returned", "cancelled")),
+    (ORDER_ITEMS, "condition", ("mint", "light_wear", "worn", "heavy_wear", "damaged")),
+    (PAYMENTS, "method", ("card", "wallet", "voucher")),
+)
 
 NEVER_NEGATIVE = (
     (CARDS, "market_price"),
@@ -62,20 +64,20 @@ def repeated_keys(raw: DataFrame, entity: Entity, hot: Sequence | None = None) -
     return found.select(F.lit(entity.raw_table).alias("table_name"), "*")
 
 
-def rows_with_nulls(clean: DataFrame, entity: Entity) -> DataFrame:
-    """Each cleaned row that has a null, with the names of its null columns."""
-    names = [F.when(F.col(name).isNull(), name) for name in entity.columns]
-    return clean.select(
+def rows_with_nulls(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Each current row that has a null, with the names of its null columns."""
+    nulls = {name: F.isnull(name) for name in entity.columns}
+    return current_rows_where(raw, entity, reduce(or_, nulls.values())).select(
         F.lit(entity.clean_table).alias("table_name"),
         F.col(entity.key).alias("id"),
-        F.concat_ws(",", *names).alias("null_columns"),
-    ).where(F.col("null_columns") != "")
+        F.concat_ws(",", *[F.when(is_null, name) for name, is_null in nulls.items()]).alias("null_columns"),
+    )
 
 
-def unlisted_values(clean: DataFrame, entity: Entity, column: str, allowed: Iterable) -> DataFrame:
-    """Each non-null value of a column that is not allowed, with the rows that hold it."""
+def unlisted_values(raw: DataFrame, entity: Entity, column: str, allowed: Iterable) -> DataFrame:
+    """Each non-null value of a column that is not allowed, with the current rows that hold it."""
     return (
-        clean.where(~F.col(column).isin(*allowed))
+        current_rows_where(raw, entity, ~F.col(column).isin(*allowed), [column])
         .groupBy(
             F.lit(entity.clean_table).alias("table_name"),
             F.lit(column).alias("column_name"),
@@ -85,9 +87,9 @@ def unlisted_values(clean: DataFrame, entity: Entity, column: str, allowed: Iter
     )
 
 
-def values_below(clean: DataFrame, entity: Entity, column: str, minimum: int = 0) -> DataFrame:
-    """Each cleaned row whose value in a column lies below the minimum."""
-    return clean.where(F.col(column) < minimum).select(
+def values_below(raw: DataFrame, entity: Entity, column: str, minimum: int = 0) -> DataFrame:
+    """Each current row whose value in a column lies below the minimum."""
+    return current_rows_where(raw, entity, F.col(column) < minimum, [column]).select(
         F.lit(entity.clean_table).alias("table_name"),
         F.lit(column).alias("column_name"),
         F.col(entity.key).alias("id"),

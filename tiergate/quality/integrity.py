@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import CHILDREN, FOREIGN_KEYS, ORDERS, PARENTS, Entity, ForeignKey, parents_of
 from tiergate.functions.dates import utc_day
-from tiergate.operators.reshape import union_all
+from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.operators.skew import HotKeys, lookup
-from tiergate.quality.checks import ParentMatches, exceeds_percentage
+from tiergate.quality.checks import exceeds_percentage, match_values
 from tiergate.session import concurrently
 from tiergate.sources.warehouse import Warehouse
 
@@ -39,31 +39,31 @@ def orphans(silver: Frames, hot: Mapping[Entity, HotKeys]) -> DataFrame:
     )
 
 
-def orphan_rates(silver: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFrame:
-    """Per foreign key, its orphans as a percentage of all rows, judged against its limit."""
-    tables = {entity.clean_table: rows for entity, rows in silver.items()}
-    totals = union_all(
-        ParentMatches(key.child.clean_table, key.column, key.parent.clean_table, key.column)
-        .frame(tables)
-        .agg(
+def orphan_rates(children: Frames, parents: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFrame:
+    """Per foreign key, its orphans as a percentage of all rows, judged against its limit.
+
+    Only the ids of `parents` matter, so their raw tables serve as well as the cleaned ones.
+    """
+    keys = list(limits)
+    declared = [
+        F.struct(
             F.lit(key.child.clean_table).alias("table_name"),
             F.lit(key.column).alias("column_name"),
-            F.sum("orphan_rows").alias("orphan_rows"),
-            F.sum("row_count").alias("total_rows"),
-            F.lit(limit).cast("decimal(6,3)").alias("max_orphan_pct"),
+            F.lit(limits[key]).cast("decimal(6,3)").alias("max_orphan_pct"),
         )
-        for key, limit in limits.items()
-    ).fillna(0, ["orphan_rows", "total_rows"])
+        for key in keys
+    ]
+    totals = _count_orphans(children, parents, keys).withColumn("key", F.get(F.array(*declared), "number"))
     part, whole = F.col("orphan_rows"), F.col("total_rows")
     percentage = F.try_divide((part * 100).cast("decimal(18,0)"), whole.cast("decimal(18,0)"))
     return totals.select(
-        "table_name",
-        "column_name",
+        "key.table_name",
+        "key.column_name",
         part,
         whole,
         percentage.cast("decimal(6,3)").alias("orphan_pct"),
-        "max_orphan_pct",
-        exceeds_percentage(part, whole, F.col("max_orphan_pct")).alias("failed"),
+        "key.max_orphan_pct",
+        exceeds_percentage(part, whole, F.col("key.max_orphan_pct")).alias("failed"),
     )
 
 
@@ -104,6 +104,27 @@ def quarantine(silver: Frames, hot: Mapping[Entity, HotKeys], warehouse: Warehou
     )
 
 
+def _count_orphans(children: Frames, parents: Frames, keys: Sequence[ForeignKey]) -> DataFrame:
+    """`orphan_rows` and `total_rows` of each foreign key, by its `number`, from one pass per table."""
+
+    def values(rows: DataFrame, own_keys: list[ForeignKey], is_child: bool) -> DataFrame:
+        pairs = [F.struct(F.lit(keys.index(key)), F.col(key.column).alias("value")) for key in own_keys]
+        return rows.select(F.inline(F.array(*pairs)), F.lit(is_child)).toDF("number", "value", "is_child")
+
+    used = {k.child: [key for key in keys if key.child == k.child] for k in keys}
+    known = {k.parent: [key for key in keys if key.parent == k.parent] for k in keys}
+    both = union_all(
+        [values(children[child], own_keys, True) for child, own_keys in used.items()]
+        + [values(parents[parent], own_keys, False) for parent, own_keys in known.items()]
+    )
+    return (
+        with_placeholders(match_values(both, "number"), "number", range(len(keys)))
+        .groupBy("number")
+        .agg(F.sum("orphan_rows").alias("orphan_rows"), F.sum("row_count").alias("total_rows"))
+        .fillna(0)
+    )
+
+
 def _with_reason(rows: DataFrame, child: Entity, parents: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
     reason = F.when(F.col(child.key).isNull(), "null_id")
     for key in parents:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.functions.dates import utc_day, week_start
@@ -32,10 +32,18 @@ def daily_peak_failures(log: DataFrame, table_name: str, column_name: str) -> Da
     )
 
 
+def daily_trend(log: DataFrame) -> DataFrame:
+    """Per check and day on which it was tried: its greatest failure count, and the day's verdict."""
+    return (
+        _attempts(log)
+        .groupBy(*CHECK, "run_date")
+        .agg(F.max("failures").alias("max_failures"), _verdict().alias("verdict"))
+    )
+
+
 def run_verdicts(log: DataFrame) -> DataFrame:
     """Per source and invocation: its results by status, its verdict and the time its checks took."""
     status = F.col("status")
-    warned, failed = F.count_if(status == "warn"), F.count_if(status.isin(*BAD_STATUSES))
     return (
         log.distinct()
         .groupBy("source", "invocation_id")
@@ -43,9 +51,9 @@ def run_verdicts(log: DataFrame) -> DataFrame:
             F.min("logged_at").alias("started_at"),
             F.count("*").alias("results"),
             F.count_if(status == "pass").alias("passed"),
-            warned.alias("warned"),
-            failed.alias("failed"),
-            F.when(failed > 0, "fail").when(warned > 0, "warn").otherwise("pass").alias("verdict"),
+            F.count_if(status == "warn").alias("warned"),
+            F.count_if(status.isin(*BAD_STATUSES)).alias("failed"),
+            _verdict().alias("verdict"),
             F.sum("execution_time_s").alias("total_seconds"),
         )
     )
@@ -89,7 +97,7 @@ def incidents(log: DataFrame) -> DataFrame:
     task sorts a check's whole history.
     """
     observations = (
-        log.where(F.col("status").isin(*MEASURED_STATUSES, *BAD_STATUSES))
+        _attempts(log)
         .groupBy(*CHECK, "logged_at")
         .agg(F.bool_or(F.col("status").isin(*BAD_STATUSES)).alias("bad"), F.max("failures").alias("failures"))
         .withColumns({"day": utc_day("logged_at"), "good_at": F.when(~F.col("bad"), F.col("logged_at"))})
@@ -116,6 +124,17 @@ def incidents(log: DataFrame) -> DataFrame:
     )
 
 
+def _verdict() -> Column:
+    """An aggregate: the worst of some results, a check that could not run counting as failed."""
+    failed, warned = F.bool_or(F.col("status").isin(*BAD_STATUSES)), F.bool_or(F.col("status") == "warn")
+    return F.when(failed, "fail").when(warned, "warn").otherwise("pass")
+
+
+def _attempts(log: DataFrame) -> DataFrame:
+    """The rows of checks that were tried, whether or not they could run."""
+    return log.where(F.col("status").isin(*MEASURED_STATUSES, *BAD_STATUSES))
+
+
 def _measurements(log: DataFrame) -> DataFrame:
     """The rows of checks that really ran, a repeated row once."""
     return log.where(F.col("status").isin(*MEASURED_STATUSES)).distinct()

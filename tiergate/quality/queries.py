@@ -1,4 +1,4 @@
-"""Named queries that judge and describe the quality of a folder of raw tables.
+"""Named queries that check and describe the quality of a folder of raw tables.
 
 They return their findings whatever the verdict. The jobs in `tiergate.plans` and the command line
 run the same code and end in failure on a failed check.
@@ -6,7 +6,7 @@ run the same code and end in failure on a failed check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from tiergate.entities import (
     MARKETPLACE,
     ORDER_ITEMS,
     ORDERS,
+    PARENTS,
     PAYMENTS,
     TRANSACTIONS,
     Entity,
@@ -121,32 +122,22 @@ def cast_failures(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated bronze id, telling plain repeats from conflicting versions."""
-    data = Dataset(spark, data_dir)
-    return union_all(concurrently(spark, lambda e: findings.repeated_keys(data.raw(e), e), MARKETPLACE))
+    return _search(Dataset(spark, data_dir), findings.repeated_keys, [(entity,) for entity in MARKETPLACE])
 
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that would fail a not-null check, with the columns they lack."""
-    data = Dataset(spark, data_dir)
-    return union_all(findings.rows_with_nulls(data.current(entity), entity) for entity in MARKETPLACE)
+    return _search(Dataset(spark, data_dir), findings.rows_with_nulls, [(entity,) for entity in MARKETPLACE])
 
 
 def accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside each coded column's allowed list, with the rows affected."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        findings.unlisted_values(data.current(entity, column), entity, column, allowed)
-        for (entity, column), allowed in findings.ALLOWED_VALUES.items()
-    )
+    return _search(Dataset(spark, data_dir), findings.unlisted_values, findings.ALLOWED_VALUES)
 
 
 def accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose price, amount or quantity is negative."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        findings.values_below(data.current(entity, column), entity, column)
-        for entity, column in findings.NEVER_NEGATIVE
-    )
+    return _search(Dataset(spark, data_dir), findings.values_below, findings.NEVER_NEGATIVE)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +154,8 @@ def orphan_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
         if isinstance(check, OrphanProportion)
     }
     limits = {key: Decimal(str(declared.get((key.child.clean_table, key.column), 0))) for key in FOREIGN_KEYS}
-    return integrity.orphan_rates(_silver_keys(Dataset(spark, data_dir)), limits)
+    data = Dataset(spark, data_dir)
+    return integrity.orphan_rates(_silver_keys(data), data.raws(PARENTS), limits)
 
 
 def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +185,7 @@ def duplicate_collector_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nulls, distinct values and skew of every silver column."""
     data = Dataset(spark, data_dir)
-    return union_all(baselines.exact_profile(data.current(e), e.clean_table) for e in MARKETPLACE)
+    return union_all(baselines.exact_profile(data.current(e), e) for e in MARKETPLACE)
 
 
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +241,11 @@ def qc_orphan_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.withColumnRenamed("failures", "orphans")
 
 
+def qc_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check's worst result of each day, which keeps counts apart from 0-or-1 results."""
+    return log_reports.daily_trend(_audit_log(spark, data_dir))
+
+
 def qc_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each check's failure count drifts from week to week."""
     return log_reports.weekly_drift(_audit_log(spark, data_dir))
@@ -269,6 +266,11 @@ def qc_threshold_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.threshold_baseline(_audit_log(spark, data_dir))
 
 
+def _search(data: Dataset, find: Callable[..., DataFrame], searches: Iterable[tuple]) -> DataFrame:
+    """The findings of all searches, each of which is an entity and further arguments of `find`."""
+    return union_all(concurrently(data.spark, lambda search: find(data.raw(search[0]), *search), searches))
+
+
 def _audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read(LOG_TABLE, LOG_SCHEMA)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.id_sets import bit, without, word
+from tiergate.operators.narrowing import MAX_BROADCAST_KEYS
 from tiergate.operators.reshape import union_all
-from tiergate.operators.upsert import MAX_BROADCAST_KEYS
 from tiergate.sources.scratch import materialize
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiergate.entities import ENTITIES, Entity
 from tiergate.functions.money import RATE
 from tiergate.operators.current import current_rows
-from tiergate.sources.delivery import Delivery
+from tiergate.sources.delivery import ANY_FILE_AGE, Delivery
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.scratch import scratch_folder
 
@@ -27,8 +27,11 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every row of every load of an entity."""
@@ -37,6 +40,11 @@ class Dataset:
     def raws(self, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in entities}
 
+    def stream(self, entity: Entity) -> DataFrame:
+        """The same as `raw`, as a stream that takes up each file that appears below the table's folder."""
+        reader = self.spark.readStream.options(recursiveFileLookup="true", **ANY_FILE_AGE)
+        return reader.schema(entity.raw_schema).parquet(self.path(entity.raw_table))
+
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         """The current, typed row of every id: the key and `columns`, or else all columns."""
         return current_rows(self.raw(entity), entity, columns or None)
@@ -49,7 +57,7 @@ class Dataset:
         return {entity.raw_table: self.raw(entity) for entity in entities}
 
     def rates(self) -> DataFrame:
-        return read_rates(self.spark, f"{self.folder}/{RATES_TABLE}.parquet")
+        return read_rates(self.spark, self.path(RATES_TABLE))
 
     def landing_lines(self, entities: Iterable[Entity] | None = None) -> DataFrame:
         """The archived delivery: the folders of these entities, or else all folders."""

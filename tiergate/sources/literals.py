@@ -1,4 +1,4 @@
-"""Frames made from a handful of Python values, such as one row per check."""
+"""A handful of values on their way between Python and Spark, such as one row per check."""
 
 from __future__ import annotations
 
@@ -26,6 +26,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def only_row(aggregate: DataFrame) -> list:
+    """The values of a frame with one row, its times as instants.
+
+    A `Row` would hold them as local times, which repeat when clocks go back.
+    """
+    return [column[0].as_py() for column in aggregate.toArrow().columns]
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema as an object, whether it is given as one or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +39,7 @@ class _Pointer:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
     applied: dict[str, int] = field(default_factory=dict)
+    replaced_by: str | None = None
 
     def has(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.applied.get(write_id.writer, -1) >= write_id.sequence
@@ -68,6 +70,10 @@ class Table:
         """Whether the write with this id has already reached the table."""
         return write_id is not None and self._pointer().has(write_id)
 
+    def exceeds(self, size_bytes: int) -> bool:
+        """Whether the table's files are larger than this together. It lists no more than it must."""
+        return any(total > size_bytes for total in accumulate(map(self.files.size, self.paths)))
+
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only the rows under `paths`. Later writes do not affect it."""
         pointer = self._existing()
@@ -82,9 +88,15 @@ class Table:
             self._advance(_Pointer(), as_struct(schema), [], None)
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
-        """Overwrite the table, schema included, and return the stored rows."""
+        """Overwrite the table, schema included, and return the stored rows.
+
+        A repeated write raises if the table holds someone else's rows by now, which a resumed run
+        would otherwise take for its own.
+        """
         if not self.has(write_id):
             self.point_to(rows.schema, [self.stage(rows)], write_id)
+        elif self._pointer().replaced_by != write_id.writer:
+            raise WriteConflict(f"{self.location} has been replaced since {write_id.writer} wrote it")
         return self.read()
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
@@ -122,7 +134,8 @@ class Table:
 
     def point_to(self, schema: StructType, paths: Sequence[str], write_id: WriteId | None = None) -> None:
         """Switch readers to exactly these finished folders."""
-        if not self._advance(self._pointer(), schema, paths, write_id):
+        pointer = replace(self._pointer(), replaced_by=write_id.writer if write_id else None)
+        if not self._advance(pointer, schema, paths, write_id):
             raise WriteConflict(f"{self.location} was written by another job")
 
     def swap(
@@ -157,14 +170,14 @@ class Table:
             return _Pointer()
         stored = json.loads(self.files.read_text(latest))
         schema = StructType.fromJson(stored["schema"])
-        return _Pointer(stored["number"], schema, tuple(stored["paths"]), stored["applied"])
+        return _Pointer(**stored | {"schema": schema, "paths": tuple(stored["paths"])})
 
     def _advance(
         self, pointer: _Pointer, schema: StructType, paths: Sequence[str], write_id: WriteId | None
     ) -> bool:
         """Write the successor of `pointer`; false if another job has done so first."""
         applied = pointer.applied | ({write_id.writer: write_id.sequence} if write_id else {})
-        successor = _Pointer(pointer.number + 1, schema, tuple(paths), applied)
+        successor = _Pointer(pointer.number + 1, schema, tuple(paths), applied, pointer.replaced_by)
         text = json.dumps(vars(successor) | {"schema": schema.jsonValue()})
         try:
             self.files.create_text(self._pointer_path(successor.number), text)

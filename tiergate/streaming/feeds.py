@@ -1,15 +1,15 @@
-"""Streams over folders of Parquet files, and feeding stored tables through a job as such streams."""
+"""Feeding tables that already exist through a streaming job."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.session import concurrently
-from tiergate.sources.delivery import ANY_FILE_AGE
+from tiergate.sources.dataset import Dataset
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.scratch import scratch_folder
 from tiergate.streaming.job import StreamJob
@@ -17,12 +17,6 @@ from tiergate.streaming.job import StreamJob
 BACKFILL_BATCHES = 3
 
 
-def raw_stream(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
-    """An entity's raw rows, in its declared schema, as Parquet files appear below a folder."""
-    reader = spark.readStream.schema(entity.raw_schema).options(recursiveFileLookup="true", **ANY_FILE_AGE)
-    return reader.parquet(folder)
-
-
 def backfill(job: StreamJob, raw: Mapping[Entity, DataFrame], batches: int = BACKFILL_BATCHES) -> DataFrame:
     """Run a job over all rows of existing raw tables, and return its result.
 
@@ -31,19 +25,19 @@ def backfill(job: StreamJob, raw: Mapping[Entity, DataFrame], batches: int = BAC
     """
     spark = job.table.spark
     root = scratch_folder(spark, "backfill")
-    files = FileSystem(spark, root)
+    files, arrived = FileSystem(spark, root), Dataset(spark, f"{root}/arrived")
 
     def deal(entity: Entity) -> DataFrame:
         rows = raw[entity]
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-        dealt.write.partitionBy("batch").parquet(f"{root}/waiting/{entity.name}")
-        files.make_folder(f"{root}/arrived/{entity.name}")
-        return raw_stream(spark, entity, f"{root}/arrived/{entity.name}")
+        dealt.write.partitionBy("batch").parquet(f"{root}/{entity.name}")
+        files.make_folder(arrived.path(entity.raw_table))
+        return arrived.stream(entity)
 
     streams = concurrently(spark, deal, raw)
-    for number in range(batches):
-        for part in (f"{entity.name}/batch={number}" for entity in raw):
-            if files.exists(f"{root}/waiting/{part}"):
-                files.move(f"{root}/waiting/{part}", f"{root}/arrived/{part}")
+    for batch in (f"batch={number}" for number in range(batches)):
+        for entity in raw:
+            if files.exists(waiting := f"{root}/{entity.name}/{batch}"):
+                files.move(waiting, f"{arrived.path(entity.raw_table)}/{batch}")
         job.start(*streams).awaitTermination()
     return job.read()

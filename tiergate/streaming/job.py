@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.operators.reshape import union_all
-from tiergate.operators.upsert import narrow_to_batch
 from tiergate.sources.tables import Table, WriteId
 
+# A table below this size is shuffled sooner than a batch's keys are measured and broadcast.
+MIN_NARROWED_BYTES = 8 * 1024 * 1024
+
 
 class StreamJob(ABC):
     """A stream that keeps `table` up to date, and its checkpoint in that table's folder.
@@ -55,12 +59,19 @@ class StreamJob(ABC):
             self.apply(batch, write_id)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, narrowed_by: str) -> DataFrame:
+def rows_concerning(batch: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:
+    """All stored rows of the batch's keys, and possibly those of other keys."""
+    stored = union_all(table.read() for table in tables)
+    is_large = any(table.exceeds(MIN_NARROWED_BYTES) for table in tables)
+    return narrow_to_keys(stored, batch, key) if is_large else stored
+
+
+def unseen_rows(batch: DataFrame, table: Table, narrowed_by: str) -> DataFrame:
     """The different rows of a batch that are not stored yet; null equals null.
 
     The stored table is the only memory, so a copy is recognised however long after it comes. An
     aggregation rather than an anti-join merges the copies of a row before the shuffle.
     """
-    known = narrow_to_batch(stored, batch, narrowed_by).withColumn("_stored", F.lit(True))
+    known = rows_concerning(batch, [table], narrowed_by).withColumn("_stored", F.lit(True))
     both = union_all([batch, known]).groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
     return both.where(F.col("_stored") == 0).drop("_stored")

@@ -58,14 +58,17 @@ class ReplayFilter(StreamJob):
         return rows
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.table.append(unseen_rows(batch, self.table.read(), self.entity.key), write_id)
+        self.table.append(unseen_rows(batch, self.table, self.entity.key), write_id)
 
 
 class SilverUpsert(StreamJob):
-    """Keeps an entity's cleaned table current. An older row that arrives later never wins."""
+    """Keeps an entity's cleaned table current. An older row that arrives later never wins.
+
+    The table's name starts with `live_`, so that a full rebuild never writes over it.
+    """
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
-        super().__init__(warehouse.table(entity.clean_table))
+        super().__init__(warehouse.table(f"live_{entity.clean_table}"))
         self.silver = MergedCleanTable(self.table, entity)
 
     def prepare(self, raw: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from tiergate.functions.dates import utc_day
 from tiergate.functions.money import MONEY, RATE, USD_TOTAL, or_zero
 from tiergate.operators.current import before_and_after, greatest_per_key, typed_column, typed_versions
 from tiergate.operators.sessions import event_spans, merge_spans
-from tiergate.operators.upsert import UpsertTable, narrow_to_batch
+from tiergate.operators.upsert import UpsertTable
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, unseen_rows
+from tiergate.streaming.job import StreamJob, rows_concerning, unseen_rows
 
 
 class LiveDailyRevenue(StreamJob):
@@ -44,7 +44,7 @@ class LiveDailyRevenue(StreamJob):
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
         arrived = batch.join(self.rates, "currency", "left").select(*batch.columns, "rate_to_usd")
-        known = narrow_to_batch(self.table.read(), batch, TRANSACTIONS.key)
+        known = rows_concerning(batch, [self.table], TRANSACTIONS.key)
         versions = known.withColumn("known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
         states = before_and_after(versions, TRANSACTIONS.key, "known")
         changed = states.where(~F.col("old").eqNullSafe(F.col("new")))
@@ -76,7 +76,7 @@ class LiveUserSessions(StreamJob):
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
         events = batch.dropna(subset=["user_id", "transacted_at"])
-        new = self.table.stage(unseen_rows(events, self.table.read(), TRANSACTIONS.key))
+        new = self.table.stage(unseen_rows(events, self.table, TRANSACTIONS.key))
         self.sessions.upsert(event_spans(self.table.read([new]), "user_id", "transacted_at"), write_id)
         self.table.swap(events.schema, [], [new], write_id)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tiergate.operators.current import greatest_per_key
 from tiergate.operators.reshape import union_all
 from tiergate.operators.skew import find_hot_keys, lookup
-from tiergate.operators.upsert import UpsertTable, narrow_to_batch
+from tiergate.operators.upsert import UpsertTable
 from tiergate.quality.checks import exceeds_percentage
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob
+from tiergate.streaming.job import StreamJob, rows_concerning
 
 PAYMENT_EVENT = ["payment_id", "order_id", "loaded_at"]
 
@@ -33,7 +33,7 @@ class OrphanPaymentWatch(StreamJob):
         self.alerts = UpsertTable(
             self.table,
             "payment_id bigint, order_id bigint, loaded_at timestamp, open boolean",
-            lambda entries: entries.groupBy(*PAYMENT_EVENT).agg(F.bool_and("open").alias("open")),
+            _alert_states,
             live="open",
         )
         self.arrivals = UpsertTable(
@@ -49,15 +49,14 @@ class OrphanPaymentWatch(StreamJob):
 
     def apply(self, batch: DataFrame, write_id: WriteId) -> None:
         self.arrivals.upsert(batch.select("order_id", "arrived_at").dropna(), write_id)
-        stored = union_all([self.arrivals.table.read(), self.alerts.read()])
-        related = narrow_to_batch(stored, batch, "order_id")
-        arrivals = _first_arrivals(related.where(F.col("arrived_at").isNotNull()))
-        events = union_all([batch, related]).where(F.col("loaded_at").isNotNull()).drop("arrived_at")
-        hot = find_hot_keys(union_all([batch, self.table.read()]), "order_id")["order_id"]
-        explained = F.coalesce(F.col("arrived_at") <= F.col("loaded_at") + self.patience, F.lit(False))
-        judged = lookup(events, arrivals, "order_id", hot)
-        changes = judged.where(explained == F.col("open").isNotNull())
-        self.alerts.upsert(changes.select(*PAYMENT_EVENT, (~explained).alias("open")), write_id)
+        stored = rows_concerning(batch, [self.arrivals.table, self.table], "order_id")
+        arrivals = _first_arrivals(stored.where(F.isnotnull("arrived_at")))
+        entries = union_all([batch, stored]).where(F.isnotnull("loaded_at"))
+        hot = find_hot_keys(entries, "order_id")["order_id"]
+        events = lookup(_alert_states(entries), arrivals, "order_id", hot)
+        unexplained = F.coalesce(F.col("arrived_at") > F.col("loaded_at") + self.patience, F.lit(True))
+        changes = events.where(unexplained != F.coalesce("open", F.lit(False)))
+        self.alerts.upsert(changes.select(*PAYMENT_EVENT, unexplained.alias("open")), write_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(*PAYMENT_EVENT)
@@ -100,7 +99,7 @@ class OrderQualityMonitor(StreamJob):
             .join(self.known, "collector_id", "left_anti")
         )
         self.tallies.upsert(union_all([rows, orphans.drop("collector_id")]), write_id)
-        touched = _sum_tallies(narrow_to_batch(self.tallies.table.read(), batch, "loaded_at"))
+        touched = _sum_tallies(rows_concerning(batch, [self.tallies.table], "loaded_at"))
         self.audit.upsert(self._audit_rows(touched), write_id)
 
     def _audit_rows(self, tallies: DataFrame) -> DataFrame:
@@ -116,6 +115,11 @@ class OrderQualityMonitor(StreamJob):
         return loads.fillna(0).withColumn("orphan_status", status)
 
 
+def _alert_states(entries: DataFrame) -> DataFrame:
+    """Per payment event, whether its alert is still `open`; null if it never had one."""
+    return entries.groupBy(*PAYMENT_EVENT).agg(F.bool_and("open").alias("open"))
+
+
 def _first_arrivals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.min("arrived_at").alias("arrived_at"))
 
