@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.made_up_data import write_empty_tables, write_messy_tables
+from tests.support import write_files
 from tiergate.session import build_session
+from tiergate.sources.delivery import Delivery
 from tiergate.sources.scratch import unique_name
 from tiergate.sources.warehouse import Warehouse
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # No test runs long enough for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -53,3 +57,23 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), unique_name("test"))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Makes a new delivery of the given files."""
+    return lambda files: Delivery(spark, write_files(tmp_path / unique_name("landing"), files))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting until the end of the test."""
+    former = {}
+
+    def change(name: str, value: str) -> None:
+        former.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in former.items():
+        spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tiergate.entities import ENTITIES, Entity, Field
+from tiergate.entities import ENTITIES, TRANSACTIONS, Entity, Field
 from tiergate.functions.dates import utc
 from tiergate.quality.audit import LOG_SCHEMA
 from tiergate.sources.dataset import LANDING_SCHEMA, RATES_SCHEMA
@@ -40,6 +40,9 @@ RATES = [("USD", Decimal("1")), ("EUR", Decimal("1.073400")), ("JPY", Decimal("0
 ID_COUNTS = {"collector_id": 40, "shop_id": 6, "card_id": 25, "user_id": 12}
 USUAL_ID_COUNT = 150
 
+# The fewest orders that the marketplace's gate lets through.
+ORDER_COUNT = 8000
+
 # Several of these are the very instants at which queries cut the history.
 LOAD_TIMES = [
     utc(text)
@@ -104,6 +107,33 @@ def write_messy_tables(folder: Path, seed: int) -> str:
     return str(folder)
 
 
+def marketplace_files() -> dict[str, list[dict]]:
+    """A delivery with only the dirt that the gate tolerates: one e-mail, collector and card missing."""
+    order = {"shop_id": 1, "order_ts": "2024-01-01 10:00:00", "amount": 2.5, "status": "completed"}
+    return {
+        "collectors/a.json": [{"collector_id": n, "email": f"{n}@example.test" if n else None} for n in range(100)],
+        "shops/a.json": [{"shop_id": 1}],
+        "cards/a.json": [{"card_id": 1}],
+        "orders/a.json": [
+            {"order_id": n, "collector_id": n % 100 if n else 404} | order for n in range(ORDER_COUNT)
+        ],
+        "order_items/a.json": [
+            {"order_item_id": n, "order_id": n // 2, "card_id": 1 if n else 404} for n in range(2 * ORDER_COUNT)
+        ],
+        "payments/a.json": [{"payment_id": n, "order_id": n, "paid_amount": 2.5} for n in range(ORDER_COUNT)],
+    }
+
+
+def accounts_files() -> dict[str, list[dict]]:
+    """A clean delivery of two users, one review and three transactions."""
+    sales = [(1, 1, "2024-01-01 10:00:00", 10), (2, 1, "2024-01-01 10:30:00", 20), (3, 2, "2024-01-03 09:00:00", 5)]
+    return {
+        "users/a.json": [{"user_id": 1}, {"user_id": 2}],
+        "reviews/a.json": [{"review_id": 1, "user_id": 1, "rating": "4"}],
+        "transactions/a.json": [dict(zip(TRANSACTIONS.columns, [*sale, "USD"])) for sale in sales],
+    }
+
+
 def _raw_rows(random: Random, entity: Entity) -> list[tuple]:
     size = 2 * ID_COUNTS.get(entity.key, USUAL_ID_COUNT)
     rows = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -12,8 +14,20 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables. Each is mostly waiting, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.path == request.path}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in STATED if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
-def test_query_returns_what_its_sql_states(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+def test_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.entities import ORDERS, REVIEWS, TRANSACTIONS, Entity
+from tiergate.entities import ORDER_ITEMS, ORDERS, REVIEWS, TRANSACTIONS, Entity
 from tiergate.functions.dates import utc_day
 from tiergate.functions.money import MONEY
 from tiergate.functions.sketches import distinct_sketch, frequent_values
@@ -17,6 +17,13 @@ from tiergate.operators.reshape import fill_calendar, union_all, with_placeholde
 
 EVENT_TIMES = {ORDERS: "order_ts", REVIEWS: "created_at", TRANSACTIONS: "transacted_at"}
 
+# The columns of fact tables on which they get joined.
+REFERENCE_COLUMNS = {
+    ORDERS: ("collector_id", "shop_id"),
+    ORDER_ITEMS: ("order_id", "card_id"),
+    TRANSACTIONS: ("user_id",),
+}
+
 BASELINE_LAGS = (7, 14, 21, 28)
 VOLUME_TOLERANCE_PCT = 20
 

@@ -199,14 +199,9 @@ def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, shops, orders and accounts that dominate a fact table."""
     data = Dataset(spark, data_dir)
-    watched = {
-        ORDERS: ["collector_id", "shop_id"],
-        ORDER_ITEMS: ["order_id", "card_id"],
-        TRANSACTIONS: ["user_id"],
-    }
     return union_all(
         baselines.dominant_values(data.raw(entity), entity.raw_table, columns)
-        for entity, columns in watched.items()
+        for entity, columns in baselines.REFERENCE_COLUMNS.items()
     )
 
 
