@@ -110,27 +110,31 @@ def write_messy_tables(folder: Path, seed: int) -> str:
 def marketplace_files() -> dict[str, list[dict]]:
     """A delivery with only the dirt that the gate tolerates: one e-mail, collector and card missing."""
     order = {"shop_id": 1, "order_ts": "2024-01-01 10:00:00", "amount": 2.5, "status": "completed"}
+    collectors = [{"collector_id": n, "email": f"{n}@example.test"} for n in range(100)]
+    orders = [{"order_id": n, "collector_id": n % 100} | order for n in range(ORDER_COUNT)]
+    lines = [{"order_item_id": n, "order_id": n // 2, "card_id": 1} for n in range(2 * ORDER_COUNT)]
+    collectors[0]["email"], orders[0]["collector_id"], lines[0]["card_id"] = None, 404, 404
     return {
-        "collectors/a.json": [{"collector_id": n, "email": f"{n}@example.test" if n else None} for n in range(100)],
+        "collectors/a.json": collectors,
         "shops/a.json": [{"shop_id": 1}],
         "cards/a.json": [{"card_id": 1}],
-        "orders/a.json": [
-            {"order_id": n, "collector_id": n % 100 if n else 404} | order for n in range(ORDER_COUNT)
-        ],
-        "order_items/a.json": [
-            {"order_item_id": n, "order_id": n // 2, "card_id": 1 if n else 404} for n in range(2 * ORDER_COUNT)
-        ],
+        "orders/a.json": orders,
+        "order_items/a.json": lines,
         "payments/a.json": [{"payment_id": n, "order_id": n, "paid_amount": 2.5} for n in range(ORDER_COUNT)],
     }
 
 
 def accounts_files() -> dict[str, list[dict]]:
     """A clean delivery of two users, one review and three transactions."""
-    sales = [(1, 1, "2024-01-01 10:00:00", 10), (2, 1, "2024-01-01 10:30:00", 20), (3, 2, "2024-01-03 09:00:00", 5)]
+    sales = [
+        (1, 1, "2024-01-01 10:00:00", 10, "USD"),
+        (2, 1, "2024-01-01 10:30:00", 20, "USD"),
+        (3, 2, "2024-01-03 09:00:00", 5, "USD"),
+    ]
     return {
         "users/a.json": [{"user_id": 1}, {"user_id": 2}],
         "reviews/a.json": [{"review_id": 1, "user_id": 1, "rating": "4"}],
-        "transactions/a.json": [dict(zip(TRANSACTIONS.columns, [*sale, "USD"])) for sale in sales],
+        "transactions/a.json": [dict(zip(TRANSACTIONS.columns, sale)) for sale in sales],
     }
 
 

@@ -142,8 +142,13 @@ def test_a_misspelt_stage_is_not_a_clean_run():
 
 def test_the_marketplace_checks_share_their_queries():
     checks = bundled_suite("marketplace")
-    kinds = {"unique": 8, "not_null": 10, "relationships": 5, "ref_orphan_proportion": 2, "row_count_between": 2}
-    assert Counter(check.kind for check in checks) == kinds
+    assert Counter(check.kind for check in checks) == {
+        "unique": 8,
+        "not_null": 10,
+        "relationships": 5,
+        "ref_orphan_proportion": 2,
+        "row_count_between": 2,
+    }
     assert len({check.probe() for check in checks}) == 21
 
 

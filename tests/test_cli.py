@@ -15,6 +15,7 @@ from tiergate.sources.dataset import Dataset
 from tiergate.sources.tables import WriteId
 
 ONE_ROW_EACH = {f"{entity.name}/a.json": [{entity.key: 1}] for entity in MARKETPLACE}
+OWN_SUITE = 'tables.bronze_shops.checks = [{ kind = "unique", column = "shop_id" }]'
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def tiergate(spark, capsys, warehouse, tmp_path):
 
 def test_an_operator_finds_a_double_load_and_undoes_it(spark, tiergate, tmp_path, warehouse):
     write_files(tmp_path / "landing", {"shops/a.json": [{"shop_id": 1}, {"shop_id": 2}]})
-    (tmp_path / "own.toml").write_text('tables.bronze_shops.checks = [{ kind = "unique", column = "shop_id" }]')
+    (tmp_path / "own.toml").write_text(OWN_SUITE)
     check = "check {warehouse} --suite {here}/own.toml --keep-failures"
     for _ in range(2):
         tiergate("load shops --landing {here}/landing {warehouse} --keep-loads")
@@ -56,7 +57,8 @@ def test_a_failed_marketplace_run_exits_with_one_and_can_be_looked_into(tiergate
     assert "ChecksFailed" in output and "row_count_between_silver_orders" in output
     assert "verdict: pass" in tiergate("reconcile {warehouse}")
     for report in LOG_REPORTS:
-        assert ("gate" if report == "verdicts" else "silver_orders") in tiergate(f"log {report} {{warehouse}}")
+        subject = "gate" if report == "verdicts" else "silver_orders"
+        assert subject in tiergate(f"log {report} {{warehouse}}")
 
 
 def test_an_incomplete_delivery_exits_with_one(tiergate):

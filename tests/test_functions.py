@@ -88,7 +88,8 @@ def test_only_white_space_makes_no_row(spark):
 
 def test_a_line_has_fields_only_if_it_is_exactly_one_object(spark):
     objects = {' {"a": 1, "A": "x", "b": null}\r': {"a": "1", "A": "x", "b": None}, "{}": {}}
-    broken = ['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "[{}]", "{},{}]", "null", "7", "{'a': 1}", '{"a": NaN}']
+    broken = ['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "[{}]", "{},{}]", "null", "7"]
+    broken += ["{'a': 1}", '{"a": NaN}']
     lines = literal_frame(spark, [(line,) for line in [*objects, *broken]], "line string")
     assert dict(with_fields(lines).collect()) == objects | dict.fromkeys(broken)
 

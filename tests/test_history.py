@@ -44,7 +44,9 @@ def test_a_version_that_does_not_exist_is_an_error(spark, version):
         as_of(shops(spark, {0: [1]}), SHOPS, version)
 
 
-@pytest.mark.parametrize("second_load, replay_version", [([1, 1, 1, 2], 1), ([1, 2, 2, 2], None), ([1, 2], None)])
+@pytest.mark.parametrize(
+    "second_load, replay_version", [([1, 1, 1, 2], 1), ([1, 2, 2, 2], None), ([1, 2], None)]
+)
 def test_a_replay_needs_over_half_of_the_rows_not_of_the_ids(spark, second_load, replay_version):
     found = loads.first_bad_versions({SHOPS: shops(spark, {0: [1], 1: second_load})}).first()
     assert (found.duplicate_version, found.replay_version) == (1, replay_version)

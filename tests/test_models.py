@@ -117,7 +117,10 @@ def test_a_price_that_returns_opens_a_new_period(spark):
 
 
 def test_recommended_prices_follow_demand_within_the_policy(spark):
-    schema = f"card_id int, set_name string, market_price {MONEY}, peer_price double, units int, returned_units int"
+    schema = (
+        f"card_id int, set_name string, market_price {MONEY}, peer_price double, "
+        "units int, returned_units int"
+    )
     features = [
         (1, "a", Decimal(100), 100.0, 600, 10),
         (2, "a", Decimal(100), 100.0, 500, 500),
@@ -138,9 +141,10 @@ def test_recommended_prices_follow_demand_within_the_policy(spark):
 
 def test_every_card_gets_the_price_factor_that_a_plain_window_gives(spark, messy_dir):
     sql = """-- uses: pricing_features, silver_cards
-        SELECT card_id, least(1.2, greatest(0.8, (kept / avg(kept) OVER (PARTITION BY set_name, rarity)) ^ 0.15))
+        SELECT card_id, least(1.2, greatest(0.8, (kept / avg(kept) OVER peers) ^ 0.15))
         FROM (SELECT card_id, units - returned_units + 10 AS kept FROM pricing_features)
         JOIN silver_cards USING (card_id)
+        WINDOW peers AS (PARTITION BY set_name, rarity)
     """
     factors = queries.dynamic_price_recommendation(spark, messy_dir).select("card_id", "price_factor")
     assert_same_rows(rows_of(factors), run_sql(messy_dir, plain_sql.expand(sql))[1])

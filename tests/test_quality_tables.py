@@ -29,7 +29,8 @@ def is_close(estimate: int, exact: int) -> bool:
 
 def test_values_that_typing_loses_are_kept_with_their_row_id(spark, warehouse):
     orders = {0: [(1, 1, 1, "yesterday", 1e12, "ok"), (2, 1, 1, "2024-01-01 00:00:00", None, "ok")]}
-    counts = findings.measure_cast_failures({ORDERS: raw_frame(spark, ORDERS, orders)}, warehouse.table("lost"))
+    raw = raw_frame(spark, ORDERS, orders)
+    counts = findings.measure_cast_failures({ORDERS: raw}, warehouse.table("lost"))
     assert rows_of(counts) == [("bronze_orders", "amount", 2, 1, 1), ("bronze_orders", "order_ts", 2, 0, 1)]
     assert rows_of(warehouse["lost"]) == [
         ("bronze_orders", 1, day(0), "amount", "1.0E12"),

@@ -26,12 +26,12 @@ from tiergate.streaming.monitors import OrderQualityMonitor, OrphanPaymentWatch
 
 # Each job's plain SQL statement, the entities it reads, and how it is set up on a warehouse.
 JOBS = {
-    "stream_silver_upsert": ([ORDER_ITEMS], lambda tables, data: SilverUpsert(tables, ORDER_ITEMS)),
-    "stream_replay_filter": ([PAYMENTS], lambda tables, data: ReplayFilter(tables, PAYMENTS)),
-    "stream_daily_revenue": ([TRANSACTIONS], lambda tables, data: LiveDailyRevenue(tables, data.rates())),
-    "stream_user_sessions": ([TRANSACTIONS], lambda tables, data: LiveUserSessions(tables)),
-    "stream_orphan_payments": ([PAYMENTS, ORDERS], lambda tables, data: OrphanPaymentWatch(tables)),
-    "stream_quality_monitor": ([ORDERS], lambda tables, data: OrderQualityMonitor(tables, data.raw(COLLECTORS))),
+    "stream_silver_upsert": ([ORDER_ITEMS], lambda to, data: SilverUpsert(to, ORDER_ITEMS)),
+    "stream_replay_filter": ([PAYMENTS], lambda to, data: ReplayFilter(to, PAYMENTS)),
+    "stream_daily_revenue": ([TRANSACTIONS], lambda to, data: LiveDailyRevenue(to, data.rates())),
+    "stream_user_sessions": ([TRANSACTIONS], lambda to, data: LiveUserSessions(to)),
+    "stream_orphan_payments": ([PAYMENTS, ORDERS], lambda to, data: OrphanPaymentWatch(to)),
+    "stream_quality_monitor": ([ORDERS], lambda to, data: OrderQualityMonitor(to, data.raw(COLLECTORS))),
 }
 
 
