@@ -204,8 +204,10 @@ def test_rows_lost_from_a_stored_silver_table_are_noticed(spark, messy_dir, ware
     assert rows_of(reconciled.where("status = 'fail'").select("entity", "silver_rows")) == [("shops", 0)]
 
 
-def test_the_house_rules_count_what_plain_sql_counts(spark, sample_dir, warehouse):
-    results = queries.declared_check_suite(spark, sample_dir, warehouse.root).collect()
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_house_rules_count_what_plain_sql_counts(spark, request, folder, warehouse):
+    data_dir = request.getfixturevalue(folder)
+    results = queries.declared_check_suite(spark, data_dir, warehouse.root).collect()
     sql = """-- uses: silver_orders, silver_payments, silver_collectors
         SELECT
             (SELECT count(*) FROM transactions_raw WHERE NOT regexp_full_match(currency, '[A-Z]{3}'))
@@ -217,7 +219,7 @@ def test_the_house_rules_count_what_plain_sql_counts(spark, sample_dir, warehous
         WHERE status = 'cancelled'
             AND (SELECT sum(paid_amount) FROM silver_payments p WHERE p.order_id = o.order_id) > 0
     """
-    names, (expected,) = run_sql(sample_dir, plain_sql.expand(sql))
+    names, (expected,) = run_sql(data_dir, plain_sql.expand(sql))
     failures = {row.check_name: row.failures for row in results}
     assert tuple(failures[name] for name in names) == expected
     assert "error" not in {row.status for row in results}

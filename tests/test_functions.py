@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tiergate.functions import id_sets
-from tiergate.functions.casts import convert, normalize_text, parse
+from tiergate.functions.casts import convert, normalize_text, parse, to_money
 from tiergate.functions.dates import utc, utc_day, utc_midnight, week_start
 from tiergate.functions.fingerprints import content_fingerprint
 from tiergate.functions.json_lines import is_row, json_type, with_fields
-from tiergate.functions.money import MONEY, ONE_CENT, to_money
+from tiergate.functions.money import MONEY, ONE_CENT
 from tiergate.sources.literals import literal_frame
 
 READABLE = {
@@ -36,9 +36,11 @@ UNREADABLE = {
 }
 
 
-def evaluate(spark, expression, values, data_type: str = "string") -> list:
+def evaluate(spark, function, values, data_type: str = "string") -> list:
+    """What a function of a column name gives for each value, whether it builds SQL or a `Column`."""
     rows = literal_frame(spark, [(value,) for value in values], f"value {data_type}")
-    return rows.select(expression(F.col("value"))).toArrow().column(0).to_pylist()
+    built = function("value")
+    return rows.select(F.expr(built) if isinstance(built, str) else built).toArrow().column(0).to_pylist()
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -120,7 +122,7 @@ def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_nulls(spark):
     }
     rows = [(name, *row) for name, members in groups.items() for row in members]
     grouped = literal_frame(spark, rows, "name string, a string, b string").groupBy("name")
-    found = dict(grouped.agg(content_fingerprint([F.col("a"), F.col("b")])).collect())
+    found = dict(grouped.agg(content_fingerprint(["a", "b"])).collect())
     assert found["original"] == found["reordered"]
     assert len(set(found.values())) == len(groups) - 1
 

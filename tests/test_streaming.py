@@ -44,7 +44,7 @@ class CrashingTable(Table):
 
     def swap(self, schema, old, new, write_id=None) -> None:
         super().swap(schema, old, new, write_id)
-        if write_id.sequence == 1:
+        if write_id and write_id.sequence == 1:
             raise Crash
 
 
@@ -83,6 +83,7 @@ def crashed_runs(spark, messy_dir, tmp_path_factory):
     data = Dataset(spark, messy_dir)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
         patch.setattr(stream_job, "MIN_NARROWED_BYTES", 0)
+        patch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
         return {n: pool.submit(run_with_crashes, data, str(tmp_path_factory.mktemp(n)), n) for n in JOBS}
 
 
@@ -96,10 +97,12 @@ def test_crashes_and_arrival_order_change_no_result(crashed_runs, messy_dir, nam
     assert_matches_sql(crashed_runs[name].result(), messy_dir, plain_sql.statement(name))
 
 
-def test_a_retried_ingest_takes_only_the_new_files(spark, tmp_path, warehouse):
+def test_a_retried_ingest_takes_only_the_new_files_and_compacts_them(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
     for files in ({"shops/a.json": [{"shop_id": 1}] * 2}, {}, {"shops/b.json": [{"shop_id": 2}]}):
         ingest_new_files(Delivery(spark, write_files(tmp_path / "landing", files)), [SHOPS], warehouse)
     assert rows_of(warehouse[SHOPS.raw_table].select("shop_id")) == [("1",), ("1",), ("2",)]
+    assert len(warehouse[SHOPS.raw_table].inputFiles()) == 1
 
 
 def test_a_correction_takes_its_revenue_out_of_the_former_day(spark, arrivals, warehouse):

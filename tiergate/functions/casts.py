@@ -1,15 +1,13 @@
 """Strict typing: a value either has exactly the expected layout or becomes null.
 
 Spark's own casts accept far more (`2024-1-5`, `4.5` as an integer, `yes` as a boolean), and
-whether they raise depends on the session. These do neither.
+whether they raise depends on the session. These do neither. They take and give SQL text, which
+reaches the JVM in one call where the same `Column` would take hundreds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tiergate.functions.money import MONEY, to_money
+from tiergate.functions.money import MONEY
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INTEGER = r"[+-]?[0-9]+"
@@ -25,16 +23,7 @@ _LAYOUTS = {
 }
 
 
-def parse(text: Column, data_type: str) -> Column:
-    """Read text as `data_type`. Times are UTC, and decimals are rounded half up."""
-    if data_type.startswith("decimal"):
-        return parse(text, "double").try_cast(data_type)
-    well_formed = text.rlike(rf"\A *{_LAYOUTS[data_type]} *\z")
-    value = F.concat(F.trim(text), F.lit("Z")) if data_type == "timestamp" else text
-    return F.when(well_formed, value.try_cast(data_type))
-
-
-def convert(value: Column, source_type: str, target_type: str) -> Column:
+def convert(value: str, source_type: str, target_type: str) -> str:
     """Bring a value of `source_type` to `target_type`, or to null if it does not fit."""
     if source_type == target_type:
         return value
@@ -42,9 +31,31 @@ def convert(value: Column, source_type: str, target_type: str) -> Column:
         return parse(value, target_type)
     if (source_type, target_type) == ("double", MONEY):
         return to_money(value)
-    return value.try_cast(target_type)
+    return f"try_cast({value} AS {target_type})"
+
+
+def parse(text: str, data_type: str) -> str:
+    """Read text as `data_type`. Times are UTC, and decimals are rounded half up."""
+    if data_type.startswith("decimal"):
+        return f"try_cast({parse(text, 'double')} AS {data_type})"
+    layout = rf"\A *{_LAYOUTS[data_type]} *\z"
+    value = f"concat(trim({text}), 'Z')" if data_type == "timestamp" else text
+    return f"CASE WHEN {text} RLIKE r'{layout}' THEN try_cast({value} AS {data_type}) END"
+
+
+def to_money(amount: str) -> str:
+    """A double rounded half up to cents, or null if it does not fit.
+
+    Spark's cast goes by way of text. Nearly all amounts are whole cents, and are spared that.
+    """
+    cents = f"rint({amount} * 100)"
+    return (
+        f"CASE WHEN {cents} / 100 = {amount} AND abs({cents}) < {2**31} "
+        f"THEN cast(int({cents}) * 0.01 AS {MONEY}) "
+        f"ELSE try_cast({amount} AS {MONEY}) END"
+    )
 
 
-def normalize_text(text: Column | str) -> Column:
+def normalize_text(text: str) -> str:
     """Lower-case by Unicode rules and remove outer spaces, but not tabs or line breaks."""
-    return F.lower(F.trim(text))
+    return f"lower(trim({text}))"

@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_hashes(values: Sequence[Column]) -> dict[str, Column]:
+def row_hashes(values: Sequence[Column | str]) -> dict[str, Column]:
     """Two differently seeded 64-bit hashes of a row. Different rows share both once in 2^128.
 
     Spark's hash skips nulls, hence the flags that say where they are.
     """
-    row = [part for value in values for part in (value.isNull(), value)]
+    row = [part for value in values for part in (F.isnull(value), value)]
     return {seed: F.xxhash64(F.lit(seed), *row) for seed in ("first", "second")}
 
 
-def content_fingerprint(values: Sequence[Column]) -> Column:
+def content_fingerprint(values: Sequence[Column | str]) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order.
 
     It is the row count and the sums of both row hashes. Sums combine before the shuffle, so a group

@@ -15,18 +15,6 @@ USD_TOTAL = "decimal(33,8)"
 ONE_CENT = Decimal("0.01")
 
 
-def to_money(amount: Column) -> Column:
-    """A double rounded half up to cents, or null if it does not fit.
-
-    Spark's cast goes by way of text. Nearly all amounts are whole cents, and are spared that.
-    """
-    cents = F.rint(amount * 100)
-    is_whole_cents = (cents / 100 == amount) & (F.abs(cents) < 2**31)
-    return F.when(is_whole_cents, (cents.cast("int") * ONE_CENT).cast(MONEY)).otherwise(
-        amount.try_cast(MONEY)
-    )
-
-
 def or_zero(amount: Column, data_type: str) -> Column:
     """An amount of the given decimal type, with 0 for null."""
     return F.coalesce(amount.cast(data_type), F.lit(0).cast(data_type))

@@ -16,7 +16,7 @@ def distinct_sketch(column: str) -> Column:
 
     Hashing first lets the sketch take any type, and empty text, which it would skip.
     """
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
     return F.hll_sketch_agg(hashed, DISTINCT_PRECISION)
 
 

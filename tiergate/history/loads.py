@@ -96,7 +96,7 @@ def repeated_files(raw: RawTables) -> DataFrame:
     """Each loaded file whose rows had been loaded before, under any name, with the earliest such."""
     batches = union_all(
         rows.groupBy(*_load(entity), F.col(entity.feed.lineage_column).alias("source_file")).agg(
-            content_fingerprint([F.col(name) for name in entity.columns]).alias("content")
+            content_fingerprint(entity.columns).alias("content")
         )
         for entity, rows in raw.items()
     )
@@ -163,7 +163,7 @@ def _is_doubled() -> Column:
 
 
 def _load(entity: Entity) -> list[Column]:
-    return [F.lit(entity.raw_table).alias("table_name"), F.col(entity.load_column).alias("loaded_at")]
+    return [F.expr(f"'{entity.raw_table}' AS table_name"), F.expr(f"{entity.load_column} AS loaded_at")]
 
 
 def _sums(*names: str) -> list[Column]:

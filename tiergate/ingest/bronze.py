@@ -20,34 +20,34 @@ from tiergate.sources.warehouse import Warehouse
 def as_received(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
     """One row per line, with every value it holds; the lines may be a batch or a stream.
 
-    Business columns hold text, so `"n/a"` survives where a number belongs, and an integer reads the
-    same quoted or not. Other fields go to the map `_extra`. `_line` keeps the text of a line that is
-    `_malformed` or names a field twice. Unquoted fractions keep the precision of a double.
+    The schema is declared, never inferred: each of the entity's fields is a text column, so `"n/a"`
+    survives where a number belongs, and an integer reads the same quoted or not. Other fields go to
+    the map `_extra`. `_line` keeps the text of a line that is `_malformed` or names a field twice.
+    Unquoted fractions keep the precision of a double.
     """
+    values = [f"fields['{name}'] AS {name}" for name in entity.columns]
+    parsed = with_fields(lines).selectExpr("*", *values)
     fields = F.col("fields")
-    parsed = with_fields(lines).withColumns({name: fields[name] for name in entity.columns})
     # Nearly all lines have just the declared fields, and are spared the closer look.
     has_more = F.size(fields) > _filled_values(entity)
     extra = F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(entity.columns)))
     repeats_a_field = has_more & (F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields))
-    audit = {entity.load_column: loaded_at, "_source_file": F.col("source_file")} | _lineage(entity)
-    return parsed.select(
-        *entity.columns,
-        F.when(F.size(extra) > 0, extra).alias("_extra"),
-        fields.isNull().alias("_malformed"),
-        F.when(fields.isNull() | repeats_a_field, F.col("line")).alias("_line"),
-        *[value.alias(name) for name, value in audit.items()],
-    )
+    added = {
+        "_extra": F.when(F.size(extra) > 0, extra),
+        "_malformed": F.isnull(fields),
+        "_line": F.when(F.isnull(fields) | repeats_a_field, F.col("line")),
+        entity.load_column: loaded_at,
+        "_source_file": F.col("source_file"),
+        entity.feed.lineage_column: _lineage(entity),
+    }
+    return parsed.withColumns(added).select(*entity.columns, *added)
 
 
 def as_declared(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
     """One row per line in the entity's fixed raw schema; what does not fit a column is null."""
-    values = [
-        convert(F.col("fields")[field.name], "string", field.raw_type).alias(field.name)
-        for field in entity.fields
-    ]
-    audit = {entity.load_column: loaded_at} | _lineage(entity)
-    return with_fields(lines).select(*values, *[value.alias(name) for name, value in audit.items()])
+    values = {f.name: F.expr(convert(f"fields['{f.name}']", "string", f.raw_type)) for f in entity.fields}
+    values |= {entity.load_column: loaded_at, entity.feed.lineage_column: _lineage(entity)}
+    return with_fields(lines).withColumns(values).select(*values)
 
 
 def load_bronze(
@@ -117,10 +117,9 @@ def load_summary(raw: DataFrame, entity: Entity, stamp: datetime) -> DataFrame:
     return totals.fillna(0)
 
 
-def _lineage(entity: Entity) -> dict[str, Column]:
-    origins = {"_source_file": F.col("source_file"), "_source": F.lit(entity.name)}
-    return {entity.feed.lineage_column: origins[entity.feed.lineage_column]}
+def _lineage(entity: Entity) -> Column:
+    return F.lit(entity.name) if entity.feed.lineage_column == "_source" else F.col("source_file")
 
 
 def _filled_values(entity: Entity) -> Column:
-    return sum(F.col(name).isNotNull().cast("int") for name in entity.columns)
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in entity.columns))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.entities import Entity
+from tiergate.entities import Entity, Field
 from tiergate.functions.casts import convert, normalize_text
 from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.sources.scratch import materialize
@@ -15,9 +15,7 @@ from tiergate.sources.scratch import materialize
 
 def typed_column(raw: DataFrame, entity: Entity, name: str) -> Column:
     """A business column in its clean type, whether `raw` holds it as text or half typed."""
-    field = entity.field(name)
-    value = convert(F.col(name), raw.schema[name].dataType.simpleString(), field.clean_type)
-    return (normalize_text(value) if field.normalized else value).alias(name)
+    return F.expr(_typed(raw, entity.field(name)))
 
 
 def typed_versions(raw: DataFrame, entity: Entity, needed: Sequence[str] | None = None) -> DataFrame:
@@ -27,8 +25,8 @@ def typed_versions(raw: DataFrame, entity: Entity, needed: Sequence[str] | None
     cannot change which values win in those before it, so they are neither read nor shuffled.
     """
     last = max(entity.columns.index(name) for name in needed or entity.columns)
-    key, *values = (typed_column(raw, entity, name) for name in entity.columns[: last + 1])
-    return raw.select(key, entity.load_column, *values)
+    key, *values = (_typed(raw, field) for field in entity.fields[: last + 1])
+    return raw.selectExpr(key, entity.load_column, *values)
 
 
 def greatest_per_key(rows: DataFrame, key: str, **aggregated: Column) -> DataFrame:
@@ -74,6 +72,11 @@ def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:
     )
 
 
+def _typed(raw: DataFrame, field: Field) -> str:
+    value = convert(field.name, raw.schema[field.name].dataType.simpleString(), field.clean_type)
+    return f"{normalize_text(value) if field.normalized else value} AS {field.name}"
+
+
 def _winners(versions: DataFrame, entity: Entity, columns: Sequence[str] | None) -> DataFrame:
     names = dict.fromkeys([entity.key, *(columns or entity.columns)])
     return greatest_per_key(versions, entity.key).select(*names)

@@ -13,7 +13,8 @@ from tiergate.functions.money import MONEY
 from tiergate.functions.sketches import distinct_sketch, frequent_values
 from tiergate.operators.clipping import clip_outliers
 from tiergate.operators.current import typed_column
-from tiergate.operators.reshape import fill_calendar, union_all, with_placeholders
+from tiergate.operators.reshape import fill_calendar, union_all
+from tiergate.sources.literals import literal_frame
 
 EVENT_TIMES = {ORDERS: "order_ts", REVIEWS: "created_at", TRANSACTIONS: "transacted_at"}
 
@@ -35,28 +36,20 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def exact_profile(clean: DataFrame, entity: Entity) -> DataFrame:
-    """Per column of a cleaned table: rows, nulls, distinct values and the count of the commonest.
-
-    One scan serves all columns. The ids are known to differ, so they are counted but not shuffled.
-    """
-    names = entity.columns
-    rows = clean.withColumn(entity.key, F.when(F.isnotnull(entity.key), True))
-    grouped_by = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
-    counts = rows.groupingSets([[name] for name in names], *names).agg(
-        grouped_by.alias("column_name"), F.count("*").alias("rows")
-    )
-    filled = F.coalesce(*[F.when(F.col(name).isNotNull(), F.col("rows")) for name in names])
-    values = counts.select("column_name", "rows", filled.alias("filled"))
-    is_key = F.col("column_name") == entity.key
+def exact_profile(clean: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Per column of each cleaned table: rows, nulls, distinct values and the count of the commonest."""
+    spark = next(iter(clean.values())).sparkSession
+    columns = [(entity.clean_table, name) for entity in clean for name in entity.columns]
+    placeholders = literal_frame(spark, columns, "table_name string, column_name string")
+    rows, values = F.col("rows"), F.col("values")
     return (
-        with_placeholders(values, "column_name", names)
-        .groupBy(F.lit(entity.clean_table).alias("table_name"), "column_name")
+        union_all([placeholders, *(_value_counts(table, entity) for entity, table in clean.items())])
+        .groupBy("table_name", "column_name")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnull("filled"), F.col("rows"))).alias("null_count"),
-            F.when(is_key, F.sum("filled")).otherwise(F.count("filled")).alias("distinct_count"),
-            F.when(is_key, F.count("filled")).otherwise(F.max("filled")).alias("top_count"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(values == 0, rows)).alias("null_count"),
+            F.sum(values).alias("distinct_count"),
+            F.max(F.when(values == 1, rows).when(values > 1, 1)).alias("top_count"),
         )
         .fillna(0)
     )
@@ -64,17 +57,21 @@ def exact_profile(clean: DataFrame, entity: Entity) -> DataFrame:
 
 def approximate_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls and an estimate of the distinct values. Only sketches are shuffled."""
-
-    def measures(name: str) -> Column:
-        return F.struct(
+    measures = [
+        F.struct(F.lit(name), F.count(name), F.hll_sketch_estimate(distinct_sketch(name)))
+        for name in rows.columns
+    ]
+    return (
+        rows.agg(F.count("*").alias("row_count"), F.array(*measures).alias("columns"))
+        .select("row_count", F.inline("columns").alias("column_name", "filled", "approx_distinct"))
+        .select(
             F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            "column_name",
+            "row_count",
+            (F.col("row_count") - F.col("filled")).alias("null_count"),
+            "approx_distinct",
         )
-
-    return rows.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def dominant_values(
@@ -159,6 +156,27 @@ def clipped_amounts(orders: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(clean: DataFrame, entity: Entity) -> DataFrame:
+    """The `rows` of each value of each column, from one scan; `values` is 1, or 0 for null.
+
+    The ids are known to differ, so they are not shuffled: one row stands for all their `values`.
+    """
+    names = entity.columns
+    grouped_by = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in names)
+    is_filled = " OR ".join(f"{name} IS NOT NULL" for name in names)
+    return (
+        clean.withColumn(entity.key, F.when(F.isnotnull(entity.key), True))
+        .groupingSets([[name] for name in names], *names)
+        .agg(F.expr(f"CASE {grouped_by} END AS column_name"), F.count("*").alias("rows"))
+        .selectExpr(
+            f"'{entity.clean_table}' AS table_name",
+            "column_name",
+            "rows",
+            f"CASE WHEN {entity.key} THEN rows WHEN {is_filled} THEN 1 ELSE 0 END AS values",
+        )
+    )
+
+
 def _median_of_sorted(values: Column) -> Column:
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2

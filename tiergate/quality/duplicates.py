@@ -33,10 +33,8 @@ def _links(accounts: DataFrame, key: str, linked_by: Sequence[str]) -> DataFrame
     A value's accounts are cut into slices. Each links to the smallest id of its slice, and that one
     to the smallest of the value, so a placeholder shared by millions meets in no single task.
     """
-    pairs = [
-        F.struct(F.lit(name).alias("field"), normalize_text(name).alias("value")) for name in linked_by
-    ]
-    values = accounts.select(key, F.inline(F.array(*pairs))).where(F.col("value") != "")
+    normalized = accounts.withColumns({name: F.expr(normalize_text(name)) for name in linked_by})
+    values = normalized.unpivot(key, list(linked_by), "field", "value").where(F.col("value") != "")
     in_slice = F.min(key).over(Window.partitionBy("field", "value", "_salt"))
     members = with_salt(values, key).withColumn("leader", in_slice)
     leaders = members.where(F.col(key) == F.col("leader")).withColumn(

@@ -103,16 +103,7 @@ def measure_cast_failures(raw: Mapping[Entity, DataFrame], side_table: Table) ->
     Only the write types the values. Counting rows and nulls is a plain scan of these columns.
     """
     lost = side_table.replace(union_all(_lost_values(rows, entity) for entity, rows in raw.items()))
-    sizes = [
-        rows.agg(
-            F.lit(entity.raw_table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("raw_nulls"),
-        )
-        for entity, rows in raw.items()
-        for name in _cast_columns(entity)
-    ]
+    sizes = [_sizes(rows, entity) for entity, rows in raw.items()]
     return (
         union_all([lost, *sizes])
         .groupBy("table_name", "column_name")
@@ -133,17 +124,21 @@ def _cast_columns(entity: Entity) -> list[str]:
     return [field.name for field in entity.fields if field.cast_to]
 
 
+def _sizes(raw: DataFrame, entity: Entity) -> DataFrame:
+    nulls = [f"count_if({name} IS NULL) AS {name}" for name in _cast_columns(entity)]
+    counts = raw.selectExpr(f"'{entity.raw_table}' AS table_name", "count(*) AS row_count", *nulls)
+    return counts.unpivot(["table_name", "row_count"], None, "column_name", "raw_nulls")
+
+
 def _lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
-    candidates = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(typed_column(raw, entity, name).isNull(), F.col(name).cast("string")).alias("raw_value"),
-        )
+    lost = [
+        F.when(F.isnull(typed_column(raw, entity, name)), F.col(name).cast("string"))
         for name in _cast_columns(entity)
     ]
-    return raw.select(
-        F.lit(entity.raw_table).alias("table_name"),
-        typed_column(raw, entity, entity.key).alias("id"),
-        F.col(entity.load_column).alias("loaded_at"),
-        F.inline(F.array(*candidates)),
-    ).where(F.col("raw_value").isNotNull())
+    place = ["table_name", "id", "loaded_at"]
+    return (
+        raw.select(F.lit(entity.raw_table), typed_column(raw, entity, entity.key), entity.load_column, *lost)
+        .toDF(*place, *_cast_columns(entity))
+        .unpivot(place, None, "column_name", "raw_value")
+        .dropna(subset="raw_value")
+    )

@@ -184,8 +184,7 @@ def duplicate_collector_clusters(spark: SparkSession, data_dir: str) -> DataFram
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nulls, distinct values and skew of every silver column."""
-    data = Dataset(spark, data_dir)
-    return union_all(baselines.exact_profile(data.current(e), e) for e in MARKETPLACE)
+    return baselines.exact_profile(Dataset(spark, data_dir).currents(MARKETPLACE))
 
 
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiergate.history.maintenance import compact
 from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.operators.reshape import union_all
 from tiergate.sources.tables import Table, WriteId
@@ -17,14 +18,19 @@ from tiergate.sources.tables import Table, WriteId
 # A table below this size is shuffled sooner than a batch's keys are measured and broadcast.
 MIN_NARROWED_BYTES = 8 * 1024 * 1024
 
+BATCHES_PER_COMPACTION = 100
+
 
 class StreamJob(ABC):
     """A stream that keeps `table` up to date, and its checkpoint in that table's folder.
 
     After a crash Spark offers the last batch again. Every write carries the stream's id and the
-    batch number, so a table that already has the batch ignores it.
+    batch number, so a table that already has the batch ignores it. A table that is `append_only`
+    gains files with every batch, and is compacted now and then.
     """
 
+    append_only = False
+
     def __init__(self, table: Table):
         self.table = table
         self.checkpoint = f"{table.location}/_checkpoint"
@@ -57,6 +63,8 @@ class StreamJob(ABC):
         write_id = WriteId(stream_id, batch_number)
         if not self.table.has(write_id):
             self.apply(batch, write_id)
+        if self.append_only and (batch_number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(self.table)
 
 
 def rows_concerning(batch: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:

@@ -23,6 +23,8 @@ class BronzeIngest(StreamJob):
     The same content under a new file name is a new file. The uniqueness check catches that.
     """
 
+    append_only = True
+
     def __init__(self, warehouse: Warehouse, entity: Entity):
         super().__init__(warehouse.table(entity.raw_table))
         self.entity = entity
@@ -48,6 +50,8 @@ def ingest_new_files(delivery: Delivery, entities: Sequence[Entity], warehouse:
 class ReplayFilter(StreamJob):
     """Stores each combination of raw business values once: replays drop out, corrections pass."""
 
+    append_only = True
+
     def __init__(self, warehouse: Warehouse, entity: Entity):
         super().__init__(warehouse.table(f"distinct_{entity.name}"))
         self.entity = entity

@@ -62,6 +62,8 @@ class LiveUserSessions(StreamJob):
     The job remembers the events it has counted, so that replays and corrected amounts add none.
     """
 
+    append_only = True
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.table("session_events"))
         self.table.create("transaction_id bigint, user_id bigint, transacted_at timestamp")
