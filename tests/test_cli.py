@@ -70,9 +70,9 @@ def test_the_accounts_job_publishes_and_its_steps_run_alone(spark, tiergate, tmp
     shared = f"{{warehouse}} --rates {messy_dir}/fx_rates.parquet --schema-prefix {{schema}}_"
     assert "verdict: pass" in tiergate("accounts-run --landing {here}/landing " + shared)
     assert spark.table(f"{warehouse.schema}_gold.user_activity").count() == 2
-    tiergate("ingest users --landing {here}/landing {warehouse}/bronze")
+    tiergate("ingest transactions --landing {here}/landing {warehouse}/bronze")
     assert tiergate("build " + shared).count(" ok|") == 8
-    assert spark.table(f"{warehouse.schema}_bronze.users_raw").count() == 4
+    assert "raw total 70" in tiergate("verify --stage singular " + shared, exit_code=1)
 
 
 def test_files_are_appended_cleaned_and_exported_as_a_new_delivery(tiergate, tmp_path, warehouse):

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, raw_frame, rows_of
 from tiergate.entities import PAYMENTS
-from tiergate.operators import components, skew
+from tiergate.operators import components, narrowing, skew
 from tiergate.operators.clipping import LEADING_BITS, clip_outliers
 from tiergate.operators.current import current_rows, current_rows_where
-from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.operators.percentiles import nearest_rank_percentiles
 from tiergate.operators.reshape import fill_calendar
 from tiergate.operators.sessions import event_spans, merge_spans
@@ -54,11 +53,12 @@ def test_a_condition_is_held_against_the_current_row_only(spark):
     "wanted, max_broadcast_keys, expected",
     [([2, 4, 4], 3, [2, 4]), ([2, 4, 4], 2, [2, 3, 4]), ([None, 5], 9, [None, 5]), ([], 9, [])],
 )
-def test_narrowing_keeps_all_rows_of_the_wanted_keys(spark, wanted, max_broadcast_keys, expected):
+def test_a_split_has_all_rows_of_the_wanted_keys_on_one_side(spark, wanted, max_broadcast_keys, expected):
     rows = literal_frame(spark, [(key, value) for key in (None, 1, 2, 3, 4, 5) for value in (0, 1)], PAIR)
     keys = literal_frame(spark, [(key,) for key in wanted], "key bigint")
-    narrowed = narrow_to_keys(rows, keys, "key", max_broadcast_keys)
+    narrowed, rest = narrowing.split_by_keys(rows, keys, "key", max_broadcast_keys)
     assert rows_of(narrowed) == [(key, value) for key in expected for value in (0, 1)]
+    assert rows_of(narrowed.union(rest)) == rows_of(rows)
 
 
 def test_hot_keys_are_those_with_many_rows_and_a_large_share(spark):
@@ -164,7 +164,10 @@ def test_a_filled_calendar_has_nulls_on_the_added_days(spark):
     ]
 
 
-def test_small_upserts_leave_the_bulk_of_a_table_unwritten(spark, warehouse):
+@pytest.mark.parametrize("min_narrowed_bytes", [narrowing.MIN_NARROWED_BYTES, 0])
+def test_small_upserts_leave_the_bulk_of_a_table_unwritten(spark, warehouse, monkeypatch, min_narrowed_bytes):
+    monkeypatch.setattr(narrowing, "MIN_NARROWED_BYTES", min_narrowed_bytes)
+
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 

@@ -16,6 +16,7 @@ from tiergate.plans.marketplace import CANDIDATE_MART, MarketplaceRun
 from tiergate.plans.model_build import DAILY_MART, build_models, model_checks
 from tiergate.plans.publishing import ALERTS_TABLE
 from tiergate.quality.audit import LOG_TABLE
+from tiergate.quality.suite import bundled_suite
 from tiergate.sources.dataset import RATES_SCHEMA
 from tiergate.sources.literals import literal_frame
 
@@ -112,14 +113,14 @@ def test_a_review_by_an_unknown_user_blocks_publishing_and_halts_its_branch(deli
     assert rows_of(layers.gold[ALERTS_TABLE].select("check_name")) == [("relationships_stg_reviews_user_id",)]
 
     earlier_scores = layers.silver.table("review_scores").paths
-    checks = model_checks(AccountsRun(delivery, rates, layers, "").checks)
-    build = build_models(layers.sources(rates), layers.silver, checks)
+    build = build_models(layers.sources(rates), layers.silver, model_checks(bundled_suite("accounts")))
     assert {name: status for name, status in build.statuses.items() if status != "ok"} == {
         "stg_reviews": "failed",
         "review_scores": "skipped",
         DAILY_MART: "skipped",
     }
     assert layers.silver.table("review_scores").paths == earlier_scores
+    assert {r.table_name for r in build.report.results if r.status == "skipped"} == {DAILY_MART}
 
 
 def test_a_late_row_that_an_incremental_run_misses_is_caught_by_conservation(deliver, rates, layers):
@@ -131,6 +132,7 @@ def test_a_late_row_that_an_incremental_run_misses_is_caught_by_conservation(del
     assert [result.kind for result in tuesday.attempt().report.failed] == ["revenue_conserved"]
     assert replace(tuesday, lookback_days=2).attempt().published
     assert seen_by_readers(layers.gold, DAILY_MART)[0] == (day(0), 3, 40, 4.0)
+    assert layers.silver[LOG_TABLE].count() == 3 * 15
 
 
 def test_one_stage_can_be_verified_alone(spark, messy_dir):

@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, day, raw_frame, rows_of, write_fil
 from tiergate import plain_sql
 from tiergate.entities import COLLECTORS, ORDER_ITEMS, ORDERS, PAYMENTS, SHOPS, TRANSACTIONS
 from tiergate.functions.dates import utc
+from tiergate.operators import narrowing
 from tiergate.sources.dataset import RATES_SCHEMA, Dataset
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.literals import literal_frame
@@ -82,7 +83,7 @@ def crashed_runs(spark, messy_dir, tmp_path_factory):
     """All jobs side by side, treating their small tables as they would large ones."""
     data = Dataset(spark, messy_dir)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        patch.setattr(stream_job, "MIN_NARROWED_BYTES", 0)
+        patch.setattr(narrowing, "MIN_NARROWED_BYTES", 0)
         patch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
         return {n: pool.submit(run_with_crashes, data, str(tmp_path_factory.mktemp(n)), n) for n in JOBS}
 

@@ -199,18 +199,30 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     warehouse.expose([entity.clean_table])
 
 
-@command("--warehouse --rates --schema-prefix --suite --lookback-days")
+@command("--warehouse --rates --schema-prefix --run-id --suite --lookback-days")
 def build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the models of an accounts warehouse; a failed check halts only the branch below it."""
     layers = Layers.create(spark, args.warehouse, args.schema_prefix)
     sources = layers.sources(read_rates(spark, args.rates))
     checks = model_checks(_suite(args.suite or "accounts"))
     built = build_models(sources, layers.silver, checks, lookback_days=args.lookback_days)
+    AuditLog(layers.silver).record(built.report, gate.GATE_SOURCE, args.run_id)
     layers.expose()
     built.summary().show()
     built.report.raise_on_failure()
 
 
+@command("--warehouse --rates --schema-prefix --run-id --suite --stage")
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Audit the stored models of an accounts warehouse, or one stage of them, and log the results."""
+    layers = Layers.create(spark, args.warehouse, args.schema_prefix)
+    tables = layers.sources(read_rates(spark, args.rates)) | layers.models()
+    checks = select_stage(_suite(args.suite or "accounts"), args.stage)
+    report = gate.run_gate(checks, tables, AuditLog(layers.silver), args.run_id, enforce=False)
+    layers.silver.expose([LOG_TABLE])
+    _conclude(spark, report)
+
+
 @command("--warehouse --schema --run-id")
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare the row counts of the stored bronze and silver tables, and log the results."""

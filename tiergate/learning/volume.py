@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiergate.functions.dates import utc_day
@@ -67,5 +67,5 @@ def _is_outside_bounds() -> Column:
     return ~F.col("orders").between(F.col("low_bound"), F.col("high_bound"))
 
 
-def _weekday() -> Window:
+def _weekday() -> WindowSpec:
     return Window.partitionBy(F.weekday("order_date"))

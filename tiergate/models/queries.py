@@ -30,7 +30,7 @@ from tiergate.models import cards, revenue, users
 from tiergate.models.cleaned import MergedCleanTable, rebuild_clean_table
 from tiergate.models.order_lines import wide_order_lines
 from tiergate.models.restatement import restate
-from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, update_daily_usd_revenue
+from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, update_from_raw
 from tiergate.operators.current import current_rows
 from tiergate.operators.skew import find_hot_foreign_keys, find_hot_keys
 from tiergate.sources.dataset import Dataset
@@ -215,8 +215,7 @@ def daily_revenue_incremental(
     now = data.raws(ACCOUNTS)
     then = {entity: raw.where(F.col(entity.load_column) < first_run_at) for entity, raw in now.items()}
     for raw in (then, now):
-        converted = convert_to_usd(current_rows(raw[TRANSACTIONS], TRANSACTIONS), data.rates())
-        update_daily_usd_revenue(mart, converted, _scores(raw[REVIEWS], raw[USERS]))
+        update_from_raw(mart, raw[TRANSACTIONS], data.rates(), _scores(raw[REVIEWS], raw[USERS]))
     return mart.read()
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.functions.dates import SECONDS_PER_DAY, utc_midnight
+from tiergate.entities import TRANSACTIONS
+from tiergate.functions.dates import utc_midnight
 from tiergate.functions.money import USD_TOTAL
-from tiergate.operators.upsert import replace_keys
-from tiergate.sources.scratch import materialize
+from tiergate.operators.current import current_rows, current_rows_where, greatest_per_key
+from tiergate.operators.reshape import union_all
+from tiergate.sources.literals import only_row
 from tiergate.sources.tables import Table
 
 
@@ -53,13 +57,31 @@ def update_daily_usd_revenue(
     `lookback_days` reaches them; the arrival lag report tells how far that has to be. The mart has
     one row per day, so the merged result is simply written anew.
     """
-    latest = None
-    if mart.exists():
-        stored = mart.read()
-        latest = stored.agg(F.max(F.unix_seconds("revenue_date"))).first()[0]
-    if latest is None:
+    is_due = _days_to_recompute(mart, lookback_days)
+    if is_due is None:
         return mart.replace(daily_usd_revenue(converted, scores))
-    start = F.timestamp_seconds(F.lit(latest - lookback_days * SECONDS_PER_DAY))
-    recent = converted.where(F.col("transacted_at") >= start)
-    recomputed = materialize(daily_usd_revenue(recent, scores), "days")
-    return mart.replace(replace_keys(stored, recomputed, "revenue_date", recomputed))
+    return _merge_days(mart, daily_usd_revenue(converted.where(is_due), scores))
+
+
+def update_from_raw(
+    mart: Table, transactions_raw: DataFrame, rates: DataFrame, scores: DataFrame, lookback_days: int = 0
+) -> DataFrame:
+    """The same as `update_daily_usd_revenue`, staging only the transactions that it can concern."""
+    is_due = _days_to_recompute(mart, lookback_days)
+    if is_due is None:
+        everything = current_rows(transactions_raw, TRANSACTIONS)
+        return mart.replace(daily_usd_revenue(convert_to_usd(everything, rates), scores))
+    recent = current_rows_where(transactions_raw, TRANSACTIONS, is_due)
+    return _merge_days(mart, daily_usd_revenue(convert_to_usd(recent, rates), scores))
+
+
+def _days_to_recompute(mart: Table, lookback_days: int) -> Column | None:
+    """The condition on transactions that the stored mart's latest day sets, if it has one."""
+    latest = only_row(mart.read().agg(F.max("revenue_date")))[0] if mart.exists() else None
+    return None if latest is None else F.col("transacted_at") >= latest - timedelta(lookback_days)
+
+
+def _merge_days(mart: Table, days: DataFrame) -> DataFrame:
+    both = union_all([days.withColumn("is_new", F.lit(True)), mart.read()])
+    ranked = both.select("is_new", *days.columns)
+    return mart.replace(greatest_per_key(ranked, "revenue_date").drop("is_new"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity, Field
 from tiergate.functions.casts import convert, normalize_text
-from tiergate.operators.narrowing import narrow_to_keys
+from tiergate.operators.narrowing import split_by_keys
 from tiergate.sources.scratch import materialize
 
 
@@ -58,7 +58,7 @@ def current_rows_where(
     """
     versions = typed_versions(raw, entity, columns)
     suspects = materialize(versions.where(condition).select(entity.key), "suspects")
-    return _winners(narrow_to_keys(versions, suspects, entity.key), entity, columns).where(condition)
+    return _winners(split_by_keys(versions, suspects, entity.key).narrowed, entity, columns).where(condition)
 
 
 def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiergate.operators.narrowing import is_worth_narrowing, split_by_keys
 from tiergate.sources.tables import Table, WriteId
 
 MAX_PENDING_SHARE = 0.25
@@ -16,10 +17,11 @@ MAX_PENDING_WRITES = 200
 class UpsertTable:
     """A table with one row per key, whose upserts cost about as much as their changes.
 
-    `merge` reduces any rows of the table's schema to one per key, and must give the same result
-    however the rows are split over several calls. Changes are written beside the merged rows, and
-    `read` applies them. Once they reach a quarter of the table's size, the next upsert merges
-    everything, so over its life the table writes a fixed multiple of what it is given.
+    The key begins with the first column. `merge` reduces any rows of the table's schema to one per
+    key, and must give the same result however the rows are split over several calls. Changes are
+    written beside the merged rows, and `read` applies them. Once they reach a quarter of the table's
+    size, the next upsert merges everything, so over its life the table writes a fixed multiple of
+    what it is given.
 
     Merged rows for which the SQL condition `live` is false are deleted. `rewrite_always` merges on
     every upsert, which suits a table that stays small.
@@ -57,10 +59,15 @@ class UpsertTable:
             self._write(self._resolved(self.table.read(paths)), paths)
 
     def read(self) -> DataFrame:
-        """One row per key, pending changes applied."""
+        """One row per key. Where few changes are pending, only the rows they concern are shuffled."""
         paths = self.table.paths
-        rows = self.table.read(paths)
-        return self._resolved(rows) if len(paths) > 1 else rows
+        if len(paths) <= 1:
+            return self.table.read(paths)
+        if self._is_due(paths) or not is_worth_narrowing(self.table):
+            return self._resolved(self.table.read(paths))
+        merged, changes = self.table.read(paths[:1]), self.table.read(paths[1:])
+        changed, unchanged = split_by_keys(merged, changes, merged.columns[0])
+        return unchanged.unionByName(self._resolved(changed.unionByName(changes)))
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows).where(self.live)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import ACCOUNTS, Entity
 from tiergate.ingest.bronze import ingest_source
-from tiergate.plans.model_build import DAILY_MART, GOLD_MODELS, LAYERS, Build, build_models
+from tiergate.plans.model_build import DAILY_MART, GOLD_MODELS, MODEL_NAMES, Build, build_models
 from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert
 from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
@@ -19,6 +19,7 @@ from tiergate.quality.suite import BAD_STATUSES, bundled_suite
 from tiergate.session import concurrently
 from tiergate.sources.dataset import RATES_TABLE
 from tiergate.sources.delivery import Delivery
+from tiergate.sources.scratch import unique_name
 from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
@@ -44,10 +45,14 @@ class Layers:
         """What the models are built from, by name: the stored raw tables and the rates."""
         return {entity.raw_table: self.bronze[entity.raw_table] for entity in ACCOUNTS} | {RATES_TABLE: rates}
 
+    def models(self) -> dict[str, DataFrame]:
+        """The models that have been built, by name."""
+        return {name: self.silver[name] for name in MODEL_NAMES if self.silver.table(name).exists()}
+
     def expose(self) -> None:
         """Offer every layer's tables to SQL users."""
         self.bronze.expose(entity.raw_table for entity in ACCOUNTS)
-        self.silver.expose([*(model.name for layer in LAYERS for model in layer), LOG_TABLE])
+        self.silver.expose([*MODEL_NAMES, LOG_TABLE])
         self.gold.expose([*GOLD_MODELS, ALERTS_TABLE])
 
 
@@ -85,8 +90,11 @@ class AccountsRun:
 
 
 def verify_and_publish(build: Build, checks: Sequence[Check], layers: Layers, run_id: str) -> RunOutcome:
-    """Audit every stage of a build, log the results, and publish its gold models or alert."""
-    report = run_gate(checks, build.tables, AuditLog(layers.silver), run_id, enforce=False)
+    """Audit every stage of a build, log the results, and publish its gold models or alert.
+
+    A repeated run builds anew, so each attempt is logged under an id of its own that starts with the run's.
+    """
+    report = run_gate(checks, build.tables, AuditLog(layers.silver), unique_name(run_id), enforce=False)
     candidates = {name: layers.silver.table(name) for name in GOLD_MODELS if name in build.tables}
     published = publish_or_alert(candidates, report, layers.gold, run_id)
     return RunOutcome(build.tables[DAILY_MART], report, published)

@@ -14,7 +14,7 @@ from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, updat
 from tiergate.operators.current import current_rows
 from tiergate.operators.reshape import union_all
 from tiergate.quality.checks import Check
-from tiergate.quality.suite import Report, run_checks
+from tiergate.quality.suite import Report, run_checks, skip_checks
 from tiergate.session import concurrently
 from tiergate.sources.literals import literal_frame
 from tiergate.sources.warehouse import Warehouse
@@ -70,6 +70,7 @@ LAYERS = (
         ),
     ],
 )
+MODEL_NAMES = [model.name for layer in LAYERS for model in layer]
 
 
 @dataclass(frozen=True)
@@ -134,4 +135,5 @@ def build_models(
         report += run_checks(spark, [check for check in checks if check.table in built], tables)
         statuses |= {model.name: "ok" if model.name in built else "skipped" for model in layer}
         statuses |= {result.table_name: "failed" for result in report.failed}
-    return Build(tables, statuses, report)
+    untried = [check for check in checks if statuses.get(check.table) == "skipped"]
+    return Build(tables, statuses, report + skip_checks(untried, "the model was not built"))

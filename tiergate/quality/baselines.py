@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import ORDER_ITEMS, ORDERS, REVIEWS, TRANSACTIONS, Entity
 from tiergate.functions.dates import utc_day
-from tiergate.functions.money import MONEY
+from tiergate.functions.money import MONEY, or_zero
 from tiergate.functions.sketches import distinct_sketch, frequent_values
 from tiergate.operators.clipping import clip_outliers
 from tiergate.operators.current import typed_column
@@ -132,6 +132,27 @@ def arrival_lags(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return counts.where(F.col("row_count") > 0).withColumn("covered_share", covered)
 
 
+def thresholds_from(
+    orphan_rates: DataFrame, orphan_slack_pct: int = 50, size_slack_pct: int = VOLUME_TOLERANCE_PCT
+) -> DataFrame:
+    """Check settings that let a measured delivery pass with some slack, rounded outwards.
+
+    `fail_above` is for the count of a foreign key's orphans and `max_orphan_pct` for their rate; a key
+    without orphans gets no tolerance. `min_rows` and `max_rows` are for the size of its table.
+    """
+    rows = F.col("total_rows").cast("decimal(18,0)")
+    tolerated_hundredths = (F.col("orphan_rows") * (100 + orphan_slack_pct)).cast("decimal(18,0)")
+    percentage = F.ceil(F.try_divide(tolerated_hundredths, rows), 3)
+    return orphan_rates.select(
+        "table_name",
+        "column_name",
+        F.ceil(tolerated_hundredths / 100).cast("bigint").alias("fail_above"),
+        or_zero(percentage, "decimal(9,3)").alias("max_orphan_pct"),
+        F.floor(rows * (100 - size_slack_pct) / 100).cast("bigint").alias("min_rows"),
+        F.ceil(rows * (100 + size_slack_pct) / 100).cast("bigint").alias("max_rows"),
+    )
+
+
 def amount_quantiles(orders: DataFrame) -> DataFrame:
     """Each shop's estimated low, median and high order amount."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)

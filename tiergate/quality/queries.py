@@ -187,6 +187,11 @@ def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.exact_profile(Dataset(spark, data_dir).currents(MARKETPLACE))
 
 
+def suggested_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan limits and size bounds for the gate, taking the present tables as the baseline."""
+    return baselines.thresholds_from(orphan_proportion(spark, data_dir))
+
+
 def approx_bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every bronze column, before any cleaning."""
     data = Dataset(spark, data_dir)

@@ -29,7 +29,7 @@ _RESULT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Result:
-    """The outcome of one check. Its status is pass, warn, fail, or error if it could not run."""
+    """The outcome of one check. Its status is pass, warn, fail, skipped, or error if it could not run."""
 
     check_name: str
     stage: str
@@ -121,6 +121,11 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     return Report(tuple(measured[check] for check in checks))
 
 
+def skip_checks(checks: Iterable[Check], reason: str) -> Report:
+    """The report on checks that were not tried, so that the audit log shows the gap."""
+    return Report(tuple(_result(check, "skipped", 0, 0.0, reason) for check in checks))
+
+
 def _build_check(settings: dict[str, Any], kinds: Mapping[str, type[Check]]) -> Check:
     settings = {name: tuple(v) if isinstance(v, list) else v for name, v in settings.items()}
     kind = settings.pop("kind")

@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,10 +69,6 @@ class Table:
         """Whether the write with this id has already reached the table."""
         return write_id is not None and self._pointer().has(write_id)
 
-    def exceeds(self, size_bytes: int) -> bool:
-        """Whether the table's files are larger than this together. It lists no more than it must."""
-        return any(total > size_bytes for total in accumulate(map(self.files.size, self.paths)))
-
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only the rows under `paths`. Later writes do not affect it."""
         pointer = self._existing()

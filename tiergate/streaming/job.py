@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiergate.history.maintenance import compact
-from tiergate.operators.narrowing import narrow_to_keys
+from tiergate.operators.narrowing import is_worth_narrowing, split_by_keys
 from tiergate.operators.reshape import union_all
 from tiergate.sources.tables import Table, WriteId
 
-# A table below this size is shuffled sooner than a batch's keys are measured and broadcast.
-MIN_NARROWED_BYTES = 8 * 1024 * 1024
-
 BATCHES_PER_COMPACTION = 100
 
 
@@ -70,8 +67,7 @@ class StreamJob(ABC):
 def rows_concerning(batch: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:
     """All stored rows of the batch's keys, and possibly those of other keys."""
     stored = union_all(table.read() for table in tables)
-    is_large = any(table.exceeds(MIN_NARROWED_BYTES) for table in tables)
-    return narrow_to_keys(stored, batch, key) if is_large else stored
+    return split_by_keys(stored, batch, key).narrowed if any(map(is_worth_narrowing, tables)) else stored
 
 
 def unseen_rows(batch: DataFrame, table: Table, narrowed_by: str) -> DataFrame:
