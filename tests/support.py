@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -70,6 +71,18 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
+def clip_step_by_step(values: list[int]) -> tuple:
+    """Three-sigma trimming by brute force: kept, dropped, steps, and the lowest, highest and mean kept."""
+    kept, steps = values, 0
+    while True:
+        mean = Fraction(sum(kept), len(kept))
+        variance = sum((value - mean) ** 2 for value in kept) / len(kept)
+        staying = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
+        if staying == kept:
+            return len(kept), len(values) - len(kept), steps, min(kept), max(kept), float(mean)
+        kept, steps = staying, steps + 1
+
+
 def _as_utc(value):
     return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
 

@@ -16,6 +16,7 @@ from tiergate.functions.dates import utc, utc_day, utc_midnight, week_start
 from tiergate.functions.fingerprints import content_fingerprint
 from tiergate.functions.json_lines import is_row, json_type, with_fields
 from tiergate.functions.money import MONEY, ONE_CENT
+from tiergate.functions.sql_text import quoted, text_list
 from tiergate.sources.literals import literal_frame
 
 READABLE = {
@@ -84,6 +85,12 @@ def test_weeks_start_on_monday(spark):
     assert evaluate(spark, week_start, [monday, sunday], "date") == [monday, monday]
 
 
+def test_any_name_and_text_survive_as_sql(spark):
+    odd = "it's `a` \\n \\"
+    (row,) = spark.range(1).selectExpr(f"array({text_list([odd, ''])}) AS {quoted(odd)}").collect()
+    assert row.asDict() == {odd: [odd, ""]}
+
+
 def test_only_white_space_makes_no_row(spark):
     assert evaluate(spark, is_row, ["", " \t\r", " ", " x"]) == [False, False, False, True]
 
@@ -109,7 +116,7 @@ def test_json_types_follow_the_spelling(spark):
         "null": None,
     }
     lines = literal_frame(spark, [(text, f'{{"a": {text}}}') for text in types], "text string, line string")
-    assert dict(with_fields(lines, "variant").select("text", json_type(F.col("fields.a"))).collect()) == types
+    assert dict(with_fields(lines, "variant").selectExpr("text", json_type("fields.a")).collect()) == types
 
 
 def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_nulls(spark):

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from datetime import date
 from decimal import Decimal
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.support import day, rows_of, run_sql
@@ -92,13 +92,22 @@ def test_a_rating_is_suggested_from_the_whole_text_and_never_from_itself(spark):
     assert predictions[0] == predictions[1] > 4 and predictions[2] < 2
 
 
+def forecast_week(spark, counts: dict[int, int]) -> list[Row]:
+    """The forecast for days 91 to 97, given the number of orders on each day."""
+    daily = literal_frame(spark, [(day(n + 0.5), c) for n, c in counts.items()], "order_ts timestamp, n int")
+    orders = daily.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+    return forecast_volume(orders, day(91).date(), 7).orderBy("order_date").collect()
+
+
 def test_the_forecast_follows_trend_and_weekday_but_not_a_rush_day(spark):
     def usual(number: int) -> int:
         return (100 + number) * (2 if number % 7 == 5 else 1)
 
-    counts = {number: usual(number) for number in range(98)} | {80: 2000, 93: 20}
-    daily = literal_frame(spark, [(day(n + 0.5), c) for n, c in counts.items()], "order_ts timestamp, n int")
-    orders = daily.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
-    week = forecast_volume(orders, date(2024, 4, 1), 7).orderBy("order_date").collect()
+    week = forecast_week(spark, {number: usual(number) for number in range(98)} | {80: 2000, 93: 20})
     assert [d.expected for d in week] == pytest.approx([usual(number) for number in range(91, 98)], rel=0.05)
     assert [d.order_date for d in week if d.flagged] == [day(93).date()]
+
+
+def test_at_large_volume_a_few_percent_raise_no_flag(spark):
+    week = forecast_week(spark, dict.fromkeys(range(70, 98), 20_000) | {92: 19_000, 93: 15_000})
+    assert [d.order_date for d in week if d.flagged] == [day(93).date()]

@@ -6,13 +6,12 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
-from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, raw_frame, rows_of
+from tests.support import assert_same_rows, clip_step_by_step, day, raw_frame, rows_of
 from tiergate.entities import PAYMENTS
 from tiergate.operators import components, narrowing, skew
 from tiergate.operators.clipping import LEADING_BITS, clip_outliers
@@ -113,17 +112,6 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     ]
 
 
-def clip_step_by_step(values: list[int]) -> tuple:
-    kept, steps = values, 0
-    while True:
-        mean = Fraction(sum(kept), len(kept))
-        variance = sum((value - mean) ** 2 for value in kept) / len(kept)
-        staying = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
-        if staying == kept:
-            return len(kept), len(values) - len(kept), steps, min(kept), max(kept), float(mean)
-        kept, steps = staying, steps + 1
-
-
 @pytest.mark.parametrize("leading_bits", [LEADING_BITS, 4])
 def test_clipping_equals_trimming_step_by_step(spark, leading_bits):
     random = Random(1)

@@ -9,9 +9,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, raw_frame, rows_of, run_sql
+from tests.support import assert_same_rows, clip_step_by_step, day, raw_frame, rows_of, run_sql
 from tiergate import plain_sql
 from tiergate.entities import CHILDREN, ORDER_ITEMS, ORDERS, PAYMENTS
+from tiergate.functions.money import ONE_CENT
 from tiergate.models.queries import approx_active_collectors
 from tiergate.quality import baselines, findings, queries
 from tiergate.quality.screen import screen_orphans
@@ -111,6 +112,18 @@ def test_quantiles_are_amounts_of_their_shop_at_nearly_the_right_rank(spark, dat
             assert first <= last and first - slack <= quantile * len(amounts) <= last + slack
 
 
+def test_clipped_baselines_equal_trimming_each_shop_step_by_step(spark, data_dir):
+    sql = """-- uses: silver_orders
+        SELECT shop_id, list((amount * 100)::BIGINT) FROM silver_orders
+        WHERE shop_id NOTNULL AND amount NOTNULL GROUP BY 1
+    """
+    expected = []
+    for shop_id, cents in run_sql(data_dir, plain_sql.expand(sql))[1]:
+        *counts, low, high, mean = clip_step_by_step(cents)
+        expected.append((shop_id, *counts, low * ONE_CENT, high * ONE_CENT, mean / 100))
+    assert_same_rows(rows_of(queries.amount_baseline_clipped(spark, data_dir)), expected)
+
+
 def test_active_collectors_are_close_to_the_exact_counts(spark, data_dir):
     sql = """-- uses: stg_orders, stg_payments
         SELECT order_date, collector_id FROM stg_orders SEMI JOIN stg_payments USING (order_id)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import day
 from tiergate.entities import ORDERS, PAYMENTS, TRANSACTIONS
 from tiergate.history.versions import as_of
+from tiergate.ingest import bronze, manifest, schemas
 from tiergate.models import revenue
 from tiergate.models.usd_revenue import convert_to_usd
 from tiergate.operators.sessions import event_spans
@@ -67,6 +68,18 @@ def test_filters_reach_the_scan(spark, data, plan_of):
     assert "EqualTo(table_name,silver_orders)" in plan_of(qc_orphan_trend(spark, data.folder))
 
 
+def test_a_delivered_line_is_parsed_once(deliver, plan_of):
+    delivery = deliver({"orders/a.json": [{}], "manifest/a.json": [{}]})
+    frames = [
+        bronze.as_received(delivery.rows("orders"), ORDERS, F.current_timestamp()),
+        bronze.as_declared(delivery.rows("orders"), ORDERS, F.current_timestamp()),
+        manifest.compare_with_manifest(delivery),
+        schemas.infer_fields(delivery, [ORDERS]),
+        schemas.validate_files(delivery, [ORDERS]),
+    ]
+    assert [plan_of(frame).count("from_json(") for frame in frames] == [1] * len(frames)
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_join_tasks(spark, hot_key):
     size = 90_000

@@ -63,6 +63,7 @@ LOG_REPORTS = {
 
 
 def version_or_time(text: str) -> int | datetime:
+    """A version number, or else a moment."""
     return int(text) if text.isdigit() else utc(text)
 
 
@@ -351,6 +352,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The arguments of every registered command."""
     parser = ArgumentParser(prog="tiergate", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in COMMANDS.items():
@@ -363,6 +365,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tiergate.functions.sql_text import text_list
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_FIELD = "end-of-line"
 
+# The first three letters of Spark's name for a variant's type, and what they mean in JSON.
+_JSON_TYPES = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "STR": "string",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "struct",
+}
+
 
 def is_row(line: Column | str) -> Column:
     """Whether a line holds anything but white space."""
@@ -24,27 +39,16 @@ def with_fields(lines: DataFrame, value_type: str = "string") -> DataFrame:
     line. The line is therefore parsed as the first element of an array, and the second element
     has to be a closing marker.
     """
-    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{_END_FIELD}":null}}]'))
-    parsed = F.from_json(wrapped, f"array<map<string,{value_type}>>", _STRICT)
-    objects = F.col("fields")
-    complete = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), _END_FIELD)
-    return lines.withColumn("fields", parsed).withColumn("fields", F.when(complete, objects[0]))
+    wrapped = f"""concat('[', line, ',{{"{_END_FIELD}":null}}]')"""
+    parsed = f"from_json({wrapped}, 'array<map<string,{value_type}>>', {_STRICT})"
+    is_complete = f"size(fields) = 2 AND map_contains_key(get(fields, 1), '{_END_FIELD}')"
+    first = f"CASE WHEN {is_complete} THEN fields[0] END"
+    return lines.withColumn("fields", F.expr(parsed)).withColumn("fields", F.expr(first))
 
 
-def json_type(value: Column) -> Column:
-    """The type of a variant value: bigint, double, string, boolean, array or struct; null for null.
+def json_type(value: str) -> str:
+    """SQL for the type of a variant: bigint, double, string, boolean, array or struct; null for null.
 
     Only integers within 64 bits, written without fraction or exponent, are bigint.
     """
-    # The first three letters of Spark's name for a variant's type, and what they mean in JSON.
-    names = {
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "STR": "string",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    by_initials = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return by_initials[F.substring(F.schema_of_variant(value), 1, 3)]
+    return f"map({text_list(chain(*_JSON_TYPES.items()))})[left(schema_of_variant({value}), 3)]"

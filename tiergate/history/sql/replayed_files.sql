@@ -1,6 +1,7 @@
 -- uses: bronze_rows
 WITH batches AS (
-    SELECT table_name, loaded_at, source_file, count(*) AS row_count, list(content ORDER BY content) AS contents
+    SELECT table_name, loaded_at, source_file, count(*) AS row_count,
+        list(content ORDER BY content) AS contents
     FROM bronze_rows GROUP BY ALL
 )
 SELECT

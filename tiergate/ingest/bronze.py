@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiergate.entities import Entity
 from tiergate.functions.casts import convert
 from tiergate.functions.json_lines import with_fields
+from tiergate.functions.sql_text import text_list
 from tiergate.operators.reshape import union_all
 from tiergate.sources.delivery import Delivery, file_name
 from tiergate.sources.tables import WriteId
@@ -25,28 +26,26 @@ def as_received(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFram
     the map `_extra`. `_line` keeps the text of a line that is `_malformed` or names a field twice.
     Unquoted fractions keep the precision of a double.
     """
-    values = [f"fields['{name}'] AS {name}" for name in entity.columns]
-    parsed = with_fields(lines).selectExpr("*", *values)
-    fields = F.col("fields")
+    parsed = with_fields(lines).selectExpr("*", *[f"fields['{name}'] AS {name}" for name in entity.columns])
     # Nearly all lines have just the declared fields, and are spared the closer look.
-    has_more = F.size(fields) > _filled_values(entity)
-    extra = F.when(has_more, F.map_filter(fields, lambda name, _: ~name.isin(entity.columns)))
-    repeats_a_field = has_more & (F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields))
-    added = {
-        "_extra": F.when(F.size(extra) > 0, extra),
-        "_malformed": F.isnull(fields),
-        "_line": F.when(F.isnull(fields) | repeats_a_field, F.col("line")),
-        entity.load_column: loaded_at,
-        "_source_file": F.col("source_file"),
-        entity.feed.lineage_column: _lineage(entity),
-    }
-    return parsed.withColumns(added).select(*entity.columns, *added)
+    has_more = f"size(fields) > {_filled_values(entity)}"
+    extra = f"map_filter(fields, (name, value) -> name NOT IN ({text_list(entity.columns)}))"
+    repeats_a_field = "size(array_distinct(map_keys(fields))) < size(fields)"
+    rows = parsed.selectExpr(
+        *entity.columns,
+        f"CASE WHEN {has_more} AND size({extra}) > 0 THEN {extra} END AS _extra",
+        "fields IS NULL AS _malformed",
+        f"CASE WHEN fields IS NULL OR ({has_more} AND {repeats_a_field}) THEN line END AS _line",
+        "source_file",
+    )
+    stamps = _stamps(entity, loaded_at) | {"_source_file": F.col("source_file")}
+    return rows.withColumns(stamps).drop("source_file")
 
 
 def as_declared(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
     """One row per line in the entity's fixed raw schema; what does not fit a column is null."""
     values = {f.name: F.expr(convert(f"fields['{f.name}']", "string", f.raw_type)) for f in entity.fields}
-    values |= {entity.load_column: loaded_at, entity.feed.lineage_column: _lineage(entity)}
+    values |= _stamps(entity, loaded_at)
     return with_fields(lines).withColumns(values).select(*values)
 
 
@@ -79,12 +78,12 @@ def ingest_source(
 def file_summary(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """What each file brought to tables of `as_received` rows: rows, bad lines, ids and values."""
     rows = union_all(
-        table.select(
-            F.lit(entity.name).alias("entity"),
+        table.selectExpr(
+            f"'{entity.name}' AS entity",
             "_source_file",
             "_malformed",
-            F.col(entity.key).alias("id"),
-            _filled_values(entity).alias("filled"),
+            f"{entity.key} AS id",
+            f"{_filled_values(entity)} AS filled",
         )
         for entity, table in bronze.items()
     )
@@ -103,7 +102,7 @@ def load_summary(raw: DataFrame, entity: Entity, stamp: datetime) -> DataFrame:
     loads = raw.groupBy(entity.load_column).agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.when(is_new, F.col(entity.key))).alias("ids"),
-        F.sum(F.when(is_new, _filled_values(entity))).alias("values"),
+        F.sum(F.when(is_new, F.expr(_filled_values(entity)))).alias("values"),
     )
     totals = loads.agg(
         F.lit(entity.name).alias("source"),
@@ -117,9 +116,12 @@ def load_summary(raw: DataFrame, entity: Entity, stamp: datetime) -> DataFrame:
     return totals.fillna(0)
 
 
-def _lineage(entity: Entity) -> Column:
-    return F.lit(entity.name) if entity.feed.lineage_column == "_source" else F.col("source_file")
+def _stamps(entity: Entity, loaded_at: Column) -> dict[str, Column]:
+    """The load time and the origin of a row, under the names that the entity's feed gives them."""
+    name = entity.feed.lineage_column
+    origin = F.lit(entity.name) if name == "_source" else F.col("source_file")
+    return {entity.load_column: loaded_at, name: origin}
 
 
-def _filled_values(entity: Entity) -> Column:
-    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in entity.columns))
+def _filled_values(entity: Entity) -> str:
+    return " + ".join(f"int({name} IS NOT NULL)" for name in entity.columns)

@@ -64,7 +64,7 @@ def compare_with_manifest(delivery: Delivery) -> DataFrame:
         union_all([_listed_files(delivery), delivered])
         .groupBy("folder", "file_name")
         .agg(F.max("rows").alias("expected_rows"), F.max("actual_rows").alias("actual_rows"))
-        .where(expected.isNotNull() | (F.col("folder") != MANIFEST_FOLDER))
+        .where(expected.isNotNull() | (actual.isNotNull() & (F.col("folder") != MANIFEST_FOLDER)))
         .withColumn("status", status)
     )
 
@@ -80,10 +80,14 @@ def require_manifest_match(delivery: Delivery, warehouse: Warehouse) -> None:
 
 
 def _listed_files(delivery: Delivery) -> DataFrame:
-    """The manifest's claims. Lines without all three fields in their types are ignored."""
+    """The manifest's claims; `rows` is null unless a line has all three fields in their types.
+
+    A filter here would be pushed below the parsing, and repeat it for every field that it tests.
+    """
     entries = with_fields(delivery.rows(MANIFEST_FOLDER), "variant")
     claims = []
-    for name, expected_type in MANIFEST_FIELDS.items():
-        value = F.col("fields")[name]
-        claims.append(F.when(json_type(value) == expected_type, value.try_cast(expected_type)).alias(name))
-    return entries.select(*claims).dropna()
+    for name, kind in MANIFEST_FIELDS.items():
+        value = f"fields['{name}']"
+        claims.append(f"CASE WHEN {json_type(value)} = '{kind}' THEN try_cast({value} AS {kind}) END")
+    listed = entries.selectExpr(*claims).toDF(*MANIFEST_FIELDS)
+    return listed.withColumn("rows", F.when(F.isnotnull("folder") & F.isnotnull("file_name"), F.col("rows")))

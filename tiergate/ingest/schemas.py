@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.functions.json_lines import json_type, with_fields
+from tiergate.functions.sql_text import text_list
 from tiergate.ingest.bronze import as_declared
 from tiergate.operators.reshape import union_all
 from tiergate.session import concurrently
@@ -32,7 +33,7 @@ def infer_fields(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     lines = union_all(delivery.rows(e.name).select(F.lit(e.name).alias("folder"), "line") for e in entities)
     names = F.explode_outer(F.array_distinct(F.map_keys("fields")))
     values = with_fields(lines, "variant").select("folder", "fields", names.alias("field_name"))
-    value_type = json_type(F.col("fields")[F.col("field_name")])
+    value_type = F.expr(json_type("fields[field_name]"))
     by_type = values.groupBy("folder", "field_name", value_type.alias("type"))
     counts = by_type.agg(F.count("field_name").alias("lines")).where(F.col("lines") > 0)
 
@@ -42,9 +43,8 @@ def infer_fields(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
         .when(types == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    expected = F.coalesce(
-        *[F.when(F.col("folder") == e.name, F.col("field_name").isin(e.columns)) for e in entities]
-    )
+    declared = text_list(f"{entity.name}/{name}" for entity in entities for name in entity.columns)
+    expected = F.expr(f"folder || '/' || field_name IN ({declared})")
     return counts.groupBy("folder", "field_name").agg(
         inferred.alias("inferred_type"),
         F.sum(F.when(F.col("type").isNotNull(), lines_with).otherwise(0)).alias("value_count"),
@@ -53,13 +53,13 @@ def infer_fields(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     )
 
 
-def judge_files(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
+def validate_files(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     """Per file, empty ones too: its rows, those that break the raw schema, and one `reason` why."""
     rows = []
     for entity in entities:
         lines = delivery.rows(entity.name)
-        judged = with_fields(lines, "variant").withColumn("problem", _problem(entity)).drop("fields")
-        rows.append(union_all([judged, delivery.listing(lines)]).withColumn("entity", F.lit(entity.name)))
+        validated = with_fields(lines, "variant").withColumn("problem", _problem(entity)).drop("fields")
+        rows.append(union_all([validated, delivery.listing(lines)]).withColumn("entity", F.lit(entity.name)))
     by_problem = (
         union_all(rows).groupBy("entity", "source_file", "problem").agg(F.count("line").alias("lines"))
     )
@@ -80,7 +80,7 @@ def append_conforming_files(
     the verdicts of this run.
     """
     write_id, log = WriteId(run_id), warehouse.table(VERDICTS_TABLE)
-    log.append(judge_files(delivery, entities).withColumn("run_id", F.lit(run_id)), write_id)
+    log.append(validate_files(delivery, entities).withColumn("run_id", F.lit(run_id)), write_id)
     verdicts = log.read().where(F.col("run_id") == run_id)
 
     def append(entity: Entity) -> None:
@@ -107,12 +107,12 @@ def with_stored_rows(verdicts: DataFrame, entities: Sequence[Entity], warehouse:
 
 def _problem(entity: Entity) -> Column:
     """The first way in which a line's `fields` break the entity's raw schema, or null."""
-    fields = F.col("fields")
-    undeclared = F.array_except(F.map_keys(fields), F.lit(entity.columns))
-    problem = F.when(fields.isNull(), "a line is not one JSON object").when(
-        F.size(undeclared) > 0, F.concat(F.lit("undeclared field "), F.array_min(undeclared))
-    )
+    undeclared = f"array_except(map_keys(fields), array({text_list(entity.columns)}))"
+    cases = [
+        "WHEN fields IS NULL THEN 'a line is not one JSON object'",
+        f"WHEN size({undeclared}) > 0 THEN 'undeclared field ' || array_min({undeclared})",
+    ]
     for field in entity.fields:
-        fits = json_type(fields[field.name]).isin(*_FITTING_TYPES[field.raw_type])
-        problem = problem.when(~fits, f"{field.name} is not a {field.raw_type}")
-    return problem
+        found, fitting = json_type(f"fields['{field.name}']"), text_list(_FITTING_TYPES[field.raw_type])
+        cases.append(f"WHEN {found} NOT IN ({fitting}) THEN '{field.name} is not a {field.raw_type}'")
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -11,6 +11,8 @@ from tiergate.functions.dates import utc_day
 from tiergate.operators.reshape import with_placeholders
 
 BOUND_DEVIATIONS = 3
+# Chance evens out as volume grows, but the error of extending a trend does not.
+MIN_RELATIVE_MARGIN = 0.1
 # The median absolute deviation of a normal distribution, in standard deviations.
 MEDIAN_DEVIATION = 0.6745
 
@@ -57,7 +59,7 @@ def _fit(daily: DataFrame) -> DataFrame:
     usual_error = F.median(F.abs(known - expected) / scale).over(everything)
     # Counts vary at least as much as a Poisson distribution, however calm the past was.
     dispersion = F.greatest(usual_error / MEDIAN_DEVIATION, F.lit(1))
-    margin = BOUND_DEVIATIONS * dispersion * scale
+    margin = F.greatest(BOUND_DEVIATIONS * dispersion * scale, MIN_RELATIVE_MARGIN * expected)
     return forecast.withColumns(
         {"low_bound": F.greatest(expected - margin, F.lit(0.0)), "high_bound": expected + margin}
     )

@@ -65,6 +65,7 @@ class MergedCleanTable:
         self.stored.upsert(versions, write_id)
 
     def read(self) -> DataFrame:
+        """The current row of every id merged so far."""
         return self.stored.read().select(*self.entity.columns, "first_loaded_at", "last_loaded_at")
 
     def _one_row_per_id(self, versions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ WITH typed AS (
 )
 SELECT *, row_number() OVER (
     PARTITION BY card_id
-    ORDER BY loaded_at DESC, card_name DESC, set_name DESC, card_number DESC, rarity DESC, card_type DESC, market_price DESC
+    ORDER BY loaded_at DESC, card_name DESC, set_name DESC, card_number DESC, rarity DESC, card_type DESC,
+        market_price DESC
 ) AS place
 FROM typed

@@ -3,7 +3,8 @@ WITH typed AS (
         try_cast(order_id AS BIGINT) AS order_id,
         collector_id,
         shop_id,
-        CASE WHEN regexp_full_match(order_ts, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *') AND order_ts NOT LIKE '%0000-%'
+        CASE WHEN regexp_full_match(order_ts, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *')
+            AND order_ts NOT LIKE '%0000-%'
              THEN try_strptime(trim(order_ts), '%Y-%m-%d %H:%M:%S') END AS order_ts,
         try_cast(amount::VARCHAR AS DECIMAL(10, 2)) AS amount,
         status,

@@ -1,10 +1,12 @@
 -- uses: stg_transactions
 WITH gaps AS (
-    SELECT *, epoch(transacted_at - lag(transacted_at) OVER (PARTITION BY user_id ORDER BY transacted_at)) AS gap
+    SELECT *,
+        epoch(transacted_at - lag(transacted_at) OVER (PARTITION BY user_id ORDER BY transacted_at)) AS gap
     FROM stg_transactions WHERE transacted_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY transacted_at) AS session_id
+    SELECT *,
+        1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY transacted_at) AS session_id
     FROM gaps
 )
 SELECT

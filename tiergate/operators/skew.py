@@ -18,6 +18,8 @@ from tiergate.session import concurrently
 HotKeys = Mapping[str, Sequence]
 
 MIN_SALTS = 64
+
+# A value with fewer rows, or a smaller share of them, is never hot.
 MIN_HOT_ROWS = 10_000
 MIN_HOT_SHARE = 0.001
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiergate.operators.narrowing import is_worth_narrowing, split_by_keys
 from tiergate.sources.tables import Table, WriteId
 
+# Pending changes are merged in once they reach this share of the table's size, or this many writes.
 MAX_PENDING_SHARE = 0.25
 MAX_PENDING_WRITES = 200
 

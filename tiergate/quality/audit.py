@@ -62,6 +62,7 @@ class AuditLog:
         return rows.withColumn("kind", kind).drop("logged_at", "run_date", "invocation_id")
 
     def read(self) -> DataFrame:
+        """Everything logged so far."""
         return self.table.read()
 
 

@@ -88,9 +88,11 @@ class Check:
 
     @property
     def name(self) -> str:
+        """What the audit log calls the check."""
         return "_".join(part for part in (self.kind, self.table, self.column) if part)
 
     def probe(self) -> Probe:
+        """How the check looks at its table."""
         return Rows(self.table)
 
     def offends(self) -> Column:
@@ -110,6 +112,7 @@ class Check:
         return self.probe().frame(tables).where(self.offends())
 
     def status(self, failures: int) -> str:
+        """Whether so many failures pass, warn or fail."""
         if self.severity == "error" and failures > self.fail_above:
             return "fail"
         return "warn" if failures > self.warn_above else "pass"

@@ -6,7 +6,8 @@ WITH loaded AS (
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT table_name, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT table_name,
+        unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
     FROM loaded GROUP BY table_name
 ),
 days AS (

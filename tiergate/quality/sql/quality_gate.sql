@@ -3,7 +3,8 @@ WITH first_columns(table_name, column_name, repeated, missing) AS (
     SELECT 'bronze_orders', 'order_id', count(order_id) FILTER (n > 1), sum(n) FILTER (order_id IS NULL)
     FROM (SELECT order_id, count(*) AS n FROM bronze_orders GROUP BY order_id)
     UNION ALL
-    SELECT 'silver_collectors', 'collector_id', count(collector_id) FILTER (n > 1), sum(n) FILTER (collector_id IS NULL)
+    SELECT 'silver_collectors', 'collector_id', count(collector_id) FILTER (n > 1),
+        sum(n) FILTER (collector_id IS NULL)
     FROM (SELECT collector_id, count(*) AS n FROM silver_collectors GROUP BY collector_id)
     UNION ALL
     SELECT 'silver_shops', 'shop_id', count(shop_id) FILTER (n > 1), sum(n) FILTER (shop_id IS NULL)
@@ -15,13 +16,16 @@ WITH first_columns(table_name, column_name, repeated, missing) AS (
     SELECT 'silver_orders', 'order_id', count(order_id) FILTER (n > 1), sum(n) FILTER (order_id IS NULL)
     FROM (SELECT order_id, count(*) AS n FROM silver_orders GROUP BY order_id)
     UNION ALL
-    SELECT 'silver_order_items', 'order_item_id', count(order_item_id) FILTER (n > 1), sum(n) FILTER (order_item_id IS NULL)
+    SELECT 'silver_order_items', 'order_item_id', count(order_item_id) FILTER (n > 1),
+        sum(n) FILTER (order_item_id IS NULL)
     FROM (SELECT order_item_id, count(*) AS n FROM silver_order_items GROUP BY order_item_id)
     UNION ALL
-    SELECT 'silver_payments', 'payment_id', count(payment_id) FILTER (n > 1), sum(n) FILTER (payment_id IS NULL)
+    SELECT 'silver_payments', 'payment_id', count(payment_id) FILTER (n > 1),
+        sum(n) FILTER (payment_id IS NULL)
     FROM (SELECT payment_id, count(*) AS n FROM silver_payments GROUP BY payment_id)
     UNION ALL
-    SELECT 'fct_daily_revenue', 'order_date', count(order_date) FILTER (n > 1), sum(n) FILTER (order_date IS NULL)
+    SELECT 'fct_daily_revenue', 'order_date', count(order_date) FILTER (n > 1),
+        sum(n) FILTER (order_date IS NULL)
     FROM (SELECT order_date, count(*) AS n FROM fct_daily_revenue GROUP BY order_date)
 ),
 measured(kind, table_name, column_name, found) AS (

@@ -53,6 +53,7 @@ class Report:
 
     @property
     def failed(self) -> list[Result]:
+        """The checks that failed or could not run."""
         return [result for result in self.results if result.status in BAD_STATUSES]
 
     @property
@@ -61,6 +62,7 @@ class Report:
 
     @property
     def verdict(self) -> str:
+        """The worst status: fail, warn or pass."""
         return "fail" if self.failed else "warn" if self.warned else "pass"
 
     def raise_on_failure(self) -> None:
@@ -70,6 +72,7 @@ class Report:
             raise ChecksFailed(f"{len(details)} of {len(self.results)} checks failed: " + "; ".join(details))
 
     def frame(self, spark: SparkSession) -> DataFrame:
+        """One row per result."""
         return literal_frame(spark, map(astuple, self.results), _RESULT_SCHEMA)
 
 

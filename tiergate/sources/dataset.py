@@ -28,6 +28,7 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
+        """The file, or the folder of files, that holds a table."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -38,6 +39,7 @@ class Dataset:
         return self.read(entity.raw_table, entity.raw_schema)
 
     def raws(self, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
+        """The `raw` rows of each of these entities."""
         return {entity: self.raw(entity) for entity in entities}
 
     def stream(self, entity: Entity) -> DataFrame:
@@ -50,6 +52,7 @@ class Dataset:
         return current_rows(self.raw(entity), entity, columns or None)
 
     def currents(self, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
+        """The `current` rows of each of these entities."""
         return {entity: self.current(entity) for entity in entities}
 
     def raw_tables(self, entities: Iterable[Entity] = ENTITIES.values()) -> dict[str, DataFrame]:
@@ -57,6 +60,7 @@ class Dataset:
         return {entity.raw_table: self.raw(entity) for entity in entities}
 
     def rates(self) -> DataFrame:
+        """The dollars per unit of each listed currency."""
         return read_rates(self.spark, self.path(RATES_TABLE))
 
     def landing_lines(self, entities: Iterable[Entity] | None = None) -> DataFrame:

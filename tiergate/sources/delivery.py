@@ -49,6 +49,7 @@ class Delivery:
         return cls(lines.sparkSession, root)
 
     def folder_path(self, folder: str) -> str:
+        """Where a folder is, in whichever spelling, or else where it is expected."""
         in_parts = f"{self.root}/folder={folder}"
         return in_parts if self._files.exists(in_parts) else f"{self.root}/{folder}"
 

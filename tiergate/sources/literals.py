@@ -6,15 +6,21 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tiergate.functions.sql_text import quoted
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.sql(empty_query(as_struct(schema)))
+
+
+def empty_query(schema: StructType) -> str:
+    """SQL for no rows of a schema."""
+    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema]
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -24,7 +24,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and read it back, which cuts its lineage and tells Spark its size."""
     path = scratch_folder(frame.sparkSession, label)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema.toDDL()).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

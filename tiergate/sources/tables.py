@@ -34,6 +34,8 @@ class WriteId:
 
 @dataclass(frozen=True)
 class _Pointer:
+    """One state of a table. `applied` holds the last sequence number of each writer."""
+
     number: int = -1
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
@@ -75,7 +77,7 @@ class Table:
         paths = pointer.paths if paths is None else paths
         if not paths:
             return empty_frame(self.spark, pointer.schema)
-        return self.spark.read.schema(pointer.schema).parquet(*paths)
+        return self.spark.read.schema(pointer.schema.toDDL()).parquet(*paths)
 
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""

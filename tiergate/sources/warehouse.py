@@ -7,8 +7,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiergate.functions.sql_text import quoted
 from tiergate.session import concurrently
 from tiergate.sources.filesystem import FileSystem
+from tiergate.sources.literals import empty_query
 from tiergate.sources.scratch import scratch_folder
 from tiergate.sources.tables import Table
 
@@ -37,6 +39,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
+        """The table of this name, whether or not it has been written yet."""
         if name not in self._tables:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}")
         return self._tables[name]
@@ -63,26 +66,20 @@ class Warehouse:
         """Create or refresh a view of a table as it is now: all its columns, or these expressions."""
         table = self.table(name)
         if self.schema and table.exists():
-            selected = ", ".join(columns or map(_quoted, table.schema.names))
+            selected = ", ".join(columns or map(quoted, table.schema.names))
             query = f"SELECT {selected} FROM {_relation(table)}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(view)} AS {query}")
 
     def _qualified(self, *names: str) -> str:
         if not self.schema:
             raise ValueError(f"the warehouse at {self.root} was given no catalog schema")
-        return ".".join(map(_quoted, [*self.schema.split("."), *names]))
+        return ".".join(map(quoted, [*self.schema.split("."), *names]))
 
 
 def _relation(table: Table) -> str:
     """SQL that reads a table's present files."""
-    if paths := table.paths:
-        return f"parquet.{_quoted(_glob(paths))}"
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in table.schema]
-    return f"(SELECT {', '.join(nulls)} LIMIT 0)"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    paths = table.paths
+    return f"parquet.{quoted(_glob(paths))}" if paths else f"({empty_query(table.schema)})"
 
 
 def _glob(paths: Sequence[str]) -> str:

@@ -4,7 +4,8 @@ WITH seen AS (
     WHERE user_id IS NOT NULL AND transacted_at IS NOT NULL
 ),
 gaps AS (
-    SELECT *, epoch(transacted_at - lag(transacted_at) OVER (PARTITION BY user_id ORDER BY transacted_at)) AS gap
+    SELECT *,
+        epoch(transacted_at - lag(transacted_at) OVER (PARTITION BY user_id ORDER BY transacted_at)) AS gap
     FROM seen
 ),
 numbered AS (
