@@ -22,7 +22,10 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_travel_counts(spark: SparkSession, data_dir: str, moment: datetime = utc("2024-05-01")) -> DataFrame:
-    """Each bronze table now, against its very first version and a past moment."""
+    """Each bronze table now, against its very first version and a past moment.
+
+    All three are counted in one scan. `versions.as_of` reads the rows of any one version or moment.
+    """
     return loads.snapshot_counts(Dataset(spark, data_dir).raws(MARKETPLACE), moment)
 
 
@@ -42,7 +45,10 @@ def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_before_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of bronze payments, restored to the last version before their double load."""
+    """A stored copy of bronze payments, restored to the last version before their double load.
+
+    `maintenance.restore` goes back to any given version in the same way.
+    """
     table = Warehouse.scratch(spark).table(PAYMENTS.raw_table)
     period = period_number(PAYMENTS.load_column, DAYS_PER_IMPORTED_FOLDER * SECONDS_PER_DAY)
     maintenance.import_history(table, Dataset(spark, data_dir).raw(PAYMENTS), period)

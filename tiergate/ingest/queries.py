@@ -19,12 +19,18 @@ from tiergate.sources.warehouse import Warehouse
 
 
 def manifest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every marketplace entity was delivered and has rows, with all problems at once."""
+    """Whether every marketplace entity was delivered and has rows, with all problems at once.
+
+    Within a run, `manifest.require_delivered` holds back the loads by the same rule.
+    """
     return manifest.delivery_status(Dataset(spark, data_dir).delivery(MARKETPLACE), MARKETPLACE)
 
 
 def vendor_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files against the vendor's manifest: missing, unlisted and cut-short files."""
+    """Delivered files against the vendor's manifest: missing, unlisted and cut-short files.
+
+    Within a run, `manifest.require_manifest_match` stores this report and then holds back the loads.
+    """
     return manifest.compare_with_manifest(Dataset(spark, data_dir).delivery())
 
 
@@ -42,7 +48,10 @@ def bronze_load(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 
 def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered users, reviews and transactions appended to copies of their raw tables."""
+    """Delivered users, reviews and transactions appended to copies of their raw tables.
+
+    The command `ingest` does this for one source of a real warehouse.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     delivery = data.delivery(ACCOUNTS)
 

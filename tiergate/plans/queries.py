@@ -1,6 +1,8 @@
 """Named queries that run whole jobs on a folder of raw tables and return what came of them.
 
 Each gets a fresh warehouse and schema of its own, and reports a failed check instead of raising.
+The jobs' entry points, which do raise, are `MarketplaceRun.run` and `AccountsRun.run`, and the commands
+`marketplace-run`, `accounts-run`, `build` and `verify`.
 """
 
 from __future__ import annotations

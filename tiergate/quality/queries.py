@@ -2,6 +2,9 @@
 
 They return their findings whatever the verdict. The jobs in `tiergate.plans` and the command line
 run the same code and end in failure on a failed check.
+
+The audit log and side tables go to the warehouse folder `target`, or else to a fresh one. The gate,
+the reconciliation and the row conservation look at the cleaned tables stored there, if there are any.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from tiergate.entities import (
     Entity,
     parents_of,
 )
-from tiergate.models.cleaned import read_clean_table, rebuild_clean_table
+from tiergate.models.cleaned import read_clean_table
 from tiergate.models.revenue import MART, daily_revenue, stage_orders, stage_payments
 from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue
 from tiergate.operators.reshape import union_all
@@ -40,18 +43,29 @@ from tiergate.quality.screen import screen_orphans
 from tiergate.quality.suite import bundled_suite, select_stage
 from tiergate.session import concurrently
 from tiergate.sources.dataset import Dataset
-from tiergate.sources.scratch import unique_name
+from tiergate.sources.scratch import materialize, unique_name
 from tiergate.sources.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The marketplace's declared checks on bronze, silver and the mart, logged, with one verdict."""
+    """The marketplace's declared checks on bronze, silver and the mart, logged, with one verdict.
+
+    The checks are in `suites/marketplace.toml`. As a job, `gate.run_gate` raises on a failed one.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
-    silver = concurrently(spark, lambda e: rebuild_clean_table(data.raw(e), e, warehouse), MARKETPLACE)
-    tables = data.raw_tables([ORDERS]) | {e.clean_table: rows for e, rows in zip(MARKETPLACE, silver)}
-    mart = daily_revenue(stage_orders(tables["silver_orders"]), stage_payments(tables["silver_payments"]))
-    tables[MART] = warehouse.table(f"{MART}_candidate").replace(mart)
     checks = bundled_suite("marketplace")
+
+    def silver(entity: Entity) -> DataFrame:
+        if warehouse.table(entity.clean_table).exists():
+            return warehouse[entity.clean_table]
+        checked = [check.column for check in checks if check.table == entity.clean_table and check.column]
+        needed = entity.columns if entity in (ORDERS, PAYMENTS) else checked
+        return materialize(data.current(entity, *needed), entity.clean_table)
+
+    tables = data.raw_tables([ORDERS])
+    tables |= zip([entity.clean_table for entity in MARKETPLACE], concurrently(spark, silver, MARKETPLACE))
+    mart = daily_revenue(stage_orders(tables["silver_orders"]), stage_payments(tables["silver_payments"]))
+    tables[MART] = materialize(mart, MART)
     report = run_gate(checks, tables, AuditLog(warehouse), unique_name("gate"), enforce=False)
     return report.frame(spark).select(
         "kind", "table_name", "column_name", "failures", "status", F.lit(report.verdict).alias("verdict")
@@ -75,7 +89,10 @@ def declared_check_suite(
 
 
 def counts_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bronze against silver row counts, logged: lost rows, invented rows and masked double loads."""
+    """Bronze against silver row counts, logged: lost rows, invented rows and masked double loads.
+
+    As a job, `gate.run_reconciliation` raises on a failure once all entities are logged.
+    """
     bronze, warehouse = Dataset(spark, data_dir).raws(MARKETPLACE), Warehouse.at(spark, target)
     silver = {entity: read_clean_table(rows, entity, warehouse) for entity, rows in bronze.items()}
     return run_reconciliation(bronze, silver, AuditLog(warehouse), unique_name("run"), enforce=False).counts
