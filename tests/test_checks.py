@@ -198,6 +198,13 @@ def test_the_reconciliation_logs_all_entities_before_it_stops_the_job(spark, log
     assert rows_of(log.read().select("table_name", "status", "failures")) == expected
 
 
+def test_log_reports_come_in_time_order(spark, messy_dir):
+    times = queries.qc_not_clean(spark, messy_dir).toArrow()["logged_at"].to_pylist()
+    days = [row.run_date for row in queries.qc_orphan_trend(spark, messy_dir).collect()]
+    assert times and times == sorted(times, reverse=True)
+    assert days and days == sorted(days)
+
+
 def test_rows_lost_from_a_stored_silver_table_are_noticed(spark, messy_dir, warehouse):
     warehouse.table("silver_shops").create("shop_id bigint")
     reconciled = queries.counts_reconcile(spark, messy_dir, warehouse.root)

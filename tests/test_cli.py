@@ -61,8 +61,16 @@ def test_a_failed_marketplace_run_exits_with_one_and_can_be_looked_into(tiergate
         assert subject in tiergate(f"log {report} {{warehouse}}")
 
 
-def test_an_incomplete_delivery_exits_with_one(tiergate):
-    assert "orders is missing" in tiergate("check-delivery --landing {here}/none {warehouse}", exit_code=1)
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ("check-delivery --landing {here}/none {warehouse}", "orders is missing"),
+        ("clean orders {warehouse}", "there is no table"),
+        ("check {warehouse} --stage sliver", "unknown stage"),
+    ],
+)
+def test_a_job_that_cannot_go_on_says_why_and_exits_with_one(tiergate, line, reason):
+    assert reason in tiergate(line, exit_code=1)
 
 
 def test_the_accounts_job_publishes_and_its_steps_run_alone(spark, tiergate, tmp_path, warehouse, messy_dir):

@@ -87,7 +87,7 @@ def test_sketches_hold_their_bounds_on_more_values_than_they_can_keep(spark):
 
 def test_hot_keys_above_one_percent_are_reported_and_none_below_half_of_that(spark, data_dir):
     found = {row[:3]: row[3] for row in rows_of(queries.approx_hot_keys(spark, data_dir))}
-    for entity, columns in baselines.REFERENCE_COLUMNS.items():
+    for entity, columns in baselines.JOIN_COLUMNS.items():
         for column in columns:
             _, values = run_sql(data_dir, f"SELECT {column} FROM {entity.raw_table} WHERE {column} NOTNULL")
             for (value,), count in Counter(values).items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tiergate.models import revenue
 from tiergate.models.usd_revenue import convert_to_usd
 from tiergate.operators.sessions import event_spans
 from tiergate.operators.skew import find_hot_keys, lookup
+from tiergate.quality.log_reports import not_clean
 from tiergate.quality.queries import qc_orphan_trend
 from tiergate.sources import dataset
 from tiergate.sources.dataset import Dataset
@@ -44,6 +46,11 @@ def steps(plan: str, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def assert_evenly_spread(frame, size: int) -> None:
+    per_task = Counter(frame.select(F.spark_partition_id()).collect())
+    assert per_task.total() == size and max(per_task.values()) < size / 5
+
+
 def test_current_rows_read_only_what_ranks_them_and_reduce_before_the_shuffle(data, plan_of):
     plan = plan_of(data.current(ORDERS, "collector_id"))
     assert "ReadSchema: struct<order_id:bigint,collector_id:bigint,_loaded_at:timestamp>" in plan
@@ -85,8 +92,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_join_tasks(spark, hot
     size = 90_000
     rows = spark.range(size).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
     joined = lookup(rows, spark.range(size).toDF("key"), "key", find_hot_keys(rows, "key")["key"])
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == size and max(per_task) < size / 5
+    assert_evenly_spread(joined, size)
+
+
+def test_copies_of_one_log_row_are_spread_over_the_sort_tasks(spark):
+    size = 90_000
+    seconds = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    same = dict.fromkeys(["source", "table_name", "column_name", "status", "failures"], F.lit("warn"))
+    log = spark.range(size, numPartitions=16).withColumns(same | {"logged_at": F.timestamp_seconds(seconds)})
+    assert_evenly_spread(not_clean(log), size)
 
 
 def test_a_busy_user_brings_one_row_per_half_hour_to_the_sort(spark):

@@ -5,6 +5,14 @@ class JobError(RuntimeError):
     """Base of every failure that the command line reports with a message and exit code 1."""
 
 
+class InvalidRequest(JobError, ValueError):
+    """A suite, stage, version or setting is not one that the job can work with."""
+
+
+class TableNotFound(JobError, FileNotFoundError):
+    """A table was read before it was first written."""
+
+
 class DeliveryRejected(JobError):
     """The delivery is incomplete, so nothing may be loaded from it."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
+from tiergate.errors import InvalidRequest
 from tiergate.operators.current import before_and_after, typed_versions
 
 BEFORE_FIRST_LOAD = -1
@@ -21,7 +22,7 @@ def in_version(raw: DataFrame, entity: Entity, version: int) -> Column:
     loads = raw.select(F.unix_micros(entity.load_column).alias("micros")).distinct().orderBy("micros")
     last = loads.offset(version).first() if version >= 0 else None
     if last is None:
-        raise ValueError(f"{entity.raw_table} has no version {version}")
+        raise InvalidRequest(f"{entity.raw_table} has no version {version}")
     return F.col(entity.load_column) <= F.timestamp_micros(F.lit(last.micros))
 
 

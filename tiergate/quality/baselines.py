@@ -19,7 +19,7 @@ from tiergate.sources.literals import literal_frame
 EVENT_TIMES = {ORDERS: "order_ts", REVIEWS: "created_at", TRANSACTIONS: "transacted_at"}
 
 # The columns of fact tables on which they get joined.
-REFERENCE_COLUMNS = {
+JOIN_COLUMNS = {
     ORDERS: ("collector_id", "shop_id"),
     ORDER_ITEMS: ("order_id", "card_id"),
     TRANSACTIONS: ("user_id",),

@@ -16,10 +16,10 @@ MEASURED_STATUSES = ("pass", "warn", "fail")
 
 def not_clean(log: DataFrame) -> DataFrame:
     """Every row that did not pass, newest first."""
-    others = ["source", "table_name", "column_name", "status", "failures"]
-    rows = log.where(F.col("status") != "pass").select("logged_at", *others)
-    # Sorting by all columns lets Spark split the rows of one instant over several tasks.
-    return rows.orderBy(F.desc("logged_at"), *others)
+    shown = ["logged_at", "source", "table_name", "column_name", "status", "failures"]
+    rows = log.where(F.col("status") != "pass").select(shown)
+    # The second sort key lets Spark spread the rows of one instant, even exact copies, over several tasks.
+    return rows.orderBy(F.desc("logged_at"), F.spark_partition_id())
 
 
 def daily_peak_failures(log: DataFrame, table_name: str, column_name: str) -> DataFrame:

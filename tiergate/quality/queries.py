@@ -222,7 +222,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return union_all(
         baselines.dominant_values(data.raw(entity), entity.raw_table, columns)
-        for entity, columns in baselines.REFERENCE_COLUMNS.items()
+        for entity, columns in baselines.JOIN_COLUMNS.items()
     )
 
 

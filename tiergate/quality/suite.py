@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiergate.errors import ChecksFailed
+from tiergate.errors import ChecksFailed, InvalidRequest, TableNotFound
 from tiergate.quality.checks import BUILT_IN_KINDS, Check, SqlCheck, Tables
 from tiergate.session import concurrently
 from tiergate.sources.literals import literal_frame
@@ -92,7 +92,7 @@ def parse_suite(text: str, kinds: Mapping[str, type[Check]] = BUILT_IN_KINDS) ->
             checks.append(_build_check({"table": table, **defaults, **inherited, **entry}, kinds))
     repeated = [name for name, count in Counter(check.name for check in checks).items() if count > 1]
     if repeated:
-        raise ValueError(f"the audit log could not tell apart the checks named {', '.join(repeated)}")
+        raise InvalidRequest(f"the audit log could not tell apart the checks named {', '.join(repeated)}")
     return checks
 
 
@@ -109,7 +109,7 @@ def stages_of(checks: Iterable[Check]) -> list[str]:
 def select_stage(checks: Sequence[Check], stage: str | None) -> list[Check]:
     """The checks of one stage, or all. A misspelt stage is an error rather than a clean run."""
     if stage is not None and stage not in stages_of(checks):
-        raise ValueError(f"unknown stage {stage!r}; the suite has {stages_of(checks)}")
+        raise InvalidRequest(f"unknown stage {stage!r}; the suite has {stages_of(checks)}")
     return [check for check in checks if stage in (None, check.stage)]
 
 
@@ -136,11 +136,11 @@ def _build_check(settings: dict[str, Any], kinds: Mapping[str, type[Check]]) ->
         own = {f.name: settings.pop(f.name) for f in fields(SqlCheck) if f.name in settings}
         return SqlCheck(label=kind, parameters=tuple(settings.items()), **own)
     if kind not in kinds:
-        raise ValueError(f"unknown kind of check {kind!r} on {settings['table']}")
+        raise InvalidRequest(f"unknown kind of check {kind!r} on {settings['table']}")
     try:
         return kinds[kind](**settings)
     except TypeError as error:
-        raise ValueError(f"bad settings for {kind} on {settings['table']}: {error}") from error
+        raise InvalidRequest(f"bad settings for {kind} on {settings['table']}: {error}") from error
 
 
 def _measure(checks: Sequence[Check], tables: Tables) -> dict[Check, Result]:
@@ -149,7 +149,7 @@ def _measure(checks: Sequence[Check], tables: Tables) -> dict[Check, Result]:
     try:
         measures = [F.struct(check.failures(), check.message()) for check in checks]
         found = checks[0].probe().frame(tables).agg(*measures).first()
-    except (PySparkException, KeyError, FileNotFoundError) as error:
+    except (PySparkException, KeyError, TableNotFound) as error:
         if len(checks) > 1:
             return {check: _measure([check], tables)[check] for check in checks}
         seconds = time.perf_counter() - started

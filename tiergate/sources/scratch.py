@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiergate.errors import InvalidRequest
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,6 +35,6 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise InvalidRequest(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tiergate-"))
     return context.getCheckpointDir()

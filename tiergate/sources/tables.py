@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiergate.errors import SchemaMismatch, WriteConflict
+from tiergate.errors import SchemaMismatch, TableNotFound, WriteConflict
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.literals import as_struct, empty_frame
 from tiergate.sources.scratch import unique_name
@@ -151,7 +151,7 @@ class Table:
     def _existing(self) -> _Pointer:
         pointer = self._pointer()
         if pointer.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
+            raise TableNotFound(f"there is no table at {self.location}")
         return pointer
 
     def _pointer(self) -> _Pointer:
