@@ -68,6 +68,7 @@ def first_bad_versions(raw: RawTables) -> DataFrame:
     load. `doubled`: the rows per id reach the ratio at which the reconciliation warns.
     """
     loads = materialize(_load_counts(raw), "loads")
+    # The cheap bounds nearly always settle a replay. A table where they do not is counted id by id.
     in_doubt = loads.where(_is_over_half("fewest_known") != _is_over_half("most_known"))
     if names := [row.table_name for row in in_doubt.select("table_name").distinct().collect()]:
         recounted = _load_counts({e: raw[e] for e in raw if e.raw_table in names}, count_copies=True)

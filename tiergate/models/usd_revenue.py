@@ -82,6 +82,7 @@ def _days_to_recompute(mart: Table, lookback_days: int) -> Column | None:
 
 
 def _merge_days(mart: Table, days: DataFrame) -> DataFrame:
+    """Replace or add these days, and keep every other stored row as it is."""
     both = union_all([days.withColumn("is_new", F.lit(True)), mart.read()])
     ranked = both.select("is_new", *days.columns)
     return mart.replace(greatest_per_key(ranked, "revenue_date").drop("is_new"))

@@ -22,7 +22,7 @@ WITH models(model, size, upstream) AS (
 failing AS (
     SELECT table_name FROM verify_integrity WHERE status = 'fail' AND stage <> 'singular'
 ),
-judged AS (
+with_status AS (
     SELECT
         model, size,
         EXISTS (SELECT * FROM failing WHERE list_contains(upstream, table_name)) AS skipped,
@@ -34,4 +34,4 @@ SELECT
     CASE WHEN skipped THEN 'skipped' WHEN own_failures > 0 THEN 'failed' ELSE 'ok' END AS status,
     if(skipped, NULL, size) AS row_count,
     if(skipped, NULL, own_failures) AS failed_checks
-FROM judged
+FROM with_status

@@ -91,7 +91,7 @@ def dominant_values(
 
 
 def daily_volumes(raw: Mapping[Entity, DataFrame], tolerance_pct: int = VOLUME_TOLERANCE_PCT) -> DataFrame:
-    """Rows loaded per table and day, judged against the median of the four same weekdays before."""
+    """Rows loaded per table and day, held against the median of the four same weekdays before."""
     loads = union_all(
         rows.select(F.lit(entity.raw_table), utc_day(entity.load_column)).toDF("table_name", "load_date")
         for entity, rows in raw.items()

@@ -40,7 +40,7 @@ def orphans(silver: Frames, hot: Mapping[Entity, HotKeys]) -> DataFrame:
 
 
 def orphan_rates(children: Frames, parents: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFrame:
-    """Per foreign key, its orphans as a percentage of all rows, judged against its limit.
+    """Per foreign key, its orphans as a percentage of all rows, held against its limit.
 
     Only the ids of `parents` matter, so their raw tables serve as well as the cleaned ones.
     """
@@ -134,12 +134,12 @@ def _with_reason(rows: DataFrame, child: Entity, parents: Mapping[str, DataFrame
     return _with_parent_states(rows, parents, hot).select(*child.columns, reason.alias("reason"))
 
 
-def _store_apart(judged: DataFrame, child: Entity, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def _store_apart(rows: DataFrame, child: Entity, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Fill both tables from one write, so that each row lands in exactly one of them."""
     passed, held = warehouse.table(f"passed_{child.name}"), warehouse.table(f"quarantined_{child.name}")
-    folders = passed.stage_apart(judged, F.when(F.isnull("reason"), "passed").otherwise("held"))
-    passed.point_to(judged.drop("reason").schema, [folders["passed"]] if "passed" in folders else [])
-    held.point_to(judged.schema, [folders["held"]] if "held" in folders else [])
+    folders = passed.stage_apart(rows, F.when(F.isnull("reason"), "passed").otherwise("held"))
+    passed.point_to(rows.drop("reason").schema, [folders["passed"]] if "passed" in folders else [])
+    held.point_to(rows.schema, [folders["held"]] if "held" in folders else [])
     return passed.read(), held.read()
 
 

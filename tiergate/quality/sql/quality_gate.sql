@@ -48,7 +48,7 @@ measured(kind, table_name, column_name, found) AS (
     SELECT 'row_count_between', 'silver_order_items', '', (count(*) NOT BETWEEN 15000 AND 35000)::INTEGER
     FROM silver_order_items
 ),
-judged AS (
+with_status AS (
     SELECT kind, table_name, column_name, found::BIGINT AS failures, CASE
         WHEN found = 0 THEN 'pass'
         WHEN column_name = 'email' THEN 'warn'
@@ -59,4 +59,4 @@ judged AS (
     FROM measured
 )
 SELECT *, arg_max(status, list_position(['pass', 'warn', 'fail'], status)) OVER () AS verdict
-FROM judged
+FROM with_status

@@ -55,6 +55,7 @@ class OrphanPaymentWatch(StreamJob):
         hot = find_hot_keys(entries, "order_id")["order_id"]
         events = lookup(_alert_states(entries), arrivals, "order_id", hot)
         unexplained = F.coalesce(F.col("arrived_at") > F.col("loaded_at") + self.patience, F.lit(True))
+        # Only alerts to raise and alerts to withdraw are written.
         changes = events.where(unexplained != F.coalesce("open", F.lit(False)))
         self.alerts.upsert(changes.select(*PAYMENT_EVENT, unexplained.alias("open")), write_id)
 
