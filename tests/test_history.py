@@ -59,6 +59,12 @@ def test_a_restore_rewrites_only_the_folder_it_cuts_through_and_can_be_repeated(
     assert oldest in table.paths
 
 
+def test_a_table_whose_loads_were_empty_can_be_restored_to_its_first(spark, warehouse):
+    table = warehouse.table(SHOPS.raw_table)
+    table.append(shops(spark, {}))
+    assert ids_of(maintenance.restore(table, SHOPS, 0)) == []
+
+
 def test_undoing_a_double_load_takes_the_later_loads_along(table):
     for _ in range(2):
         assert ids_of(maintenance.undo_double_load(table, SHOPS)) == [1, 2, 3]

@@ -16,14 +16,19 @@ BEFORE_FIRST_LOAD = -1
 
 
 def in_version(raw: DataFrame, entity: Entity, version: int) -> Column:
-    """The condition on load time that holds for exactly the rows of a version."""
+    """The condition on load time that holds for exactly the rows of a version.
+
+    A load without rows leaves no trace, so a table that has had only such loads is at version 0.
+    """
     if version == BEFORE_FIRST_LOAD:
         return F.lit(False)
     loads = raw.select(F.unix_micros(entity.load_column).alias("micros")).distinct().orderBy("micros")
     last = loads.offset(version).first() if version >= 0 else None
-    if last is None:
-        raise InvalidRequest(f"{entity.raw_table} has no version {version}")
-    return F.col(entity.load_column) <= F.timestamp_micros(F.lit(last.micros))
+    if last is not None:
+        return F.col(entity.load_column) <= F.timestamp_micros(F.lit(last.micros))
+    if version == 0:
+        return F.lit(False)
+    raise InvalidRequest(f"{entity.raw_table} has no version {version}")
 
 
 def as_of(raw: DataFrame, entity: Entity, point: int | datetime) -> DataFrame:
