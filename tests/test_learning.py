@@ -111,3 +111,22 @@ def test_the_forecast_follows_trend_and_weekday_but_not_a_rush_day(spark):
 def test_at_large_volume_a_few_percent_raise_no_flag(spark):
     week = forecast_week(spark, dict.fromkeys(range(70, 98), 20_000) | {92: 19_000, 93: 15_000})
     assert [d.order_date for d in week if d.flagged] == [day(93).date()]
+
+
+def test_rare_rarities_are_priced_apart_among_thousands_of_names(spark):
+    prices = {"plain": 1, "gilded": 50, "relic": 500}
+    rarities = ["plain"] * 12_000 + ["gilded", "relic"] * 4
+    known = [(n, f"name{n % 6000}", rarity) for n, rarity in enumerate(rarities)]
+    new = [(-n, "unheard", rarity) for n, rarity in enumerate(prices, 1)]
+    rows = [(*card, "set", "type", Decimal(prices[card[2]])) for card in known + new]
+    schema = "card_id long, card_name string, rarity string, set_name string, card_type string, market_price decimal"
+    cards = literal_frame(spark, rows, schema).withColumns(dict.fromkeys(DEMAND_COUNTS, F.lit(0)))
+    for card in price_new_cards(cards, F.col("card_id") < 0).collect():
+        assert card.predicted_price == pytest.approx(float(card.market_price), rel=0.3)
+
+
+def test_an_uncommon_word_among_thousands_is_learned(spark):
+    common = [(n, 5, f"word{n % 6000}", day(0)) for n in range(24_000)]
+    rows = [*common, *[(-n, 1, "counterfeit", day(0)) for n in (2, 3, 4)], (-1, None, "counterfeit", day(9))]
+    reviews = literal_frame(spark, rows, "review_id long, rating int, review_text string, created_at timestamp")
+    assert suggest_ratings(reviews, day(1)).first().predicted_rating < 2.5

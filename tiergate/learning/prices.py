@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.learning.regression import fit_and_predict
+from tiergate.learning.regression import category_words, fit_and_predict
 from tiergate.models.cards import DEMAND_COUNTS
 from tiergate.sources.scratch import materialize
 
@@ -19,19 +19,17 @@ def price_new_cards(cards: DataFrame, is_new: Column) -> DataFrame:
     on the other cards with a positive price, and never sees the price of a new one.
     """
     name_words = F.split(F.coalesce("card_name", F.lit("")), " ")
-    attributes = [F.concat_ws("=", F.lit(name), name) for name in ATTRIBUTES]
+    # Demand counts by its order of magnitude.
+    demand = F.array(*[F.concat_ws(" ", F.lit(name), F.floor(F.log1p(name))) for name in DEMAND_COUNTS])
     examples = materialize(
         cards.select(
             "card_id",
             "market_price",
             is_new.alias("is_new"),
-            F.concat(F.array(*attributes), name_words).alias("words"),
-            *[F.log1p(name).alias(name) for name in DEMAND_COUNTS],
+            F.concat(*map(category_words, ATTRIBUTES), demand, name_words).alias("words"),
         ),
         "cards",
     )
     training = examples.where(~F.col("is_new") & (F.col("market_price") > 0))
-    predicted = fit_and_predict(
-        training.withColumn("label", F.log("market_price")), examples.where("is_new"), DEMAND_COUNTS
-    )
+    predicted = fit_and_predict(training.withColumn("label", F.log("market_price")), examples.where("is_new"))
     return predicted.select("card_id", "market_price", F.exp("prediction").alias("predicted_price"))

@@ -14,7 +14,7 @@ from tiergate.sources.scratch import materialize
 # A run of letters, marks and digits in any script, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
-PENALTY = 0.3
+PENALTY = 0.05
 
 
 def suggest_ratings(reviews: DataFrame, trained_before: datetime) -> DataFrame:

@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The normal equations are summed in one pass over the rows; each task holds half their square.
-VOCABULARY_SIZE = 1024
-MIN_ROWS_PER_WORD = 2
+# With so many slots per distinct word, few words share one. A vector of the greatest width takes 8 MB.
+SLOTS_PER_WORD = 32
+MIN_SLOTS, MAX_SLOTS = 2**14, 2**20
+
+SLOTS_PER_CATEGORY = 16
+MAX_ITERATIONS = 60
+
+
+def category_words(name: str) -> Column:
+    """The value of a column as several words of its own.
+
+    No single word that shares a slot can then blur it, and the penalty, being spread over the slots,
+    lets an effect be put down to the category rather than to a word beside it.
+    """
+    return F.array(*[F.concat_ws(" ", F.lit(f"{name} {copy}"), name) for copy in range(SLOTS_PER_CATEGORY)])
 
 
 def fit_and_predict(
-    training: DataFrame,
-    unseen: DataFrame,
-    numeric: Sequence[str] = (),
-    as_shares: bool = False,
-    penalty: float = 0.01,
-    fallback: float = 0.0,
+    training: DataFrame, unseen: DataFrame, as_shares: bool = False, penalty: float = 1.0, fallback: float = 0.0
 ) -> DataFrame:
-    """Learn `label` from the array `words` and the `numeric` columns; add `prediction` to `unseen`.
+    """Learn `label` from the array `words`, and add `prediction` to `unseen`.
 
-    Only the commonest words are features, so unknown ones do no harm. `as_shares` divides the word
-    counts by their total. Predictions stay within the range of the training labels. With nothing to
-    learn from they are the one label there is, or `fallback`.
+    Every word counts, however rare: words are hashed into a sparse vector that widens with their
+    number. `as_shares` divides the word counts by their total. `penalty` holds each weight back about
+    as much as so many rows of evidence would, so it fades for common words. Predictions stay within
+    the range of the training labels. With nothing to learn from they are the one label there is, or
+    `fallback`.
     """
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return unseen.withColumn("prediction", F.lit(fallback if lowest is None else float(lowest)))
 
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_ROWS_PER_WORD
-    ).fit(training)
+    (n_words,) = training.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+    n_slots = min(max(SLOTS_PER_WORD * n_words, MIN_SLOTS), MAX_SLOTS)
 
     def with_features(rows: DataFrame) -> DataFrame:
-        rows = counter.transform(rows).withColumn("has_words", (F.size("words") > 0).cast("double"))
-        rows = Normalizer(p=1.0, inputCol="counts", outputCol="shares").transform(rows)
-        inputs = ["shares" if as_shares else "counts", "has_words", *numeric]
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-    model = LinearRegression(regParam=penalty, solver="normal").fit(with_features(training))
+        # Each word gets two slots, so one that shares a slot with a commoner word still has its own.
+        rows = rows.withColumn(
+            "twice", F.concat("words", F.transform("words", lambda word: F.concat(word, F.lit(" "))))
+        )
+        counted = HashingTF(numFeatures=n_slots, inputCol="twice", outputCol="counts").transform(rows)
+        return Normalizer(p=1.0, inputCol="counts", outputCol="shares").transform(counted)
+
+    model = LinearRegression(
+        featuresCol="shares" if as_shares else "counts",
+        regParam=penalty / size,
+        solver="l-bfgs",
+        maxIter=MAX_ITERATIONS,
+        standardization=False,
+    ).fit(with_features(training))
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(with_features(unseen)).select(*unseen.columns, bounded.alias("prediction"))
