@@ -6,13 +6,12 @@ import shlex
 
 import pytest
 
-from tests.made_up_data import accounts_files
+from tests.made_up_data import ORDER_COUNT, accounts_files, marketplace_files
 from tests.support import assert_matches_sql, rows_of, write_files
 from tiergate import plain_sql
 from tiergate.cli import LOG_REPORTS, main
 from tiergate.entities import COLLECTORS, MARKETPLACE, ORDER_ITEMS, ORDERS, PAYMENTS, TRANSACTIONS
 from tiergate.sources.dataset import Dataset
-from tiergate.sources.tables import WriteId
 
 ONE_ROW_EACH = {f"{entity.name}/a.json": [{entity.key: 1}] for entity in MARKETPLACE}
 OWN_SUITE = 'tables.bronze_shops.checks = [{ kind = "unique", column = "shop_id" }]'
@@ -47,7 +46,7 @@ def test_an_operator_finds_a_double_load_and_undoes_it(spark, tiergate, tmp_path
     restored = spark.table(warehouse.view_name("bronze_shops"))
     assert rows_of(restored) == rows_of(spark.read.parquet(str(tmp_path / "first")))
     assert "verdict: pass" in tiergate(check)
-    assert "/bronze_shops/rows_" in tiergate("unused {warehouse} --min-age-days 0")
+    assert "/bronze_shops/_retired/rows_" in tiergate("unused {warehouse} --min-age-days 0")
 
 
 def test_a_failed_marketplace_run_exits_with_one_and_can_be_looked_into(tiergate, tmp_path):
@@ -69,8 +68,26 @@ def test_a_failed_marketplace_run_exits_with_one_and_can_be_looked_into(tiergate
         ("check {warehouse} --stage sliver", "unknown stage"),
     ],
 )
-def test_a_job_that_cannot_go_on_says_why_and_exits_with_one(tiergate, line, reason):
+def test_a_job_that_cannot_go_on_says_why_and_exits_with_one(tiergate, warehouse, line, reason):
     assert reason in tiergate(line, exit_code=1)
+    assert reason in warehouse["alerts"].first().message
+
+
+def test_a_scheduler_runs_the_steps_one_by_one_and_queries_read_their_tables(spark, tiergate, tmp_path, warehouse):
+    write_files(tmp_path / "landing", marketplace_files())
+    for entity in MARKETPLACE:
+        tiergate(f"load {entity.name} --landing {{here}}/landing {{warehouse}} --run-id monday")
+        tiergate(f"clean {entity.name} {{warehouse}}")
+    for step in ("reconcile", "mart", "check", "publish --schema {schema}"):
+        assert not warehouse.table("fct_daily_revenue").exists()
+        tiergate(step + " {warehouse} --run-id monday")
+    assert spark.table(warehouse.view_name("fct_daily_revenue")).first().orders == ORDER_COUNT
+    assert warehouse["qc_log"].count() == 33
+
+    assert "collector_id" in tiergate(f"query orphan_rows --data {warehouse.root}")
+    assert "6 rows in all" in tiergate(f"query first_bad_load --data {warehouse.root}")
+    assert "3 rows in all" in tiergate(f"query qc_not_clean --data {warehouse.root}")
+    assert f"{ORDER_COUNT} rows in all" in tiergate(f"stream-clean orders --data {warehouse.root} {{warehouse}}")
 
 
 def test_the_accounts_job_publishes_and_its_steps_run_alone(spark, tiergate, tmp_path, warehouse, messy_dir):
@@ -78,6 +95,9 @@ def test_the_accounts_job_publishes_and_its_steps_run_alone(spark, tiergate, tmp
     shared = f"{{warehouse}} --rates {messy_dir}/fx_rates.parquet --schema-prefix {{schema}}_"
     assert "verdict: pass" in tiergate("accounts-run --landing {here}/landing " + shared)
     assert spark.table(f"{warehouse.schema}_gold.user_activity").count() == 2
+    for stage in ("silver", "intermediate", "gold", "singular", "gold"):
+        tiergate(f"verify --stage {stage} --run-id staged " + shared)
+    assert spark.table(f"{warehouse.schema}_silver.qc_log").where("invocation_id = 'staged'").count() == 15
     tiergate("ingest transactions --landing {here}/landing {warehouse}/bronze")
     assert tiergate("build " + shared).count(" ok|") == 8
     assert "raw total 70" in tiergate("verify --stage singular " + shared, exit_code=1)
@@ -87,7 +107,7 @@ def test_files_are_appended_cleaned_and_exported_as_a_new_delivery(tiergate, tmp
     write_files(tmp_path / "landing", {"shops/good.json": [{"shop_id": 1}], "shops/bad.json": [{"id": 2}]})
     assert "false" in tiergate("fields --landing {here}/landing")
     assert "undeclared field id" in tiergate("append-files --landing {here}/landing {warehouse} --run-id a")
-    assert warehouse.table("bronze_shops").has(WriteId("a"))
+    assert warehouse.table("bronze_shops").has("a")
     tiergate("clean shops {warehouse}")
     exported = tiergate("export shops {warehouse} --to {here}").strip()
     tiergate(f"catch-up --landing {exported} --warehouse {{here}}/copy")

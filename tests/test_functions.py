@@ -14,7 +14,7 @@ from tiergate.functions import id_sets
 from tiergate.functions.casts import convert, normalize_text, parse, to_money
 from tiergate.functions.dates import utc, utc_day, utc_midnight, week_start
 from tiergate.functions.fingerprints import content_fingerprint
-from tiergate.functions.json_lines import is_row, json_type, with_fields
+from tiergate.functions.json_lines import is_row, json_type, with_fields, with_typed_fields
 from tiergate.functions.money import MONEY, ONE_CENT
 from tiergate.functions.sql_text import quoted, text_list
 from tiergate.sources.literals import literal_frame
@@ -116,7 +116,7 @@ def test_json_types_follow_the_spelling(spark):
         "null": None,
     }
     lines = literal_frame(spark, [(text, f'{{"a": {text}}}') for text in types], "text string, line string")
-    assert dict(with_fields(lines, "variant").selectExpr("text", json_type("fields.a")).collect()) == types
+    assert dict(with_typed_fields(lines).selectExpr("text", json_type("fields.a")).collect()) == types
 
 
 def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_nulls(spark):

@@ -29,7 +29,7 @@ def table(spark, warehouse) -> Table:
     """Four loads in three writes; the third load doubles the table."""
     table = warehouse.table(SHOPS.raw_table)
     for write in ({0: [1, 2]}, {1: [3], 2: [1, 2, 3]}, {3: [4]}):
-        table.append(shops(spark, write))
+        table.append(shops(spark, write), loaded_at=day(min(write)))
     return table
 
 
@@ -38,6 +38,13 @@ def test_a_table_is_read_as_of_a_version_or_a_moment(spark, point, ids):
     assert ids_of(as_of(shops(spark, {9: [3], 0: [1], 5: [2]}), SHOPS, point)) == ids
 
 
+def test_reading_the_past_opens_no_partition_of_a_later_load(table):
+    past = as_of(table.read_partitioned(), SHOPS, 1)
+    assert ids_of(past) == [1, 2, 3]
+    scan = past._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.partitionFilters().nonEmpty() and scan.metrics().apply("numPartitions").value() == 2
+
+
 @pytest.mark.parametrize("version", [1, -2])
 def test_a_version_that_does_not_exist_is_an_error(spark, version):
     with pytest.raises(ValueError, match="no version"):
@@ -53,10 +60,10 @@ def test_a_replay_needs_over_half_of_the_rows_not_of_the_ids(spark, second_load,
 
 
 def test_a_restore_rewrites_only_the_folder_it_cuts_through_and_can_be_repeated(table):
-    oldest = table.paths[0]
+    (oldest,) = table.read(table.partitions[:1]).inputFiles()
     for _ in range(2):
         assert ids_of(maintenance.restore(table, SHOPS, 1)) == [1, 2, 3]
-    assert oldest in table.paths
+    assert oldest in table.read().inputFiles()
 
 
 def test_a_table_whose_loads_were_empty_can_be_restored_to_its_first(spark, warehouse):
@@ -72,19 +79,19 @@ def test_undoing_a_double_load_takes_the_later_loads_along(table):
 
 def test_compaction_keeps_every_row_and_leaves_large_files_alone(spark, table):
     many = spark.range(100, 20_000, numPartitions=1).select(F.xxhash64("id").alias("shop_id"))
-    table.append(table.read().limit(0).unionByName(many, allowMissingColumns=True))
-    rows, (large,) = rows_of(table.read()), table.read(table.paths[-1:]).inputFiles()
+    table.append(table.read().limit(0).unionByName(many, allowMissingColumns=True), loaded_at=day(9))
+    rows, (large,) = rows_of(table.read()), table.read(table.partitions[-1:]).inputFiles()
     maintenance.compact(table, target_bytes=100_000)
     assert rows_of(table.read()) == rows
     assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
 
 
 def test_readers_are_not_switched_to_a_compaction_that_changed_a_row(table, monkeypatch):
-    paths, stage = table.paths, table.stage
+    partitions, stage = table.partitions, table.stage
     monkeypatch.setattr(table, "stage", lambda rows: stage(rows.replace(4, 5)))
     with pytest.raises(ContentChanged):
         maintenance.compact(table)
-    assert table.paths == paths
+    assert table.partitions == partitions
 
 
 @pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
@@ -97,9 +104,11 @@ def test_table_detail_is_the_same_before_and_after_compaction_but_for_the_files(
     assert before.files >= before.loads and after.files == min(before.files, 1)
 
 
-def test_unused_folders_are_the_old_ones_that_no_table_points_to(spark, warehouse, table):
-    published, *superseded = table.paths
-    warehouse.table("published").point_to(table.schema, [published])
-    table.replace(shops(spark, {9: [9]}))
-    assert maintenance.unused_folders(warehouse, timedelta(0)) == sorted(superseded)
+def test_unused_folders_hold_what_was_replaced_or_abandoned(spark, warehouse, table):
+    abandoned = table.stage(shops(spark, {8: [8]}))
+    for number in (9, 10):
+        warehouse.publish(SHOPS.raw_table, shops(spark, {number: [number]}))
+    unused = maintenance.unused_folders(warehouse, timedelta(0))
+    assert abandoned in unused
+    assert set(ids_of(spark.read.parquet(*unused, recursiveFileLookup=True))) == {1, 2, 3, 4, 8, 9}
     assert maintenance.unused_folders(warehouse, timedelta(days=1)) == []

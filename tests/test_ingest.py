@@ -37,9 +37,44 @@ def test_bronze_loses_no_value(deliver, warehouse):
     assert source_file.endswith("/payments/day%201.json")
 
 
+def test_a_number_that_a_double_would_change_keeps_its_line(deliver, warehouse):
+    lines = [
+        f'{{"payment_id": 1, "paid_amount": {number}}}' for number in ("12345678901234567.89", "1e999", "[0, -1E-999]")
+    ]
+    table = bronze.load_bronze(deliver({"payments/a.json": [PAYMENT, *lines]}), PAYMENTS, warehouse)
+    assert rows_of(table.select("_line", "_malformed")) == [(line, False) for line in [None, *lines]]
+
+
+def test_a_repeated_nested_name_does_not_make_a_line_malformed(deliver):
+    line = r'{"order_id": 5, "status" : "7", "note": "\\\":", "amount": 1.5, "x": {"a":1,"a":2}, "y": ["b"], "z": null}'
+    delivery = deliver({"orders/a.json": [line, line[:-1]]})
+    assert rows_of(schemas.infer_fields(delivery, [ORDERS]).select("field_name", "inferred_type", "value_count")) == [
+        ("amount", "double", 1),
+        ("note", "string", 1),
+        ("order_id", "bigint", 1),
+        ("status", "string", 1),
+        ("x", "struct", 1),
+        ("y", "array", 1),
+        ("z", "string", 0),
+    ]
+
+
+def test_a_file_that_spark_would_skip_rejects_the_delivery(deliver):
+    manifest.require_delivered(deliver({"payments/a.json": [PAYMENT], "payments/_SUCCESS": []}), [PAYMENTS])
+    with pytest.raises(DeliveryRejected, match="_b.json"):
+        manifest.require_delivered(deliver({"payments/a.json": [PAYMENT], "payments/_b.json": [PAYMENT]}), [PAYMENTS])
+
+
+def test_files_are_appended_in_the_layout_that_the_table_has(deliver, warehouse):
+    delivery = deliver({"payments/a.json": [PAYMENT]})
+    bronze.load_bronze(delivery, PAYMENTS, warehouse)
+    schemas.append_conforming_files(delivery, [PAYMENTS], warehouse, "monday")
+    assert rows_of(warehouse[PAYMENTS.raw_table].select("paid_amount", "_malformed")) == [("3.5", False)] * 2
+
+
 def test_a_load_replaces_the_table_unless_it_is_told_to_append(deliver, warehouse):
     delivery = deliver({"payments/a.json": [PAYMENT]})
-    tables = [bronze.load_bronze(delivery, PAYMENTS, warehouse, append) for append in (False, True, False)]
+    tables = (bronze.load_bronze(delivery, PAYMENTS, warehouse, append) for append in (False, True, False))
     assert [table.select("_loaded_at").distinct().count() for table in tables] == [1, 2, 1]
 
 

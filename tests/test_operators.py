@@ -19,9 +19,8 @@ from tiergate.operators.current import current_rows, current_rows_where
 from tiergate.operators.percentiles import nearest_rank_percentiles
 from tiergate.operators.reshape import fill_calendar
 from tiergate.operators.sessions import event_spans, merge_spans
-from tiergate.operators.upsert import UpsertTable, replace_keys
+from tiergate.operators.upsert import KeyedTable, id_ranges
 from tiergate.sources.literals import literal_frame
-from tiergate.sources.tables import WriteId
 
 PAIR = "key bigint, value bigint"
 
@@ -52,12 +51,11 @@ def test_a_condition_is_held_against_the_current_row_only(spark):
     "wanted, max_broadcast_keys, expected",
     [([2, 4, 4], 3, [2, 4]), ([2, 4, 4], 2, [2, 3, 4]), ([None, 5], 9, [None, 5]), ([], 9, [])],
 )
-def test_a_split_has_all_rows_of_the_wanted_keys_on_one_side(spark, wanted, max_broadcast_keys, expected):
+def test_narrowing_keeps_all_rows_of_the_wanted_keys(spark, wanted, max_broadcast_keys, expected):
     rows = literal_frame(spark, [(key, value) for key in (None, 1, 2, 3, 4, 5) for value in (0, 1)], PAIR)
     keys = literal_frame(spark, [(key,) for key in wanted], "key bigint")
-    narrowed, rest = narrowing.split_by_keys(rows, keys, "key", max_broadcast_keys)
+    narrowed = narrowing.narrow_to_keys(rows, keys, "key", max_broadcast_keys)
     assert rows_of(narrowed) == [(key, value) for key in expected for value in (0, 1)]
-    assert rows_of(narrowed.union(rest)) == rows_of(rows)
 
 
 def test_hot_keys_are_those_with_many_rows_and_a_large_share(spark):
@@ -68,6 +66,20 @@ def test_hot_keys_are_those_with_many_rows_and_a_large_share(spark):
     assert skew.find_hot_keys(rows.limit(100), "key") == {"key": []}
 
 
+def test_with_many_tasks_even_a_rare_key_is_hot_and_is_spread(spark, setting, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    rows = spark.range(400_000, numPartitions=1).withColumn("key", F.when(F.col("id") >= 300, F.col("id")).otherwise(7))
+    assert skew.find_hot_keys(rows, "key") == {"key": []}
+    setting("spark.sql.shuffle.partitions", "2000")
+    assert skew.find_hot_keys(rows, "key") == {"key": [7]}
+
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = skew.lookup(rows, spark.range(10).toDF("key").hint("merge"), "key", [7])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 7)).collect()
+    assert max(count for _, count in per_task) < 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_gives_the_rows_of_the_plain_join(spark, how):
     rows = literal_frame(spark, [([None, 1, 1, 2, 3, 4][n % 6], n) for n in range(300)], PAIR)
@@ -152,28 +164,16 @@ def test_a_filled_calendar_has_nulls_on_the_added_days(spark):
     ]
 
 
-@pytest.mark.parametrize("min_narrowed_bytes", [narrowing.MIN_NARROWED_BYTES, 0])
-def test_small_upserts_leave_the_bulk_of_a_table_unwritten(spark, warehouse, monkeypatch, min_narrowed_bytes):
-    monkeypatch.setattr(narrowing, "MIN_NARROWED_BYTES", min_narrowed_bytes)
-
+def test_an_upsert_stores_one_row_per_key_and_leaves_other_ranges_unwritten(spark, warehouse):
     def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+        return rows.groupBy("key").agg(F.sum("value").alias("value")).where("value != 0")
 
-    totals = UpsertTable(warehouse.table("totals"), PAIR, add_up, live="value != 0")
-    totals.upsert(spark.range(50_000).selectExpr("id AS key", "1L AS value"))
-    (bulk,) = totals.table.paths
+    totals = KeyedTable(warehouse.table("totals"), PAIR, id_ranges("key", 10), add_up)
+    totals.upsert(spark.range(121).selectExpr("id AS key", "1L AS value"))
+    untouched = totals.read(map(str, range(1, 12))).inputFiles()
     for _ in range(2):
-        totals.upsert(literal_frame(spark, [(-1, 4), (0, -1), (1, 2)], PAIR), WriteId("stream", 0))
-
-    expected = [(-1, 4), (1, 3), (2, 1)]
-    assert bulk in totals.table.paths
-    assert rows_of(totals.read().where("key < 3")) == expected
-    totals.consolidate()
-    assert rows_of(warehouse["totals"].where("key < 3")) == expected
-
+        totals.upsert(literal_frame(spark, [(None, 5), (-1, 4), (0, -1), (1, 2), (120, -1)], PAIR), "batch")
 
-def test_replacing_keys_also_removes_those_without_a_replacement(spark):
-    stored = literal_frame(spark, [(None, 0), (1, 0), (2, 0), (3, 0)], PAIR)
-    keys = literal_frame(spark, [(None,), (1,), (2,)], "key bigint")
-    replaced = replace_keys(stored, literal_frame(spark, [(None, 9), (1, 9)], PAIR), "key", keys)
-    assert rows_of(replaced) == [(None, 9), (1, 9), (3, 0)]
+    stored = spark.read.parquet(totals.table.location).select("key", "value")
+    assert rows_of(stored) == [(None, 5), (-1, 4), (1, 3), *[(key, 1) for key in range(2, 120)]]
+    assert len(untouched) == 11 and set(untouched) < set(stored.inputFiles())

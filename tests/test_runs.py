@@ -8,13 +8,17 @@ import pytest
 
 from tests.made_up_data import ORDER_COUNT, RATES, accounts_files, marketplace_files
 from tests.support import day, rows_of
+from tiergate.entities import SHOPS
 from tiergate.errors import ChecksFailed, DeliveryRejected, RunStopped, WriteConflict
+from tiergate.ingest.bronze import load_bronze
+from tiergate.models.cleaned import rebuild_clean_table
 from tiergate.models.revenue import MART
 from tiergate.plans import queries
 from tiergate.plans.accounts import AccountsRun, Layers
 from tiergate.plans.marketplace import CANDIDATE_MART, MarketplaceRun
 from tiergate.plans.model_build import DAILY_MART, build_models, model_checks
 from tiergate.plans.publishing import ALERTS_TABLE
+from tiergate.plans.recovery import diagnose_and_restore
 from tiergate.quality.audit import LOG_TABLE
 from tiergate.quality.suite import bundled_suite
 from tiergate.sources.dataset import RATES_SCHEMA
@@ -98,6 +102,15 @@ def test_nothing_is_loaded_from_an_incomplete_delivery(deliver, warehouse):
     with pytest.raises(DeliveryRejected, match="shops is empty; cards is missing"):
         MarketplaceRun(deliver(files), warehouse, "monday").run()
     assert not warehouse.table("bronze_collectors").exists()
+    assert rows_of(warehouse[ALERTS_TABLE].select("run_id", "kind")) == [("monday", "DeliveryRejected")]
+
+
+def test_a_double_load_is_diagnosed_and_undone(deliver, warehouse):
+    delivery = deliver({"shops/a.json": [{"shop_id": 1}, {"shop_id": 1}, {"shop_id": 2}]})
+    for _ in range(2):
+        rebuild_clean_table(load_bronze(delivery, SHOPS, warehouse, append=True), SHOPS, warehouse)
+    assert rows_of(diagnose_and_restore(warehouse, [SHOPS], 0, "monday")) == [("shops", 6, 2, 2, "warn", "fail", 3, 1)]
+    assert (warehouse[SHOPS.raw_table].count(), warehouse[LOG_TABLE].count()) == (3, 2)
 
 
 def test_a_review_by_an_unknown_user_blocks_publishing_and_halts_its_branch(deliver, rates, layers):
@@ -112,14 +125,14 @@ def test_a_review_by_an_unknown_user_blocks_publishing_and_halts_its_branch(deli
     assert seen_by_readers(layers.gold, DAILY_MART) == published
     assert rows_of(layers.gold[ALERTS_TABLE].select("check_name")) == [("relationships_stg_reviews_user_id",)]
 
-    earlier_scores = layers.silver.table("review_scores").paths
+    earlier_scores = layers.silver.table("review_scores").partitions
     build = build_models(layers.sources(rates), layers.silver, model_checks(bundled_suite("accounts")))
     assert {name: status for name, status in build.statuses.items() if status != "ok"} == {
         "stg_reviews": "failed",
         "review_scores": "skipped",
         DAILY_MART: "skipped",
     }
-    assert layers.silver.table("review_scores").paths == earlier_scores
+    assert layers.silver.table("review_scores").partitions == earlier_scores
     assert {r.table_name for r in build.report.results if r.status == "skipped"} == {DAILY_MART}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,25 +15,26 @@ from tests.support import assert_matches_sql, day, raw_frame, rows_of, write_fil
 from tiergate import plain_sql
 from tiergate.entities import COLLECTORS, ORDER_ITEMS, ORDERS, PAYMENTS, SHOPS, TRANSACTIONS
 from tiergate.functions.dates import utc
-from tiergate.operators import narrowing
 from tiergate.sources.dataset import RATES_SCHEMA, Dataset
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.literals import literal_frame
 from tiergate.sources.tables import Table
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming import job as stream_job
 from tiergate.streaming.loads import ReplayFilter, SilverUpsert, ingest_new_files
 from tiergate.streaming.models import LiveDailyRevenue, LiveUserSessions
 from tiergate.streaming.monitors import OrderQualityMonitor, OrphanPaymentWatch
 
+# Small enough for the tables of the tests to have several partitions.
+IDS, PERIOD = 25, timedelta(days=20)
+
 # Each job's plain SQL statement, the entities it reads, and how it is set up on a warehouse.
 JOBS = {
-    "stream_silver_upsert": ([ORDER_ITEMS], lambda to, data: SilverUpsert(to, ORDER_ITEMS)),
-    "stream_replay_filter": ([PAYMENTS], lambda to, data: ReplayFilter(to, PAYMENTS)),
-    "stream_daily_revenue": ([TRANSACTIONS], lambda to, data: LiveDailyRevenue(to, data.rates())),
-    "stream_user_sessions": ([TRANSACTIONS], lambda to, data: LiveUserSessions(to)),
-    "stream_orphan_payments": ([PAYMENTS, ORDERS], lambda to, data: OrphanPaymentWatch(to)),
-    "stream_quality_monitor": ([ORDERS], lambda to, data: OrderQualityMonitor(to, data.raw(COLLECTORS))),
+    "stream_silver_upsert": ([ORDER_ITEMS], lambda to, data: SilverUpsert(to, ORDER_ITEMS, IDS)),
+    "stream_replay_filter": ([PAYMENTS], lambda to, data: ReplayFilter(to, PAYMENTS, IDS)),
+    "stream_daily_revenue": ([TRANSACTIONS], lambda to, data: LiveDailyRevenue(to, data.rates(), IDS)),
+    "stream_user_sessions": ([TRANSACTIONS], lambda to, data: LiveUserSessions(to, PERIOD, IDS)),
+    "stream_orphan_payments": ([PAYMENTS, ORDERS], lambda to, data: OrphanPaymentWatch(to, ids_per_range=IDS)),
+    "stream_quality_monitor": ([ORDERS], lambda to, data: OrderQualityMonitor(to, data.raw(COLLECTORS), period=PERIOD)),
 }
 
 
@@ -43,12 +45,24 @@ class Crash(Exception):
 class CrashingTable(Table):
     """Crashes just after it has taken the second batch, before the stream can note that."""
 
-    def swap(self, schema, old, new, write_id=None) -> None:
-        super().swap(schema, old, new, write_id)
-        if write_id and write_id.sequence == 1:
+    def switch(self, schema, staged, leaving=(), write_id=None) -> None:
+        super().switch(schema, staged, leaving, write_id)
+        if write_id and write_id.endswith("batch-1"):
             raise Crash
 
 
+def crashing_at_the_end(job):
+    """Makes the job crash after the last write of a batch, should no table have made it crash before."""
+    apply = job.apply
+
+    def apply_and_crash(batch, write_id):
+        apply(batch, write_id)
+        raise Crash
+
+    job.apply = apply_and_crash
+    return job
+
+
 class CrashingWarehouse(Warehouse):
     def table(self, name: str) -> Table:
         return CrashingTable(self.spark, f"{self.root}/{name}")
@@ -68,7 +82,9 @@ def run_with_crashes(data: Dataset, folder: str, name: str):
     is_newer = {entity: F.col(entity.load_column) > utc("2024-03-10") for entity in entities}
     feed(set_up(tables, data), arrivals, {e: data.raw(e).where(is_newer[e]) for e in entities})
     with pytest.raises(StreamingQueryException, match="Crash"):
-        feed(set_up(tables, data), arrivals, {e: data.raw(e).where(~is_newer[e]) for e in entities})
+        feed(
+            crashing_at_the_end(set_up(tables, data)), arrivals, {e: data.raw(e).where(~is_newer[e]) for e in entities}
+        )
     for attempts_left in (1, 0):
         job = set_up(tables, data)
         try:
@@ -80,11 +96,9 @@ def run_with_crashes(data: Dataset, folder: str, name: str):
 
 @pytest.fixture(scope="module")
 def crashed_runs(spark, messy_dir, tmp_path_factory):
-    """All jobs side by side, treating their small tables as they would large ones."""
+    """All jobs side by side."""
     data = Dataset(spark, messy_dir)
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        patch.setattr(narrowing, "MIN_NARROWED_BYTES", 0)
-        patch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
+    with ThreadPoolExecutor() as pool:
         return {n: pool.submit(run_with_crashes, data, str(tmp_path_factory.mktemp(n)), n) for n in JOBS}
 
 
@@ -98,12 +112,32 @@ def test_crashes_and_arrival_order_change_no_result(crashed_runs, messy_dir, nam
     assert_matches_sql(crashed_runs[name].result(), messy_dir, plain_sql.statement(name))
 
 
-def test_a_retried_ingest_takes_only_the_new_files_and_compacts_them(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(stream_job, "BATCHES_PER_COMPACTION", 2)
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_of_new_rows_opens_none_of_the_older_partitions(spark, arrivals, warehouse, messy_dir, name):
+    entities, set_up = JOBS[name]
+    job = set_up(warehouse, Dataset(spark, messy_dir))
+
+    def load(number: int, ids: range) -> dict:
+        time = f"{day(number):%F %T}"
+        values = {
+            ORDERS: (1, time, 1.0, ""), TRANSACTIONS: (time, 1.0, "USD"), PAYMENTS: ("", 1.0), ORDER_ITEMS: (1, 1, "")
+        }
+        return {
+            entity: raw_frame(spark, entity, {number: [(n, n, *values[entity]) for n in ids]}) for entity in entities
+        }
+
+    feed(job, arrivals, load(0, range(3 * IDS)))
+    older = list(Path(warehouse.root.removeprefix("file:")).glob("*/_part=[0-9]*/*.parquet"))
+    for file in older:
+        file.write_text("corrupted for the test, so that reading it fails")
+    feed(job, arrivals, load(100, range(3 * IDS, 3 * IDS + 2)))
+    assert older and all(file.exists() for file in older)
+
+
+def test_a_retried_ingest_takes_only_the_new_files(spark, tmp_path, warehouse):
     for files in ({"shops/a.json": [{"shop_id": 1}] * 2}, {}, {"shops/b.json": [{"shop_id": 2}]}):
         ingest_new_files(Delivery(spark, write_files(tmp_path / "landing", files)), [SHOPS], warehouse)
     assert rows_of(warehouse[SHOPS.raw_table].select("shop_id")) == [("1",), ("1",), ("2",)]
-    assert len(warehouse[SHOPS.raw_table].inputFiles()) == 1
 
 
 def test_a_correction_takes_its_revenue_out_of_the_former_day(spark, arrivals, warehouse):
@@ -115,7 +149,7 @@ def test_a_correction_takes_its_revenue_out_of_the_former_day(spark, arrivals, w
 
 
 def test_a_late_event_joins_two_sessions(spark, arrivals, warehouse):
-    job = LiveUserSessions(warehouse)
+    job = LiveUserSessions(warehouse, period=timedelta(minutes=10))
     for times, sessions in ((["00:00", "01:00"], 2), (["00:30", "01:00"], 1)):
         events = [(1, 1, f"2024-01-01 {time}:00", 1.0, "USD") for time in times]
         feed(job, arrivals, {TRANSACTIONS: raw_frame(spark, TRANSACTIONS, {sessions: events})})
@@ -130,4 +164,4 @@ def test_an_alert_is_withdrawn_only_by_an_order_within_a_day(spark, arrivals, wa
     feed(job, arrivals, {PAYMENTS: payments, ORDERS: orders.limit(0)})
     assert job.read().count() == 2
     feed(job, arrivals, {PAYMENTS: payments, ORDERS: orders})
-    assert rows_of(job.read()) == [(2, 2, day(0))]
+    assert rows_of(spark.read.parquet(job.table.location).drop("_part")) == [(2, 2, day(0))]

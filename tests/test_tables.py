@@ -11,7 +11,7 @@ from tests.support import rows_of
 from tiergate.errors import SchemaMismatch, WriteConflict
 from tiergate.session import concurrently
 from tiergate.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tiergate.sources.tables import Table, WriteId
+from tiergate.sources.tables import PARTITION, Table
 
 
 @pytest.fixture
@@ -24,11 +24,17 @@ def number(spark):
     return lambda value: spark.range(value, value + 1, numPartitions=1)
 
 
-def test_replacing_changes_the_schema_but_not_what_earlier_readers_see(table, number):
-    earlier = table.replace(number(1))
-    table.replace(number(2).selectExpr("string(id) AS text"))
-    assert rows_of(earlier) == [(1,)]
-    assert rows_of(table.read()) == [("2",)]
+def test_spark_alone_reads_a_table_after_any_write(spark, table, number):
+    def plain_read():
+        return rows_of(spark.read.parquet(table.location).drop(PARTITION))
+
+    table.create("id bigint")
+    assert plain_read() == []
+    for value in (1, 2):
+        table.append(number(value))
+    assert plain_read() == [(1,), (2,)]
+    table.replace(number(3).selectExpr("string(id) AS text"))
+    assert plain_read() == rows_of(spark.read.parquet(table.location, recursiveFileLookup=True)) == [("3",)]
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, number):
@@ -42,16 +48,16 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, numb
 
 def test_a_write_with_an_id_happens_once_even_from_a_new_process(spark, table, number):
     for batch in (0, 1, 1, 0):
-        Table(spark, table.location).append(number(batch), WriteId("stream", batch))
+        Table(spark, table.location).append(number(batch), f"stream/{batch}")
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
 def test_a_repeated_replace_does_not_adopt_the_rows_of_a_later_one(table, number):
-    table.replace(number(1), WriteId("monday"))
-    assert rows_of(table.replace(number(9), WriteId("monday"))) == [(1,)]
-    table.replace(number(2), WriteId("tuesday"))
+    table.replace(number(1), "monday")
+    assert rows_of(table.replace(number(9), "monday")) == [(1,)]
+    table.replace(number(2), "tuesday")
     with pytest.raises(WriteConflict):
-        table.replace(number(1), WriteId("monday"))
+        table.replace(number(1), "monday")
 
 
 @pytest.mark.parametrize(
@@ -66,17 +72,31 @@ def test_an_append_with_another_schema_is_refused(table, number, columns, proble
     table.create("id bigint")
     with pytest.raises(SchemaMismatch, match=problem):
         table.append(number(1).selectExpr(*columns))
-    assert table.paths == ()
+    assert table.read().isEmpty()
 
 
 def test_a_rewrite_keeps_what_was_appended_meanwhile(spark, table, number):
     schema = table.replace(number(1)).schema
-    old, rewritten = table.paths, table.stage(number(10))
+    old, rewritten = table.partitions, table.stage(number(10))
     Table(spark, table.location).append(number(2))
-    table.swap(schema, old, [rewritten])
+    table.switch(schema, {"rewritten": rewritten}, old)
     assert rows_of(table.read()) == [(2,), (10,)]
     with pytest.raises(WriteConflict):
-        table.swap(schema, old, [])
+        table.switch(schema, {}, old)
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_switch_that_is_cut_off_happens_wholly_or_not_at_all(spark, table, monkeypatch, renames):
+    rows = spark.range(2, numPartitions=1)
+    table.switch(rows.schema, table.stage_apart(rows, F.col("id")))
+    staged = table.stage_apart(rows.selectExpr("id + 2 AS id"), F.col("id") % 2)
+    move, allowed = table.files.move, iter(range(renames))
+    monkeypatch.setattr(table.files, "move", lambda *paths: (next(allowed), move(*paths)))
+    with pytest.raises(StopIteration):
+        table.switch(rows.schema, staged, ["0", "1"], "batch")
+    reopened = Table(spark, table.location)
+    assert reopened.has("batch") == (renames > 0)
+    assert rows_of(reopened.read()) == ([(2,), (3,)] if renames else [(0,), (1,)])
 
 
 def test_reading_a_table_that_was_never_written_is_an_error(warehouse):
@@ -84,17 +104,24 @@ def test_reading_a_table_that_was_never_written_is_an_error(warehouse):
         warehouse["absent"]
 
 
-def test_a_view_shows_the_table_as_it_was_last_exposed(spark, warehouse, table, number):
+def test_a_view_follows_its_table(spark, warehouse, table, number):
     warehouse.create_schema()
     table.create("id bigint")
     warehouse.expose(["numbers", "absent"])
+    assert rows_of(spark.table(warehouse.view_name("numbers"))) == []
     for value in (1, 2):
         table.append(number(value))
-    assert rows_of(spark.table(warehouse.view_name("numbers"))) == []
-    warehouse.expose(["numbers"])
     assert rows_of(spark.table(warehouse.view_name("numbers"))) == [(1,), (2,)]
 
 
+def test_publishing_does_not_disturb_a_reader_of_the_view(spark, warehouse, number):
+    warehouse.publish("numbers", number(1))
+    earlier = spark.table(warehouse.view_name("numbers"))
+    warehouse.publish("numbers", number(2))
+    assert rows_of(earlier) == [(1,)]
+    assert rows_of(spark.table(warehouse.view_name("numbers"))) == rows_of(warehouse["numbers"]) == [(2,)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, number):
     (file,) = materialize(number(1), "step").inputFiles()
     assert file.startswith(Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri())

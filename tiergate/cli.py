@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,20 @@ from tiergate.ingest import bronze, manifest, schemas
 from tiergate.ingest.export import Export
 from tiergate.models.cleaned import rebuild_clean_table
 from tiergate.named_queries import named_queries
+from tiergate.plans import marketplace
 from tiergate.plans.accounts import AccountsRun, Layers
 from tiergate.plans.marketplace import STEPS, MarketplaceRun
 from tiergate.plans.model_build import build_models, model_checks
+from tiergate.plans.publishing import ALERTS_TABLE, alerting, store_alert
 from tiergate.quality import gate, log_reports
 from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
+from tiergate.quality.reconcile import RECONCILE_SOURCE
 from tiergate.quality.suite import Report, bundled_suite, parse_suite, select_stage
 from tiergate.session import build_session
 from tiergate.sources.dataset import Dataset, read_rates
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.scratch import unique_name
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 from tiergate.streaming.job import StreamJob
 from tiergate.streaming.loads import ReplayFilter, SilverUpsert, ingest_new_files
@@ -73,7 +76,7 @@ OPTIONS = {
     "report": {"choices": LOG_REPORTS},
     "--as-of": {"required": True, "type": version_or_time, "help": "a version number or a UTC time"},
     "--check-manifest": {"action": "store_true", "help": "also hold the files against the manifest"},
-    "--data": {"required": True, "help": "folder of raw Parquet tables"},
+    "--data": {"required": True, "help": "a warehouse, or a folder of raw tables named <table>.parquet"},
     "--every": {"help": "keep running at an interval such as '1 minute'; otherwise stop when caught up"},
     "--keep-failures": {"action": "store_true", "help": "store what offends in failures_<check> tables"},
     "--keep-loads": {"action": "store_true", "help": "add to bronze instead of replacing it"},
@@ -109,6 +112,17 @@ def command(options: str) -> Callable[[Job], Job]:
     return register
 
 
+def step(job: Job) -> Job:
+    """Make a step of a run leave an alert in its warehouse when it fails."""
+
+    @wraps(job)
+    def guarded(spark: SparkSession, args: Namespace) -> None:
+        with alerting(Warehouse(spark, args.warehouse), args.run_id, job.__name__):
+            job(spark, args)
+
+    return guarded
+
+
 @command(
     "--landing --warehouse --schema --run-id --suite --skip-gate --keep-loads --check-manifest --stop-before"
 )
@@ -141,7 +155,8 @@ def accounts_run(spark: SparkSession, args: Namespace) -> None:
     _conclude(spark, run.run().report)
 
 
-@command("--landing --warehouse --check-manifest")
+@command("--landing --warehouse --check-manifest --run-id")
+@step
 def check_delivery(spark: SparkSession, args: Namespace) -> None:
     """Count the files and rows of a marketplace delivery, and fail unless it is complete."""
     delivery = Delivery(spark, args.landing)
@@ -158,24 +173,27 @@ def fields(spark: SparkSession, args: Namespace) -> None:
 
 
 @command("entity --landing --warehouse --schema --keep-loads --run-id")
+@step
 def load(spark: SparkSession, args: Namespace) -> None:
     """Land one entity's folder in its bronze table, exactly as received."""
     entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
     delivery = Delivery(spark, args.landing)
     manifest.require_delivered(delivery, [entity])
-    bronze.load_bronze(delivery, entity, warehouse, args.keep_loads, WriteId(args.run_id))
+    bronze.load_bronze(delivery, entity, warehouse, args.keep_loads, args.run_id)
     warehouse.expose([entity.raw_table])
 
 
 @command("entity --landing --warehouse --schema --run-id")
+@step
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append one entity's folder to its fixed-schema raw table."""
     entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
-    bronze.ingest_source(Delivery(spark, args.landing), entity, warehouse, WriteId(args.run_id))
+    bronze.ingest_source(Delivery(spark, args.landing), entity, warehouse, args.run_id)
     warehouse.expose([entity.raw_table])
 
 
 @command("--landing --warehouse --schema --run-id --output")
+@step
 def append_files(spark: SparkSession, args: Namespace) -> None:
     """Append the marketplace files that fit their table's schema, and list those that do not."""
     warehouse, delivery = _warehouse(spark, args), Delivery(spark, args.landing)
@@ -192,7 +210,8 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     warehouse.expose(entity.raw_table for entity in MARKETPLACE + ACCOUNTS)
 
 
-@command("entity --warehouse --schema --keep-null-keys")
+@command("entity --warehouse --schema --keep-null-keys --run-id")
+@step
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one entity's cleaned table from its raw table."""
     entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
@@ -225,6 +244,7 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 
 @command("--warehouse --schema --run-id")
+@step
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare the row counts of the stored bronze and silver tables, and log the results."""
     warehouse = _warehouse(spark, args)
@@ -232,17 +252,39 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     cleaned = {entity: warehouse[entity.clean_table] for entity in MARKETPLACE}
     report = gate.run_reconciliation(raw, cleaned, AuditLog(warehouse), args.run_id, enforce=False).report
     warehouse.expose([LOG_TABLE])
-    _conclude(spark, report)
+    _conclude(spark, report, warehouse, args.run_id)
+
+
+@command("--warehouse --run-id")
+@step
+def mart(spark: SparkSession, args: Namespace) -> None:
+    """Build the candidate revenue mart from the stored silver tables."""
+    marketplace.build_candidate(_warehouse(spark, args), args.run_id)
 
 
 @command("--warehouse --schema --suite --stage --run-id --keep-failures")
+@step
 def check(spark: SparkSession, args: Namespace) -> None:
-    """Run a suite of checks, or one stage of it, on a warehouse's tables and log the results."""
+    """Run a suite of checks, or one stage of it, on a warehouse's tables and its candidate mart."""
     warehouse = _warehouse(spark, args)
     checks = select_stage(_suite(args.suite or "marketplace"), args.stage)
-    report = gate.run_gate(checks, warehouse, AuditLog(warehouse), args.run_id, enforce=False)
-    kept = gate.store_failures(checks, report, warehouse, warehouse) if args.keep_failures else []
+    tables = marketplace.tables_under_test(warehouse)
+    report = gate.run_gate(checks, tables, AuditLog(warehouse), args.run_id, enforce=False)
+    kept = gate.store_failures(checks, report, tables, warehouse) if args.keep_failures else []
     warehouse.expose([LOG_TABLE, *kept])
+    _conclude(spark, report, warehouse, args.run_id)
+
+
+@command("--warehouse --schema --suite --run-id")
+@step
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the candidate mart if the suite passes. Checks that this run has logged are not repeated."""
+    warehouse = _warehouse(spark, args)
+    checks, audit = _suite(args.suite or "marketplace"), AuditLog(warehouse)
+    report = audit.recall(RECONCILE_SOURCE, args.run_id)
+    report += marketplace.complete_gate(checks, marketplace.tables_under_test(warehouse), audit, args.run_id)
+    marketplace.publish_candidate(warehouse, report, args.run_id)
+    warehouse.expose([LOG_TABLE, ALERTS_TABLE])
     _conclude(spark, report)
 
 
@@ -263,7 +305,7 @@ def history(spark: SparkSession, args: Namespace) -> None:
 def read(spark: SparkSession, args: Namespace) -> None:
     """Read a raw table as of a version number or a moment."""
     entity, warehouse = ENTITIES[args.entity], _warehouse(spark, args)
-    _hand_over(versions.as_of(warehouse[entity.raw_table], entity, args.as_of), args)
+    _hand_over(versions.as_of(warehouse.table(entity.raw_table).read_partitioned(), entity, args.as_of), args)
 
 
 @command("entity --warehouse --schema --version")
@@ -347,7 +389,7 @@ def watch_orders(spark: SparkSession, args: Namespace) -> None:
 
 @command("name --data --output")
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of raw Parquet tables."""
+    """Run a named query on the raw tables of a warehouse or folder."""
     _hand_over(named_queries()[args.name](spark, args.data), args)
 
 
@@ -385,8 +427,10 @@ def _suite(name: str) -> list[Check]:
     return parse_suite(Path(name).read_text("utf-8")) if name.endswith(".toml") else bundled_suite(name)
 
 
-def _conclude(spark: SparkSession, report: Report) -> None:
-    """Show every result and the verdict, and end the job if a check failed."""
+def _conclude(spark: SparkSession, report: Report, alerts: Warehouse | None = None, run_id: str = "") -> None:
+    """Show every result and the verdict. If a check failed, end the job, with an alert in `alerts`."""
+    if alerts and report.failed:
+        store_alert(report, alerts, run_id)
     results = report.frame(spark).select("stage", "kind", "table_name", "column_name", "status", "message")
     results.show(len(report.results), truncate=80)
     print(f"verdict: {report.verdict}")
@@ -404,3 +448,4 @@ def _hand_over(result: DataFrame, args: Namespace) -> None:
         result.write.parquet(args.output)
     else:
         result.show(SHOWN_ROWS, truncate=80)
+        print(f"{result.count()} rows in all")

@@ -11,6 +11,8 @@ from tiergate.functions.sql_text import text_list
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_FIELD = "end-of-line"
+_ONE_OBJECT = f"CASE WHEN size(fields) = 2 AND map_contains_key(get(fields, 1), '{_END_FIELD}') THEN fields[0] END"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 
 # The first three letters of Spark's name for a variant's type, and what they mean in JSON.
 _JSON_TYPES = {
@@ -29,21 +31,36 @@ def is_row(line: Column | str) -> Column:
     return F.regexp_like(line, F.lit(r"(?U)\S"))
 
 
-def with_fields(lines: DataFrame, value_type: str = "string") -> DataFrame:
-    """Add `fields`, a map of the object in `line`, which is null unless that is exactly one object.
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add `fields`, a map of the object in `line` with its values as text; null unless that is one object.
 
-    Values are text, or with `value_type="variant"` keep their JSON type. A map keeps undeclared
-    fields and matches names exactly, which a struct would not.
+    A map keeps undeclared fields and matches names exactly, which a struct would not.
+    """
+    return lines.withColumn("fields", F.expr(_parsed("line", "string"))).withColumn("fields", F.expr(_ONE_OBJECT))
+
+
+def with_typed_fields(lines: DataFrame) -> DataFrame:
+    """The same as `with_fields`, for the same lines, but the values are variants with their JSON type.
 
-    `from_json` stops after the first value and would accept `{...} junk` or two objects in one
-    line. The line is therefore parsed as the first element of an array, and the second element
-    has to be a closing marker.
+    A variant cannot hold an object that repeats a name. The rare line that fails is read as text
+    with a space put before each string, and its nested values come out as empty ones of their type.
     """
-    wrapped = f"""concat('[', line, ',{{"{_END_FIELD}":null}}]')"""
-    parsed = f"from_json({wrapped}, 'array<map<string,{value_type}>>', {_STRICT})"
-    is_complete = f"size(fields) = 2 AND map_contains_key(get(fields, 1), '{_END_FIELD}')"
-    first = f"CASE WHEN {is_complete} THEN fields[0] END"
-    return lines.withColumn("fields", F.expr(parsed)).withColumn("fields", F.expr(first))
+    marked = f"regexp_replace(line, r'(\"{_STRING_REST}\\s*:)|(\")({_STRING_REST})', '$1$2 $3')"
+    typed = (
+        "CASE left(text, 1) WHEN ' ' THEN cast(substr(text, 2) AS variant) WHEN '{' THEN parse_json('{}') "
+        "WHEN '[' THEN parse_json('[]') ELSE try_parse_json(text) END"
+    )
+    by_text = f"transform({_parsed(marked, 'string')}, object -> transform_values(object, (name, text) -> {typed}))"
+    return (
+        lines.withColumn("fields", F.expr(_parsed("line", "variant")))
+        .withColumn("fields", F.expr(f"CASE WHEN {_ONE_OBJECT} IS NULL THEN {by_text} ELSE fields END"))
+        .withColumn("fields", F.expr(_ONE_OBJECT))
+    )
+
+
+def may_lose_digits(line: str) -> str:
+    """SQL for whether a line may hold an unquoted number that a double cannot keep exactly."""
+    return rf"{line} RLIKE r'[:,\[]\s*+-?+(?:[\d.]{{17}}|[\d.]++[eE])'"
 
 
 def json_type(value: str) -> str:
@@ -52,3 +69,12 @@ def json_type(value: str) -> str:
     Only integers within 64 bits, written without fraction or exponent, are bigint.
     """
     return f"map({text_list(chain(*_JSON_TYPES.items()))})[left(schema_of_variant({value}), 3)]"
+
+
+def _parsed(line: str, value_type: str) -> str:
+    """The line as the first element of an array, whose second element is a closing marker.
+
+    On its own, `from_json` stops after the first value and would accept `{...} junk` or two objects.
+    """
+    wrapped = f"""concat('[', {line}, ',{{"{_END_FIELD}":null}}]')"""
+    return f"from_json({wrapped}, 'array<map<string,{value_type}>>', {_STRICT})"

@@ -1,16 +1,13 @@
 """Upkeep of stored tables: importing a history, restoring a version, and compacting small files.
 
-Each job switches readers in one step at its end, so one that stops midway has changed nothing and
-can simply be run again. Only names and sizes of files are collected, as for any scan.
+Each job switches partitions only at its end, so one that stops midway can simply be run again.
+Only one row per partition is collected.
 """
 
 from __future__ import annotations
 
 import math
-import posixpath
-from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,23 +15,26 @@ from pyspark.sql.types import MapType
 
 from tiergate.entities import Entity
 from tiergate.errors import ContentChanged
+from tiergate.functions.dates import SECONDS_PER_DAY, period_number
 from tiergate.functions.fingerprints import content_fingerprint, row_hashes
 from tiergate.history.loads import first_doubled_load
 from tiergate.history.versions import in_version
 from tiergate.operators.reshape import union_all
 from tiergate.session import concurrently
-from tiergate.sources.literals import empty_frame
-from tiergate.sources.tables import POINTER_FOLDER, ROWS_FOLDER, Table
-from tiergate.sources.warehouse import Warehouse
+from tiergate.sources.tables import PARTITION, RETIRED_FOLDER, STAGING_FOLDER, Table, partition_name
+from tiergate.sources.warehouse import RELEASES_FOLDER, Warehouse
 
 # The least and the most that Spark by default gives one task to read.
 MIN_FILE_BYTES = 4 * 1024 * 1024
 MAX_FILE_BYTES = 128 * 1024 * 1024
 
 
-def import_history(table: Table, raw: DataFrame, period: Column) -> None:
-    """Replace a table by existing raw rows, with a folder for each numbered `period` of loads."""
-    table.point_to(raw.schema, list(table.stage_apart(raw, period).values()))
+def import_history(table: Table, raw: DataFrame, entity: Entity, days: int | None = None) -> None:
+    """Replace a table by existing raw rows, with a partition for each load, or for those of so many days."""
+    first_day = period_number(entity.load_column, (days or 1) * SECONDS_PER_DAY) * (days or 1)
+    since = F.date_format(F.date_from_unix_date(first_day.cast("int")), "yyyyMMdd")
+    load = F.lit("loads") if days else F.unix_micros(entity.load_column).cast("string")
+    table.switch(raw.schema, table.stage_apart(raw, F.concat(since, F.lit("_imported-"), load)), table.partitions)
 
 
 def restore(table: Table, entity: Entity, version: int) -> DataFrame:
@@ -48,12 +48,9 @@ def undo_double_load(table: Table, entity: Entity) -> DataFrame:
     return table.read() if bad_load is None else _keep_only(table, F.col(entity.load_column) < bad_load)
 
 
-def data_files(table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+def data_files(table: Table) -> DataFrame:
     """The `path` and `length` of each of a table's data files, without opening them."""
-    paths = table.paths if paths is None else paths
-    if not paths:
-        return empty_frame(table.spark, "path string, length bigint")
-    return table.spark.read.format("binaryFile").load(list(paths)).select("path", "length")
+    return table.spark.read.load(table.location, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
 
 def table_detail(table: Table, entity: Entity) -> DataFrame:
@@ -78,64 +75,58 @@ def table_detail(table: Table, entity: Entity) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int | None = None) -> None:
-    """Rewrite the files under half the target size into few files near it, without a shuffle.
+    """Merge the partitions whose files average under half the target size into one, without a shuffle.
 
     The default target is 128 MB, or less where the table would then leave cores without a file.
     Readers switch only once the new files are found to hold exactly the rows of the old ones.
     """
-    paths = table.paths
-    sizes = dict(data_files(table, paths).collect())
+    if not table.exists():
+        return
+    partition = F.regexp_extract("path", f"/{PARTITION}=([^/]+)/[^/]+$", 1)
+    measured = data_files(table).groupBy(partition).agg(F.count("*"), F.sum("length")).collect()
     if target_bytes is None:
-        per_core = sum(sizes.values()) // table.spark.sparkContext.defaultParallelism
+        per_core = sum(size for *_, size in measured) // table.spark.sparkContext.defaultParallelism
         target_bytes = min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
-    small = {path: size for path, size in sizes.items() if 2 * size < target_bytes}
-    if len(small) < 2:
+    small = [(name, files, size) for name, files, size in measured if 2 * size < files * target_bytes]
+    if sum(files for _, files, _ in small) < 2:
         return
-    rows = table.read(list(small))
-    compacted = table.stage(rows.coalesce(math.ceil(sum(small.values()) / target_bytes)))
-    before, after = concurrently(table.spark, _fingerprint, [rows, table.read([compacted])])
+    names, _, sizes = zip(*small)
+    rows = table.read(names)
+    compacted = table.stage(rows.coalesce(math.ceil(sum(sizes) / target_bytes)))
+    before, after = concurrently(
+        table.spark, _fingerprint, [rows, table.spark.read.schema(rows.schema).parquet(compacted)]
+    )
     if before != after:
         raise ContentChanged(f"{compacted} does not hold the rows of the files it was to replace")
-    affected = set(_paths_holding(paths, small))
-    large = [path for path in sizes if path not in small and posixpath.dirname(path) in affected]
-    table.swap(rows.schema, list(affected), [*large, compacted])
+    since = min(name.partition("_")[0] for name in names)
+    table.switch(rows.schema, {partition_name(since=since): compacted}, names)
 
 
 def unused_folders(warehouse: Warehouse, min_age: timedelta) -> list[str]:
     """The folders of superseded or abandoned writes that are at least `min_age` old.
 
-    Publishing shares folders between tables, so those of neighbouring warehouses count as users
-    too. The age has to exceed that of any job that may still be reading or writing.
+    The age has to exceed that of any job that may still be reading or writing.
     """
     files, newest = warehouse.files, datetime.now(timezone.utc) - min_age
-    pointers = files.matches(f"{posixpath.dirname(warehouse.root)}/*/*/{POINTER_FOLDER}")
-    tables = [Table(warehouse.spark, posixpath.dirname(folder)) for folder in pointers]
-    used = [path for table in tables for path in table.paths]
-    return [
-        folder
-        for folder in files.matches(f"{warehouse.root}/*/{ROWS_FOLDER}_*")
-        if not any(path.startswith(folder) for path in used) and files.modified_at(folder) <= newest
-    ]
+    unused = []
+    for table in map(warehouse.table, files.names(warehouse.root)):
+        # Opening a table finishes a switch that was cut off, which still needs its staged folders.
+        if table.exists():
+            unused += files.matches(f"{table.location}/{RELEASES_FOLDER}/*")[:-1]
+        unused += files.matches(f"{table.location}/{{{RETIRED_FOLDER},{STAGING_FOLDER}}}/*")
+    return [folder for folder in unused if files.modified_at(folder) <= newest]
 
 
 def _keep_only(table: Table, stays: Column) -> DataFrame:
-    """Take the other rows out of a table. Only rows that share a folder with them are written again."""
-    paths = table.paths
-    rows = table.read(paths)
-    mixed_files = rows.where(~stays).select("_metadata.file_path").distinct().collect()
-    affected = _paths_holding(paths, (unquote(row.file_path) for row in mixed_files))
+    """Take the other rows out of a table. Only rows that share a partition with them are written again."""
+    rows = table.read_partitioned()
+    affected = [name for (name,) in rows.where(~stays).select(PARTITION).distinct().collect()]
     if affected:
-        survivors = table.read(affected).where(stays)
-        table.swap(rows.schema, affected, [] if survivors.isEmpty() else [table.stage(survivors)])
+        survivors = rows.where(F.col(PARTITION).isin(affected) & stays)
+        table.switch(table.schema, table.stage_apart(survivors, F.col(PARTITION)), affected)
     return table.read()
 
 
-def _paths_holding(paths: Sequence[str], files: Iterable[str]) -> list[str]:
-    """Those of a table's folders and files that are, or contain, one of these files."""
-    places = {place for path in files for place in (path, posixpath.dirname(path))}
-    return [path for path in paths if path in places]
-
-
 def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(content_fingerprint(_comparable(rows))).first()[0]
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.entities import MARKETPLACE, ORDERS, PAYMENTS
-from tiergate.functions.dates import SECONDS_PER_DAY, period_number, utc
+from tiergate.functions.dates import utc
 from tiergate.history import loads, maintenance, versions
 from tiergate.sources.dataset import Dataset
+from tiergate.sources.scratch import materialize
 from tiergate.sources.warehouse import Warehouse
 
-DAYS_PER_IMPORTED_FOLDER = 30
+DAYS_PER_IMPORTED_PARTITION = 30
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,7 @@ def restore_before_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     `maintenance.restore` goes back to any given version in the same way.
     """
     table = Warehouse.scratch(spark).table(PAYMENTS.raw_table)
-    period = period_number(PAYMENTS.load_column, DAYS_PER_IMPORTED_FOLDER * SECONDS_PER_DAY)
-    maintenance.import_history(table, Dataset(spark, data_dir).raw(PAYMENTS), period)
+    maintenance.import_history(table, Dataset(spark, data_dir).raw(PAYMENTS), PAYMENTS, DAYS_PER_IMPORTED_PARTITION)
     return maintenance.undo_double_load(table, PAYMENTS)
 
 
@@ -59,7 +59,7 @@ def compact_small_files(spark: SparkSession, data_dir: str, target_bytes: int |
     """The detail of bronze orders, stored load by load, before and after compaction."""
     table = Warehouse.scratch(spark).table(ORDERS.raw_table)
     by_load = Dataset(spark, data_dir).raw(ORDERS).hint("rebalance", ORDERS.load_column)
-    maintenance.import_history(table, by_load, F.unix_micros(ORDERS.load_column))
-    before = maintenance.table_detail(table, ORDERS).select(F.lit("before").alias("phase"), "*")
+    maintenance.import_history(table, by_load, ORDERS)
+    before = materialize(maintenance.table_detail(table, ORDERS), "detail").select(F.lit("before").alias("phase"), "*")
     maintenance.compact(table, target_bytes)
     return before.unionByName(maintenance.table_detail(table, ORDERS).withColumn("phase", F.lit("after")))

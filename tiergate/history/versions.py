@@ -11,31 +11,29 @@ from pyspark.sql import functions as F
 from tiergate.entities import Entity
 from tiergate.errors import InvalidRequest
 from tiergate.operators.current import before_and_after, typed_versions
+from tiergate.sources.literals import only_row
+from tiergate.sources.tables import PARTITION, time_label
 
 BEFORE_FIRST_LOAD = -1
 
 
-def in_version(raw: DataFrame, entity: Entity, version: int) -> Column:
-    """The condition on load time that holds for exactly the rows of a version.
+def in_version(raw: DataFrame, entity: Entity, point: int | datetime) -> Column:
+    """The condition that holds for exactly the rows of a version, given by its number or a moment.
 
-    A load without rows leaves no trace, so a table that has had only such loads is at version 0.
+    If `raw` has the names of its partitions, the condition rules out those of later loads unopened.
     """
-    if version == BEFORE_FIRST_LOAD:
-        return F.lit(False)
-    loads = raw.select(F.unix_micros(entity.load_column).alias("micros")).distinct().orderBy("micros")
-    last = loads.offset(version).first() if version >= 0 else None
-    if last is not None:
-        return F.col(entity.load_column) <= F.timestamp_micros(F.lit(last.micros))
-    if version == 0:
+    last = point if isinstance(point, datetime) else _time_of(raw, entity, point)
+    if last is None:
         return F.lit(False)
-    raise InvalidRequest(f"{entity.raw_table} has no version {version}")
+    is_loaded = F.col(entity.load_column) <= last
+    if PARTITION not in raw.columns:
+        return is_loaded
+    return is_loaded & (F.substring_index(PARTITION, "_", 1) <= time_label(last))
 
 
 def as_of(raw: DataFrame, entity: Entity, point: int | datetime) -> DataFrame:
     """The table as of a version number or a moment. The filter reaches the Parquet scan."""
-    if isinstance(point, datetime):
-        return raw.where(F.col(entity.load_column) <= point)
-    return raw.where(in_version(raw, entity, point))
+    return raw.where(in_version(raw, entity, point)).drop(PARTITION)
 
 
 def changes_since(raw: DataFrame, entity: Entity, moment: datetime, shown: Sequence[str]) -> DataFrame:
@@ -56,3 +54,17 @@ def changes_since(raw: DataFrame, entity: Entity, moment: datetime, shown: Seque
         )
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
+
+
+def _time_of(raw: DataFrame, entity: Entity, version: int) -> datetime | None:
+    """The time of a version's last load, or None if it has no rows.
+
+    A load without rows leaves no trace, so a table that has had only such loads is at version 0.
+    """
+    if version == BEFORE_FIRST_LOAD:
+        return None
+    loads = raw.select(entity.load_column).distinct().orderBy(entity.load_column).limit(max(version + 1, 0))
+    count, last = only_row(loads.agg(F.count("*"), F.max(entity.load_column)))
+    if max(count - 1, 0) != version:
+        raise InvalidRequest(f"{entity.raw_table} has no version {version}")
+    return last

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -10,32 +10,35 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.functions.casts import convert
-from tiergate.functions.json_lines import with_fields
+from tiergate.functions.json_lines import may_lose_digits, with_fields
 from tiergate.functions.sql_text import text_list
 from tiergate.operators.reshape import union_all
 from tiergate.sources.delivery import Delivery, file_name
-from tiergate.sources.tables import WriteId
+from tiergate.sources.tables import Table
 from tiergate.sources.warehouse import Warehouse
 
+Layout = Callable[[DataFrame, Entity, Column], DataFrame]
+
 
 def as_received(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFrame:
     """One row per line, with every value it holds; the lines may be a batch or a stream.
 
     The schema is declared, never inferred: each of the entity's fields is a text column, so `"n/a"`
     survives where a number belongs, and an integer reads the same quoted or not. Other fields go to
-    the map `_extra`. `_line` keeps the text of a line that is `_malformed` or names a field twice.
-    Unquoted fractions keep the precision of a double.
+    the map `_extra`. `_line` keeps the text of a line that is `_malformed`, names a field twice, or has
+    an unquoted number with an exponent or too many digits, since those pass through a double.
     """
     parsed = with_fields(lines).selectExpr("*", *[f"fields['{name}'] AS {name}" for name in entity.columns])
     # Nearly all lines have just the declared fields, and are spared the closer look.
     has_more = f"size(fields) > {_filled_values(entity)}"
     extra = f"map_filter(fields, (name, value) -> name NOT IN ({text_list(entity.columns)}))"
     repeats_a_field = "size(array_distinct(map_keys(fields))) < size(fields)"
+    needs_text = f"fields IS NULL OR ({has_more} AND {repeats_a_field}) OR {may_lose_digits('line')}"
     rows = parsed.selectExpr(
         *entity.columns,
         f"CASE WHEN {has_more} AND size({extra}) > 0 THEN {extra} END AS _extra",
         "fields IS NULL AS _malformed",
-        f"CASE WHEN fields IS NULL OR ({has_more} AND {repeats_a_field}) THEN line END AS _line",
+        f"CASE WHEN {needs_text} THEN line END AS _line",
         "source_file",
     )
     stamps = _stamps(entity, loaded_at) | {"_source_file": F.col("source_file")}
@@ -49,29 +52,37 @@ def as_declared(lines: DataFrame, entity: Entity, loaded_at: Column) -> DataFram
     return with_fields(lines).withColumns(values).select(*values)
 
 
+def layout_of(table: Table, default: Layout) -> Layout:
+    """How to make rows that can be added to a raw table: in the layout it has, or else in `default`."""
+    if not table.exists():
+        return default
+    return as_received if "_malformed" in table.schema.names else as_declared
+
+
 def load_bronze(
     delivery: Delivery,
     entity: Entity,
     warehouse: Warehouse,
     append: bool = False,
-    write_id: WriteId | None = None,
+    write_id: str | None = None,
 ) -> DataFrame:
     """Land an entity's folder as one load that replaces its table, or adds to it; return the table."""
-    table = warehouse.table(entity.raw_table)
-    rows = as_received(delivery.rows(entity.name), entity, F.current_timestamp())
+    table, lines, stamp = warehouse.table(entity.raw_table), delivery.rows(entity.name), datetime.now(timezone.utc)
     if not append:
-        return table.replace(rows, write_id)
-    table.append(rows, write_id)
+        return table.replace(as_received(lines, entity, F.lit(stamp)), write_id, stamp)
+    table.append(layout_of(table, as_received)(lines, entity, F.lit(stamp)), write_id, stamp)
     return table.read()
 
 
 def ingest_source(
-    delivery: Delivery, entity: Entity, warehouse: Warehouse, write_id: WriteId | None = None
+    delivery: Delivery, entity: Entity, warehouse: Warehouse, write_id: str | None = None
 ) -> datetime:
-    """Append an entity's folder to its fixed-schema raw table as one load, and return its stamp."""
-    stamp = datetime.now(timezone.utc)
-    rows = as_declared(delivery.rows(entity.name), entity, F.lit(stamp))
-    warehouse.table(entity.raw_table).append(rows, write_id)
+    """Append an entity's folder to its raw table as one load, and return its stamp.
+
+    A table that is new gets the entity's fixed schema.
+    """
+    table, stamp = warehouse.table(entity.raw_table), datetime.now(timezone.utc)
+    table.append(layout_of(table, as_declared)(delivery.rows(entity.name), entity, F.lit(stamp)), write_id, stamp)
     return stamp
 
 

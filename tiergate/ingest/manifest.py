@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.errors import DeliveryRejected
-from tiergate.functions.json_lines import json_type, with_fields
+from tiergate.functions.json_lines import json_type, with_typed_fields
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
@@ -36,10 +36,13 @@ def delivery_status(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame
 def require_delivered(delivery: Delivery, entities: Sequence[Entity]) -> None:
     """Raise `DeliveryRejected`, naming every problem, unless `delivery_status` would release.
 
-    The first row of each folder settles that, so the delivery is not read twice.
+    The first row of each folder settles that, so the delivery is not read twice. A file whose name
+    hides it from Spark is a problem too, since its rows would silently be left out.
     """
 
     def problem(entity: Entity) -> str | None:
+        if hidden := delivery.hidden_files(entity.name):
+            return f"{entity.name} has {len(hidden)} hidden files that need other names, such as {hidden[0]}"
         rows = delivery.rows(entity.name)
         if not rows.isEmpty():
             return None
@@ -84,7 +87,7 @@ def _listed_files(delivery: Delivery) -> DataFrame:
 
     A filter here would be pushed below the parsing, and repeat it for every field that it tests.
     """
-    entries = with_fields(delivery.rows(MANIFEST_FOLDER), "variant")
+    entries = with_typed_fields(delivery.rows(MANIFEST_FOLDER))
     claims = []
     for name, kind in MANIFEST_FIELDS.items():
         value = f"fields['{name}']"

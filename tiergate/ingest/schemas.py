@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
-from tiergate.functions.json_lines import json_type, with_fields
+from tiergate.functions.json_lines import json_type, with_typed_fields
 from tiergate.functions.sql_text import text_list
-from tiergate.ingest.bronze import as_declared
+from tiergate.ingest.bronze import as_declared, layout_of
 from tiergate.operators.reshape import union_all
+from tiergate.operators.skew import hot_keys_among, lookup
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery, file_name
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
 VERDICTS_TABLE = "file_verdicts"
@@ -32,7 +33,7 @@ def infer_fields(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     """Per folder and top-level field: its type over all lines, its counts, and if it is declared."""
     lines = union_all(delivery.rows(e.name).select(F.lit(e.name).alias("folder"), "line") for e in entities)
     names = F.explode_outer(F.array_distinct(F.map_keys("fields")))
-    values = with_fields(lines, "variant").select("folder", "fields", names.alias("field_name"))
+    values = with_typed_fields(lines).select("folder", "fields", names.alias("field_name"))
     value_type = F.expr(json_type("fields[field_name]"))
     by_type = values.groupBy("folder", "field_name", value_type.alias("type"))
     counts = by_type.agg(F.count("field_name").alias("lines")).where(F.col("lines") > 0)
@@ -58,7 +59,7 @@ def validate_files(delivery: Delivery, entities: Sequence[Entity]) -> DataFrame:
     rows = []
     for entity in entities:
         lines = delivery.rows(entity.name)
-        validated = with_fields(lines, "variant").withColumn("problem", _problem(entity)).drop("fields")
+        validated = with_typed_fields(lines).withColumn("problem", _problem(entity)).drop("fields")
         rows.append(union_all([validated, delivery.listing(lines)]).withColumn("entity", F.lit(entity.name)))
     by_problem = (
         union_all(rows).groupBy("entity", "source_file", "problem").agg(F.count("line").alias("lines"))
@@ -79,13 +80,15 @@ def append_conforming_files(
     Every verdict goes to the table `file_verdicts` first, with the reason for a rejection. Returns
     the verdicts of this run.
     """
-    write_id, log = WriteId(run_id), warehouse.table(VERDICTS_TABLE)
-    log.append(validate_files(delivery, entities).withColumn("run_id", F.lit(run_id)), write_id)
+    log = warehouse.table(VERDICTS_TABLE)
+    log.append(validate_files(delivery, entities).withColumn("run_id", F.lit(run_id)), run_id)
     verdicts = log.read().where(F.col("run_id") == run_id)
+    huge_files = hot_keys_among(verdicts, "source_file", "row_count")
 
     def append(entity: Entity) -> None:
-        lines = delivery.rows(entity.name).join(verdicts.where("accepted"), "source_file", "left_semi")
-        warehouse.table(entity.raw_table).append(as_declared(lines, entity, F.current_timestamp()), write_id)
+        table, stamp = warehouse.table(entity.raw_table), datetime.now(timezone.utc)
+        lines = lookup(delivery.rows(entity.name), verdicts.where("accepted"), "source_file", huge_files, "left_semi")
+        table.append(layout_of(table, as_declared)(lines, entity, F.lit(stamp)), run_id, stamp)
 
     concurrently(warehouse.spark, append, entities)
     return verdicts

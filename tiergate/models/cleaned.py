@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.operators.current import current_rows, greatest_per_key, typed_versions
-from tiergate.operators.upsert import UpsertTable
-from tiergate.sources.tables import Table, WriteId
+from tiergate.operators.upsert import IDS_PER_RANGE, KeyedTable, id_ranges
+from tiergate.sources.tables import Table
 from tiergate.sources.warehouse import Warehouse
 
 
@@ -20,7 +20,7 @@ def rebuild_clean_table(
     raw: DataFrame,
     entity: Entity,
     warehouse: Warehouse,
-    write_id: WriteId | None = None,
+    write_id: str | None = None,
     keep_null_keys: bool = False,
 ) -> DataFrame:
     """Overwrite the entity's cleaned table, schema included, and return its stored rows.
@@ -46,23 +46,23 @@ class MergedCleanTable:
     """A cleaned table that takes in new loads without reading the old ones again.
 
     Loads may come in any order and more than once: an older row never replaces a newer one. Each id
-    also keeps the times of its first and last load.
+    also keeps the times of its first and last load. Only the ranges of ids that a load has are rewritten.
     """
 
-    def __init__(self, table: Table, entity: Entity):
+    def __init__(self, table: Table, entity: Entity, ids_per_range: int = IDS_PER_RANGE):
         self.entity = entity
         key, *values = (f"{field.name} {field.clean_type}" for field in entity.fields)
         schema = ", ".join([key, "last_loaded_at timestamp", *values, "first_loaded_at timestamp"])
-        self.stored = UpsertTable(table, schema, self._one_row_per_id)
+        self.stored = KeyedTable(table, schema, id_ranges(entity.key, ids_per_range), self._one_row_per_id)
 
-    def merge_loads(self, raw: DataFrame, write_id: WriteId | None = None) -> None:
+    def merge_loads(self, raw: DataFrame) -> None:
         """Insert the new ids of these raw rows and update the known ones."""
         versions = (
             typed_versions(raw, self.entity)
             .withColumnRenamed(self.entity.load_column, "last_loaded_at")
             .withColumn("first_loaded_at", F.col("last_loaded_at"))
         )
-        self.stored.upsert(versions, write_id)
+        self.stored.upsert(versions)
 
     def read(self) -> DataFrame:
         """The current row of every id merged so far."""

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import ORDERS, PAYMENTS, Entity
 from tiergate.functions.dates import utc_day
-from tiergate.models.revenue import revenue_per_day
-from tiergate.operators.current import before_and_after, typed_versions
-from tiergate.operators.upsert import replace_keys
+from tiergate.models.revenue import daily_revenue, stage_orders
+from tiergate.operators.current import (
+    before_and_after,
+    current_rows_of,
+    current_rows_where,
+    may_be_from,
+    typed_versions,
+)
+from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.sources.scratch import materialize
 from tiergate.sources.tables import Table
 
@@ -20,17 +26,18 @@ def restate(mart: Table, bronze_orders: DataFrame, bronze_payments: DataFrame, s
     """Apply the loads from `since` on to a mart built from the earlier ones; report what changed.
 
     Only the days that an order or payment of these loads enters or leaves are recomputed, however
-    far back they lie, and the mart ends equal to a full rebuild.
+    far back they lie, and the mart ends equal to a full rebuild. Only the orders and payments of
+    those days are deduplicated and joined.
     """
-    old = mart.read()
-    ledger = materialize(_ledger(bronze_orders, bronze_payments, since), "ledger")
-    both_days = F.explode(F.array("former_date", "order_date")).alias("day")
-    # One row per calendar day at most, so this is safe to broadcast.
-    days = F.broadcast(ledger.where("touched").select(both_days).distinct())
-    on_those_days = ledger.join(days, F.col("order_date").eqNullSafe(F.col("day")), "left_semi")
-    recomputed = revenue_per_day(on_those_days.where("is_paid"))
-    new = mart.replace(replace_keys(old, recomputed, "order_date", days.toDF("order_date")))
-    return mart_changes(old, new)
+    old = materialize(mart.read(), "mart")
+    days = _touched_days(bronze_orders, bronze_payments, since)
+    # An order without a valid time can have any text, so that day rules out nothing.
+    may_be_due = may_be_from("order_ts", min(days)) if days and None not in days else None
+    due = current_rows_where(bronze_orders, ORDERS, _is_one_of(utc_day("order_ts"), days), among=may_be_due)
+    orders = materialize(stage_orders(due), "orders")
+    payments = current_rows_of(bronze_payments, PAYMENTS, narrow_to_keys(bronze_payments, orders, ORDERS.key))
+    staying = old.where(~_is_one_of(F.col("order_date"), days))
+    return mart_changes(old, mart.replace(staying.unionByName(daily_revenue(orders, payments))))
 
 
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -53,39 +60,27 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime) -> DataFrame:
-    """Each current order with its payments, its former day, and whether the later loads touch it."""
-    orders = _states(bronze_orders, ORDERS, since)
-    return orders.join(_payments_per_order(bronze_payments, since), "order_id", "left").select(
-        "new.collector_id",
-        "new.status",
-        utc_day("new.order_ts").alias("order_date"),
-        utc_day(F.coalesce("old", "new")["order_ts"]).alias("former_date"),
-        "is_paid",
-        "paid",
-        (F.col("touched") | F.col("payments_touched")).alias("touched"),
-    )
+def _touched_days(bronze_orders: DataFrame, bronze_payments: DataFrame, since: datetime) -> set[date | None]:
+    """The former and present days of the orders that the later loads bring, pay or take a payment from."""
 
+    def later_ids(raw: DataFrame, entity: Entity) -> DataFrame:
+        return raw.where(F.col(entity.load_column) >= since).select(entity.key)
 
-def _payments_per_order(bronze_payments: DataFrame, since: datetime) -> DataFrame:
-    """What each order is paid now. A payment moved to another order also touches the one it left."""
-    was_moved = F.isnotnull("old.order_id") & ~F.col("old.order_id").eqNullSafe(F.col("new.order_id"))
-    roles = F.when(was_moved, F.lit([True, False])).otherwise(F.lit([True]))
-    pays = F.col("pays")
-    return (
-        _states(bronze_payments, PAYMENTS, since)
-        .withColumn("pays", F.explode(roles))
-        .groupBy(F.when(pays, F.col("new.order_id")).otherwise(F.col("old.order_id")).alias("order_id"))
-        .agg(
-            F.bool_or(pays).alias("is_paid"),
-            F.sum(F.when(pays, F.col("new.paid_amount"))).alias("paid"),
-            F.bool_or("touched").alias("payments_touched"),
-        )
+    paid = _old_and_new(bronze_payments, PAYMENTS, later_ids(bronze_payments, PAYMENTS), ORDERS.key, since)
+    times = _old_and_new(
+        bronze_orders, ORDERS, later_ids(bronze_orders, ORDERS).union(paid.dropna()), "order_ts", since
     )
+    return {day for (day,) in times.select(utc_day("order_ts")).distinct().collect()}
+
+
+def _old_and_new(raw: DataFrame, entity: Entity, ids: DataFrame, column: str, since: datetime) -> DataFrame:
+    """The values that a column had in the current rows of these ids before `since`, and has now."""
+    ids = materialize(ids, "ids")
+    versions = narrow_to_keys(typed_versions(raw, entity, [column]), ids, entity.key)
+    states = before_and_after(versions.withColumn("earlier", F.col(entity.load_column) < since), entity.key, "earlier")
+    wanted = states.join(ids.distinct().toDF("_id"), F.col(entity.key).eqNullSafe(F.col("_id")), "left_semi")
+    return wanted.select(F.explode(F.array(F.coalesce("old", "new")[column], F.col("new")[column])).alias(column))
 
 
-def _states(raw: DataFrame, entity: Entity, since: datetime) -> DataFrame:
-    """Each id's `old` and `new` current row, and whether a load from `since` on `touched` it."""
-    versions = typed_versions(raw, entity).withColumn("earlier", F.col(entity.load_column) < since)
-    states = before_and_after(versions, entity.key, "earlier")
-    return states.withColumn("touched", F.col("new")[entity.load_column] >= since)
+def _is_one_of(day: Column, days: set[date | None]) -> Column:
+    return F.when(day.isNull(), None in days).otherwise(day.isin(sorted(days - {None})))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import TRANSACTIONS
 from tiergate.functions.dates import utc_midnight
 from tiergate.functions.money import USD_TOTAL
-from tiergate.operators.current import current_rows, current_rows_where, greatest_per_key
+from tiergate.operators.current import current_rows, current_rows_where, greatest_per_key, may_be_from
 from tiergate.operators.reshape import union_all
 from tiergate.sources.literals import only_row
 from tiergate.sources.tables import Table
@@ -57,28 +57,29 @@ def update_daily_usd_revenue(
     `lookback_days` reaches them; the arrival lag report tells how far that has to be. The mart has
     one row per day, so the merged result is simply written anew.
     """
-    is_due = _days_to_recompute(mart, lookback_days)
-    if is_due is None:
+    since = _first_day_to_recompute(mart, lookback_days)
+    if since is None:
         return mart.replace(daily_usd_revenue(converted, scores))
-    return _merge_days(mart, daily_usd_revenue(converted.where(is_due), scores))
+    return _merge_days(mart, daily_usd_revenue(converted.where(F.col("transacted_at") >= since), scores))
 
 
 def update_from_raw(
     mart: Table, transactions_raw: DataFrame, rates: DataFrame, scores: DataFrame, lookback_days: int = 0
 ) -> DataFrame:
     """The same as `update_daily_usd_revenue`, staging only the transactions that it can concern."""
-    is_due = _days_to_recompute(mart, lookback_days)
-    if is_due is None:
+    since = _first_day_to_recompute(mart, lookback_days)
+    if since is None:
         everything = current_rows(transactions_raw, TRANSACTIONS)
         return mart.replace(daily_usd_revenue(convert_to_usd(everything, rates), scores))
-    recent = current_rows_where(transactions_raw, TRANSACTIONS, is_due)
+    is_due, may_be_due = F.col("transacted_at") >= since, may_be_from("transacted_at", since.date())
+    recent = current_rows_where(transactions_raw, TRANSACTIONS, is_due, among=may_be_due)
     return _merge_days(mart, daily_usd_revenue(convert_to_usd(recent, rates), scores))
 
 
-def _days_to_recompute(mart: Table, lookback_days: int) -> Column | None:
-    """The condition on transactions that the stored mart's latest day sets, if it has one."""
+def _first_day_to_recompute(mart: Table, lookback_days: int) -> datetime | None:
+    """The UTC midnight that the stored mart's latest day sets, if it has one."""
     latest = only_row(mart.read().agg(F.max("revenue_date")))[0] if mart.exists() else None
-    return None if latest is None else F.col("transacted_at") >= latest - timedelta(lookback_days)
+    return None if latest is None else latest.astimezone(timezone.utc) - timedelta(lookback_days)
 
 
 def _merge_days(mart: Table, days: DataFrame) -> DataFrame:

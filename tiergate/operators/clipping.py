@@ -49,7 +49,7 @@ def clip_outliers(
     population of kept values, and a value exactly on a bound stays. The result has `kept`,
     `dropped`, the `steps` that dropped something, and the `low`, `high` and `mean` of what is kept.
     """
-    pending = rows.select(key, F.col(value).alias("value")).dropna()
+    pending = rows.select(key, F.col(value).alias("value"), F.lit(1).cast("bigint").alias("rows")).dropna()
     passes = []
     while True:
         blocks = _blocks(pending, key, leading_bits)
@@ -57,9 +57,11 @@ def clip_outliers(
         undecided = passes[-1].where(~F.col("stable")).select(key, "low", "high")
         if undecided.isEmpty():
             break
-        bounded = lookup(pending, undecided, key, find_hot_keys(pending, key)[key], "inner")
+        # Equal rows would all get the same salt, so they are counted before the join.
+        counted = pending.groupBy(key, "value").agg(F.sum("rows").alias("rows"))
+        bounded = lookup(counted, undecided, key, find_hot_keys(pending, key)[key], "inner")
         within = bounded.where(F.col("value").between(F.col("low"), F.col("high")))
-        pending = materialize(within.select(key, "value"), "clipping")
+        pending = materialize(within.select(key, "value", "rows"), "clipping")
 
     final = [F.max_by(name, "stable").alias(name) for name in ("low", "high", "mean")]
     kept = F.max_by("kept", "stable")
@@ -80,13 +82,13 @@ def _blocks(values: DataFrame, key: str, leading_bits: int) -> DataFrame:
     value = F.col("value")
     trailing_bits = F.greatest(F.length(F.bin(F.abs(value))) - leading_bits, F.lit(0))
     block = value - value % F.call_function("shiftleft", F.lit(1).cast("bigint"), trailing_bits)
-    exact = value.cast("decimal(14,0)")
+    exact, rows = value.cast("decimal(14,0)"), F.col("rows").cast("decimal(14,0)")
     summaries = values.groupBy(key, block.alias("block")).agg(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
-        F.count("*").alias("count"),
-        F.sum(exact).alias("total"),
-        F.sum(exact * exact).alias("squares"),
+        F.sum("rows").alias("count"),
+        F.sum(exact * rows).alias("total"),
+        F.sum(exact * exact * rows).alias("squares"),
     )
     summary = F.struct("low", "high", "count", "total", "squares")
     return summaries.groupBy(key).agg(F.sort_array(F.collect_list(summary)).alias("blocks"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity, Field
 from tiergate.functions.casts import convert, normalize_text
-from tiergate.operators.narrowing import split_by_keys
+from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.sources.scratch import materialize
 
 
@@ -50,15 +51,26 @@ def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None =
 
 
 def current_rows_where(
-    raw: DataFrame, entity: Entity, condition: Column, columns: Sequence[str] | None = None
+    raw: DataFrame, entity: Entity, condition: Column, columns: Sequence[str] | None = None, among: Column | None = None
 ) -> DataFrame:
     """Those `current_rows` that meet a condition on `columns`, which few rows are expected to meet.
 
     A current row can meet it only if some version of its id does, so other ids are not shuffled.
+    `among` is a wider condition on the raw columns, by which the scan can skip row groups.
     """
-    versions = typed_versions(raw, entity, columns)
-    suspects = materialize(versions.where(condition).select(entity.key), "suspects")
-    return _winners(split_by_keys(versions, suspects, entity.key).narrowed, entity, columns).where(condition)
+    candidates = typed_versions(raw if among is None else raw.where(among), entity, columns)
+    return current_rows_of(raw, entity, candidates.where(condition), columns).where(condition)
+
+
+def current_rows_of(raw: DataFrame, entity: Entity, ids: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The `current_rows` of these ids, and possibly those of others."""
+    wanted = materialize(ids.select(entity.key), "ids")
+    return _winners(narrow_to_keys(typed_versions(raw, entity, columns), wanted, entity.key), entity, columns)
+
+
+def may_be_from(time_text: str, day: date) -> Column:
+    """A condition that Parquet can use, which raw text meets if it is a time on or after this UTC day."""
+    return (F.col(time_text) >= day.isoformat()) | F.col(time_text).startswith(" ")
 
 
 def before_and_after(versions: DataFrame, key: str, earlier: str) -> DataFrame:

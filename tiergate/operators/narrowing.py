@@ -2,49 +2,27 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.sources.literals import only_row
-from tiergate.sources.tables import Table
 
 # Keys are broadcast as 64-bit numbers, so this many are 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# A table below this size is shuffled sooner than the wanted keys are measured and broadcast.
-MIN_NARROWED_BYTES = 8 * 1024 * 1024
-
-
-class Split(NamedTuple):
-    """A table in two parts, each key with all its rows in one of them."""
-
-    narrowed: DataFrame
-    rest: DataFrame
 
-
-def split_by_keys(
+def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> Split:
-    """Split off the rows of every key in `wanted`, null too, and of as few others as come cheaply.
+) -> DataFrame:
+    """The rows of every key in `wanted`, null too, and of as few other keys as come cheaply.
 
     The range of the wanted keys lets the scan skip row groups. If they are few enough, their hashes
     are also broadcast as a filter. Either way `rows` is not shuffled.
     """
     size, filled, low, high = only_row(wanted.agg(F.count("*"), F.count(key), F.min(key), F.max(key)))
     in_range = F.col(key).between(low, high) if filled else F.lit(False)
-    is_near = F.isnull(key) | in_range if filled < size else F.isnotnull(key) & in_range
-    near, far = rows.where(is_near), rows.where(~is_near)
+    near = rows.where(F.isnull(key) | in_range if filled < size else in_range)
     if size > max_broadcast_keys:
-        return Split(near, far)
+        return near
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_hash")))
-    matches = F.xxhash64(key) == F.col("_hash")
-    unmatched = near.join(hashes, matches, "left_anti")
-    return Split(near.join(hashes, matches, "left_semi"), far.unionByName(unmatched))
-
-
-def is_worth_narrowing(table: Table) -> bool:
-    """Whether a stored table is too large to be shuffled for the sake of a few keys."""
-    return any(total > MIN_NARROWED_BYTES for total in accumulate(map(table.files.size, table.paths)))
+    return near.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")

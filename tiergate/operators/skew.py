@@ -19,17 +19,23 @@ HotKeys = Mapping[str, Sequence]
 
 MIN_SALTS = 64
 
-# A value with fewer rows, or a smaller share of them, is never hot.
+# A value with fewer rows is never hot.
 MIN_HOT_ROWS = 10_000
-MIN_HOT_SHARE = 0.001
+
+# A sketch finds the values above this share in one scan. Rarer ones have to be counted.
+MIN_SKETCHED_SHARE = 0.001
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
-    """Per column, the values that would overload a join task, null too, from one scan.
+    """Per column, the values that would overload a join task, null too.
 
-    A hot value has at least a thousandth of the rows, so there are about a thousand at most.
+    A hot value has at least a quarter of the rows that a task gets on average, so there are at most
+    four per shuffle partition.
     """
-    share = max(MIN_HOT_SHARE, 1 / (4 * _shuffle_partitions(rows)))
+    share = _hot_share(rows)
+    if share < MIN_SKETCHED_SHARE:
+        least = max(MIN_HOT_ROWS, share * rows.count())
+        return {name: _keys_with(rows.groupBy(name).count(), name, F.col("count") >= least) for name in columns}
 
     def measure(name: str) -> Column:
         hot = F.filter(frequent_values(name, share), lambda value: value["count"] >= MIN_HOT_ROWS)["item"]
@@ -40,6 +46,12 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     return rows.agg(*map(measure, columns)).first().asDict()
 
 
+def hot_keys_among(counted: DataFrame, key: str, count: str) -> list:
+    """The same as `find_hot_keys`, from a table that has one row per key with its `count` of rows."""
+    total = counted.agg(F.sum(count)).first()[0] or 0
+    return _keys_with(counted, key, F.col(count) >= max(MIN_HOT_ROWS, _hot_share(counted) * total))
+
+
 def find_hot_foreign_keys(children: Mapping[Entity, DataFrame]) -> dict[Entity, HotKeys]:
     """The hot values of every foreign key. Raw tables serve as well as cleaned ones."""
 
@@ -86,6 +98,14 @@ def with_group_sums(rows: DataFrame, keys: Sequence[str], row_id: str, **values:
     return sliced.join(totals, ["_group", "_salt"], "left").drop("_group", "_salt")
 
 
+def _hot_share(rows: DataFrame) -> float:
+    return 1 / (4 * _shuffle_partitions(rows))
+
+
+def _keys_with(counted: DataFrame, key: str, condition: Column) -> list:
+    return [row[key] for row in counted.where(condition).select(key).collect()]
+
+
 def _salt(columns: Sequence[str], salts: int) -> Column:
     """A salt drawn from the row's own values, so that a retried task sends it the same way."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")

@@ -1,90 +1,100 @@
-"""Keeping stored tables up to date without rewriting them for every change."""
+"""Keeping stored tables up to date by rewriting only the partitions that a change touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.operators.narrowing import is_worth_narrowing, split_by_keys
-from tiergate.sources.tables import Table, WriteId
+from tiergate.functions.dates import period_number
+from tiergate.sources.literals import empty_frame
+from tiergate.sources.tables import PARTITION, Table
 
-# Pending changes are merged in once they reach this share of the table's size, or this many writes.
-MAX_PENDING_SHARE = 0.25
-MAX_PENDING_WRITES = 200
+IDS_PER_RANGE = 4_000_000
+MAX_RANGES = 4096
+NULL_PARTITION = "none"
 
+# Every task may write a file to each of so many partitions. Beyond that, rows are shuffled by partition first.
+_FEW_PARTITIONS = 8
 
-class UpsertTable:
-    """A table with one row per key, whose upserts cost about as much as their changes.
 
-    The key begins with the first column. `merge` reduces any rows of the table's schema to one per
-    key, and must give the same result however the rows are split over several calls. Changes are
-    written beside the merged rows, and `read` applies them. Once they reach a quarter of the table's
-    size, the next upsert merges everything, so over its life the table writes a fixed multiple of
-    what it is given.
+def id_ranges(key: str, ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """Partitions of neighbouring ids. They wrap around, so scattered ids cannot make endless folders."""
+    return F.pmod(F.expr(f"{key} div {ids_per_range}"), F.lit(MAX_RANGES))
 
-    Merged rows for which the SQL condition `live` is false are deleted. `rewrite_always` merges on
-    every upsert, which suits a table that stays small.
+
+def periods(time: str, length: timedelta) -> Column:
+    """Partitions of so much time each, numbered in order."""
+    return period_number(time, int(length.total_seconds()))
+
+
+class KeyedTable:
+    """A stored table that is partitioned by a number, such as `id_ranges`, and changed partition by partition.
+
+    `merge` reduces any rows of the table's schema to one per key. The files hold merged rows only,
+    so a plain read of the folder is right after every write. A table that stays small needs no `partition`.
     """
 
     def __init__(
         self,
         table: Table,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        live: str = "true",
-        rewrite_always: bool = False,
+        partition: Column | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
     ):
-        table.create(schema)
         self.table = table
+        self.empty = empty_frame(table.spark, schema)
+        self.is_partitioned = partition is not None
+        number = partition if self.is_partitioned else F.lit(None)
+        self.partition = F.coalesce(number.cast("string"), F.lit(NULL_PARTITION))
         self.merge = merge
-        self.live = live
-        self.rewrite_always = rewrite_always
 
-    def upsert(self, changes: DataFrame, write_id: WriteId | None = None) -> None:
-        """Insert new keys and update known ones, all at once and at most once per `write_id`."""
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to, whether or not they exist yet."""
+        return set(rows.agg(F.collect_set(self.partition)).first()[0]) if self.is_partitioned else {NULL_PARTITION}
+
+    def partitions_from(self, first: int) -> set[str]:
+        """The stored partitions with this number or a higher one."""
+        return {name for name in self.table.partitions if name.removeprefix("-").isdigit() and int(name) >= first}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of these partitions."""
+        return self.table.read(partitions) if self.table.exists() else self.empty
+
+    def upsert(
+        self, changes: DataFrame, write_id: str | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Insert new keys and update known ones, at most once per `write_id`.
+
+        `partitions`, if they are known, must include those of the changes.
+        """
+        partitions = self.partitions_of(changes) if partitions is None else partitions
+        self.rewrite(partitions, self.merge(self.read(partitions).unionByName(changes)), write_id)
+
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, write_id: str | None = None) -> None:
+        """Replace the content of these partitions by `rows`, which belong to them, at most once per `write_id`."""
         if self.table.has(write_id):
             return
-        self.table.require_schema(changes.schema)
-        paths = self.table.paths
-        if self._is_due(paths):
-            self._write(self._resolved(self.table.read(paths).unionByName(changes)), paths, write_id)
-        else:
-            self._write(self.merge(changes), [], write_id)
-
-    def consolidate(self) -> None:
-        """Merge pending changes now, so that the stored files alone hold one row per key."""
-        paths = self.table.paths
-        if len(paths) > 1:
-            self._write(self._resolved(self.table.read(paths)), paths)
-
-    def read(self) -> DataFrame:
-        """One row per key. Where few changes are pending, only the rows they concern are shuffled."""
-        paths = self.table.paths
-        if len(paths) <= 1:
-            return self.table.read(paths)
-        if self._is_due(paths) or not is_worth_narrowing(self.table):
-            return self._resolved(self.table.read(paths))
-        merged, changes = self.table.read(paths[:1]), self.table.read(paths[1:])
-        changed, unchanged = split_by_keys(merged, changes, merged.columns[0])
-        return unchanged.unionByName(self._resolved(changed.unionByName(changes)))
-
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).where(self.live)
-
-    def _write(self, rows: DataFrame, replaced: Sequence[str], write_id: WriteId | None = None) -> None:
-        self.table.swap(rows.schema, replaced, [self.table.stage(rows)], write_id)
-
-    def _is_due(self, paths: Sequence[str]) -> bool:
-        if self.rewrite_always or not paths:
-            return True
-        merged, *pending = map(self.table.files.size, paths)
-        return sum(pending) >= MAX_PENDING_SHARE * merged or len(pending) >= MAX_PENDING_WRITES
-
-
-def replace_keys(stored: DataFrame, replacements: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """`stored` without its rows for `keys`, plus `replacements`. Null is a key like any other."""
-    leaving = keys.select(F.col(key).alias("_key"))
-    staying = stored.join(leaving, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
-    return staying.unionByName(replacements)
+        self.table.require_schema(rows.schema)
+        staged = self.table.stage_apart(self._clustered(rows, partitions), F.col(PARTITION))
+        self.table.switch(rows.schema, staged, set(partitions).intersection(self.table.partitions), write_id)
+
+    def add(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Append files to these partitions. If that is cut off, the rows it missed are still `unseen`."""
+        self.table.create(self.empty.schema)
+        self._clustered(rows, partitions).write.partitionBy(PARTITION).parquet(self.table.location, mode="append")
+
+    def unseen(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The different rows that their partitions do not hold yet; null equals null.
+
+        An aggregation rather than an anti-join merges the copies of a row before the shuffle.
+        """
+        both = rows.unionByName(self.read(partitions).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+        counted = both.groupBy(*self.empty.columns).agg(F.count("_stored").alias("_stored"))
+        return counted.where(F.col("_stored") == 0).drop("_stored")
+
+    def _clustered(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        labelled = rows.withColumn(PARTITION, self.partition)
+        return labelled.hint("rebalance", PARTITION) if len(partitions) > _FEW_PARTITIONS else labelled

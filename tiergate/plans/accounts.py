@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiergate.entities import ACCOUNTS, Entity
 from tiergate.ingest.bronze import ingest_source
 from tiergate.plans.model_build import DAILY_MART, GOLD_MODELS, MODEL_NAMES, Build, build_models
-from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert
+from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, alerting, publish_or_alert
 from tiergate.quality.audit import LOG_TABLE, AuditLog
 from tiergate.quality.checks import Check
 from tiergate.quality.gate import run_gate
@@ -20,7 +20,6 @@ from tiergate.session import concurrently
 from tiergate.sources.dataset import RATES_TABLE
 from tiergate.sources.delivery import Delivery
 from tiergate.sources.scratch import unique_name
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
 
@@ -79,14 +78,15 @@ class AccountsRun:
         return outcome
 
     def attempt(self) -> RunOutcome:
-        """Ingest, build and verify, and publish the gold models if every check passed."""
-        concurrently(self.delivery.spark, self._ingest, ACCOUNTS)
-        sources = self.layers.sources(self.rates)
-        build = build_models(sources, self.layers.silver, lookback_days=self.lookback_days)
-        return verify_and_publish(build, self.checks, self.layers, self.run_id)
+        """Ingest, build and verify, and publish the gold models if every check passed. Any failure alerts."""
+        with alerting(self.layers.gold, self.run_id, "accounts_run"):
+            concurrently(self.delivery.spark, self._ingest, ACCOUNTS)
+            sources = self.layers.sources(self.rates)
+            build = build_models(sources, self.layers.silver, lookback_days=self.lookback_days)
+            return verify_and_publish(build, self.checks, self.layers, self.run_id)
 
     def _ingest(self, entity: Entity) -> None:
-        ingest_source(self.delivery, entity, self.layers.bronze, WriteId(self.run_id))
+        ingest_source(self.delivery, entity, self.layers.bronze, self.run_id)
 
 
 def verify_and_publish(build: Build, checks: Sequence[Check], layers: Layers, run_id: str) -> RunOutcome:

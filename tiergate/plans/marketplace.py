@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
@@ -13,15 +14,14 @@ from tiergate.ingest.bronze import load_bronze
 from tiergate.ingest.manifest import require_delivered, require_manifest_match
 from tiergate.models import revenue
 from tiergate.models.cleaned import rebuild_clean_table
-from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, publish_or_alert, store_alert
+from tiergate.plans.publishing import ALERTS_TABLE, RunOutcome, alerting, publish_or_alert, store_alert
 from tiergate.quality.audit import LOG_TABLE, AuditLog
-from tiergate.quality.checks import Check
+from tiergate.quality.checks import Check, Tables
 from tiergate.quality.gate import GATE_SOURCE, run_gate, run_reconciliation
 from tiergate.quality.reconcile import RECONCILE_SOURCE
 from tiergate.quality.suite import Report, bundled_suite
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
 CANDIDATE_MART = f"{revenue.MART}_candidate"
@@ -62,7 +62,17 @@ class MarketplaceRun:
         return outcome
 
     def attempt(self) -> RunOutcome:
-        """Go as far as the checks allow. Only a failed delivery or reconciliation raises."""
+        """Go as far as the checks allow. Only the gate fails without raising; every failure leaves an alert."""
+        with alerting(self.warehouse, self.run_id, "marketplace_run"):
+            return self._steps()
+
+    def expose(self) -> None:
+        """Offer the layers, the staging views, the logs and the published mart to SQL users."""
+        self.warehouse.expose([*LAYER_TABLES, LOG_TABLE, ALERTS_TABLE, revenue.MART])
+        for entity, columns in ((ORDERS, revenue.STG_ORDERS), (PAYMENTS, revenue.STG_PAYMENTS)):
+            self.warehouse.expose_as(f"stg_{entity.name}", entity.clean_table, columns)
+
+    def _steps(self) -> RunOutcome:
         self.warehouse.create_schema()
         log = AuditLog(self.warehouse)
         require_delivered(self.delivery, MARKETPLACE)
@@ -76,24 +86,20 @@ class MarketplaceRun:
         if report.failed:
             store_alert(report, self.warehouse, self.run_id)
             report.raise_on_failure()
-        mart = self._build_mart(tables)
+        self._begin("mart")
+        mart = build_candidate(self.warehouse, self.run_id)
         if self.skip_gate:
             return RunOutcome(mart, report, published=False)
-        report += self._gate(tables | {revenue.MART: mart}, log)
-        return RunOutcome(mart, report, self._publish(report))
-
-    def expose(self) -> None:
-        """Offer the layers, the staging views, the logs and the published mart to SQL users."""
-        self.warehouse.expose([*LAYER_TABLES, LOG_TABLE, ALERTS_TABLE, revenue.MART])
-        for entity, columns in ((ORDERS, revenue.STG_ORDERS), (PAYMENTS, revenue.STG_PAYMENTS)):
-            self.warehouse.expose_as(f"stg_{entity.name}", entity.clean_table, columns)
+        self._begin("gate")
+        report += complete_gate(self.checks, tables | {revenue.MART: mart}, log, self.run_id)
+        self._begin("publish")
+        return RunOutcome(mart, report, publish_candidate(self.warehouse, report, self.run_id))
 
     def _load_and_clean(self, entity: Entity) -> dict[str, DataFrame]:
-        write_id = WriteId(self.run_id)
         self._begin(entity.raw_table)
-        bronze = load_bronze(self.delivery, entity, self.warehouse, self.keep_loads, write_id)
+        bronze = load_bronze(self.delivery, entity, self.warehouse, self.keep_loads, self.run_id)
         self._begin(entity.clean_table)
-        silver = rebuild_clean_table(bronze, entity, self.warehouse, write_id)
+        silver = rebuild_clean_table(bronze, entity, self.warehouse, self.run_id)
         return {entity.raw_table: bronze, entity.clean_table: silver}
 
     def _reconcile(self, tables: dict[str, DataFrame], log: AuditLog) -> Report:
@@ -101,25 +107,33 @@ class MarketplaceRun:
         bronze = {entity: tables[entity.raw_table] for entity in MARKETPLACE}
         silver = {entity: tables[entity.clean_table] for entity in MARKETPLACE}
         logged = log.recall(RECONCILE_SOURCE, self.run_id)
-        return logged or run_reconciliation(bronze, silver, log, self.run_id, enforce=False).report
-
-    def _build_mart(self, tables: dict[str, DataFrame]) -> DataFrame:
-        self._begin("mart")
-        orders = revenue.stage_orders(tables[ORDERS.clean_table])
-        payments = revenue.stage_payments(tables[PAYMENTS.clean_table])
-        candidate = self.warehouse.table(CANDIDATE_MART)
-        return candidate.replace(revenue.daily_revenue(orders, payments), WriteId(self.run_id))
-
-    def _gate(self, tables: dict[str, DataFrame], log: AuditLog) -> Report:
-        self._begin("gate")
-        logged = log.recall(GATE_SOURCE, self.run_id)
-        return logged or run_gate(self.checks, tables, log, self.run_id, enforce=False)
-
-    def _publish(self, report: Report) -> bool:
-        self._begin("publish")
-        candidates = {revenue.MART: self.warehouse.table(CANDIDATE_MART)}
-        return publish_or_alert(candidates, report, self.warehouse, self.run_id)
+        return logged if logged.results else run_reconciliation(bronze, silver, log, self.run_id, enforce=False).report
 
     def _begin(self, step: str) -> None:
         if step in self.stop_before:
             raise RunStopped(f"run {self.run_id} stopped before {step}")
+
+
+def build_candidate(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Build the revenue mart from the stored silver tables, apart from the published one."""
+    orders = revenue.stage_orders(warehouse[ORDERS.clean_table])
+    payments = revenue.stage_payments(warehouse[PAYMENTS.clean_table])
+    return warehouse.table(CANDIDATE_MART).replace(revenue.daily_revenue(orders, payments), run_id)
+
+
+def tables_under_test(warehouse: Warehouse) -> Tables:
+    """A warehouse's tables, with the candidate in the place of the published mart if there is one."""
+    candidate = warehouse.table(CANDIDATE_MART)
+    return ChainMap({revenue.MART: candidate.read()} if candidate.exists() else {}, warehouse)
+
+
+def complete_gate(checks: Sequence[Check], tables: Tables, log: AuditLog, run_id: str) -> Report:
+    """The results of all checks: those that the run has logged, and the others run and logged now."""
+    logged = log.recall(GATE_SOURCE, run_id)
+    done = {result.check_name for result in logged.results}
+    return logged + run_gate([check for check in checks if check.name not in done], tables, log, run_id, enforce=False)
+
+
+def publish_candidate(warehouse: Warehouse, report: Report, run_id: str) -> bool:
+    """Publish the candidate mart if no check in the report failed, or else alert."""
+    return publish_or_alert({revenue.MART: warehouse.table(CANDIDATE_MART)}, report, warehouse, run_id)

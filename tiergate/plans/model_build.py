@@ -21,6 +21,7 @@ from tiergate.sources.warehouse import Warehouse
 
 DAILY_MART = "daily_revenue_enriched"
 GOLD_MODELS = (DAILY_MART, "user_activity")
+LAYER_STAGES = ("silver", "intermediate", "gold")
 CROSS_STAGE = "singular"
 
 
@@ -104,6 +105,12 @@ def model_checks(checks: Sequence[Check]) -> list[Check]:
     return [check for check in checks if check.stage != CROSS_STAGE]
 
 
+def models_after(stage: str | None) -> list[str]:
+    """The models of the layers above that of a stage, which its checks do not need."""
+    above = LAYERS[LAYER_STAGES.index(stage) + 1 :] if stage in LAYER_STAGES else ()
+    return [model.name for layer in above for model in layer]
+
+
 def build_models(
     sources: dict[str, DataFrame],
     warehouse: Warehouse,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.quality.suite import Report
-from tiergate.sources.tables import Table, WriteId
+from tiergate.errors import ChecksFailed, RunStopped
+from tiergate.quality.audit import MAX_MESSAGE_LENGTH
+from tiergate.quality.suite import Report, Result
+from tiergate.session import concurrently
+from tiergate.sources.tables import Table
 from tiergate.sources.warehouse import Warehouse
 
 ALERTS_TABLE = "alerts"
@@ -27,21 +32,33 @@ class RunOutcome:
 def publish_or_alert(candidates: Mapping[str, Table], report: Report, gold: Warehouse, run_id: str) -> bool:
     """Publish the candidates under the given names if no check failed, and say whether it did.
 
-    Publishing copies no rows: the published table and its view are pointed at the candidate's
-    finished files. Otherwise an alert is stored, and readers stay where they are.
+    Otherwise an alert is stored, and readers stay where they are.
     """
     if report.failed:
         store_alert(report, gold, run_id)
         return False
-    for name, candidate in candidates.items():
-        gold.table(name).point_to(candidate.schema, candidate.paths)
-    gold.expose(candidates)
+    concurrently(gold.spark, lambda name: gold.publish(name, candidates[name].read()), candidates)
     return True
 
 
 def store_alert(report: Report, warehouse: Warehouse, run_id: str) -> None:
-    """Add a row for every failed check to the table `alerts`, once per run."""
+    """Add a row for every failed check to the table `alerts`. A run that fails alike again adds none."""
     failed = Report(tuple(report.failed)).frame(warehouse.spark).drop("execution_time_s")
     stamped = failed.select(F.current_timestamp().alias("raised_at"), F.lit(run_id).alias("run_id"), "*")
+    subjects = zlib.crc32(repr(sorted((result.check_name, result.table_name) for result in report.failed)).encode())
     # One row per check, so one file.
-    warehouse.table(ALERTS_TABLE).append(stamped.coalesce(1), WriteId(run_id))
+    warehouse.table(ALERTS_TABLE).append(stamped.coalesce(1), f"{run_id}-{subjects:08x}")
+
+
+@contextmanager
+def alerting(warehouse: Warehouse, run_id: str, step: str) -> Iterator[None]:
+    """Store an alert if the enclosed work raises. Failed checks have alerts of their own, and a pause needs none."""
+    try:
+        yield
+    except (ChecksFailed, RunStopped):
+        raise
+    except Exception as error:
+        kind, message = type(error).__name__, str(error)[:MAX_MESSAGE_LENGTH]
+        result = Result(f"{step}_{kind}", step, kind, "", "", "error", 0, 0.0, message)
+        store_alert(Report((result,)), warehouse, run_id)
+        raise

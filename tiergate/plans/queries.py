@@ -18,7 +18,7 @@ from tiergate.errors import ChecksFailed, DeliveryRejected, RunStopped
 from tiergate.models.revenue import MART_SCHEMA
 from tiergate.plans.accounts import AccountsRun, Layers, stage_summary, verify_and_publish
 from tiergate.plans.marketplace import MarketplaceRun
-from tiergate.plans.model_build import DAILY_MART, Build, build_models, model_checks
+from tiergate.plans.model_build import DAILY_MART, Build, build_models, model_checks, models_after
 from tiergate.plans.publishing import RunOutcome
 from tiergate.quality.audit import AuditLog
 from tiergate.quality.suite import Report, bundled_suite, run_checks, select_stage
@@ -51,7 +51,8 @@ def marketplace_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _marketplace_run(spark, data_dir)
     for stops in ([entity.raw_table for entity in CHILDREN], ["mart"], []):
         with suppress(RunStopped, DeliveryRejected, ChecksFailed):
-            replace(run, stop_before=stops).attempt()
+            reopened = Warehouse(spark, run.warehouse.root, run.warehouse.schema)
+            replace(run, warehouse=reopened, stop_before=stops).attempt()
     logged = AuditLog(run.warehouse).results(run.run_id)
     return logged.select("source", "kind", "table_name", "column_name", "status", "failures")
 
@@ -76,7 +77,7 @@ def gated_model_build(spark: SparkSession, data_dir: str, target: str | None = N
 
 def verify_integrity(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """The audit of staging, intermediate and gold models and of conservation, or of one `stage`."""
-    build = _build_up_to_mart(spark, data_dir, Warehouse.scratch(spark))
+    build = _build_up_to_mart(spark, data_dir, Warehouse.scratch(spark), stage)
     report = run_checks(spark, select_stage(bundled_suite("accounts"), stage), build.tables)
     return report.frame(spark).select("stage", "kind", "table_name", "column_name", "failures", "status")
 
@@ -112,6 +113,6 @@ def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return data.raw_tables(ACCOUNTS) | {RATES_TABLE: data.rates()}
 
 
-def _build_up_to_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Build:
-    """Every model that has checks or feeds the daily mart."""
-    return build_models(_sources(spark, data_dir), warehouse, leave_out=["user_activity"])
+def _build_up_to_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse, stage: str | None = None) -> Build:
+    """Every model that has checks or feeds the daily mart, or only those that one stage needs."""
+    return build_models(_sources(spark, data_dir), warehouse, leave_out=["user_activity", *models_after(stage)])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.functions.dates import utc_day
 from tiergate.quality.reconcile import RECONCILE_CHECK, RECONCILE_KIND
 from tiergate.quality.suite import Report, Result
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
 
 LOG_TABLE = "qc_log"
@@ -21,15 +22,18 @@ MAX_MESSAGE_LENGTH = 300
 
 
 class AuditLog:
-    """The table `qc_log` of a warehouse, which is created if it is absent."""
+    """The table `qc_log` of a warehouse, which its first write creates."""
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(LOG_TABLE)
-        self.table.create(LOG_SCHEMA)
 
     def record(self, report: Report, source: str, invocation_id: str) -> None:
-        """Append all results in one write, unless this source has logged under this id before."""
-        rows = report.frame(self.table.spark).select(
+        """Append the results in one write, except those of checks that this id has logged before."""
+        logged = {_subject(result) for result in self.recall(source, invocation_id).results}
+        new = Report(tuple(result for result in report.results if _subject(result) not in logged))
+        if not new.results:
+            return
+        rows = new.frame(self.table.spark).select(
             F.current_timestamp().alias("logged_at"),
             utc_day(F.current_timestamp()).alias("run_date"),
             F.lit(invocation_id).alias("invocation_id"),
@@ -42,13 +46,14 @@ class AuditLog:
             "execution_time_s",
             F.substring("message", 1, MAX_MESSAGE_LENGTH).alias("message"),
         )
+        write_ids = (_write_id(source, invocation_id, number) for number in count())
         # One row per check, so one file.
-        self.table.append(rows.coalesce(1), _write_id(source, invocation_id))
+        self.table.append(rows.coalesce(1), next(name for name in write_ids if not self.table.has(name)))
 
-    def recall(self, source: str, invocation_id: str) -> Report | None:
-        """What `record` logged, without the stages, or None if it has not."""
-        if not self.table.has(_write_id(source, invocation_id)):
-            return None
+    def recall(self, source: str, invocation_id: str) -> Report:
+        """What `record` has logged under this id, without the stages."""
+        if not self.table.has(_write_id(source, invocation_id, 0)):
+            return Report()
         rows = self.results(invocation_id).where(F.col("source") == source).drop("source")
         return Report(tuple(Result(stage="", **row.asDict()) for row in rows.collect()))
 
@@ -63,8 +68,13 @@ class AuditLog:
 
     def read(self) -> DataFrame:
         """Everything logged so far."""
+        self.table.create(LOG_SCHEMA)
         return self.table.read()
 
 
-def _write_id(source: str, invocation_id: str) -> WriteId:
-    return WriteId(f"{source}/{invocation_id}")
+def _write_id(source: str, invocation_id: str, number: int) -> str:
+    return f"{invocation_id}-{source}-{number}"
+
+
+def _subject(result: Result) -> tuple[str, str, str]:
+    return result.check_name, result.table_name, result.column_name

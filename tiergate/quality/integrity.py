@@ -14,6 +14,8 @@ from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.operators.skew import HotKeys, lookup
 from tiergate.quality.checks import exceeds_percentage, match_values
 from tiergate.session import concurrently
+from tiergate.sources.literals import empty_frame
+from tiergate.sources.tables import PARTITION, partition_name
 from tiergate.sources.warehouse import Warehouse
 
 Frames = Mapping[Entity, DataFrame]
@@ -135,12 +137,19 @@ def _with_reason(rows: DataFrame, child: Entity, parents: Mapping[str, DataFrame
 
 
 def _store_apart(rows: DataFrame, child: Entity, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Fill both tables from one write, so that each row lands in exactly one of them."""
+    """Fill both tables from one pass, so that each row lands in exactly one of them.
+
+    The rows are staged by reason. Those without one are moved into place, and only the others are copied.
+    """
     passed, held = warehouse.table(f"passed_{child.name}"), warehouse.table(f"quarantined_{child.name}")
-    folders = passed.stage_apart(rows, F.when(F.isnull("reason"), "passed").otherwise("held"))
-    passed.point_to(rows.drop("reason").schema, [folders["passed"]] if "passed" in folders else [])
-    held.point_to(rows.schema, [folders["held"]] if "held" in folders else [])
-    return passed.read(), held.read()
+    schema = rows.drop("reason").schema
+    folders = passed.stage_apart(rows.withColumnRenamed("reason", PARTITION), F.coalesce(PARTITION, F.lit("none")))
+    good = {partition_name(): folders.pop("none")} if "none" in folders else {}
+    reader = warehouse.spark.read.schema(schema.toDDL())
+    bad = [reader.parquet(folder).withColumn("reason", F.lit(reason)) for reason, folder in folders.items()]
+    quarantined = held.replace(union_all([empty_frame(warehouse.spark, rows.schema), *bad]))
+    passed.switch(schema, good, passed.partitions)
+    return passed.read(), quarantined
 
 
 def _with_parent_states(rows: DataFrame, parents: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of raw input tables, each stored as `<name>.parquet`."""
+"""A folder of raw input tables: either files named `<name>.parquet`, or a warehouse that the jobs fill."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.entities import ENTITIES, Entity
+from tiergate.functions.casts import convert
 from tiergate.functions.money import RATE
 from tiergate.operators.current import current_rows
 from tiergate.sources.delivery import ANY_FILE_AGE, Delivery
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.scratch import scratch_folder
+from tiergate.sources.tables import Table
 
 RATES_TABLE = "fx_rates"
 RATES_SCHEMA = f"currency string, rate_to_usd {RATE}"
@@ -21,22 +23,23 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 class Dataset:
-    """The input of the named queries. Schemas are declared, so opening a table starts no job."""
+    """The input of the named queries. Its tables have the declared schemas, however they are stored."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
 
     def path(self, name: str) -> str:
         """The file, or the folder of files, that holds a table."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}" if self._is_in_warehouse(name) else f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name), recursiveFileLookup=self._is_in_warehouse(name))
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every row of every load of an entity."""
-        return self.read(entity.raw_table, entity.raw_schema)
+        return self._declared(self.read(entity.raw_table, self._stored_schema(entity)), entity)
 
     def raws(self, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
         """The `raw` rows of each of these entities."""
@@ -45,7 +48,7 @@ class Dataset:
     def stream(self, entity: Entity) -> DataFrame:
         """The same as `raw`, as a stream that takes up each file that appears below the table's folder."""
         reader = self.spark.readStream.options(recursiveFileLookup="true", **ANY_FILE_AGE)
-        return reader.schema(entity.raw_schema).parquet(self.path(entity.raw_table))
+        return self._declared(reader.schema(self._stored_schema(entity)).parquet(self.path(entity.raw_table)), entity)
 
     def current(self, entity: Entity, *columns: str) -> DataFrame:
         """The current, typed row of every id: the key and `columns`, or else all columns."""
@@ -74,6 +77,21 @@ class Dataset:
         """The archived delivery, unpacked to files in the shared checkpoint folder."""
         return Delivery.unpack(self.landing_lines(entities), scratch_folder(self.spark, "landing"))
 
+    def _is_in_warehouse(self, name: str) -> bool:
+        return not self._files.exists(f"{self.folder}/{name}.parquet") and self._files.exists(f"{self.folder}/{name}")
+
+    def _stored_schema(self, entity: Entity) -> str:
+        name = entity.raw_table
+        return Table(self.spark, self.path(name)).schema.toDDL() if self._is_in_warehouse(name) else entity.raw_schema
+
+    def _declared(self, stored: DataFrame, entity: Entity) -> DataFrame:
+        """A table that was loaded as received holds text. What does not fit a declared column is null."""
+        if not self._is_in_warehouse(entity.raw_table):
+            return stored
+        types, lineage = dict(stored.dtypes), entity.feed.lineage_column
+        values = [f"{convert(f.name, types[f.name], f.raw_type)} AS {f.name}" for f in entity.fields]
+        return stored.selectExpr(*values, entity.load_column, lineage)
+
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
     """The list of exchange rates, marked for broadcast if its files are small enough."""

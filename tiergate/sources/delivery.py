@@ -22,6 +22,7 @@ LINES_PER_PART = 250_000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_MARKER_FILES = ("_SUCCESS", "_metadata", "_spark_metadata", ".DS_Store")
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -79,6 +80,11 @@ class Delivery:
             .agg(F.sum("row_count").alias("row_count"))
         )
 
+    def hidden_files(self, folder: str) -> list[str]:
+        """The names in a folder that Spark would skip for their leading `_` or `.`, marker files aside."""
+        names = [path.rpartition("/")[2] for path in self._files.matches(f"{self.folder_path(folder)}/[_.]*")]
+        return [name for name in names if name not in _MARKER_FILES and not name.endswith(".crc")]
+
     def listing(self, rows: DataFrame) -> DataFrame:
         """The `source_file` behind each part that `rows` scans, which shows files without rows too."""
         parts = literal_frame(self.spark, [(path,) for path in rows.inputFiles()], "path string")

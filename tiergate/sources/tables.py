@@ -1,113 +1,129 @@
-"""Parquet tables that a stopped job cannot leave half written.
+"""Tables as plain partitioned Parquet folders, which any Spark job can read.
 
-Spark writes new rows to a fresh folder. Only then does a small numbered pointer file name the
-folders that make up the table, so readers see it as it was before a write or after, never a mix.
-Several jobs may write to one table where a rename refuses to replace a file, as on HDFS; elsewhere
-they have to take turns. Nothing is ever overwritten or removed.
+Each load, run or range of keys is one partition, `<table>/_part=<name>`. Spark writes rows to a
+hidden folder first, which is then renamed into place, so a failed write leaves the table as it was.
+Partitions that leave the table are moved to `_retired`; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+import re
+from collections.abc import Collection, Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiergate.errors import SchemaMismatch, TableNotFound, WriteConflict
 from tiergate.sources.filesystem import FileSystem
-from tiergate.sources.literals import as_struct, empty_frame
+from tiergate.sources.literals import empty_frame
 from tiergate.sources.scratch import unique_name
 
-ROWS_FOLDER = "rows"
-POINTER_FOLDER = "_current"
+PARTITION = "_part"
+STAGING_FOLDER, RETIRED_FOLDER = "_staging", "_retired"
 
+# Sorts before the time of any load.
+UNDATED = "0"
 
-@dataclass(frozen=True)
-class WriteId:
-    """Names a write, so that repeating it has no effect: a run id, or a stream and its batch."""
+_DONE_FOLDER = "_done"
+_UNFINISHED_SWITCH = "_switching.json"
 
-    writer: str
-    sequence: int = 0
 
+def time_label(moment: datetime | None) -> str:
+    """How a partition's name begins if none of its rows was loaded before `moment`. Labels sort by time."""
+    return moment.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S") if moment else UNDATED
 
-@dataclass(frozen=True)
-class _Pointer:
-    """One state of a table. `applied` holds the last sequence number of each writer."""
 
-    number: int = -1
-    schema: StructType | None = None
-    paths: tuple[str, ...] = ()
-    applied: dict[str, int] = field(default_factory=dict)
-    replaced_by: str | None = None
-
-    def has(self, write_id: WriteId | None) -> bool:
-        return write_id is not None and self.applied.get(write_id.writer, -1) >= write_id.sequence
+def partition_name(write_id: str | None = None, since: str = UNDATED) -> str:
+    return f"{since}_{_as_name(write_id or unique_name('write'))}"
 
 
 class Table:
-    """A table stored below `location`."""
+    """A table stored at `location`.
+
+    A `write_id`, such as a run id, names a write, so that repeating it has no effect. Several jobs may
+    append at once; those that rewrite a table have to take turns. A frame that was read before a
+    rewrite cannot be used after it.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.files = FileSystem(spark, location)
         self.location = self.files.qualified(location)
-        self._last_seen: _Pointer | None = None
+        self._schemas: dict[str, StructType] = {}
 
     @property
-    def schema(self) -> StructType:
-        return self._existing().schema
+    def partitions(self) -> list[str]:
+        """The names of the partitions, sorted."""
+        names = self.files.names(self.location) if self.files.exists(self.location) else []
+        if _UNFINISHED_SWITCH in names:
+            self._finish_switch()
+            names = self.files.names(self.location)
+        return _partitions_among(names)
 
     @property
-    def paths(self) -> tuple[str, ...]:
-        """The folders and files that hold the rows, oldest first."""
-        return self._pointer().paths
+    def schema(self) -> StructType:
+        partitions = self.partitions
+        if not partitions:
+            raise TableNotFound(f"there is no table at {self.location}")
+        known = next((name for name in partitions if name in self._schemas), partitions[0])
+        if known not in self._schemas:
+            self._schemas = {known: self.spark.read.parquet(self.folder_of(known)).schema}
+        return self._schemas[known]
+
+    def folder_of(self, partition: str) -> str:
+        return f"{self.location}/{PARTITION}={partition}"
 
     def exists(self) -> bool:
-        return self._pointer().schema is not None
+        return bool(self.partitions)
+
+    def has(self, write_id: str | None) -> bool:
+        """Whether the write with this id has reached the table, even if its rows have left it since."""
+        return write_id is not None and (self._holds(write_id) or self.files.exists(self._receipt(_as_name(write_id))))
 
-    def has(self, write_id: WriteId | None) -> bool:
-        """Whether the write with this id has already reached the table."""
-        return write_id is not None and self._pointer().has(write_id)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of these partitions, of which no others are even listed."""
+        if partitions is None:
+            return self.read_partitioned().drop(PARTITION)
+        folders = [self.folder_of(name) for name in sorted(set(partitions).intersection(self.partitions))]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema.toDDL()).parquet(*folders)
 
-    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the rows under `paths`. Later writes do not affect it."""
-        pointer = self._existing()
-        paths = pointer.paths if paths is None else paths
-        if not paths:
-            return empty_frame(self.spark, pointer.schema)
-        return self.spark.read.schema(pointer.schema.toDDL()).parquet(*paths)
+    def read_partitioned(self) -> DataFrame:
+        """All rows, with the name of their partition."""
+        return self.spark.read.schema(f"{self.schema.toDDL()}, {PARTITION} string").parquet(self.location)
 
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._advance(_Pointer(), as_struct(schema), [], None)
+            self.append(empty_frame(self.spark, schema))
+
+    def append(self, rows: DataFrame, write_id: str | None = None, loaded_at: datetime | None = None) -> None:
+        """Add rows as a partition, creating the table if need be. Other columns or types are refused."""
+        if not self.has(write_id):
+            self.require_schema(rows.schema)
+            self.switch(rows.schema, {partition_name(write_id, time_label(loaded_at)): self.stage(rows)})
 
-    def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, write_id: str | None = None, loaded_at: datetime | None = None) -> DataFrame:
         """Overwrite the table, schema included, and return the stored rows.
 
         A repeated write raises if the table holds someone else's rows by now, which a resumed run
         would otherwise take for its own.
         """
         if not self.has(write_id):
-            self.point_to(rows.schema, [self.stage(rows)], write_id)
-        elif self._pointer().replaced_by != write_id.writer:
-            raise WriteConflict(f"{self.location} has been replaced since {write_id.writer} wrote it")
+            staged = {partition_name(write_id, time_label(loaded_at)): self.stage(rows)}
+            self.switch(rows.schema, staged, self.partitions)
+        elif not self._holds(write_id):
+            raise WriteConflict(f"{self.location} has been replaced since {write_id} wrote it")
         return self.read()
 
-    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
-        """Add rows, creating the table if need be. Other columns or types are refused."""
-        if not self.has(write_id):
-            self.require_schema(rows.schema)
-            self.swap(rows.schema, [], [self.stage(rows)], write_id)
-
     def require_schema(self, schema: StructType) -> None:
         """Raise unless rows of this schema can be added to the table."""
-        stored = self._pointer().schema
-        if stored is None:
+        if not self.exists():
             return
-        expected, found = _types_by_name(stored), _types_by_name(schema)
+        expected, found = _types_by_name(self.schema), _types_by_name(schema)
         problems = [
             f"{name} is {found.get(name, 'absent')} but should be {expected.get(name, 'absent')}"
             for name in expected | found
@@ -117,74 +133,75 @@ class Table:
             raise SchemaMismatch(f"{self.location}: {'; '.join(problems)}")
 
     def stage(self, rows: DataFrame) -> str:
-        """Write rows to a fresh folder that readers do not see yet."""
-        path = f"{self.location}/{unique_name(ROWS_FOLDER)}"
-        rows.write.parquet(path)
-        return path
+        """Write rows to a fresh folder that readers do not see."""
+        folder = self._staging_folder()
+        rows.write.parquet(folder)
+        return folder
 
-    def stage_apart(self, rows: DataFrame, label: Column) -> dict[str, str]:
+    def stage_apart(self, rows: DataFrame, partition: Column) -> dict[str, str]:
         """Stage rows in one pass, in a folder for each value of a number or plain word."""
-        path = f"{self.location}/{unique_name(ROWS_FOLDER)}"
-        rows.withColumn("label", label).write.partitionBy("label").parquet(path)
-        folders = [name for name in self.files.names(path) if name.startswith("label=")]
-        return {name.removeprefix("label="): f"{path}/{name}" for name in folders}
-
-    def point_to(self, schema: StructType, paths: Sequence[str], write_id: WriteId | None = None) -> None:
-        """Switch readers to exactly these finished folders."""
-        pointer = replace(self._pointer(), replaced_by=write_id.writer if write_id else None)
-        if not self._advance(pointer, schema, paths, write_id):
-            raise WriteConflict(f"{self.location} was written by another job")
-
-    def swap(
-        self, schema: StructType, old: Sequence[str], new: Sequence[str], write_id: WriteId | None = None
+        folder = self._staging_folder()
+        rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
+        return {name: f"{folder}/{PARTITION}={name}" for name in _partitions_among(self.files.names(folder))}
+
+    def switch(
+        self, schema: StructType, staged: Mapping[str, str], leaving: Collection[str] = (), write_id: str | None = None
     ) -> None:
-        """Switch readers from the `old` paths to the `new` ones, keeping whatever others have added."""
-        leaving = set(old)
-        while not (pointer := self._pointer()).has(write_id):
-            if not leaving.issubset(pointer.paths):
-                raise WriteConflict(f"{self.location} was rewritten by another job")
-            self.require_schema(schema)
-            staying = [path for path in pointer.paths if path not in leaving]
-            if self._advance(pointer, pointer.schema or schema, [*staying, *new], write_id):
-                return
-
-    def _existing(self) -> _Pointer:
-        pointer = self._pointer()
-        if pointer.schema is None:
-            raise TableNotFound(f"there is no table at {self.location}")
-        return pointer
-
-    def _pointer(self) -> _Pointer:
-        """The latest pointer. Their folder is listed again only after another job has written."""
-        pointer = self._last_seen
-        if pointer is None or self.files.exists(self._pointer_path(pointer.number + 1)):
-            pointer = self._last_seen = self._read_latest_pointer()
-        return pointer
-
-    def _read_latest_pointer(self) -> _Pointer:
-        latest = self.files.last_match(f"{self.location}/{POINTER_FOLDER}/*.json")
-        if latest is None:
-            return _Pointer()
-        stored = json.loads(self.files.read_text(latest))
-        schema = StructType.fromJson(stored["schema"])
-        return _Pointer(**stored | {"schema": schema, "paths": tuple(stored["paths"])})
-
-    def _advance(
-        self, pointer: _Pointer, schema: StructType, paths: Sequence[str], write_id: WriteId | None
-    ) -> bool:
-        """Write the successor of `pointer`; false if another job has done so first."""
-        applied = pointer.applied | ({write_id.writer: write_id.sequence} if write_id else {})
-        successor = _Pointer(pointer.number + 1, schema, tuple(paths), applied, pointer.replaced_by)
-        text = json.dumps(vars(successor) | {"schema": schema.jsonValue()})
-        try:
-            self.files.create_text(self._pointer_path(successor.number), text)
-        except FileExistsError:
-            return False
-        self._last_seen = successor
-        return True
-
-    def _pointer_path(self, number: int) -> str:
-        return f"{self.location}/{POINTER_FOLDER}/{number:012d}.json"
+        """Retire the `leaving` partitions, and make the staged folders partitions under the given names.
+
+        Where that takes several renames, they are noted first. Should the job stop in between, whoever
+        opens the table next finishes them. A table that loses its last partition gets an empty one.
+        """
+        present = set(self.partitions)
+        if not present.issuperset(leaving) or present.intersection(staged).difference(leaving):
+            raise WriteConflict(f"{self.location} was rewritten by another job")
+        if not staged and present.issubset(leaving):
+            staged = {partition_name(): self.stage(empty_frame(self.spark, schema))}
+        self._schemas |= dict.fromkeys(staged, schema)
+        if len(staged) == 1 and not leaving and not write_id:
+            ((name, folder),) = staged.items()
+            self.files.move(folder, self.folder_of(name))
+        elif staged or leaving or write_id:
+            done = [*map(_write_of, leaving), _as_name(write_id or "")]
+            retired = f"{self.location}/{RETIRED_FOLDER}/{unique_name('rows')}"
+            note = {"staged": dict(staged), "leaving": list(leaving), "retired": retired, "done": done}
+            self.files.create_text(f"{self.location}/{_UNFINISHED_SWITCH}", json.dumps(note))
+            self._finish_switch()
+
+    def _finish_switch(self) -> None:
+        note = json.loads(self.files.read_text(f"{self.location}/{_UNFINISHED_SWITCH}"))
+        self.files.make_folder(note["retired"])
+        for name in note["leaving"]:
+            if not self.files.exists(aside := f"{note['retired']}/{PARTITION}={name}"):
+                self.files.move(self.folder_of(name), aside)
+        for name, folder in note["staged"].items():
+            if self.files.exists(folder):
+                self.files.move(folder, self.folder_of(name))
+        for write in filter(None, note["done"]):
+            self.files.make_folder(self._receipt(write))
+        self.files.move(f"{self.location}/{_UNFINISHED_SWITCH}", f"{note['retired']}/{_UNFINISHED_SWITCH}")
+
+    def _holds(self, write_id: str) -> bool:
+        return _as_name(write_id) in map(_write_of, self.partitions)
+
+    def _receipt(self, write: str) -> str:
+        """An empty folder that stands for a write which has no partition of its own, or no longer."""
+        return f"{self.location}/{_DONE_FOLDER}/{write}"
+
+    def _staging_folder(self) -> str:
+        return f"{self.location}/{STAGING_FOLDER}/{unique_name('rows')}"
+
+
+def _as_name(write_id: str) -> str:
+    return re.sub(r"[^\w-]", lambda odd: f"~{ord(odd[0]):x}~", write_id, flags=re.ASCII)
+
+
+def _write_of(partition: str) -> str:
+    return partition.partition("_")[2]
+
+
+def _partitions_among(names: list[str]) -> list[str]:
+    return [name.removeprefix(f"{PARTITION}=") for name in names if name.startswith(f"{PARTITION}=")]
 
 
 def _types_by_name(schema: StructType) -> dict[str, str]:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiergate.functions.sql_text import quoted
 from tiergate.session import concurrently
 from tiergate.sources.filesystem import FileSystem
-from tiergate.sources.literals import empty_query
 from tiergate.sources.scratch import scratch_folder
 from tiergate.sources.tables import Table
 
+RELEASES_FOLDER = "_releases"
+
 
 class Warehouse:
     """Tables stored side by side below `root`. Indexing it by name reads one.
@@ -63,28 +64,31 @@ class Warehouse:
         concurrently(self.spark, lambda name: self.expose_as(name, name), names)
 
     def expose_as(self, view: str, name: str, columns: Sequence[str] | None = None) -> None:
-        """Create or refresh a view of a table as it is now: all its columns, or these expressions."""
+        """Create or refresh a view of all columns of a table, or of these expressions.
+
+        The view follows the table's later writes. That of a published table shows its latest release.
+        """
         table = self.table(name)
         if self.schema and table.exists():
             selected = ", ".join(columns or map(quoted, table.schema.names))
-            query = f"SELECT {selected} FROM {_relation(table)}"
+            folder = self.files.last_match(f"{table.location}/{RELEASES_FOLDER}/*") or table.location
+            query = f"SELECT {selected} FROM parquet.{quoted(folder)}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(view)} AS {query}")
 
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Replace a table, and switch its view in one step to a copy that is never moved.
+
+        Readers of the view see the old rows or the new ones, also in a query that is running meanwhile.
+        """
+        table = self.table(name)
+        copy = table.stage(table.replace(rows))
+        releases = f"{table.location}/{RELEASES_FOLDER}"
+        self.files.make_folder(releases)
+        self.files.move(copy, f"{releases}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        self.create_schema()
+        self.expose_as(name, name)
+
     def _qualified(self, *names: str) -> str:
         if not self.schema:
             raise ValueError(f"the warehouse at {self.root} was given no catalog schema")
         return ".".join(map(quoted, [*self.schema.split("."), *names]))
-
-
-def _relation(table: Table) -> str:
-    """SQL that reads a table's present files."""
-    paths = table.paths
-    return f"parquet.{quoted(_glob(paths))}" if paths else f"({empty_query(table.schema)})"
-
-
-def _glob(paths: Sequence[str]) -> str:
-    """One Hadoop glob pattern that matches exactly these paths."""
-    if len(paths) == 1:
-        return paths[0]
-    parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"

@@ -4,30 +4,21 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiergate.history.maintenance import compact
-from tiergate.operators.narrowing import is_worth_narrowing, split_by_keys
-from tiergate.operators.reshape import union_all
-from tiergate.sources.tables import Table, WriteId
-
-BATCHES_PER_COMPACTION = 100
+from tiergate.sources.tables import Table
 
 
 class StreamJob(ABC):
     """A stream that keeps `table` up to date, and its checkpoint in that table's folder.
 
-    After a crash Spark offers the last batch again. Every write carries the stream's id and the
-    batch number, so a table that already has the batch ignores it. A table that is `append_only`
-    gains files with every batch, and is compacted now and then.
+    Its memory is in partitioned tables, and a batch reads and rewrites only the partitions that it
+    has rows for. After a crash Spark offers the last batch again. A write that would count it twice
+    carries the stream's id and the batch number, so a table that already has the batch ignores it.
     """
 
-    append_only = False
-
     def __init__(self, table: Table):
         self.table = table
         self.checkpoint = f"{table.location}/_checkpoint"
@@ -37,8 +28,8 @@ class StreamJob(ABC):
         """The streaming part of the job, which yields the rows of the batches."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        """Write one batch. If the job has several tables, `table` comes last."""
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        """Write one batch, in such a way that repeating it from any point gives the same tables."""
 
     def read(self) -> DataFrame:
         """The result so far."""
@@ -51,31 +42,10 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._apply_once)
+            .foreachBatch(self._apply_numbered)
             .start()
         )
 
-    def _apply_once(self, batch: DataFrame, batch_number: int) -> None:
+    def _apply_numbered(self, batch: DataFrame, batch_number: int) -> None:
         stream_id = json.loads(self.table.files.read_text(f"{self.checkpoint}/metadata"))["id"]
-        write_id = WriteId(stream_id, batch_number)
-        if not self.table.has(write_id):
-            self.apply(batch, write_id)
-        if self.append_only and (batch_number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(self.table)
-
-
-def rows_concerning(batch: DataFrame, tables: Sequence[Table], key: str) -> DataFrame:
-    """All stored rows of the batch's keys, and possibly those of other keys."""
-    stored = union_all(table.read() for table in tables)
-    return split_by_keys(stored, batch, key).narrowed if any(map(is_worth_narrowing, tables)) else stored
-
-
-def unseen_rows(batch: DataFrame, table: Table, narrowed_by: str) -> DataFrame:
-    """The different rows of a batch that are not stored yet; null equals null.
-
-    The stored table is the only memory, so a copy is recognised however long after it comes. An
-    aggregation rather than an anti-join merges the copies of a row before the shuffle.
-    """
-    known = rows_concerning(batch, [table], narrowed_by).withColumn("_stored", F.lit(True))
-    both = union_all([batch, known]).groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
-    return both.where(F.col("_stored") == 0).drop("_stored")
+        self.apply(batch, f"{stream_id}-batch-{batch_number}")

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
-from tiergate.ingest.bronze import as_received
+from tiergate.ingest.bronze import as_received, layout_of
 from tiergate.models.cleaned import MergedCleanTable
+from tiergate.operators.upsert import IDS_PER_RANGE, KeyedTable, id_ranges
 from tiergate.session import concurrently
 from tiergate.sources.delivery import Delivery
-from tiergate.sources.tables import WriteId
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, unseen_rows
+from tiergate.streaming.job import StreamJob
 
 
 class BronzeIngest(StreamJob):
@@ -23,19 +24,17 @@ class BronzeIngest(StreamJob):
     The same content under a new file name is a new file. The uniqueness check catches that.
     """
 
-    append_only = True
-
     def __init__(self, warehouse: Warehouse, entity: Entity):
         super().__init__(warehouse.table(entity.raw_table))
         self.entity = entity
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        rows = as_received(lines, self.entity, F.current_timestamp())
-        self.table.create(rows.schema)
-        return rows
+        self.table.create(as_received(lines, self.entity, F.current_timestamp()).schema)
+        return lines
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.table.append(batch, write_id)
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        stamp = datetime.now(timezone.utc)
+        self.table.append(layout_of(self.table, as_received)(batch, self.entity, F.lit(stamp)), write_id, stamp)
 
 
 def ingest_new_files(delivery: Delivery, entities: Sequence[Entity], warehouse: Warehouse) -> None:
@@ -48,21 +47,26 @@ def ingest_new_files(delivery: Delivery, entities: Sequence[Entity], warehouse:
 
 
 class ReplayFilter(StreamJob):
-    """Stores each combination of raw business values once: replays drop out, corrections pass."""
+    """Stores each combination of raw business values once: replays drop out, corrections pass.
 
-    append_only = True
+    The stored table is the only memory, so a copy is recognised however long after it comes.
+    """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
+    def __init__(self, warehouse: Warehouse, entity: Entity, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(warehouse.table(f"distinct_{entity.name}"))
         self.entity = entity
+        schema = ", ".join(f"{field.name} {field.raw_type}" for field in entity.fields)
+        self.seen = KeyedTable(self.table, schema, id_ranges(entity.key, ids_per_range))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        rows = raw.select(*self.entity.columns)
-        self.table.create(rows.schema)
-        return rows
+        return raw.select(*self.entity.columns)
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.table.append(unseen_rows(batch, self.table, self.entity.key), write_id)
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        ranges = self.seen.partitions_of(batch)
+        self.seen.add(self.seen.unseen(batch, ranges), ranges)
+
+    def read(self) -> DataFrame:
+        return self.seen.read()
 
 
 class SilverUpsert(StreamJob):
@@ -71,15 +75,15 @@ class SilverUpsert(StreamJob):
     The table's name starts with `live_`, so that a full rebuild never writes over it.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
+    def __init__(self, warehouse: Warehouse, entity: Entity, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(warehouse.table(f"live_{entity.clean_table}"))
-        self.silver = MergedCleanTable(self.table, entity)
+        self.silver = MergedCleanTable(self.table, entity, ids_per_range)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.silver.merge_loads(batch, write_id)
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        self.silver.merge_loads(batch)
 
     def read(self) -> DataFrame:
         return self.silver.read()

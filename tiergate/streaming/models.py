@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,11 @@ from tiergate.entities import TRANSACTIONS
 from tiergate.functions.dates import utc_day
 from tiergate.functions.money import MONEY, RATE, USD_TOTAL, or_zero
 from tiergate.operators.current import before_and_after, greatest_per_key, typed_column, typed_versions
-from tiergate.operators.sessions import event_spans, merge_spans
-from tiergate.operators.upsert import UpsertTable
-from tiergate.sources.tables import WriteId
+from tiergate.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans
+from tiergate.operators.upsert import IDS_PER_RANGE, KeyedTable, id_ranges, periods
+from tiergate.sources.scratch import materialize
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, rows_concerning, unseen_rows
+from tiergate.streaming.job import StreamJob
 
 
 class LiveDailyRevenue(StreamJob):
@@ -23,34 +26,34 @@ class LiveDailyRevenue(StreamJob):
     takes back what the versions it replaces had added, adds the new ones, and touches no other day.
     """
 
-    def __init__(self, warehouse: Warehouse, rates: DataFrame):
+    def __init__(self, warehouse: Warehouse, rates: DataFrame, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(warehouse.table("counted_transactions"))
         self.rates = rates
-        self.counted = UpsertTable(
+        self.counted = KeyedTable(
             self.table,
             "transaction_id bigint, _ingested_at timestamp, user_id bigint, transacted_at timestamp, "
             f"amount {MONEY}, currency string, rate_to_usd {RATE}",
+            id_ranges(TRANSACTIONS.key, ids_per_range),
             lambda versions: greatest_per_key(versions, TRANSACTIONS.key),
         )
-        self.totals = UpsertTable(
+        self.totals = KeyedTable(
             warehouse.table("live_daily_revenue"),
             f"revenue_date date, currency string, transactions bigint, revenue_usd {USD_TOTAL}",
-            _sum_per_day,
-            rewrite_always=True,
+            merge=_sum_per_day,
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return typed_versions(raw, TRANSACTIONS)
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        ranges = self.counted.partitions_of(batch)
         arrived = batch.join(self.rates, "currency", "left").select(*batch.columns, "rate_to_usd")
-        known = rows_concerning(batch, [self.table], TRANSACTIONS.key)
-        versions = known.withColumn("known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-        states = before_and_after(versions, TRANSACTIONS.key, "known")
+        known = self.counted.read(ranges).withColumn("known", F.lit(True))
+        states = before_and_after(known.unionByName(arrived, allowMissingColumns=True), TRANSACTIONS.key, "known")
         changed = states.where(~F.col("old").eqNullSafe(F.col("new")))
         entries = changed.select(F.inline(F.array(_entry("old", -1), _entry("new", 1))))
         self.totals.upsert(entries.where("listed").drop("listed"), write_id)
-        self.counted.upsert(arrived, write_id)
+        self.counted.upsert(arrived, write_id, ranges)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -60,27 +63,37 @@ class LiveUserSessions(StreamJob):
     """30-minute user sessions. A late event extends a stored session, or joins two into one.
 
     The job remembers the events it has counted, so that replays and corrected amounts add none.
+    Sessions are stored by the `period` they end in, and those that ended before a batch's earliest
+    event could reach them are not read.
     """
 
-    append_only = True
-
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, period: timedelta = timedelta(days=1), ids_per_range: int = IDS_PER_RANGE):
         super().__init__(warehouse.table("session_events"))
-        self.table.create("transaction_id bigint, user_id bigint, transacted_at timestamp")
-        self.sessions = UpsertTable(
+        self.periods_per_gap = math.ceil(SESSION_GAP_SECONDS / period.total_seconds())
+        self.events = KeyedTable(
+            self.table,
+            "transaction_id bigint, user_id bigint, transacted_at timestamp",
+            id_ranges(TRANSACTIONS.key, ids_per_range),
+        )
+        self.sessions = KeyedTable(
             warehouse.table("live_user_sessions"),
             "user_id bigint, session_start timestamp, session_end timestamp, events bigint",
+            periods("session_end", period),
             lambda spans: merge_spans(spans, "user_id").drop("session_id"),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return raw.select(*[typed_column(raw, TRANSACTIONS, name) for name in self.table.schema.names])
+        return raw.select(*[typed_column(raw, TRANSACTIONS, name) for name in self.events.empty.columns])
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
+    def apply(self, batch: DataFrame, write_id: str) -> None:
         events = batch.dropna(subset=["user_id", "transacted_at"])
-        new = self.table.stage(unseen_rows(events, self.table, TRANSACTIONS.key))
-        self.sessions.upsert(event_spans(self.table.read([new]), "user_id", "transacted_at"), write_id)
-        self.table.swap(events.schema, [], [new], write_id)
+        ranges = self.events.partitions_of(events)
+        new = materialize(self.events.unseen(events, ranges), "events")
+        spans = event_spans(new, "user_id", "transacted_at")
+        if own := self.sessions.partitions_of(spans):
+            later = self.sessions.partitions_from(min(map(int, own)) - self.periods_per_gap)
+            self.sessions.upsert(spans, write_id, own | later)
+            self.events.add(new, ranges)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

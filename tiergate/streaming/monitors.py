@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.operators.current import greatest_per_key
+from tiergate.operators.narrowing import narrow_to_keys
 from tiergate.operators.reshape import union_all
 from tiergate.operators.skew import find_hot_keys, lookup
-from tiergate.operators.upsert import UpsertTable
+from tiergate.operators.upsert import IDS_PER_RANGE, KeyedTable, id_ranges, periods
 from tiergate.quality.checks import exceeds_percentage
-from tiergate.sources.tables import WriteId
+from tiergate.sources.scratch import materialize
 from tiergate.sources.warehouse import Warehouse
-from tiergate.streaming.job import StreamJob, rows_concerning
+from tiergate.streaming.job import StreamJob
 
 PAYMENT_EVENT = ["payment_id", "order_id", "loaded_at"]
 
@@ -23,21 +24,19 @@ PAYMENT_EVENT = ["payment_id", "order_id", "loaded_at"]
 class OrphanPaymentWatch(StreamJob):
     """An alert for every payment whose order was not loaded before it, or within `patience` after.
 
-    The streams may run out of step, so an alert is stored at once and withdrawn if an order that
-    explains it turns up. The job remembers when each order was first loaded.
+    The streams may run out of step, so an alert is stored at once and taken out again if an order
+    that explains it turns up. The job remembers when each order was first loaded.
     """
 
-    def __init__(self, warehouse: Warehouse, patience: timedelta = timedelta(hours=24)):
+    def __init__(
+        self, warehouse: Warehouse, patience: timedelta = timedelta(hours=24), ids_per_range: int = IDS_PER_RANGE
+    ):
         super().__init__(warehouse.table("orphan_payment_alerts"))
         self.patience = patience
-        self.alerts = UpsertTable(
-            self.table,
-            "payment_id bigint, order_id bigint, loaded_at timestamp, open boolean",
-            _alert_states,
-            live="open",
-        )
-        self.arrivals = UpsertTable(
-            warehouse.table("order_arrivals"), "order_id bigint, arrived_at timestamp", _first_arrivals
+        by_order = id_ranges("order_id", ids_per_range)
+        self.alerts = KeyedTable(self.table, "payment_id bigint, order_id bigint, loaded_at timestamp", by_order)
+        self.arrivals = KeyedTable(
+            warehouse.table("order_arrivals"), "order_id bigint, arrived_at timestamp", by_order, _first_arrivals
         )
 
     def prepare(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,61 +46,68 @@ class OrphanPaymentWatch(StreamJob):
         ]
         return union_all(both).where(F.col("order_id").isNotNull())
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
-        self.arrivals.upsert(batch.select("order_id", "arrived_at").dropna(), write_id)
-        stored = rows_concerning(batch, [self.arrivals.table, self.table], "order_id")
-        arrivals = _first_arrivals(stored.where(F.isnotnull("arrived_at")))
-        entries = union_all([batch, stored]).where(F.isnotnull("loaded_at"))
-        hot = find_hot_keys(entries, "order_id")["order_id"]
-        events = lookup(_alert_states(entries), arrivals, "order_id", hot)
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        ranges = self.arrivals.partitions_of(batch)
+        self.arrivals.upsert(batch.select("order_id", "arrived_at").dropna(), write_id, ranges)
+        events = union_all([batch.where(F.isnotnull("loaded_at")), self.alerts.read(ranges)]).select(*PAYMENT_EVENT)
+        hot = find_hot_keys(events, "order_id")["order_id"]
+        matched = lookup(events.distinct(), self.arrivals.read(ranges), "order_id", hot)
         unexplained = F.coalesce(F.col("arrived_at") > F.col("loaded_at") + self.patience, F.lit(True))
-        # Only alerts to raise and alerts to withdraw are written.
-        changes = events.where(unexplained != F.coalesce("open", F.lit(False)))
-        self.alerts.upsert(changes.select(*PAYMENT_EVENT, unexplained.alias("open")), write_id)
+        self.alerts.rewrite(ranges, matched.where(unexplained).select(*PAYMENT_EVENT), write_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().select(*PAYMENT_EVENT)
+        return self.alerts.read()
 
 
 class OrderQualityMonitor(StreamJob):
     """One audit row per load of orders: null ids, repeated ids and the rate of unknown collectors.
 
-    A load may span batches, so the job keeps a tally per load and id, and a batch recomputes the
-    audit rows of the loads it has rows of.
+    A load may span batches, so the job keeps a tally per load and id, stored by `period`. A batch
+    recomputes the audit rows of the periods it has rows of. The collectors are read once, at the start.
     """
 
-    def __init__(self, warehouse: Warehouse, collectors: DataFrame, max_orphan_pct: Decimal = Decimal("1.5")):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        collectors: DataFrame,
+        max_orphan_pct: Decimal = Decimal("1.5"),
+        period: timedelta = timedelta(days=1),
+    ):
         super().__init__(warehouse.table("order_load_audit"))
-        self.known = collectors.select("collector_id").distinct()
+        self.known = materialize(collectors.select("collector_id").distinct(), "collectors")
         self.max_orphan_pct = max_orphan_pct
-        self.tallies = UpsertTable(
+        self.tallies = KeyedTable(
             warehouse.table("order_load_tallies"),
             "loaded_at timestamp, order_id bigint, rows bigint, orphans bigint",
+            periods("loaded_at", period),
             _sum_tallies,
         )
         # A load only grows, so its audit row with the most rows is the latest.
-        self.audit = UpsertTable(
+        self.audit = KeyedTable(
             self.table,
             "loaded_at timestamp, row_count bigint, null_ids bigint, duplicated_ids bigint, "
             "orphan_rows bigint, orphan_status string",
-            lambda rows: greatest_per_key(rows, "loaded_at"),
-            rewrite_always=True,
+            merge=lambda rows: greatest_per_key(rows, "loaded_at"),
         )
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return orders.select(F.col("_loaded_at").alias("loaded_at"), "order_id", "collector_id")
 
-    def apply(self, batch: DataFrame, write_id: WriteId) -> None:
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        touched = self.tallies.partitions_of(batch)
         rows = batch.select("loaded_at", "order_id", F.lit(1).cast("bigint").alias("rows"))
+        known = narrow_to_keys(self.known, batch.select("collector_id").distinct(), "collector_id")
         orphans = (
             batch.where(F.col("collector_id").isNotNull())
             .groupBy("loaded_at", "collector_id")
             .agg(F.count("*").alias("orphans"))
-            .join(self.known, "collector_id", "left_anti")
+            .join(known, "collector_id", "left_anti")
         )
-        self.tallies.upsert(union_all([rows, orphans.drop("collector_id")]), write_id)
-        touched = _sum_tallies(rows_concerning(batch, [self.tallies.table], "loaded_at"))
-        self.audit.upsert(self._audit_rows(touched), write_id)
+        self.tallies.upsert(union_all([rows, orphans.drop("collector_id")]), write_id, touched)
+        self.audit.upsert(self._audit_rows(self.tallies.read(touched)), write_id)
+
+    def read(self) -> DataFrame:
+        return self.audit.read()
 
     def _audit_rows(self, tallies: DataFrame) -> DataFrame:
         has_id, orphans = F.col("order_id").isNotNull(), F.col("orphan_rows")
@@ -116,11 +122,6 @@ class OrderQualityMonitor(StreamJob):
         return loads.fillna(0).withColumn("orphan_status", status)
 
 
-def _alert_states(entries: DataFrame) -> DataFrame:
-    """Per payment event, whether its alert is still `open`; null if it never had one."""
-    return entries.groupBy(*PAYMENT_EVENT).agg(F.bool_and("open").alias("open"))
-
-
 def _first_arrivals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.min("arrived_at").alias("arrived_at"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tiergate.streaming.loads import ReplayFilter, SilverUpsert, ingest_new_file
 from tiergate.streaming.models import LiveDailyRevenue, LiveUserSessions
 from tiergate.streaming.monitors import OrderQualityMonitor, OrphanPaymentWatch
 
+# Every batch of a backfill has rows of all days, so a partition per day would only make small files.
+BACKFILL_PERIOD = timedelta(days=30)
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze per file after a delivery arrived in two halves, and the job ran once more for nothing."""
@@ -49,7 +54,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-minute user sessions from a stream of transactions, merged where late events connect them."""
-    return backfill(LiveUserSessions(Warehouse.scratch(spark)), Dataset(spark, data_dir).raws([TRANSACTIONS]))
+    job = LiveUserSessions(Warehouse.scratch(spark), BACKFILL_PERIOD)
+    return backfill(job, Dataset(spark, data_dir).raws([TRANSACTIONS]))
 
 
 def stream_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +67,5 @@ def stream_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and the orphan rate of each load of orders, checked as it streams in."""
     data = Dataset(spark, data_dir)
-    return backfill(OrderQualityMonitor(Warehouse.scratch(spark), data.raw(COLLECTORS)), data.raws([ORDERS]))
+    job = OrderQualityMonitor(Warehouse.scratch(spark), data.raw(COLLECTORS), period=BACKFILL_PERIOD)
+    return backfill(job, data.raws([ORDERS]))
