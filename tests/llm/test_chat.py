@@ -43,7 +43,9 @@ def test_any_mix_of_control_strings_comes_back_exactly(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = prose(1, 70_000)
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, None, "assistant", long)]
+    rows = [
+        (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, None, "assistant", long)
+    ]
     result = formatted(spark, [*rows, (None, 0, "assistant", None)])
     assert [(row.conv_id, row.turns, row.loss) for row in result] == [
         (None, [("assistant", "")], [""]),

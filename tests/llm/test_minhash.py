@@ -42,7 +42,8 @@ def by_brute_force(text, sketch):
 
 def estimates(spark, sketch, pairs):
     frame = literal_frame(spark, pairs, "one string, other string")
-    return [row[0] for row in frame.select(sketch.similarity(sketch.fingerprint("one"), sketch.fingerprint("other"))).collect()]
+    similarity = sketch.similarity(sketch.fingerprint("one"), sketch.fingerprint("other"))
+    return [row[0] for row in frame.select(similarity).collect()]
 
 
 @pytest.mark.parametrize("sketch", [OnePermutationMinHash(), OnePermutationMinHash(8, 1), OnePermutationMinHash(64, 8)])
@@ -56,7 +57,8 @@ def test_fingerprints_follow_their_definition(spark, sketch):
 @pytest.mark.parametrize(("bits", "n_words"), [(1, 400), (4, 400), (4, 16), (8, 40)])
 def test_estimates_are_unbiased_for_long_and_short_texts(spark, bits, n_words):
     texts = [prose(n, n_words).split() for n in range(60)]
-    pairs = [(" ".join(one), " ".join(one[: n_words * 3 // 4] + other[: n_words // 4])) for one, other in zip(texts, texts[1:])]
+    cut = n_words * 3 // 4
+    pairs = [(" ".join(one), " ".join(one[:cut] + other[cut:])) for one, other in zip(texts, texts[1:])]
     exact = len(shingles(pairs[0][0]) & shingles(pairs[0][1])) / len(shingles(pairs[0][0]) | shingles(pairs[0][1]))
     found = estimates(spark, OnePermutationMinHash(bits=bits), pairs)
     assert statistics.mean(found) == pytest.approx(exact, abs=0.02)

@@ -45,7 +45,9 @@ def test_the_sample_meets_its_targets(spark, sample_dir):
 
 def test_small_sources_fill_up_and_pass_their_share_on(spark):
     sizes = {"B": 2, "a": 150, "b": 9, "c": 22, "é": 60, None: 4}
-    rows = [(n, prose(n, 5 + n % 30), name) for name, count in sizes.items() for n in range(count)] + [(1, None, "void")]
+    rows = [
+        (n, prose(n, 5 + n % 30), name) for name, count in sizes.items() for n in range(count)
+    ] + [(1, None, "void")]
     assert_meets_targets(plan_mix(documents(spark, rows)).collect(), rows)
 
 

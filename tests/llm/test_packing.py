@@ -46,7 +46,9 @@ def count_valid_sequences(placed, capacity):
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     file = os.path.join(os.path.dirname(tokenizer_file()), name)
     rows = [*odd_rows(), (20, "e ́ é ΟΔΟΣ it 's\x1cx\x85y a<|endoftext|>b"), (21, "a " * 99), (22, "a " * 100)]
-    assert_same_rows(rows_of(tokenize_documents(documents(spark, rows), file, 100)), pieces_by_brute_force(rows, file, 100))
+    assert_same_rows(
+        rows_of(tokenize_documents(documents(spark, rows), file, 100)), pieces_by_brute_force(rows, file, 100)
+    )
 
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):

@@ -11,7 +11,9 @@ from tiergate.llm.rows import checkpoint
 
 
 def with_all_columns(docs):
-    return docs.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.length("text").cast("long").alias("n_chars"))
+    return docs.select(
+        "doc_id", "text", F.lit("en").alias("lang"), "source", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def stage_results(spark, docs):
@@ -27,7 +29,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     long = prose(99, 3000)
     rows = [(100 + n, f"{prose(100 + n, 60)}\nPage {n} of the archive", "ab"[n % 2]) for n in range(40)]
     rows += [(200, long, "a"), (201, f"{long} more", "a"), (202, "spam " * 50, "a"), *odd_rows()]
-    cluttered = with_all_columns(documents(spark, rows)).withColumns({name: F.lit(1) for name in ("key", "n_lines", "kept")})
+    cluttered = with_all_columns(documents(spark, rows)).withColumns(
+        {name: F.lit(1) for name in ("key", "n_lines", "kept")}
+    )
     good, cleaned, distinct, mixed, packed = stage_results(spark, cluttered).values()
 
     def ids(result):

@@ -67,5 +67,7 @@ def test_the_prior_recovers_how_much_hosts_differ(spark):
     chance = random.Random(2)
     rates = [chance.betavariate(2, 8) for _ in range(600)]
     rows = [(str(n), ["rule"] * (chance.random() < rate)) for n, rate in enumerate(rates) for _ in range(5 + n % 40)]
-    hosts = judge_hosts(literal_frame(spark, [*rows, ("new", ["rule"])], "host string, failed_rules array<string>"), 0.5)
+    hosts = judge_hosts(
+        literal_frame(spark, [*rows, ("new", ["rule"])], "host string, failed_rules array<string>"), 0.5
+    )
     assert hosts.where("host = 'new'").first().host_failure_rate == pytest.approx((1 + 2) / (1 + 10), abs=0.02)

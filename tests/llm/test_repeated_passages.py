@@ -38,7 +38,9 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, database=None, max_examples=150)
-@given(st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xff\0b", b"abcabd"]), st.integers(1, 70)), max_size=6))
+@given(
+    st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xff\0b", b"abcabd"]), st.integers(1, 70)), max_size=6)
+)
 def test_suffixes_with_long_ties_are_sorted(runs):
     text = b"".join(part * times for part, times in runs)
     buckets = SuffixSorter(text).sorted_buckets(np.arange(len(text)), bucket_size=32)

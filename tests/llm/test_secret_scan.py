@@ -36,7 +36,9 @@ def key(seed, n_bytes=24):
 
 def test_fragments_of_secrets_match_the_plain_patterns(spark):
     chance = random.Random(3)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", " : ", '"', "AKIA", "Z9" * 4, "0af3" * 3, "abc", "🙂", " ", "\n"]
+    parts = [
+        "token", "PassWd", "api_key", "ſecret", "=", " : ", '"', "AKIA", "Z9" * 4, "0af3" * 3, "abc", "🙂", " ", "\n"
+    ]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(600)] + [text for _, text, _ in odd_rows()]
     found = [[span for span in spans if span[0] in PATTERN_KINDS] for spans in scan(spark, texts)]
     assert found == [by_patterns(text) for text in texts]

@@ -96,7 +96,9 @@ def test_the_key_alone_decides_a_surrogate(spark, replaced):
 
 
 def test_a_crowded_format_still_gives_distinct_unreal_values(spark):
-    addresses = [f"{n:02}@1.com" for n in range(100)] + [f"{a}.{b}.{c}.1" for a in "123456" for b in "123456" for c in "123"]
+    addresses = [f"{n:02}@1.com" for n in range(100)] + [
+        f"{a}.{b}.{c}.1" for a in "123456" for b in "123456" for c in "123"
+    ]
     surrogates = replace_personal_data(documents(spark, [(1, " ".join(addresses))]), key="one").first().text.split()
     assert len(set(surrogates) - set(addresses)) == len(addresses)
 
@@ -120,4 +122,6 @@ def test_the_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir):
 
 @pytest.mark.parametrize("key", [b"short", b"long" * 40])
 def test_the_keyed_digest_is_hmac(spark, key):
-    assert spark.range(1).select(keyed_digest(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+    assert spark.range(1).select(
+        keyed_digest(key, F.lit("é"))
+    ).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()

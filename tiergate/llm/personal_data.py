@@ -46,7 +46,8 @@ _CAPITALISED = r"(?:[OD]['’])?\p{Lu}[\p{Ll}\p{M}][\p{L}\p{M}]*+"
 _NAME_WORD = rf"(?!{_TITLE}){_CAPITALISED}(?:-{_CAPITALISED})?"
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _GIVEN = rf"(?=\p{{Lu}})(?:{'|'.join(_ALL_GIVEN_NAMES)})[ -]"
-_PERSON = rf"{_START}(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN}\p{{Lu}}))((?:{_GIVEN}){{1,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}|{_NAME_WORD}(?: {_NAME_WORD})?)"
+_FULL_NAME = rf"(?:{_GIVEN}){{1,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}|{_NAME_WORD}(?: {_NAME_WORD})?"
+_PERSON = rf"{_START}(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN}\p{{Lu}}))({_FULL_NAME})"
 
 
 def mention_pattern(text: Column) -> Column:
@@ -76,4 +77,6 @@ def entity_of(mention: Column) -> Column:
         F.when(mention.rlike(f"^(?:{pattern})$"), entity(kind, values.get(kind, digits)))
         for kind, pattern in PATTERNS.items()
     ]
-    return F.coalesce(*structured, F.when(is_given, entity("given_name", F.lower(mention))), entity("name", F.lower(mention)))
+    return F.coalesce(
+        *structured, F.when(is_given, entity("given_name", F.lower(mention))), entity("name", F.lower(mention))
+    )

@@ -63,7 +63,9 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return find_secrets(read_documents(spark, sf_dir)).select(
         "doc_id",

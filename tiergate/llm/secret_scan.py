@@ -30,7 +30,9 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile("[0-9a-f]{24,}")
 
 # Parts of words that make the rest of their line a sensitive context.
-SENSITIVE_WORDS = ("auth", "bearer", "cookie", "credential", "key", "pass", "private", "pwd", "secret", "signature", "token")
+SENSITIVE_WORDS = (
+    "auth", "bearer", "cookie", "credential", "key", "pass", "private", "pwd", "secret", "signature", "token"
+)
 
 # Words that identifiers, settings and placeholders are commonly made of.
 IDENTIFIER_WORDS = tuple(

@@ -46,7 +46,8 @@ def draw_surrogate(entity: Column, key: bytes, attempt: Column) -> Column:
 
     def from_seed(seed: Column) -> Column:
         # The first digit tells a card's network or a number's trunk prefix.
-        digits = F.concat(F.left(value, F.lit(1)), _scrambled(F.concat(F.substr(value, F.lit(2)), F.repeat(F.lit("0"), extra)), seed))
+        later_digits = F.concat(F.substr(value, F.lit(2)), F.repeat(F.lit("0"), extra))
+        digits = F.concat(F.left(value, F.lit(1)), _scrambled(later_digits, seed))
         longer = F.concat(F.repeat(F.lit("ba"), extra), value)
         return (
             F.when(kind == "given_name", _other_given_name(key)[value])
@@ -65,10 +66,13 @@ def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     country = F.regexp_extract(mention, f"^{COUNTRY_CODE}", 0)
     separators = F.split(F.regexp_replace(mention, f"^{COUNTRY_CODE}", ""), r"\d")
     cased = F.zip_with(
-        _characters(surrogate), _characters(mention), lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        _characters(surrogate),
+        _characters(mention),
+        lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
+    number = F.concat(country, interleave(separators, _characters(surrogate)))
     return (
-        F.when(kind.isin("card", "national_id", "phone"), F.concat(country, interleave(separators, _characters(surrogate))))
+        F.when(kind.isin("card", "national_id", "phone"), number)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(F.array_join(cased, ""))
     )
@@ -134,4 +138,6 @@ def _with_check_digit(number: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     digits = F.reverse(_characters(payload).cast("array<int>"))
     weighed = F.transform(digits, lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
-    return F.concat(payload, F.pmod(-F.aggregate(weighed, F.lit(0), lambda total, digit: total + digit), 10).cast("string"))
+    return F.concat(
+        payload, F.pmod(-F.aggregate(weighed, F.lit(0), lambda total, digit: total + digit), 10).cast("string")
+    )

@@ -45,7 +45,9 @@ def as_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").cast("binary").alias("text"))
-    return texts.mapInArrow(pack, "block long, doc_ids array<long>, sizes array<long>, digests array<binary>, texts binary")
+    return texts.mapInArrow(
+        pack, "block long, doc_ids array<long>, sizes array<long>, digests array<binary>, texts binary"
+    )
 
 
 class Runs(NamedTuple):
