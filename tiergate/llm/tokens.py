@@ -36,12 +36,13 @@ def tokenize_documents(docs: DataFrame, tokenizer_file: str, piece_tokens: int,
     if piece_tokens < 1:
         raise InvalidRequest("a piece needs room for at least one token")
     with open(tokenizer_file, encoding="utf-8") as file:
-        # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-        shared = docs.sparkSession.sparkContext.broadcast(_Encoder(file.read()))
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value between tasks, and so the words that it has encoded.
+        encoder = shared.value.setdefault("encoder", _Encoder(shared.value["definition"]))
         for batch in by_text_size(batches, TEXT_BYTES_AT_ONCE):
-            ids, counts = shared.value.encode(batch["text"])
+            ids, counts = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, piece_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
