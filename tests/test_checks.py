@@ -169,7 +169,7 @@ def test_warnings_let_the_job_go_on_and_can_be_recalled(tables, log):
     report = run_gate([NotNull(**ON_N, severity="warn")], tables, log, "monday")
     assert report.verdict == "warn"
     assert log.recall("gate", "monday") == report
-    assert log.recall("gate", "tuesday") is None
+    assert log.recall("gate", "tuesday").results == ()
 
 
 def test_what_offends_is_stored_until_it_is_mended(spark, tables, warehouse):

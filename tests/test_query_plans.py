@@ -13,13 +13,15 @@ from tiergate.entities import ORDERS, PAYMENTS, TRANSACTIONS
 from tiergate.history.versions import as_of
 from tiergate.ingest import bronze, manifest, schemas
 from tiergate.models import revenue
-from tiergate.models.usd_revenue import convert_to_usd
+from tiergate.models.usd_revenue import convert_to_usd, update_from_raw
+from tiergate.operators import current
 from tiergate.operators.sessions import event_spans
 from tiergate.operators.skew import find_hot_keys, lookup
 from tiergate.quality.log_reports import not_clean
 from tiergate.quality.queries import qc_orphan_trend
 from tiergate.sources import dataset
 from tiergate.sources.dataset import Dataset
+from tiergate.sources.literals import empty_frame
 
 
 @pytest.fixture(autouse=True)
@@ -84,7 +86,22 @@ def test_a_delivered_line_is_parsed_once(deliver, plan_of):
         schemas.infer_fields(delivery, [ORDERS]),
         schemas.validate_files(delivery, [ORDERS]),
     ]
-    assert [plan_of(frame).count("from_json(") for frame in frames] == [1] * len(frames)
+    # Where JSON types are kept, a line that fails gets a second try, as altered text.
+    parses = [re.findall(r"from_json\(.*?concat\(\[, (regexp_replace)?", plan_of(frame)) for frame in frames]
+    assert parses == [[""]] * 2 + [["", "regexp_replace"]] * 3
+
+
+def test_an_incremental_update_filters_at_the_scan_and_shuffles_only_recent_ids(data, warehouse, plan_of, monkeypatch):
+    plans, mart = [], warehouse.table("mart")
+    inputs = data.raw(TRANSACTIONS), data.rates(), empty_frame(data.spark, "user_id bigint, weighted_rating double")
+    update_from_raw(mart, *inputs)
+    materialize = current.materialize
+    monkeypatch.setattr(current, "materialize", lambda ids, name: plans.append(plan_of(ids)) or materialize(ids, name))
+    monkeypatch.setattr(mart, "replace", lambda rows: plans.append(plan_of(rows)))
+    update_from_raw(mart, *inputs)
+    finding_ids, rebuilding_days = plans
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transacted_at,", finding_ids)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_id,", rebuilding_days)
 
 
 @pytest.mark.parametrize("hot_key", [7, None])

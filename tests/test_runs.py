@@ -64,7 +64,10 @@ def test_known_dirt_is_published_but_orphan_payments_are_not(deliver, warehouse)
     with pytest.raises(WriteConflict):
         monday.run()
     assert seen_by_readers(warehouse, MART) == CLEAN_MART != rows_of(warehouse[CANDIDATE_MART])
-    assert rows_of(warehouse[ALERTS_TABLE].select("run_id", "failures")) == [("tuesday", 2)]
+    assert rows_of(warehouse[ALERTS_TABLE].select("run_id", "kind", "failures")) == [
+        ("monday", "WriteConflict", 0),
+        ("tuesday", "relationships", 2),
+    ]
     assert len(seen_by_readers(warehouse, LOG_TABLE)) == 2 * 33
 
 

@@ -35,7 +35,8 @@ def fit_and_predict(
     the range of the training labels. With nothing to learn from they are the one label there is, or
     `fallback`.
     """
-    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    summary = training.agg(F.count("*"), F.stddev("label"), F.min("label"), F.max("label"))
+    size, spread, lowest, highest = summary.first()
     if lowest == highest:
         return unseen.withColumn("prediction", F.lit(fallback if lowest is None else float(lowest)))
 
@@ -52,7 +53,8 @@ def fit_and_predict(
 
     model = LinearRegression(
         featuresCol="shares" if as_shares else "counts",
-        regParam=penalty / size,
+        # Spark divides the penalty by the spread of the labels, and averages the errors.
+        regParam=penalty * spread / size,
         solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
         standardization=False,
