@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.llm.rows import attach, checkpoint, row_key
+from tiergate.llm.rows import checkpoint
 from tiergate.llm.text import WORD, let, or_empty, positions, window_at, words
 
 SYMBOL = "[#*$%&|<>]"
@@ -53,14 +53,23 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
 
     A null text has no words and so fails. A null host is never rejected. Repeated rows each count.
     """
-    return _verdicts(docs, host, rules).drop("key")
+    failures = checkpoint(_apply_rules(docs, F.col("doc_id"), host, rules), "measures")
+    hosts = judge_hosts(failures, rules.max_host_failure_rate).select("host", "host_failure_rate", "host_rejected")
+    judged = failures.join(hosts, "host", "left").fillna({"host_rejected": False})
+    kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
+    return judged.select(*failures.columns, "host_failure_rate", "host_rejected", kept.alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns."""
-    rejected = _verdicts(docs, host, rules).where(~F.col("kept")).select("key").distinct()
-    joined, rejection = attach(docs, checkpoint(rejected, "rejected"), row_key(domain_of(host)))
-    return joined.where(F.col(rejection).isNull()).drop(rejection)
+    """The rows that `judge_documents` keeps, with all their columns.
+
+    Rows that pass the rules are stored while their hosts are judged, so no text is measured twice.
+    """
+    passes = F.size("failed_rules") == 0
+    measured = _apply_rules(docs, F.struct("*").alias("row"), host, rules)
+    failures = checkpoint(measured.select("host", "failed_rules", F.when(passes, F.col("row")).alias("row")), "passed")
+    rejected = judge_hosts(failures, rules.max_host_failure_rate).where("host_rejected").select("host")
+    return failures.where(passes).join(checkpoint(rejected, "rejected"), "host", "left_anti").select("row.*")
 
 
 def judge_hosts(failures: DataFrame, max_failure_rate: float) -> DataFrame:
@@ -80,24 +89,16 @@ def domain_of(host: Column | str) -> Column:
     return F.coalesce(F.nullif(name, F.lit("")), host)
 
 
-def _verdicts(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
+def _apply_rules(docs: DataFrame, carried: Column, host: str, rules: Rules) -> DataFrame:
+    """Per row: the `carried` column, its `host`, its measures, `base_failed` and `failed_rules`."""
     broken = rules.broken()
-    measured = docs.select(
-        "doc_id",
-        row_key(domain_of(host)).alias("key"),
-        domain_of(host).alias("host"),
-        F.inline(F.array(_measures(or_empty("text")))),
-    )
-    failures = checkpoint(measured, "measures").withColumns(
+    measured = docs.select(carried, domain_of(host).alias("host"), F.inline(F.array(_measures(or_empty("text")))))
+    return measured.withColumns(
         {
             "base_failed": broken["too_short"] | broken["repetitive"],
             "failed_rules": F.array_compact(F.array(*[F.when(rule, name) for name, rule in broken.items()])),
         }
     )
-    hosts = judge_hosts(failures, rules.max_host_failure_rate).select("host", "host_failure_rate", "host_rejected")
-    judged = failures.join(hosts, "host", "left").fillna({"host_rejected": False})
-    kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
-    return judged.select(*failures.columns, "host_failure_rate", "host_rejected", kept.alias("kept"))
 
 
 def _measures(text: Column) -> Column:
