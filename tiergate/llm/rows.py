@@ -11,9 +11,9 @@ from tiergate.sources.scratch import materialize, unique_name
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def row_key(*also: Column) -> Column:
+def row_key() -> Column:
     """Tells documents apart even where ids are null or shared. Repeated rows have the same key."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(or_empty("text"), *also).alias("digest"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(or_empty("text")).alias("digest"))
 
 
 def seniority(key: Column) -> Column:
@@ -32,15 +32,25 @@ def attach(docs: DataFrame, facts: DataFrame, key: Column) -> tuple[DataFrame, s
     return docs.join(packed, key == F.col(name)["key"], "left"), name
 
 
+def attach_by_row(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
+    """`attach` facts whose `key` is a `row_key`.
+
+    They grow with the corpus, so they are never broadcast. They are tiny beside the texts of their
+    partition, so a hash join spares sorting those.
+    """
+    return attach(docs, facts.hint("shuffle_hash"), row_key())
+
+
 def checkpoint(frame: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared checkpoint folder, and have Spark free its shuffle files.
 
     Nothing reads those files again, but they would stay until the next garbage collection.
     """
     settings = frame.sparkSession.conf
-    former = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(frame, label)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(frame, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, former)
+        settings.set(_RELEASE_SHUFFLES, "false")

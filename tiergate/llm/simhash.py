@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiergate.errors import InvalidRequest
 from tiergate.llm.hamming_trie import BITS, link_fingerprints
-from tiergate.llm.rows import attach, checkpoint, row_key, seniority
+from tiergate.llm.rows import attach_by_row, checkpoint, row_key, seniority
 from tiergate.llm.text import or_empty
 from tiergate.operators.components import connected_components
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     rows = _with_keepers(docs, shingle_words, max_distance)
     counted = rows.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     contested = checkpoint(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "contested")
-    joined, contest = attach(docs, contested, row_key())
+    joined, contest = attach_by_row(docs, contested)
     single = joined.where(F.col(contest).isNull()).drop(contest)
     if contested.where("stays").isEmpty():
         return single
@@ -75,13 +75,16 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's `key` and `fingerprint`, and the key of its group's first document as `keeper`."""
     if shingle_words < 1 or not 0 <= max_distance <= BITS // 4:
         raise InvalidRequest(f"shingles need a word, and the distance must be from 0 to {BITS // 4} bits")
-    rows = checkpoint(docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")), "simhash")
+    rows = checkpoint(
+        docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")), "simhash"
+    )
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min(seniority(F.col("key"))).alias("first")), "distinct")
     components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
     grouped = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     keepers = checkpoint(grouped.groupBy("component").agg(F.min("first")["key"].alias("keeper")), "keepers")
-    return rows.join(grouped.join(keepers, "component").select("fingerprint", "keeper"), "fingerprint")
+    by_fingerprint = checkpoint(grouped.join(keepers, "component").select("fingerprint", "keeper"), "keepers")
+    return rows.join(by_fingerprint, "fingerprint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

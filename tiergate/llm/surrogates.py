@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.llm.personal_data import entity_of, mention_pattern
-from tiergate.llm.rows import attach, checkpoint, row_key
+from tiergate.llm.rows import attach_by_row, checkpoint, row_key
 from tiergate.llm.surrogate_values import draw_surrogate, interleave, written_like
 from tiergate.llm.text import let, or_empty
 
@@ -42,8 +42,9 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     kind = F.col("entity.kind")
     change = F.struct("at", kind, written_like(F.col("mention"), kind, F.col("surrogate")).alias("text"))
-    changes = mentions.join(surrogates, "entity").groupBy("key").agg(F.sort_array(F.collect_list(change)).alias("changes"))
-    joined, name = attach(docs, checkpoint(changes.join(found.drop("mentions"), "key"), "changes"), row_key())
+    matched = mentions.join(surrogates, "entity")
+    changes = matched.groupBy("key").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    joined, name = attach_by_row(docs, checkpoint(changes.join(found.drop("mentions"), "key"), "changes"))
     edit = F.col(name)
     rewritten = interleave(F.split(text, edit["pattern"]), edit["changes"]["text"])
     return joined.withColumns(
