@@ -29,8 +29,7 @@ def by_brute_force(rows, tree=TemplateTree()):
     for doc_id, text, *_ in rows:
         for line in filter(None, map(masked, text.split("\n"))):
             owners[line].add(doc_id)
-    for line, ids in owners.items():
-        votes.update({(leaf(line), *token): len(ids) for token in enumerate(line)})
+            votes.update((leaf(line), *token) for token in enumerate(line))
 
     def template(line):
         counts = [votes[leaf(line), *token] for token in enumerate(line)]
@@ -53,7 +52,9 @@ def test_numbers_and_words_are_both_generalised(spark):
         return f"Posted by {prose(100 + n, 1)} on 2024-03-{n:02} in the news\n\n{prose(n, 12)}\n Page  {n}\tof 9\r"
 
     result = drop_recurring_lines(documents(spark, [(n, page(n)) for n in range(5)]), keep_first=False)
-    assert rows_of(result.select("doc_id", "text", "dropped_lines")) == [(n, f"\n{prose(n, 12)}", [0, 3]) for n in range(5)]
+    assert rows_of(result.select("doc_id", "text", "dropped_lines")) == [
+        (n, f"\n{prose(n, 12)}", [0, 3]) for n in range(5)
+    ]
 
 
 def test_prose_that_only_begins_alike_stays(spark):

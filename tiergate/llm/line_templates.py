@@ -3,9 +3,10 @@
 The tree is that of Drain (He et al., ICWS 2017). Tokens with a digit or an `@` are masked, and a
 line's token count and leading tokens lead to its leaf. Drain then merges lines one by one, which
 depends on their order. Here all lines of a leaf vote instead: each line keeps the tokens that most
-documents have at the same position, and its other tokens become variable fields.
+lines have at the same position, and its other tokens become variable fields.
 
-Only hashes of lines are counted. Tokens are looked at only in leaves where a template can recur.
+A first pass only counts the lines of each leaf. Most leaves are too small for a template to recur,
+and their lines take no further part.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.errors import InvalidRequest
-from tiergate.llm.rows import attach, checkpoint, row_key, seniority
+from tiergate.llm.rows import attach_by_row, checkpoint, row_key, seniority
 from tiergate.llm.text import let, or_empty, positions
+from tiergate.operators.narrowing import MAX_BROADCAST_KEYS
 
 FIELD = "<*>"
 
@@ -53,8 +55,9 @@ def drop_recurring_lines(
     however often its row or the line repeats. One that loses all lines stays, with an empty text.
     All other columns pass through.
     """
-    lines = checkpoint(_parse(docs, tree), "lines")
-    templates = checkpoint(_generalise(_distinct_lines_of_mixed_leaves(docs, lines, tree), tree), "templates")
+    lines = checkpoint(_in_filled_leaves(_parse(docs, tree), tree), "lines")
+    mixed = lines.where(F.col("masked").isNotNull()).groupBy("leaf", "line", "masked").count()
+    templates = checkpoint(_generalise(checkpoint(mixed, "mixed_lines"), tree), "templates")
     uses = lines.join(templates, ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line"))
     counted = uses.groupBy("leaf", "template").agg(
         F.count_distinct("key").alias("n_documents"), F.min(seniority(F.col("key")))["key"].alias("first")
@@ -78,43 +81,31 @@ def _masked(line: Column) -> Column:
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line that is not blank: its document's `key`, its `number`, and hashes of `leaf` and `line`."""
+    """Per line that is not blank: its document's `key`, its `number`, its `masked` text and two hashes."""
     keyed = docs.select(row_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(F.transform(_lines("text"), _masked)).alias("number", "line"))
     line = F.col("line")
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     leaf = F.xxhash64(n_tokens, F.substring_index(line, " ", tree.leading_tokens))
-    return lines.where(line != "").select("key", "number", leaf.alias("leaf"), F.xxhash64(line).alias("line"))
-
-
-def _distinct_lines_of_mixed_leaves(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `masked` text and `n_documents` of each line that shares a well filled leaf with other lines."""
-    distinct = checkpoint(
-        lines.groupBy("leaf", "line").agg(
-            F.count_distinct("key").alias("n_documents"), F.min(F.struct("key", "number")).alias("example")
-        ),
-        "distinct_lines",
-    )
-    leaves = distinct.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.sum("n_documents").alias("votes"))
-    mixed = leaves.where((F.col("n_lines") > 1) & (F.col("votes") >= tree.min_documents)).select("leaf")
-    wanted = (
-        distinct.join(checkpoint(mixed, "leaves"), "leaf")
-        .groupBy(F.col("example.key").alias("key"))
-        .agg(F.collect_list(F.struct("leaf", "line", "n_documents", "example.number")).alias("lines"))
+    return lines.where(line != "").select(
+        "key", "number", line.alias("masked"), leaf.alias("leaf"), F.xxhash64(line).alias("line")
     )
-    texts = docs.select(row_key().alias("key"), "text").join(checkpoint(wanted, "wanted_lines"), "key")
 
-    def with_text(all_lines: Column) -> Column:
-        return F.transform("lines", lambda line: line.withField("masked", _masked(all_lines[line["number"]])))
 
-    return checkpoint(texts.select(F.inline(let(_lines("text"), with_text))).drop("number"), "leaf_lines")
+def _in_filled_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose leaf has enough for a template to recur. They keep their text only if they differ there."""
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("size"), (F.min("line") < F.max("line")).alias("is_mixed"))
+    filled = checkpoint(leaves.where(F.col("size") >= tree.min_documents).drop("size"), "leaves")
+    if filled.count() <= MAX_BROADCAST_KEYS:
+        filled = F.broadcast(filled)
+    return lines.join(filled, "leaf").withColumn("masked", F.when(F.col("is_mixed"), F.col("masked"))).drop("is_mixed")
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The hash of each line's `template`. A line whose constant tokens are too rare to recur has no row."""
-    tokens = lines.select("leaf", "line", "n_documents", F.posexplode(F.split("masked", " ")).alias("at", "token"))
-    tokens = tokens.select("leaf", "line", "n_documents", F.xxhash64("leaf", "at", "token").alias("token"))
-    votes = tokens.groupBy("token").agg(F.sum("n_documents").alias("votes"))
+    tokens = lines.select("leaf", "line", "count", F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    tokens = tokens.select("leaf", "line", "count", F.xxhash64("leaf", "at", "token").alias("token"))
+    votes = tokens.groupBy("token").agg(F.sum("count").alias("votes"))
     common = checkpoint(votes.where(F.col("votes") >= tree.min_documents), "token_votes")
     ranked = (
         tokens.join(common, "token")
@@ -134,7 +125,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame, report: bool) -> DataFrame:
-    joined, facts = attach(docs, dropped, row_key())
+    joined, facts = attach_by_row(docs, dropped)
     numbers = F.col(facts)["numbers"]
 
     def remaining(lines: Column) -> Column:
