@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_rows, stored_documents
 from tests.support import assert_same_rows, rows_of
-from tiergate.llm.packing import POOL_PIECES, Capacity, best_fit, pack_documents, pack_pieces
+from tiergate.llm.packing import POOL_PIECES, Capacity, assemble_sequences, best_fit, pack_documents, pack_pieces
 from tiergate.llm.queries import packing_layout, tokenizer_file
 from tiergate.llm.tokens import tokenize_documents
 
@@ -67,6 +67,13 @@ def test_a_lower_attention_limit_shortens_the_pieces(spark):
     assert count_valid_sequences(placed, capacity) and max(length for *_, length in placed) == 256
 
 
+def test_a_sequence_is_its_pieces_in_order(spark):
+    rows = [(1, "one"), (2, "two two two"), (None, None)]
+    short, long, empty = (piece[4] for piece in pieces_by_brute_force(rows, tokenizer_file(), 2048))
+    sequences = assemble_sequences(pack_documents(documents(spark, rows), tokenizer_file()))
+    assert rows_of(sequences) == [(0, long + short + empty, [2, 1, None], [4, 2, 1])]
+
+
 def test_pools_and_tasks_never_share_a_sequence(spark, setting):
     setting("spark.sql.shuffle.partitions", "2")
     pieces = spark.range(2 * POOL_PIECES + 500).select((F.col("id") % 200 + 1).alias("length"))

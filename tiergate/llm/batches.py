@@ -18,6 +18,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             parts = int(ends[-1]) // size + 1
             for start, end in pairwise(run_bounds(ends * parts // (ends[-1] + 1))):
                 yield batch.slice(start, end - start)
+                # The allocator would hold on to what the part needed, also while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
 
 def by_row_count(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

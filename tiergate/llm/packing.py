@@ -79,6 +79,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
             placed = pool.append_column("sequence_id", [(used + sequence) * n_tasks + task])
             yield from placed.append_column("offset", [offset]).to_batches()
             used += sequence.max() + 1
+            # Or this pool would stay in memory while the next one is read.
+            del pool, placed
 
     # Sorting by a hash mixes long and short pieces, and gives a retried task the same pools again.
     plain = [field.name for field in pieces.schema if isinstance(field.dataType, AtomicType)]
@@ -86,6 +88,21 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
     return dealt.mapInArrow(pack, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """From `pack_documents`, one row per sequence: its `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(pieces)
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
+    )
+
+
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence, from 0, and the offset of each piece of one pool. Ties go to the older sequence."""
     if lengths.min() < 1 or lengths.max() > capacity.longest_piece:

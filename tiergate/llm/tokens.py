@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,29 +54,27 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, piece_tokens
     document = np.repeat(np.arange(len(counts)), n_pieces)
     piece = ranges(np.zeros_like(n_pieces), n_pieces)
     lengths = np.minimum(counts[document] - piece * piece_tokens, piece_tokens)
+    raw, borders = ids.tobytes(), [0, *(np.cumsum(lengths) * TOKEN.itemsize).tolist()]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * piece_tokens,
             "length": lengths,
-            "ids": pa.array(_as_bytes(ids, lengths), pa.binary()),
+            "ids": pa.array([raw[start:end] for start, end in pairwise(borders)], pa.binary()),
         }
     )
 
 
-def _as_bytes(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """Cut the ids into consecutive runs of these sizes."""
-    raw = ids.tobytes()
-    return [raw[start:end] for start, end in pairwise([0, *(np.cumsum(counts) * TOKEN.itemsize).tolist()])]
-
-
 class _Encoder:
     """Encodes texts. Where the tokenizer drops white space, each distinct word is encoded only once."""
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.known: dict[str, bytes] = {}
+        # The ids of word n lie between bounds n and n + 1. A dict would take five times the memory.
+        self.words = pa.array([], pa.string())
+        self.bounds = np.zeros(1, np.int64)
+        self.ids = np.empty(0, TOKEN)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -96,19 +94,28 @@ class _Encoder:
             return self._encode(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        word = coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
-        return ids, np.diff(np.append(0, np.cumsum(sizes[word]))[split.offsets.to_numpy()])
-
-    def _look_up(self, distinct_words: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_REMEMBERED_WORDS:
+        word = self._look_up(coded.dictionary.cast(pa.string()))[coded.indices.to_numpy()]
+        starts = self.bounds[word]
+        sizes = self.bounds[word + 1] - starts
+        return self.ids[ranges(starts, sizes)], np.diff(np.append(0, np.cumsum(sizes))[split.offsets.to_numpy()])
+
+    def _look_up(self, distinct_words: pa.Array) -> np.ndarray:
+        """The number of each word among the remembered ones, to which those that are new are added."""
+        if len(self.words) > MAX_REMEMBERED_WORDS:
             # Common words were met first.
-            self.known = dict(islice(self.known.items(), MAX_REMEMBERED_WORDS * 3 // 4))
-        new = [word for word in distinct_words if word not in self.known]
-        self.known.update(zip(new, _as_bytes(*self._encode(new))))
-        return [self.known[word] for word in distinct_words]
+            kept = MAX_REMEMBERED_WORDS * 3 // 4
+            self.words, self.bounds, self.ids = self.words[:kept], self.bounds[: kept + 1], self.ids[
+                : self.bounds[kept]
+            ]
+        found = pc.index_in(self.words, distinct_words)
+        numbers = np.full(len(distinct_words), -1)
+        numbers[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.words) + np.arange(len(new))
+        ids, sizes = self._encode(distinct_words.take(new).to_pylist())
+        self.words = pa.concat_arrays([self.words, distinct_words.take(new)])
+        self.bounds, self.ids = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes)), np.append(self.ids, ids)
+        return numbers
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
