@@ -8,15 +8,17 @@ WWW 2010). Both are column expressions, so they need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tiergate.errors import InvalidRequest
-from tiergate.llm.text import let, positions, window_at, words
+from tiergate.llm.text import let, map_windows, positions, window_at, words
 
-# So many probes settle nearly every empty bin. Only the others work out their whole order.
+# So many probes settle nearly every empty bin. The others are in texts with few filled bins, and search those.
 _FIRST_PROBES = 6
 
 
@@ -38,7 +40,7 @@ class OnePermutationMinHash:
         A text with fewer words than a shingle is one shingle. Null, empty and blank texts are alike.
         """
         minima = let(let(words(F.lower(text)), self._sorted_hashes), _bin_minima)
-        return let(let(minima, self._densified), self._packed)
+        return let(let(minima, self._with_empty_bins_filled), self._packed)
 
     def similarity(self, one: Column | str, other: Column | str) -> Column:
         """The estimated Jaccard similarity of two fingerprints, from 0 to 1; null if either is null."""
@@ -69,23 +71,39 @@ class OnePermutationMinHash:
 
     def _sorted_hashes(self, all_words: Column) -> Column:
         """The shingles' hashes, made odd, sorted together with the even value at which each bin starts."""
-        starts = positions(F.greatest(F.size(all_words) - self.shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.xxhash64(*window_at(all_words, at, self.shingle_words)).bitwiseOR(1))
+
+        def odd_hash(*shingle: Column) -> Column:
+            return F.xxhash64(*shingle).bitwiseOR(1)
+
+        whole_text = F.array(odd_hash(*window_at(all_words, F.lit(0), self.shingle_words)))
+        shingles = map_windows(all_words, self.shingle_words, odd_hash)
+        hashes = F.when(F.size(all_words) < self.shingle_words, whole_text).otherwise(shingles)
         within_bin = 65 - self.bins.bit_length()
         borders = F.transform(self._all_bins(), lambda number: F.shiftleft(number.cast("long"), within_bin))
         return F.sort_array(F.concat(hashes, borders))
 
-    def _densified(self, minima: Column) -> Column:
-        def borrow(draw: Column) -> Column:
-            def probe(attempt: Column) -> Column:
-                # An odd stride visits each of a power of two of bins once.
-                stride = F.shiftrightunsigned(draw, 40).bitwiseOR(1)
-                return minima[((draw.bitwiseAND(self.bins - 1) + attempt * stride) % self.bins).cast("int")]
+    def _with_empty_bins_filled(self, minima: Column) -> Column:
+        """Each bin probes from its own origin in its own odd stride, and so visits every bin once."""
+        draws = [xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42) for number in range(self.bins)]
+        orders = [(draw % self.bins, (draw >> 40 | 1) % self.bins) for draw in draws]
+        probes = [_table((origin + n * stride) % self.bins for origin, stride in orders) for n in range(_FIRST_PROBES)]
+        strides = _table(stride for _, stride in orders)
+        inverses = _table(pow(stride, -1, self.bins) for _, stride in orders)
+
+        def first_among(filled: Column, number: Column) -> Column:
+            origin, last = probes[0][number], self.bins - 1
+            attempts = F.transform(filled, lambda other: ((other - origin) * inverses[number]).bitwiseAND(last))
+            return (origin + F.array_min(attempts) * strides[number]).bitwiseAND(last)
 
-            first = [probe(F.lit(attempt)) for attempt in range(_FIRST_PROBES)]
-            return F.coalesce(*first, F.array_compact(F.transform(self._all_bins(), probe))[0])
+        def densify(filled: Column) -> Column:
+            def value(least: Column, number: Column) -> Column:
+                return F.coalesce(
+                    least, *[minima[probe[number]] for probe in probes], minima[first_among(filled, number)]
+                )
 
-        return F.transform(minima, lambda least, number: F.coalesce(least, let(F.xxhash64(number), borrow)))
+            return F.transform(minima, value)
+
+        return let(F.filter(self._all_bins(), lambda number: minima[number].isNotNull()), densify)
 
     def _packed(self, values: Column) -> Column:
         per_byte = 8 // self.bits
@@ -107,3 +125,7 @@ def _bin_minima(ordered: Column) -> Column:
     borders = F.filter(positions(F.size(ordered)), lambda at: ordered[at].bitwiseAND(1) == 0)
     following = F.transform(borders, lambda at: F.get(ordered, at + 1))
     return F.transform(following, lambda value: F.when(value.bitwiseAND(1) == 1, value))
+
+
+def _table(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})")

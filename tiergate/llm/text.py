@@ -40,3 +40,15 @@ def positions(count: Column) -> Column:
 def window_at(all_words: Column, start: Column, width: int) -> list[Column]:
     """The `width` words from position `start` on, null past the end. `slice` would copy all words."""
     return [F.get(all_words, start + offset) for offset in range(width)]
+
+
+def map_windows(all_words: Column, width: int, function: Callable[..., Column]) -> Column:
+    """`function` of the words of each whole window. Shifted copies spare adding up positions word by word."""
+    count = F.greatest(F.size(all_words) - width + 1, F.lit(0))
+
+    def with_copies(*copies: Column) -> Column:
+        if len(copies) < width:
+            return let(F.slice(all_words, len(copies) + 1, count), lambda copy: with_copies(*copies, copy))
+        return F.transform(copies[0], lambda first, at: function(first, *[copy[at] for copy in copies[1:]]))
+
+    return with_copies()
