@@ -2,20 +2,25 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of the documents.
+
+    python corpus_pipeline.py --data /data/corpus --output /data/sequences
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiergate.llm.line_templates import drop_recurring_lines
 from tiergate.llm.mixing import mix_documents
-from tiergate.llm.packing import pack_documents
+from tiergate.llm.packing import assemble_sequences, pack_documents
 from tiergate.llm.quality_rules import keep_good_documents
 from tiergate.llm.queries import read_documents, tokenizer_file
 from tiergate.llm.rows import checkpoint
 from tiergate.llm.simhash import drop_near_duplicates
+from tiergate.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Prepare a corpus, and write one Parquet row per training sequence.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(SparkSession.getActiveSession() or build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
