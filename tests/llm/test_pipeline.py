@@ -48,4 +48,5 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_without_good_documents_gives_no_sequences(spark, tmp_path, rows):
     with_all_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).isEmpty()
