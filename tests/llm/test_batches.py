@@ -31,10 +31,15 @@ def test_no_group_is_cut(lists):
 @given(any_batches)
 def test_all_tables_but_the_last_are_full(lists):
     values = sum(lists, [])
-    parts = [table["key"].to_pylist() for table in by_row_count(as_batches(lists, "key"), 4)]
+    parts = [table["key"].to_pylist() for table in by_row_count(as_batches(lists, "key"), 4, 1000)]
     assert parts == [values[at : at + 4] for at in range(0, len(values), 4)]
 
 
+def test_heavy_rows_make_smaller_tables():
+    tables = by_row_count(as_batches([[1], [2], [3, 4, 5], [6]], "key"), 4, enough_bytes=16)
+    assert [table["key"].to_pylist() for table in tables] == [[1, 2], [3, 4, 5], [6]]
+
+
 @settings(deadline=None, database=None)
 @given(any_batches)
 def test_parts_exceed_their_size_by_one_text_at_most(lists):

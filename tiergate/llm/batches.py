@@ -22,14 +22,16 @@ def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
                 pa.default_memory_pool().release_unused()
 
 
-def by_row_count(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Tables of exactly `size` rows, and then one of the rest."""
+def by_row_count(batches: Iterable[pa.RecordBatch], size: int, enough_bytes: int) -> Iterator[pa.Table]:
+    """Tables of `size` rows. The last has fewer, and so has one whose batches already hold `enough_bytes`."""
     held = None
     for batch in batches:
         held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        while held.num_rows >= size:
+        del batch
+        while held and (held.num_rows >= size or held.nbytes >= enough_bytes):
             yield held.slice(0, size)
-            held = held.slice(size)
+            # Even an empty slice would keep the buffers alive.
+            held = held.slice(size) or None
     if held:
         yield held
 

@@ -28,6 +28,7 @@ from tiergate.llm.batches import by_row_count
 from tiergate.llm.tokens import tokenize_documents
 
 POOL_PIECES = 16_384
+POOL_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), expected_pie
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, used = TaskContext.get().partitionId(), 0
-        for pool in by_row_count(batches, POOL_PIECES):
+        for pool in by_row_count(batches, POOL_PIECES, POOL_BYTES):
             sequence, offset = best_fit(pool["length"].fill_null(0).to_numpy(), capacity)
             placed = pool.append_column("sequence_id", [(used + sequence) * n_tasks + task])
             yield from placed.append_column("offset", [offset]).to_batches()

@@ -20,8 +20,8 @@ from tiergate.llm.text import or_empty
 
 TOKEN = np.dtype("<u4")
 
-TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
-MAX_REMEMBERED_WORDS = 1_000_000
+TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
+MAX_REMEMBERED_WORDS = 400_000
 
 _SPACING_PROBE = " It's  one\ttwo,\nthree\r\n4 5 é .\x0b-\x0cend "
 
