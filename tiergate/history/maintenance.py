@@ -77,6 +77,7 @@ def table_detail(table: Table, entity: Entity) -> DataFrame:
 def compact(table: Table, target_bytes: int | None = None) -> None:
     """Merge the partitions whose files average under half the target size into one, without a shuffle.
 
+    It is meant for tables with a partition per load or run, not for those partitioned by key.
     The default target is 128 MB, or less where the table would then leave cores without a file.
     Readers switch only once the new files are found to hold exactly the rows of the old ones.
     """

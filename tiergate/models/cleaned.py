@@ -6,12 +6,15 @@ checks can see them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.entities import Entity
 from tiergate.operators.current import current_rows, greatest_per_key, typed_versions
 from tiergate.operators.upsert import IDS_PER_RANGE, KeyedTable, id_ranges
+from tiergate.session import concurrently
 from tiergate.sources.tables import Table
 from tiergate.sources.warehouse import Warehouse
 
@@ -36,10 +39,14 @@ def rebuild_clean_table(
     return warehouse.table(entity.clean_table).replace(rows, write_id)
 
 
-def read_clean_table(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
-    """The entity's cleaned table as stored in the warehouse, or else as a rebuild would store it."""
-    table = warehouse.table(entity.clean_table)
-    return table.read() if table.exists() else current_rows(raw, entity)
+def stored_clean_tables(raw: Mapping[Entity, DataFrame], warehouse: Warehouse) -> dict[Entity, DataFrame]:
+    """The entities' cleaned tables as the warehouse stores them. Those that it lacks are built first."""
+
+    def stored(entity: Entity) -> DataFrame:
+        table = warehouse.table(entity.clean_table)
+        return table.read() if table.exists() else rebuild_clean_table(raw[entity], entity, warehouse)
+
+    return dict(zip(raw, concurrently(warehouse.spark, stored, raw)))
 
 
 class MergedCleanTable:

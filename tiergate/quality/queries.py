@@ -29,7 +29,7 @@ from tiergate.entities import (
     Entity,
     parents_of,
 )
-from tiergate.models.cleaned import read_clean_table
+from tiergate.models.cleaned import stored_clean_tables
 from tiergate.models.revenue import MART, daily_revenue, stage_orders, stage_payments
 from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue
 from tiergate.operators.reshape import union_all
@@ -94,15 +94,14 @@ def counts_reconcile(spark: SparkSession, data_dir: str, target: str | None = No
     As a job, `gate.run_reconciliation` raises on a failure once all entities are logged.
     """
     bronze, warehouse = Dataset(spark, data_dir).raws(MARKETPLACE), Warehouse.at(spark, target)
-    silver = {entity: read_clean_table(rows, entity, warehouse) for entity, rows in bronze.items()}
+    silver = stored_clean_tables(bronze, warehouse)
     return run_reconciliation(bronze, silver, AuditLog(warehouse), unique_name("run"), enforce=False).counts
 
 
 def rows_conserved(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per raw table, proof that deduplication is the only loss of rows, and its size."""
     raw, warehouse = Dataset(spark, data_dir).raws(ENTITIES.values()), Warehouse.at(spark, target)
-    clean = {entity: read_clean_table(rows, entity, warehouse) for entity, rows in raw.items()}
-    return conservation.row_conservation(raw, clean)
+    return conservation.row_conservation(raw, stored_clean_tables(raw, warehouse))
 
 
 def revenue_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
