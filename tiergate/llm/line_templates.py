@@ -102,7 +102,10 @@ def _in_filled_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The hash of each line's `template`. A line whose constant tokens are too rare to recur has no row."""
+    """The hash of each line's `template`. A line whose constant tokens are too rare to recur has no row.
+
+    Constant are as few of its best-voted tokens as the similarity allows, and all that tie with them.
+    """
     tokens = lines.select("leaf", "line", "count", F.posexplode(F.split("masked", " ")).alias("at", "token"))
     tokens = tokens.select("leaf", "line", "count", F.xxhash64("leaf", "at", "token").alias("token"))
     votes = tokens.groupBy("token").agg(F.sum("count").alias("votes"))
