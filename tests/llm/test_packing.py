@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -99,3 +102,10 @@ def test_the_weights_decide_between_sequences_with_room():
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError):
         best_fit(np.array([101]), Capacity(100))
+
+
+def test_a_task_runs_where_the_package_is_not_installed(tmp_path):
+    capacity = Capacity(100)
+    task = cloudpickle.dumps((best_fit, np.array([60, 40]), capacity))
+    script = "import pickle, sys; pack, *arguments = pickle.load(sys.stdin.buffer); pack(*arguments)"
+    subprocess.run([sys.executable, "-E", "-c", script], input=task, cwd=tmp_path, check=True)

@@ -13,5 +13,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from tiergate import errors
+
 # Tasks carry the code they run, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
