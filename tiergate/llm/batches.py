@@ -38,17 +38,32 @@ def by_row_count(batches: Iterable[pa.RecordBatch], size: int, enough_bytes: int
 
 def by_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Move the borders of batches that are sorted by `key`, so that none cuts through a key's rows."""
-    held: list[pa.RecordBatch] = []
+    groups = WholeGroups(key)
     for batch in batches:
+        yield from groups.add(batch)
+    yield from groups.finish()
+
+
+class WholeGroups:
+    """Holds back the rows of the last key in a sorted stream, until that key is known to have ended."""
+
+    def __init__(self, key: str):
+        self.key = key
+        self.held: list[pa.RecordBatch] = []
+
+    def add(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
-            continue
-        last_group = run_bounds(batch[key].to_numpy())[-2]
-        if last_group or (held and held[-1][key][-1] != batch[key][0]):
-            yield pa.concat_batches([*held, batch.slice(0, last_group)])
-            held = []
-        held.append(batch.slice(last_group))
-    if held:
-        yield pa.concat_batches(held)
+            return
+        last_group = run_bounds(batch[self.key].to_numpy())[-2]
+        if last_group or (self.held and self.held[-1][self.key][-1] != batch[self.key][0]):
+            self.held.append(batch.slice(0, last_group))
+            yield from self.finish()
+        self.held.append(batch.slice(last_group))
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        held, self.held = self.held, []
+        if held:
+            yield pa.concat_batches(held)
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

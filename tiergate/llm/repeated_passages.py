@@ -7,7 +7,8 @@ it is built in independent parts, and only over suffixes that can have a match:
 2. Every string has an anchor that its bytes decide. Anchors are counted over the corpus, and a
    string whose anchor no other document has cannot be a repeat.
 3. The other strings are shuffled by anchor, in overlapping runs, so that equal ones meet in a task.
-   Those of a very common anchor are spread by their own hash instead.
+   Those of a very common anchor are spread by their own hash instead. Runs that are wholly equal
+   are settled wherever they meet, so that a passage in millions of documents is sorted only once.
 4. Each task sorts its suffixes bucket by bucket. Neighbours with the same first bytes are the
    occurrences of one string, and all but those of the smallest id are sent back to be cut out.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiergate.errors import InvalidRequest
-from tiergate.llm.batches import by_whole_groups, ranges, run_bounds
+from tiergate.llm.batches import WholeGroups, ranges, run_bounds
 from tiergate.llm.rows import checkpoint
 from tiergate.llm.suffix_array import SuffixSorter
 from tiergate.llm.text_blocks import BLOCK_BYTES, NULL_ID_RANK, Block, Runs, as_blocks
@@ -92,7 +93,8 @@ def _shared_anchors(blocks: DataFrame, length: int, n_shards: int, max_runs: int
                 yield _parcels(block.row["block"], _slots(runs.anchor, n_shards), runs.document)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(parcels["keys"].to_pylist(), np.uint32), _unpacked(parcels["counts"].to_pylist(), np.uint16)
+        keys = _unpacked(parcels["keys"].to_pylist(), np.uint32)
+        counts = _unpacked(parcels["counts"].to_pylist(), np.uint16)
         order, bounds = _grouped(keys)
         totals = np.empty(len(keys), np.int64)
         totals[order] = np.repeat(np.add.reduceat(counts[order], bounds[:-1], dtype=np.int64), np.diff(bounds))
@@ -142,16 +144,20 @@ def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
 
 
 def _fragments(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """The bytes of every run with a shared anchor, and the `route` on which equal strings meet."""
+    """The place and `text` of every run with a shared anchor, and the `route` on which equal strings meet."""
 
     def rows(block: Block, runs: Runs) -> pa.RecordBatch:
+        texts, id_ranks = pa.array(block.bytes_of(runs, length), pa.binary()), block.id_ranks[runs.document]
+        # A run that is known to be a repeat needs no text, and may go to any task.
+        settled = _has_earlier_copy(texts, id_ranks)
         return pa.record_batch(
             {
-                "route": runs.anchor.astype(np.uint32).view(np.int32),
-                "text": pa.array(block.bytes_of(runs, length), pa.binary()),
-                "id_rank": block.id_ranks[runs.document],
-                "block": np.full(len(runs.start), block.row["block"]),
+                "route": np.where(settled, runs.start, runs.anchor.astype(np.uint32)).astype(np.int32),
+                "text": pc.if_else(settled, None, texts),
+                "id_rank": id_ranks,
+                "block": np.full(len(texts), block.row["block"]),
                 "start": runs.start,
+                "size": runs.count + length - 1,
             }
         )
 
@@ -168,7 +174,15 @@ def _fragments(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
             for some in _in_portions(np.flatnonzero(common)):
                 yield rows(block, block.singly(runs.where(some), length))
 
-    return blocks.mapInArrow(extract, "route int, text binary, id_rank long, block long, start long")
+    return blocks.mapInArrow(extract, "route int, text binary, id_rank long, block long, start long, size long")
+
+
+def _has_earlier_copy(texts: pa.Array, id_ranks: np.ndarray) -> np.ndarray:
+    """Which texts a smaller id has too. Null stands for a text of which that is known already."""
+    coded = texts.dictionary_encode(null_encoding="encode")
+    first = np.full(len(coded.dictionary), NULL_ID_RANK)
+    np.minimum.at(first, coded.indices.to_numpy(), id_ranks)
+    return (id_ranks > first[coded.indices.to_numpy()]) | texts.is_null().to_numpy(zero_copy_only=False)
 
 
 def _in_portions(numbers: np.ndarray) -> list[np.ndarray]:
@@ -179,8 +193,13 @@ def _repeats(fragments: DataFrame, length: int) -> DataFrame:
     """Per block, the `starts` and `ends` of byte ranges that repeat a smaller id's. They may overlap."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in by_whole_groups(batches, "route"):
-            yield _repeats_by_suffix_order(group, length)
+        groups = WholeGroups("route")
+        for batch in batches:
+            settled = _has_earlier_copy(batch["text"], batch["id_rank"].to_numpy())
+            whole = batch.filter(settled)
+            yield whole.select(["block", "start"]).append_column("end", pc.add(whole["start"], whole["size"]))
+            yield from (_repeats_by_suffix_order(group, length) for group in groups.add(batch.filter(~settled)))
+        yield from (_repeats_by_suffix_order(group, length) for group in groups.finish())
 
     routed = fragments.repartition("route").sortWithinPartitions("route")
     spans = routed.mapInArrow(find, "block long, start long, end long")
@@ -226,7 +245,9 @@ def _cut(blocks: DataFrame, length: int) -> DataFrame:
                 }
             )
 
-    return blocks.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    return blocks.mapInArrow(
+        cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    )
 
 
 def _spans_by_document(block: Block, length: int) -> list[list[tuple[int, int]]]:
