@@ -48,7 +48,7 @@ def count_valid_sequences(placed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     file = os.path.join(os.path.dirname(tokenizer_file()), name)
-    rows = [*odd_rows(), (20, "e ́ é ΟΔΟΣ it 's\x1cx\x85y a<|endoftext|>b"), (21, "a " * 99), (22, "a " * 100)]
+    rows = [*odd_rows(), (20, "e ́ é ΟΔΟΣ it 's\x1cx\x85y a<|endoftext|>b"), (21, "a " * 98 + "^"), (22, "a " * 100)]
     assert_same_rows(
         rows_of(tokenize_documents(documents(spark, rows), file, 100)), pieces_by_brute_force(rows, file, 100)
     )

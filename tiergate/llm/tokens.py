@@ -20,9 +20,11 @@ from tiergate.llm.text import or_empty
 
 TOKEN = np.dtype("<u4")
 
-TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
-MAX_REMEMBERED_WORDS = 400_000
+TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
+MAX_REMEMBERED_WORDS = 1_000_000
 
+_WORDS_AT_ONCE = 256
+_WORD_MARK = "^"
 _SPACING_PROBE = " It's  one\ttwo,\nthree\r\n4 5 é .\x0b-\x0cend "
 
 
@@ -112,11 +114,26 @@ class _Encoder:
         numbers[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self.words) + np.arange(len(new))
-        ids, sizes = self._encode(distinct_words.take(new).to_pylist())
+        ids, sizes = self._encode_words(distinct_words.take(new).to_pylist())
         self.words = pa.concat_arrays([self.words, distinct_words.take(new)])
         self.bounds, self.ids = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes)), np.append(self.ids, ids)
         return numbers
 
+    def _encode_words(self, new_words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as `_encode`, but faster: many words are one text, with a one-token mark after each.
+
+        Where the marks cannot be told from the words' own tokens, the words are encoded one by one.
+        """
+        mark, _ = self._encode([_WORD_MARK])
+        parts = [self._encode([])]
+        for start in range(0, len(new_words), _WORDS_AT_ONCE):
+            some = new_words[start : start + _WORDS_AT_ONCE]
+            ids, _ = self._encode([f" {_WORD_MARK} ".join([*some, ""])])
+            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            is_clear = len(marks) == len(some)
+            parts.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1) if is_clear else self._encode(some))
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             encoding.ids
