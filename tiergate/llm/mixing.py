@@ -3,8 +3,8 @@
 A source whose target is 2.4 times its size gives two certain copies of every document. The other
 0.4 is a sample of fixed size, measured in words. Each document has its own probability of being in
 it, documents are ranked by their random odds over those inclusion odds, and the sample is the
-start of that order. The place where it ends is found from a histogram, so no source is sorted and
-no text is shuffled for it.
+start of that order. The place where it ends is found from ever finer histograms, so no source is
+sorted and no text is shuffled for it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tiergate.llm.rows import attach, checkpoint
 from tiergate.llm.text import let, or_empty, word_count
 from tiergate.sources.scratch import unique_name
 
-RANK_BUCKETS = 2**16
+# Each histogram covers one bucket of the one before, and so has at most 256 rows per source.
+RANK_BUCKETS = (2**8, 2**16)
 
 
 @dataclass(frozen=True)
@@ -161,17 +162,20 @@ def _last_ranks(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
         ticket["key"].alias("key"),
         ticket["size"].alias("size"),
         _rank(ticket, quota).alias("rank"),
-        F.floor(_rank(ticket, quota) * RANK_BUCKETS).alias("bucket"),
+        (quota["fraction"] * quota["source_size"]).alias("missing"),
     )
 
-    def running(rows: DataFrame, order: str) -> DataFrame:
-        sums = rows.groupBy("key", order).agg(F.sum("size").alias("words"))
-        return sums.withColumn("before", F.sum("words").over(Window.partitionBy("key").orderBy(order)) - F.col("words"))
-
-    missing = F.col("fraction") * F.col("source_size") - F.col("before")
-    crossing = running(ranked, "bucket").join(quotas, "key").where((missing > 0) & (missing <= F.col("words")))
-    last_buckets = checkpoint(crossing.select("key", "bucket", missing.alias("missing")), "last_buckets")
-    within = running(ranked.join(last_buckets, ["key", "bucket"], "left_semi"), "rank").join(last_buckets, "key")
+    def running(rows: DataFrame, *order: str) -> DataFrame:
+        sums = rows.groupBy("key", "missing", *order).agg(F.sum("size").alias("words"))
+        so_far = F.sum("words").over(Window.partitionBy("key").orderBy(*order))
+        return sums.withColumn("before", so_far - F.col("words"))
+
+    missing = F.col("missing") - F.col("before")
+    for n_buckets in RANK_BUCKETS:
+        ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * n_buckets))
+        crossing = running(ranked, "bucket").where((missing > 0) & (missing <= F.col("words")))
+        last_buckets = checkpoint(crossing.select("key", "bucket", missing.alias("missing")), "last_buckets")
+        ranked = ranked.drop("missing").join(last_buckets, ["key", "bucket"])
     helps = F.col("before") + F.col("words") / 2 <= F.col("missing")
-    last_rank = F.coalesce(F.max(F.when(helps, F.col("rank"))), F.min("bucket") / RANK_BUCKETS)
-    return within.groupBy("key").agg(last_rank.alias("last_rank"))
+    last_rank = F.coalesce(F.max(F.when(helps, F.col("rank"))), F.min("bucket") / RANK_BUCKETS[-1])
+    return running(ranked, "bucket", "rank").groupBy("key").agg(last_rank.alias("last_rank"))
