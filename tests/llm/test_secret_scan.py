@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from tests.llm.support import documents, odd_rows, plan_of, stored_documents
 from tiergate.llm.queries import secret_findings
 from tiergate.llm.secret_scan import PATTERN_KINDS, find_secrets
@@ -34,6 +36,18 @@ def key(seed, n_bytes=24):
     return base64.b64encode(random.Random(seed).randbytes(n_bytes)).decode()
 
 
+def key_lines(seed, n_bytes):
+    return re.findall(".{1,64}", key(seed, n_bytes))
+
+
+def armored(lines, line_break="\n"):
+    return line_break.join(["-----BEGIN MADE-UP PRIVATE KEY-----", *lines, "-----END MADE-UP PRIVATE KEY-----"])
+
+
+def reported(spark, texts):
+    return [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, scan(spark, texts))]
+
+
 def test_fragments_of_secrets_match_the_plain_patterns(spark):
     chance = random.Random(3)
     parts = [
@@ -71,6 +85,44 @@ def test_a_key_that_is_used_twice_or_wrapped_is_found_everywhere(spark):
     assert [len(spans) for spans in scan(spark, [twice, wrapped])] == [2, 3]
 
 
+@pytest.mark.parametrize("n_lines", [2, 26, 50])
+def test_every_line_of_a_long_key_is_found_however_short_the_last(spark, n_lines):
+    # The keys are made up for the test.
+    keys = [key_lines(seed, 48 * n_lines - seed % 48) for seed in range(200)]
+    assert reported(spark, [armored(lines) for lines in keys]) == keys
+
+
+def test_a_line_that_compresses_well_does_not_end_a_key(spark):
+    # The key and its line of zeros are made up for the test.
+    lines = key_lines(1, 48 * 8)
+    keys = [[*lines[:at], "A" * 64, *lines[at:]] for at in range(9)]
+    assert reported(spark, [armored(lines) for lines in keys]) == keys
+
+
+def test_a_key_goes_on_after_any_line_break_and_after_a_pattern(spark):
+    # The key is made up for the test.
+    lines = key_lines(2, 48 * 25 + 4)
+    breaks = ["\r\n", "\n    ", "\n# ", "\n// ", "\\n", "\\r\\n", '\\n" +\n  "', " \\\n  "]
+    texts = [armored(lines, one) for one in breaks] + ["token=" + one.join(lines) for one in breaks]
+    assert reported(spark, texts) == [lines] * len(texts)
+
+
+def test_keys_among_other_keys_are_found(spark):
+    # The keys are made up for the test.
+    keys = [key(seed, 48) for seed in range(200)]
+    assert reported(spark, ["\n".join(f"key {one}" for one in keys)]) == [keys]
+
+
+def test_what_follows_a_key_is_not_taken_for_a_part_of_it(spark):
+    # The key and the placeholder are made up for the test.
+    lines = key_lines(3, 48 * 3)
+    after_one = ["Thanks", "    photosynthesis_rate_limiter(3)", '  "photosynthesis_rate_limiter": 3']
+    after_all = ["defaultAccessTokenProvider(config)", "name=value", "and so on", "\nThanks"]
+    texts = [f"Bearer {lines[0]}\n{rest}" for rest in after_one]
+    texts += ["\n".join(["Bearer", *lines, rest]) for rest in after_all]
+    assert reported(spark, [*texts, armored(["x" * 64] * 26)]) == [lines[:1]] * 3 + [lines] * 4 + [[]]
+
+
 def test_what_a_pattern_covers_is_not_reported_again(spark):
     assert scan(spark, [f"{'x ' * 200_000}token={key(1)}"]) == [[("assign", 400_006, 400_038)]]
 

@@ -56,6 +56,18 @@ _CANDIDATE = re.compile("[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,
 _HEXADECIMAL = re.compile("[0-9-]*+[a-f][0-9a-f-]*", re.I)
 _SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.I | re.A)
 
+_NEXT_LINE = re.compile(
+    r"""
+    (?: .?\n | (?:[\x20\t\r"'+] | \\r | \\(?!n))*+ (?:\n | \\n) )  # a line break, real or escaped
+    (?: [\s"'\#*>] | \\[rn]? | (?:\+|//)(?=[\s"']) )*+             # indentation, quotes and comment signs
+    (?!-----) ( [\w+/-] (?:[\w+/.-]* [\w+/-])? ={0,2} )
+    """,
+    re.X | re.A,
+)
+_VALUE_END = re.compile(r"""(?<==)\s|[\x20\t\r]*+(?:\Z|[\n\\<]|-----END|["'`](?!\x20*:))""")
+_KEY_BEGIN = re.compile(r"KEY-----(?:\\[rn]|\W)*+\Z")
+_KEY_END = re.compile(r"(?<==)|(?:\\[rn]|[^\w-])*+-----END")
+
 
 class Span(NamedTuple):
     """A finding, in code points with the end excluded. Only the kind `novel` has a novelty."""
@@ -73,9 +85,10 @@ class NoveltyTest:
     Its novelty is the bytes it adds over the information in a random string of its length and
     alphabet. A sensitive word has to stand within `reach` characters before it on its line, or on
     the line above if it starts a line. `context` characters on either side are compressed with it.
+    Amid other key material a random string's novelty scatters around 1, so `min_novelty` lies below that.
     """
 
-    min_novelty: float = 1.0
+    min_novelty: float = 0.9
     reach: int = 48
     context: int = 256
     identifier_words: Sequence[str] = IDENTIFIER_WORDS
@@ -86,6 +99,7 @@ def find_secrets(docs: DataFrame, test: NoveltyTest = NoveltyTest()) -> DataFram
 
     `assign` is the value given to a name like `password`, `access` a cloud access key and `hex` a long
     run of hex digits; these may overlap. `novel` is an incompressible string that none of them covers.
+    A key that is wrapped has a span for each of its lines, also for those that are short or compress well.
     Null and empty texts have no secrets. Each row is scanned on its own, and nothing is shuffled.
     """
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
@@ -123,18 +137,45 @@ class _Scanner:
         for span in known:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
         found: list[Span] = []
-        for start, end in (match.span() for match in _CANDIDATE.finditer(text)):
-            # A key that is wrapped over several lines goes on after each line break.
-            continues = bool(found) and start - found[-1].end <= 2 and text[start - 1] == "\n"
-            if not all(covered[start:end]) and (continues or self._is_sensitive(text, start)):
-                novelty = self._novelty(text, start, end)
-                if novelty >= self.test.min_novelty:
-                    found.append(Span("novel", start, end, novelty))
+        end = 0
+        while candidate := _CANDIDATE.search(text, end):
+            start, end = candidate.span()
+            if not self._is_sensitive(text, start) or (all(covered[start:end]) and not _NEXT_LINE.match(text, end)):
+                continue
+            lines = self._wrapped_lines(text, start, end)
+            end = lines[-1].end
+            if any(self._is_novel(text, line) for line in lines):
+                found += [line for line in lines if not all(covered[line.start : line.end])]
         return found
 
+    def _wrapped_lines(self, text: str, start: int, end: int) -> list[Span]:
+        """A candidate and the lines on which it goes on: those as wide or novel, and then a shorter rest."""
+        if text.endswith("\\n", 0, start + 1) and text.startswith(("\\n", "\\r"), end):
+            # The letter of an escaped line break is no part of the key.
+            start += 1
+        lines = [Span("novel", start, end, self._novelty(text, start, end))]
+        while following := _NEXT_LINE.match(text, end):
+            last, (start, end) = lines[-1], following.span(1)
+            line = Span("novel", start, end, self._novelty(text, start, end))
+            gap, shorter_by = text[last.end : start], (last.end - last.start) - (end - start)
+            is_wrapped, stands_alone = len(lines) > 1, _VALUE_END.match(text, end)
+            may_go_on = is_wrapped or (self._is_novel(text, last) and (stands_alone or gap.endswith("\n")))
+            if (stands_alone and not shorter_by) or (may_go_on and self._is_novel(text, line)):
+                lines.append(line)
+                continue
+            # A rest can be too short to measure, so it is told by its place. Nothing follows padding.
+            in_place = _KEY_END.match(text, end) or (is_wrapped and gap.count("\n") < 2)
+            if in_place and stands_alone and shorter_by > 0 and text[last.end - 1] != "=":
+                lines.append(line)
+            break
+        return lines
+
+    def _is_novel(self, text: str, line: Span) -> bool:
+        return line.novelty >= self.test.min_novelty and bool(_CANDIDATE.match(text, line.start, line.end))
+
     def _is_sensitive(self, text: str, start: int) -> bool:
         before = text[max(0, start - self.test.reach) : start]
-        return bool(_SENSITIVE.search(before.rstrip().rpartition("\n")[2]))
+        return bool(_SENSITIVE.search(before.rstrip().rpartition("\n")[2]) or _KEY_BEGIN.search(before))
 
     def _novelty(self, text: str, start: int, end: int) -> float:
         candidate = text[start:end]
