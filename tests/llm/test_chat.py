@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import plan_of, prose
@@ -14,7 +15,7 @@ from tiergate.sources.literals import literal_frame
 
 def formatted(spark, rows, **options):
     result = format_conversations(literal_frame(spark, rows, CONVERSATIONS_SCHEMA), **options)
-    read_back = {"turns": read_turns("text"), "loss": read_loss_texts("text", "loss_spans")}
+    read_back = {"turns": read_turns("text", "continued_role"), "loss": read_loss_texts("text", "loss_spans")}
     return result.withColumns(read_back).orderBy("conv_id", "segment").collect()
 
 
@@ -49,8 +50,7 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     result = formatted(spark, [*rows, (None, 0, "assistant", None)])
     assert [(row.conv_id, row.turns, row.loss) for row in result] == [
         (None, [("assistant", "")], [""]),
-        (1, [("user", "a"), ("user", "a"), ("user", "b"), ("", "")], []),
-        (1, [("assistant", long)], [long]),
+        (1, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("assistant", long)], [long]),
     ]
 
 
@@ -61,6 +61,33 @@ def test_no_row_holds_more_turns_than_allowed(spark):
     assert [turn.text for row in result for turn in row.turns] == [text for *_, text in rows]
 
 
+def test_a_short_conversation_is_one_row_whatever_its_numbers(spark):
+    # The turns are made up for the test.
+    rows = [(1, turn, "user", text) for turn, text in zip([-1, 1000, 2000, None], "abcd")]
+    (row,) = formatted(spark, rows)
+    assert (row.text, row.n_blocks) == ("<s><|user|>a<|part|>b<|part|>c<|part|>d</s>", 1)
+
+
+@pytest.mark.parametrize("max_turns", [1, 4])
+def test_segments_add_up_to_the_uncut_conversation(spark, setting, max_turns):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # The turns are made up for the test.
+    chance = random.Random(5)
+    numbers, roles = [None, 0, 0, 0, *range(-5000, 20_000, 999)], ["user", "assistant", "assistant", None, "<|part"]
+    texts = [None, "a", "b\n", "é🙂", "<|part|>", "</s", "<", "\\", *CONTROL_STRINGS]
+    sizes = {None: 150, 1: 1, 2: 4, 3: 5, 4: 8, 5: 151}
+    rows = [(conv, *map(chance.choice, (numbers, roles, texts))) for conv in sizes for _ in range(sizes[conv])]
+    segments = formatted(spark, rows, max_turns=max_turns)
+    for whole, size in zip(formatted(spark, rows), sizes.values(), strict=True):
+        own = [row for row in segments if row.conv_id == whole.conv_id]
+        assert [row.n_turns for row in own] == [min(max_turns, size - at) for at in range(0, size, max_turns)]
+        assert {row.is_whole for row in own} == {size <= max_turns}
+        assert "".join(row.text for row in own) == whole.text
+        assert sum(row.n_blocks for row in own) == whole.n_blocks
+        assert [turn for row in own for turn in row.turns] == whole.turns
+        assert [text for row in own for text in row.loss] == whole.loss
+
+
 def test_no_rows_and_other_columns(spark):
     assert formatted(spark, []) == []
     turns = literal_frame(spark, [(1, 0, "user", "a")], CONVERSATIONS_SCHEMA)

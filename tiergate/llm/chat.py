@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiergate.errors import InvalidRequest
+from tiergate.llm.rows import attach, checkpoint
 from tiergate.llm.text import let, or_empty
+from tiergate.operators.narrowing import MAX_BROADCAST_KEYS
 
 BLOCK_START, ROLE_END, NEXT_PART, BLOCK_END = "<s><|", "|>", "<|part|>", "</s>"
 
@@ -30,7 +32,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", max_
 
     The spans, in code points with the end excluded, cover the texts of `trained_role` and nothing else.
     An output row holds at most `max_turns` turns, so that no conversation has to fit into one task.
-    A longer one has several rows, each valid alone, which sort by `segment`.
+    One within that limit is a single row that `is_whole`, whatever its turn numbers. A longer one has
+    several rows, whose texts in the order of `segment` add up to the text that a single row would have.
+    Where a block goes on across a border, the later row names its `continued_role` and leaves it out of
+    `n_blocks`. Turns are counted at once, without their texts, and only long conversations are sorted in advance.
 
     Turns are sorted by number, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without `conv_id` are one conversation.
@@ -38,38 +43,41 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", max_
     if max_turns < 1:
         raise InvalidRequest("a segment needs room for at least one turn")
     turn = F.col("turn").cast("long")
-    rows = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(turn / max_turns), F.lit(2**63 - 1)).alias("stretch"),
-        F.struct(turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said"),
-    )
-    # A stretch of turn numbers overflows only where numbers repeat.
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("said")) - 1
-    segments = (
-        rows.withColumn("overflow", F.floor(place / max_turns))
-        .groupBy("conv_id", "stretch", "overflow")
-        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    )
-    rendered = let(_merge_adjacent(F.col("turns")), lambda blocks: _render(blocks, trained_role))
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    said = F.struct(turn.isNull().alias("unnumbered"), turn.alias("turn"), role, text)
+    segments = _segments(turns.select("conv_id", said.alias("said")), max_turns)
+    starts_open = F.col("role_before").eqNullSafe(F.element_at("turns", 1)["role"])
+    ends_open = F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"])
+    merged = _merge_adjacent(F.col("turns"))
+    rendered = let(merged, lambda blocks: _render(blocks, trained_role, starts_open, ends_open))
     return segments.select(
         "conv_id",
-        F.struct("stretch", "overflow").alias("segment"),
+        "segment",
+        "is_whole",
+        F.when(starts_open, F.col("role_before")).alias("continued_role"),
         F.size("turns").cast("long").alias("n_turns"),
         F.inline(F.array(rendered)),
     )
 
 
-def read_turns(formatted: Column | str) -> Column:
-    """The original turns of a formatted text, as an array of `role` and `text`."""
+def read_turns(formatted: Column | str, continued_role: Column | str | None = None) -> Column:
+    """The original turns of a formatted text, as an array of `role` and `text`.
+
+    If the text starts within a block, the turns of that block get `continued_role`, or null without it.
+    """
 
     def turns_of(block: Column) -> Column:
         def with_role(role_and_body: Column) -> Column:
-            role, parts = unescape(role_and_body[0]), F.split(role_and_body[1], re.escape(NEXT_PART))
+            role = F.when(~block.startswith(NEXT_PART), unescape(role_and_body[0]))
+            if continued_role is not None:
+                role = F.coalesce(role, continued_role)
+            parts = F.split(role_and_body[1], re.escape(NEXT_PART))
             return F.transform(parts, lambda part: F.struct(role.alias("role"), unescape(part).alias("text")))
 
         return let(F.split(block, re.escape(ROLE_END), 2), with_role)
 
-    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s){re.escape(BLOCK_START)}(.*?){BLOCK_END}"), 1)
+    start = rf"{re.escape(BLOCK_START)}|\A(?={re.escape(NEXT_PART)})"
+    blocks = F.regexp_extract_all(formatted, F.lit(rf"(?s)(?:{start})(.*?)(?:{BLOCK_END}|\z)"), 1)
     return F.flatten(F.transform(blocks, turns_of))
 
 
@@ -89,6 +97,57 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The sorted `turns` of each segment, with the roles that speak just before and after it."""
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = checkpoint(sizes.where(F.col("count") > max_turns).select("long_id"), "long_conversations")
+    n_long = long.count()
+    if not n_long:
+        return _uncut(rows)
+    if n_long <= MAX_BROADCAST_KEYS:
+        long = F.broadcast(long)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    cut = _cut(_with_places(rows.join(long, is_long, "left_semi")), max_turns)
+    return _uncut(rows.join(long, is_long, "left_anti")).unionByName(cut)
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    nobody = F.lit(None).cast("string")
+    alone = {"segment": F.lit(0).cast("long"), "role_before": nobody, "role_after": nobody, "is_whole": F.lit(True)}
+    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns")).withColumns(alone)
+
+
+def _cut(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Segments by `place`. The turns at a border also send their role to the segment on its other side."""
+    segment, at, role = F.expr(f"place div {max_turns:d}"), F.col("place") % max_turns, F.col("said.role")
+    own = rows.select("conv_id", segment.alias("segment"), "said")
+    last = rows.where(at == max_turns - 1).select("conv_id", (segment + 1).alias("segment"), role.alias("role_before"))
+    first = rows.where(at == 0).select("conv_id", (segment - 1).alias("segment"), role.alias("role_after"))
+    neighbours = [F.max(name).alias(name) for name in ("role_before", "role_after")]
+    return (
+        own.unionByName(last, allowMissingColumns=True)
+        .unionByName(first, allowMissingColumns=True)
+        .groupBy("conv_id", "segment")
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"), *neighbours)
+        .where(F.size("turns") > 0)
+        .withColumn("is_whole", F.lit(False))
+    )
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """The turns with their `place` in their conversation, from 0. Many tasks share the sorting of a long one."""
+    in_order = rows.repartitionByRange("conv_id", "said").sortWithinPartitions("conv_id", "said")
+    marks = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    # Stored, since another evaluation could choose other ranges.
+    stored = checkpoint(in_order.withColumns(marks), "sorted_turns")
+    shares = stored.groupBy("conv_id", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    earlier = F.sum("size").over(Window.partitionBy("conv_id").orderBy("task")) - F.col("size")
+    key = F.struct("conv_id", "task")
+    shifts = shares.select(key.alias("key"), (earlier - F.col("first")).alias("shift"))
+    joined, share = attach(stored, checkpoint(shifts, "turn_shifts"), key)
+    return joined.select("conv_id", "said", (F.col("serial") + F.col(share)["shift"]).alias("place"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Blocks of a `role` and the `texts` that it says in a row."""
 
@@ -102,18 +161,20 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _render(blocks: Column, trained_role: str) -> Column:
+def _render(blocks: Column, trained_role: str, starts_open: Column, ends_open: Column) -> Column:
     def piece(text: Column, trained: Column = F.lit(False)) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
-    def pieces_of(block: Column) -> Column:
+    def pieces_of(block: Column, number: Column) -> Column:
         header = F.concat(F.lit(BLOCK_START), escape(block["role"]), F.lit(ROLE_END))
+        starts_here = (number > 0) | ~starts_open
+        end = F.when(ends_open & (number == F.size(blocks) - 1), "").otherwise(BLOCK_END)
 
         def marked(text: Column, at: Column) -> Column:
-            marker = F.when(at == 0, header).otherwise(NEXT_PART)
+            marker = F.when((at == 0) & starts_here, header).otherwise(NEXT_PART)
             return F.array(piece(marker), piece(escape(text), block["role"] == trained_role))
 
-        return F.array_append(F.flatten(F.transform(block["texts"], marked)), piece(F.lit(BLOCK_END)))
+        return F.array_append(F.flatten(F.transform(block["texts"], marked)), piece(end))
 
     def advance(so_far: Column, one: Column) -> Column:
         end = so_far["length"] + F.length(one["text"])
@@ -123,7 +184,7 @@ def _render(blocks: Column, trained_role: str) -> Column:
     def joined(pieces: Column) -> Column:
         no_spans = F.array().cast("array<struct<start: int, end: int>>")
         spans = F.aggregate(pieces, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), advance)["spans"]
-        n_blocks = F.size(blocks).cast("long").alias("n_blocks")
+        n_blocks = (F.size(blocks) - starts_open.cast("long")).alias("n_blocks")
         return F.struct(n_blocks, F.array_join(pieces["text"], "").alias("text"), spans.alias("loss_spans"))
 
     return let(F.flatten(F.transform(blocks, pieces_of)), joined)
