@@ -77,7 +77,9 @@ def read_turns(formatted: Column | str, continued_role: Column | str | None = No
         return let(F.split(block, re.escape(ROLE_END), 2), with_role)
 
     start = rf"{re.escape(BLOCK_START)}|\A(?={re.escape(NEXT_PART)})"
-    blocks = F.regexp_extract_all(formatted, F.lit(rf"(?s)(?:{start})(.*?)(?:{BLOCK_END}|\z)"), 1)
+    # The last block may be open; a spare end matches nothing.
+    closed = F.concat(formatted, F.lit(BLOCK_END))
+    blocks = F.regexp_extract_all(closed, F.lit(f"(?s)(?:{start})(.*?){BLOCK_END}"), 1)
     return F.flatten(F.transform(blocks, turns_of))
 
 
