@@ -17,9 +17,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 PATTERNS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
-def by_patterns(text):
+def by_patterns(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -127,12 +127,22 @@ def test_what_a_pattern_covers_is_not_reported_again(spark):
     assert scan(spark, [f"{'x ' * 200_000}token={key(1)}"]) == [[("assign", 400_006, 400_038)]]
 
 
+def test_findings_list_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f'🙂 Token = "{"0af3" * 6}"', f"api_key:AKIA{'Z9' * 8} passwd=short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = ["assign:2:35,hex:11:35", "assign:0:28,access:8:28", ""]
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(one.encode()).hexdigest() for one in listed]
+
+
 def test_the_sample_is_scanned_without_a_shuffle(spark, sample_dir):
     findings = secret_findings(spark, sample_dir)
     assert "Exchange" not in plan_of(findings)
     rows = {row.doc_id: row for row in findings.collect()}
     for doc_id, text, _ in stored_documents(sample_dir):
-        spans, row = by_patterns(text), rows[doc_id]
+        spans, row = by_patterns(text, whole_matches=True), rows[doc_id]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == kind for s in spans) for kind in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
