@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiergate.entities import Entity, Field
 from tiergate.functions.casts import convert, normalize_text
 from tiergate.operators.narrowing import narrow_to_keys
+from tiergate.operators.slices import SLICE, in_slices, merge_hot_keys
 from tiergate.sources.scratch import materialize
 
 
@@ -30,16 +31,16 @@ def typed_versions(raw: DataFrame, entity: Entity, needed: Sequence[str] | None
     return raw.selectExpr(key, entity.load_column, *values)
 
 
-def greatest_per_key(rows: DataFrame, key: str, **aggregated: Column) -> DataFrame:
+def greatest_per_key(rows: DataFrame, *keys: str, **aggregated: Column) -> DataFrame:
     """The greatest row of each key, comparing the other columns in order with null lowest.
 
     All null keys count as one. Columns named in `aggregated` take no part in the ranking and get
     that aggregate instead. A key's copies are reduced before the shuffle, and where nothing but the
     key is used, the plan shrinks to a scan of the key.
     """
-    greatest = F.max(_version(rows, key, *aggregated)).alias("greatest")
+    greatest = F.max(_version(rows, *keys, *aggregated)).alias("greatest")
     others = [value.alias(name) for name, value in aggregated.items()]
-    return rows.groupBy(key).agg(greatest, *others).select(key, "greatest.*", *aggregated)
+    return rows.groupBy(*keys).agg(greatest, *others).select(*keys, "greatest.*", *aggregated)
 
 
 def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
@@ -50,6 +51,13 @@ def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str] | None =
     return _winners(typed_versions(raw, entity, columns), entity, columns)
 
 
+def current_slices(raw: DataFrame, entity: Entity, tasks: int, columns: Sequence[str] | None = None) -> DataFrame:
+    """The `current_rows`, dealt `in_slices` by id. Only hot ids are ranked before the shuffle."""
+    key = entity.key
+    versions = merge_hot_keys(typed_versions(raw, entity, columns), key, lambda hot: greatest_per_key(hot, key))
+    return _winners(in_slices(versions, tasks, key), entity, columns, SLICE)
+
+
 def current_rows_where(
     raw: DataFrame, entity: Entity, condition: Column, columns: Sequence[str] | None = None, among: Column | None = None
 ) -> DataFrame:
@@ -89,9 +97,9 @@ def _typed(raw: DataFrame, field: Field) -> str:
     return f"{normalize_text(value) if field.normalized else value} AS {field.name}"
 
 
-def _winners(versions: DataFrame, entity: Entity, columns: Sequence[str] | None) -> DataFrame:
+def _winners(versions: DataFrame, entity: Entity, columns: Sequence[str] | None, *within: str) -> DataFrame:
     names = dict.fromkeys([entity.key, *(columns or entity.columns)])
-    return greatest_per_key(versions, entity.key).select(*names)
+    return greatest_per_key(versions, entity.key, *within).select(*names, *within)
 
 
 def _version(rows: DataFrame, *excluded: str) -> Column:

@@ -14,6 +14,7 @@ from tiergate.functions.sketches import distinct_sketch, frequent_values
 from tiergate.operators.clipping import clip_outliers
 from tiergate.operators.current import typed_column
 from tiergate.operators.reshape import fill_calendar, union_all
+from tiergate.operators.slices import in_slices, merge_groups, task_count
 from tiergate.sources.literals import literal_frame
 
 EVENT_TIMES = {ORDERS: "order_ts", REVIEWS: "created_at", TRANSACTIONS: "transacted_at"}
@@ -36,14 +37,18 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def exact_profile(clean: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per column of each cleaned table: rows, nulls, distinct values and the count of the commonest."""
+def exact_profile(clean: Mapping[Entity, DataFrame], tasks: int | None = None) -> DataFrame:
+    """Per column of each cleaned table: rows, nulls, distinct values and the count of the commonest.
+
+    So many `tasks` count each table's values; their number is measured on `clean` unless given.
+    """
+    tasks = tasks or task_count(clean.values())
     spark = next(iter(clean.values())).sparkSession
     columns = [(entity.clean_table, name) for entity in clean for name in entity.columns]
     placeholders = literal_frame(spark, columns, "table_name string, column_name string")
     rows, values = F.col("rows"), F.col("values")
     return (
-        union_all([placeholders, *(_value_counts(table, entity) for entity, table in clean.items())])
+        union_all([placeholders, *(_value_counts(table, entity, tasks) for entity, table in clean.items())])
         .groupBy("table_name", "column_name")
         .agg(
             F.sum(rows).alias("row_count"),
@@ -177,24 +182,24 @@ def clipped_amounts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(clean: DataFrame, entity: Entity) -> DataFrame:
+def _value_counts(clean: DataFrame, entity: Entity, tasks: int) -> DataFrame:
     """The `rows` of each value of each column, from one scan; `values` is 1, or 0 for null.
 
     The ids are known to differ, so they are not shuffled: one row stands for all their `values`.
     """
     names = entity.columns
-    grouped_by = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in names)
+    cells = (
+        in_slices(clean, tasks, entity.key)
+        .withColumns({entity.key: F.when(F.isnotnull(entity.key), True), "rows": F.lit(1)})
+        .withColumn("position", F.explode(F.lit(list(range(len(names))))))
+        .withColumns({name: F.when(F.col("position") == at, F.col(name)) for at, name in enumerate(names)})
+    )
     is_filled = " OR ".join(f"{name} IS NOT NULL" for name in names)
-    return (
-        clean.withColumn(entity.key, F.when(F.isnotnull(entity.key), True))
-        .groupingSets([[name] for name in names], *names)
-        .agg(F.expr(f"CASE {grouped_by} END AS column_name"), F.count("*").alias("rows"))
-        .selectExpr(
-            f"'{entity.clean_table}' AS table_name",
-            "column_name",
-            "rows",
-            f"CASE WHEN {entity.key} THEN rows WHEN {is_filled} THEN 1 ELSE 0 END AS values",
-        )
+    return merge_groups(cells, ["position", *names], tasks, rows=F.sum).select(
+        F.lit(entity.clean_table).alias("table_name"),
+        F.get(F.lit(names), "position").alias("column_name"),
+        "rows",
+        F.expr(f"CASE WHEN {entity.key} THEN rows WHEN {is_filled} THEN 1 ELSE 0 END AS values"),
     )
 
 

@@ -200,7 +200,9 @@ def duplicate_collector_clusters(spark: SparkSession, data_dir: str) -> DataFram
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nulls, distinct values and skew of every silver column."""
-    return baselines.exact_profile(Dataset(spark, data_dir).currents(MARKETPLACE))
+    data = Dataset(spark, data_dir)
+    tasks = data.task_count(MARKETPLACE)
+    return baselines.exact_profile(data.current_slices({e: e.columns for e in MARKETPLACE}, tasks), tasks)
 
 
 def suggested_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tiergate.entities import ENTITIES, Entity
 from tiergate.functions.casts import convert
 from tiergate.functions.money import RATE
-from tiergate.operators.current import current_rows
+from tiergate.operators.current import current_rows, current_slices
+from tiergate.operators.slices import task_count
+from tiergate.session import concurrently
 from tiergate.sources.delivery import ANY_FILE_AGE, Delivery
 from tiergate.sources.filesystem import FileSystem
 from tiergate.sources.scratch import scratch_folder
@@ -58,6 +60,18 @@ class Dataset:
         """The `current` rows of each of these entities."""
         return {entity: self.current(entity) for entity in entities}
 
+    def task_count(self, entities: Iterable[Entity]) -> int:
+        """The tasks that share the raw rows of these entities."""
+        return task_count(self.raws(entities).values())
+
+    def current_slices(self, columns: Mapping[Entity, Sequence[str]], tasks: int) -> dict[Entity, DataFrame]:
+        """The `current` rows of each entity with its key and `columns`, in so many slices."""
+
+        def sliced(entity: Entity) -> DataFrame:
+            return current_slices(self.raw(entity), entity, tasks, columns[entity])
+
+        return dict(zip(columns, concurrently(self.spark, sliced, columns)))
+
     def raw_tables(self, entities: Iterable[Entity] = ENTITIES.values()) -> dict[str, DataFrame]:
         """Raw tables by the names that checks and models know them under."""
         return {entity.raw_table: self.raw(entity) for entity in entities}
