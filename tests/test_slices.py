@@ -61,3 +61,8 @@ def test_groups_are_merged_within_their_slices_without_another_shuffle(spark, ca
 
 def test_the_exact_profile_gets_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("baseline_profile"), messy_dir, plain_sql.statement("baseline_profile"))
+
+
+@pytest.mark.parametrize("name", ["orphan_rows", "quarantine_cascade"])
+def test_parent_lookups_get_more_tasks_for_more_rows(run_as_if_large, messy_dir, name):
+    assert_matches_sql(run_as_if_large(name), messy_dir, plain_sql.statement(name))

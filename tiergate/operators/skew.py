@@ -62,21 +62,30 @@ def find_hot_foreign_keys(children: Mapping[Entity, DataFrame]) -> dict[Entity,
     return dict(zip(children, concurrently(spark, measure, children)))
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, parents: DataFrame, key: str, hot: Sequence, how: str = "left", tasks: int | None = None
+) -> DataFrame:
     """Join `rows` to `parents` on `key`, spreading the rows of `hot` keys over many tasks.
 
     Only the parents of hot keys are copied. The result is that of the plain join whatever `hot`
     holds; `how` is inner, left, left_semi or left_anti. Without hot keys it is the plain join, which
-    does not shuffle parents that are partitioned by the key already.
+    does not shuffle parents that are partitioned by the key already. `tasks` sets how many tasks share
+    the join, which is otherwise left to Spark.
     """
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right, list(keys), how)
+
     if not hot:
-        return rows.join(parents, key, how)
-    salts = _salts(rows)
+        return join(rows, parents, key)
+    salts = max(_salts(rows), tasks or 0)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(F.col(key).isNull() | is_hot, _salt(rows.columns, salts)).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    return join(rows.withColumn("_salt", salt), copies, key, "_salt").drop("_salt")
 
 
 def with_salt(rows: DataFrame, row_id: str) -> DataFrame:

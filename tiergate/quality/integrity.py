@@ -1,4 +1,7 @@
-"""Referential integrity of the marketplace tables: orphans, their rates, and their quarantine."""
+"""Referential integrity of the marketplace tables: orphans, their rates, and their quarantine.
+
+`tasks` is how many tasks share each large shuffle. It is measured on the tables unless given.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from tiergate.entities import CHILDREN, FOREIGN_KEYS, ORDERS, PARENTS, Entity, F
 from tiergate.functions.dates import utc_day
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.operators.skew import HotKeys, lookup
+from tiergate.operators.slices import task_count
 from tiergate.quality.checks import exceeds_percentage, match_values
 from tiergate.session import concurrently
 from tiergate.sources.literals import empty_frame
@@ -21,13 +25,14 @@ from tiergate.sources.warehouse import Warehouse
 Frames = Mapping[Entity, DataFrame]
 
 
-def orphans(silver: Frames, hot: Mapping[Entity, HotKeys]) -> DataFrame:
+def orphans(silver: Frames, hot: Mapping[Entity, HotKeys], tasks: int | None = None) -> DataFrame:
     """One row for each row and foreign key whose non-null value has no parent."""
+    tasks = tasks or task_count(silver.values())
     found = []
     for child in CHILDREN:
         keys = [parent.key for parent in parents_of(child)]
         parents = {p.key: silver[p].withColumn("passes", F.lit(True)) for p in parents_of(child)}
-        rows = _with_parent_states(silver[child].select(child.key, *keys), parents, hot[child])
+        rows = _with_parent_states(silver[child].select(child.key, *keys), parents, hot[child], tasks)
         missing = [
             F.struct(F.lit(key).alias("column_name"), F.when(_is_orphan(key), F.col(key)).alias("missing_id"))
             for key in keys
@@ -84,17 +89,20 @@ def parent_delays(bronze: Frames) -> DataFrame:
     )
 
 
-def quarantine(silver: Frames, hot: Mapping[Entity, HotKeys], warehouse: Warehouse) -> DataFrame:
+def quarantine(
+    silver: Frames, hot: Mapping[Entity, HotKeys], warehouse: Warehouse, tasks: int | None = None
+) -> DataFrame:
     """Split orders, lines and payments into `passed_<entity>` and `quarantined_<entity>` tables.
 
     A row is held back for a null id, for an orphan key, or because its order is. What passes has
     neither null ids nor orphans. Returns the table, id and reason of every row held back.
     """
+    tasks = tasks or task_count(silver.values())
     states = {parent: silver[parent].withColumn("passes", F.lit(True)) for parent in PARENTS}
 
     def split(child: Entity) -> tuple[DataFrame, DataFrame]:
         parents = {parent.key: states[parent] for parent in parents_of(child)}
-        return _store_apart(_with_reason(silver[child], child, parents, hot[child]), child, warehouse)
+        return _store_apart(_with_reason(silver[child], child, parents, hot[child], tasks), child, warehouse)
 
     passed_orders, held_orders = split(ORDERS)
     states[ORDERS] = union_all([passed_orders, held_orders]).withColumn("passes", F.isnull("reason"))
@@ -127,13 +135,15 @@ def _count_orphans(children: Frames, parents: Frames, keys: Sequence[ForeignKey]
     )
 
 
-def _with_reason(rows: DataFrame, child: Entity, parents: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
+def _with_reason(
+    rows: DataFrame, child: Entity, parents: Mapping[str, DataFrame], hot: HotKeys, tasks: int
+) -> DataFrame:
     reason = F.when(F.col(child.key).isNull(), "null_id")
     for key in parents:
         reason = reason.when(_is_orphan(key), "orphan")
     for key in parents:
         reason = reason.when(~F.col(f"{key}_passes"), "parent_quarantined")
-    return _with_parent_states(rows, parents, hot).select(*child.columns, reason.alias("reason"))
+    return _with_parent_states(rows, parents, hot, tasks).select(*child.columns, reason.alias("reason"))
 
 
 def _store_apart(rows: DataFrame, child: Entity, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -152,10 +162,10 @@ def _store_apart(rows: DataFrame, child: Entity, warehouse: Warehouse) -> tuple[
     return passed.read(), quarantined
 
 
-def _with_parent_states(rows: DataFrame, parents: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
+def _with_parent_states(rows: DataFrame, parents: Mapping[str, DataFrame], hot: HotKeys, tasks: int) -> DataFrame:
     """Add `<key>_passes` from each parent's `passes`; it is null where there is no parent."""
     for key, parent in parents.items():
-        rows = lookup(rows, parent.select(key, F.col("passes").alias(f"{key}_passes")), key, hot[key])
+        rows = lookup(rows, parent.select(key, F.col("passes").alias(f"{key}_passes")), key, hot[key], tasks=tasks)
     return rows
 
 

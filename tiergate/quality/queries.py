@@ -159,7 +159,8 @@ def accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver row with a foreign key that has no parent."""
     data = Dataset(spark, data_dir)
-    return integrity.orphans(_silver_keys(data), find_hot_foreign_keys(data.raws(CHILDREN)))
+    tasks = data.task_count(MARKETPLACE)
+    return integrity.orphans(_silver_keys(data, MARKETPLACE, tasks), find_hot_foreign_keys(data.raws(CHILDREN)), tasks)
 
 
 def orphan_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def orphan_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     limits = {key: Decimal(str(declared.get((key.child.clean_table, key.column), 0))) for key in FOREIGN_KEYS}
     data = Dataset(spark, data_dir)
-    return integrity.orphan_rates(_silver_keys(data), data.raws(PARENTS), limits)
+    return integrity.orphan_rates(_silver_keys(data, CHILDREN, data.task_count(MARKETPLACE)), data.raws(PARENTS), limits)
 
 
 def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +183,8 @@ def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rows held back for broken keys, and those that depend on them, with their reasons."""
     data = Dataset(spark, data_dir)
-    hot = find_hot_foreign_keys(data.raws(CHILDREN))
-    return integrity.quarantine(data.currents(MARKETPLACE), hot, Warehouse.at(spark, target))
+    hot, tasks = find_hot_foreign_keys(data.raws(CHILDREN)), data.task_count(MARKETPLACE)
+    return integrity.quarantine(data.currents(MARKETPLACE), hot, Warehouse.at(spark, target), tasks)
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +293,6 @@ def _audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read(LOG_TABLE, LOG_SCHEMA)
 
 
-def _silver_keys(data: Dataset) -> dict[Entity, DataFrame]:
+def _silver_keys(data: Dataset, entities: Iterable[Entity], tasks: int) -> dict[Entity, DataFrame]:
     """The silver tables, reduced to their own and their foreign keys."""
-    return {e: data.current(e, e.key, *[parent.key for parent in parents_of(e)]) for e in MARKETPLACE}
+    return data.current_slices({e: [e.key, *[parent.key for parent in parents_of(e)]] for e in entities}, tasks)
