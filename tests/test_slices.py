@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, raw_frame, rows_of
 from tiergate import plain_sql
-from tiergate.entities import MARKETPLACE, PAYMENTS
+from tiergate.entities import MARKETPLACE, ORDER_ITEMS, ORDERS, PAYMENTS
 from tiergate.named_queries import named_queries
 from tiergate.operators import skew, slices
 from tiergate.operators.current import current_rows, current_slices
@@ -66,3 +66,8 @@ def test_the_exact_profile_gets_more_tasks_for_more_rows(run_as_if_large, messy_
 @pytest.mark.parametrize("name", ["orphan_rows", "quarantine_cascade"])
 def test_parent_lookups_get_more_tasks_for_more_rows(run_as_if_large, messy_dir, name):
     assert_matches_sql(run_as_if_large(name), messy_dir, plain_sql.statement(name))
+
+
+def test_pricing_features_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
+    features = run_as_if_large("pricing_features", [ORDER_ITEMS, ORDERS])
+    assert_matches_sql(features, messy_dir, plain_sql.statement("pricing_features"))

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiergate.entities import CARDS, PAYABLE_STATUSES
+from tiergate.entities import CARDS, ORDER_ITEMS, ORDERS, PAYABLE_STATUSES
 from tiergate.functions.dates import utc_day
 from tiergate.operators.current import typed_versions
 from tiergate.operators.skew import find_hot_keys, lookup, with_group_sums
+from tiergate.operators.slices import in_slices, merge_groups, task_count
 
+DEMAND_INPUTS = {ORDER_ITEMS: ["order_id", "card_id", "quantity"], ORDERS: ORDERS.columns}
 DEMAND_COUNTS = ["orders", "collectors", "units", "returned_units"]
 PRICING_FEATURES = ["card_id", "market_price", "peer_price", *DEMAND_COUNTS, "last_order_date"]
 PEER_GROUP = ("set_name", "rarity")
@@ -40,36 +42,50 @@ def price_periods(bronze_cards: DataFrame) -> DataFrame:
 
 
 def with_demand(
-    cards: DataFrame, lines: DataFrame, orders: DataFrame, hot_orders: Sequence[int] | None = None
+    cards: DataFrame,
+    lines: DataFrame,
+    orders: DataFrame,
+    hot_orders: Sequence[int] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every card with an id, with its orders, buyers, units, returns and last day sold.
 
     Only lines with a positive quantity in a payable order count. `hot_orders` are the orders with
-    very many lines; they are measured on `lines` unless given.
+    very many lines, and so many `tasks` share each large shuffle; both are measured unless given.
     """
     if hot_orders is None:
         hot_orders = find_hot_keys(lines, "order_id")["order_id"]
-    counted = lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull())
-    if not hot_orders:
+    tasks = tasks or task_count([lines, orders])
+    counted = lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull()).withColumnRenamed("quantity", "units")
+    if hot_orders:
+        sliced = in_slices(counted, tasks, *counted.columns)
+        per_order = merge_groups(sliced, ["order_id", "card_id"], tasks, units=F.sum)
+    else:
         # One shuffle then serves both the sum per order and the join.
-        counted = counted.repartition("order_id")
-    per_order = counted.groupBy("order_id", "card_id").agg(F.sum("quantity").alias("units"))
+        by_order = counted.repartition(tasks, "order_id")
+        per_order = by_order.groupBy("order_id", "card_id").agg(F.sum("units").alias("units"))
     payable = orders.where(F.col("status").isin(*PAYABLE_STATUSES)).select(
         "order_id",
         "collector_id",
         utc_day("order_ts").alias("order_date"),
         (F.col("status") == "returned").alias("returned"),
     )
-    demand = (
-        lookup(per_order, payable, "order_id", hot_orders, "inner")
-        .groupBy("card_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("collector_id").alias("collectors"),
-            F.sum("units").alias("units"),
-            F.sum(F.when(F.col("returned"), F.col("units"))).alias("returned_units"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    sales = in_slices(lookup(per_order, payable, "order_id", hot_orders, "inner", tasks), tasks, "order_id", "card_id")
+    per_collector = merge_groups(
+        sales.withColumns({"orders": F.lit(1), "returned_units": F.when(F.col("returned"), F.col("units"))}),
+        ["card_id", "collector_id"],
+        tasks,
+        orders=F.sum,
+        units=F.sum,
+        returned_units=F.sum,
+        order_date=F.max,
+    )
+    demand = per_collector.groupBy("card_id").agg(
+        F.sum("orders").alias("orders"),
+        F.count("collector_id").alias("collectors"),
+        F.sum("units").alias("units"),
+        F.sum("returned_units").alias("returned_units"),
+        F.max("order_date").alias("last_order_date"),
     )
     identified = cards.where(F.col("card_id").isNotNull())
     return identified.join(demand, "card_id", "left").fillna(0, DEMAND_COUNTS)

@@ -239,9 +239,12 @@ def _scores(reviews_raw: DataFrame, users_raw: DataFrame) -> DataFrame:
 
 
 def _card_features(data: Dataset) -> DataFrame:
+    tasks = data.task_count(cards.DEMAND_INPUTS)
+    silver = data.current_slices(cards.DEMAND_INPUTS, tasks)
     return cards.with_demand(
         cards.with_peer_price(data.current(CARDS, "set_name", "rarity", "market_price")),
-        data.current(ORDER_ITEMS, "order_id", "card_id", "quantity"),
-        data.current(ORDERS),
+        silver[ORDER_ITEMS],
+        silver[ORDERS],
         find_hot_keys(data.raw(ORDER_ITEMS), "order_id")["order_id"],
+        tasks,
     )
