@@ -71,3 +71,7 @@ def test_parent_lookups_get_more_tasks_for_more_rows(run_as_if_large, messy_dir,
 def test_pricing_features_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     features = run_as_if_large("pricing_features", [ORDER_ITEMS, ORDERS])
     assert_matches_sql(features, messy_dir, plain_sql.statement("pricing_features"))
+
+
+def test_parent_delays_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
+    assert_matches_sql(run_as_if_large("late_parents"), messy_dir, plain_sql.statement("late_parents"))

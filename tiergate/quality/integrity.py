@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tiergate.entities import CHILDREN, FOREIGN_KEYS, ORDERS, PARENTS, Entity, ForeignKey, parents_of
 from tiergate.functions.dates import utc_day
 from tiergate.operators.reshape import union_all, with_placeholders
-from tiergate.operators.skew import HotKeys, lookup
-from tiergate.operators.slices import task_count
+from tiergate.operators.skew import HotKeys, find_hot_foreign_keys, lookup
+from tiergate.operators.slices import merge_hot_keys, task_count
 from tiergate.quality.checks import exceeds_percentage, match_values
 from tiergate.session import concurrently
 from tiergate.sources.literals import empty_frame
@@ -76,14 +76,17 @@ def orphan_rates(children: Frames, parents: Frames, limits: Mapping[ForeignKey,
 
 def parent_delays(bronze: Frames) -> DataFrame:
     """Per foreign key and load day: the rows whose parent came on a later day, or never."""
-    wait, rows = F.col("wait"), F.col("count")
+    spark, tasks = bronze[ORDERS].sparkSession, task_count(bronze.values())
+    hot = find_hot_foreign_keys({child: bronze[child] for child in CHILDREN})
+    arrivals = dict(zip(PARENTS, concurrently(spark, lambda parent: _arrivals(bronze[parent], parent, tasks), PARENTS)))
+    wait = F.col("wait")
     return (
-        union_all(_waits(bronze, key) for key in FOREIGN_KEYS)
+        union_all(_waits(bronze[key.child], arrivals[key.parent], key, hot[key.child], tasks) for key in FOREIGN_KEYS)
         .groupBy("table_name", "column_name", "load_date")
         .agg(
-            F.sum(rows).alias("child_rows"),
-            F.sum(F.when(wait > 0, rows).otherwise(0)).alias("late_rows"),
-            F.sum(F.when(wait.isNull(), rows).otherwise(0)).alias("missing_rows"),
+            F.count("*").alias("child_rows"),
+            F.count_if(wait > 0).alias("late_rows"),
+            F.count_if(wait.isNull()).alias("missing_rows"),
             F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
         )
     )
@@ -173,19 +176,24 @@ def _is_orphan(key: str) -> Column:
     return F.col(key).isNotNull() & F.col(f"{key}_passes").isNull()
 
 
-def _waits(bronze: Frames, key: ForeignKey) -> DataFrame:
-    """The `count` of child rows per value and load day, and the days they `wait` for the parent."""
-    counts = (
-        bronze[key.child]
-        .dropna(subset=key.column)
-        .groupBy(key.column, utc_day(key.child.load_column).alias("load_date"))
-        .count()
-    )
-    arrivals = bronze[key.parent].groupBy(key.column).agg(F.min(key.parent.load_column).alias("arrived"))
-    return counts.join(arrivals, key.column, "left").select(
+def _arrivals(raw: DataFrame, parent: Entity, tasks: int) -> DataFrame:
+    """The day on which each id first `arrived`."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(parent.key).agg(F.min("arrived").alias("arrived"))
+
+    days = raw.dropna(subset=parent.key).select(parent.key, utc_day(parent.load_column).alias("arrived"))
+    return earliest(merge_hot_keys(days, parent.key, earliest).repartition(tasks, parent.key))
+
+
+def _waits(raw: DataFrame, arrivals: DataFrame, key: ForeignKey, hot: HotKeys, tasks: int) -> DataFrame:
+    """Each child row that has a value, with its load day and the days it has to `wait` for the parent."""
+    rows = raw.dropna(subset=key.column).withColumn("load_date", utc_day(key.child.load_column))
+    # The child's id lets the rows of a hot value spread over the tasks even within one day.
+    rows = rows.select(key.child.key, key.column, "load_date")
+    return lookup(rows, arrivals, key.column, hot[key.column], tasks=tasks).select(
         F.lit(key.child.raw_table).alias("table_name"),
         F.lit(key.column).alias("column_name"),
         "load_date",
-        "count",
-        F.datediff(utc_day("arrived"), "load_date").alias("wait"),
+        F.datediff("arrived", "load_date").alias("wait"),
     )
