@@ -75,3 +75,7 @@ def test_pricing_features_get_more_tasks_for_more_rows(run_as_if_large, messy_di
 
 def test_parent_delays_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("late_parents"), messy_dir, plain_sql.statement("late_parents"))
+
+
+def test_orphan_rates_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
+    assert_matches_sql(run_as_if_large("orphan_proportion"), messy_dir, plain_sql.statement("orphan_proportion"))

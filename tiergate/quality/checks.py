@@ -314,13 +314,13 @@ BUILT_IN_KINDS: dict[str, type[Check]] = {
 }
 
 
-def match_values(values: DataFrame, *groups: str) -> DataFrame:
+def match_values(values: DataFrame, *groups: str, weight: str | None = None) -> DataFrame:
     """The `row_count` and `orphan_rows` of each `value`, from parent rows and those flagged `is_child`.
 
     Both tables meet in one aggregation instead of a join, so a hot value is counted before the
-    shuffle, and repeated parents multiply nothing.
+    shuffle, and repeated parents multiply nothing. A child row stands for `weight` rows, if that is named.
     """
-    rows = F.count_if("is_child")
+    rows = F.sum(F.when(F.col("is_child"), F.col(weight)).otherwise(0)) if weight else F.count_if("is_child")
     is_orphan = F.col("value").isNotNull() & F.bool_and("is_child")
     return values.groupBy(*groups, "value").agg(
         rows.alias("row_count"), F.when(is_orphan, rows).otherwise(0).alias("orphan_rows")

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from tiergate.entities import CHILDREN, FOREIGN_KEYS, ORDERS, PARENTS, Entity, F
 from tiergate.functions.dates import utc_day
 from tiergate.operators.reshape import union_all, with_placeholders
 from tiergate.operators.skew import HotKeys, find_hot_foreign_keys, lookup
-from tiergate.operators.slices import merge_hot_keys, task_count
+from tiergate.operators.slices import SLICE, in_slices, merge_hot_keys, task_count
 from tiergate.quality.checks import exceeds_percentage, match_values
 from tiergate.session import concurrently
 from tiergate.sources.literals import empty_frame
@@ -46,12 +46,15 @@ def orphans(silver: Frames, hot: Mapping[Entity, HotKeys], tasks: int | None = N
     )
 
 
-def orphan_rates(children: Frames, parents: Frames, limits: Mapping[ForeignKey, Decimal]) -> DataFrame:
+def orphan_rates(
+    children: Frames, parents: Frames, limits: Mapping[ForeignKey, Decimal], tasks: int | None = None
+) -> DataFrame:
     """Per foreign key, its orphans as a percentage of all rows, held against its limit.
 
     Only the ids of `parents` matter, so their raw tables serve as well as the cleaned ones.
     """
     keys = list(limits)
+    tasks = tasks or task_count([*children.values(), *parents.values()])
     declared = [
         F.struct(
             F.lit(key.child.clean_table).alias("table_name"),
@@ -60,7 +63,7 @@ def orphan_rates(children: Frames, parents: Frames, limits: Mapping[ForeignKey,
         )
         for key in keys
     ]
-    totals = _count_orphans(children, parents, keys).withColumn("key", F.get(F.array(*declared), "number"))
+    totals = _count_orphans(children, parents, keys, tasks).withColumn("key", F.get(F.array(*declared), "number"))
     part, whole = F.col("orphan_rows"), F.col("total_rows")
     percentage = F.try_divide((part * 100).cast("decimal(18,0)"), whole.cast("decimal(18,0)"))
     return totals.select(
@@ -117,21 +120,29 @@ def quarantine(
     )
 
 
-def _count_orphans(children: Frames, parents: Frames, keys: Sequence[ForeignKey]) -> DataFrame:
-    """`orphan_rows` and `total_rows` of each foreign key, by its `number`, from one pass per table."""
+def _count_orphans(children: Frames, parents: Frames, keys: Sequence[ForeignKey], tasks: int) -> DataFrame:
+    """`orphan_rows` and `total_rows` of each foreign key, by its `number`. All keys share one shuffle."""
+
+    def values(own_keys: Iterable[ForeignKey]) -> Column:
+        pairs = [F.struct(F.lit(keys.index(k)).alias("number"), F.col(k.column).alias("value")) for k in own_keys]
+        return F.inline(F.array(*pairs))
+
+    def used(child: Entity) -> DataFrame:
+        rows = in_slices(children[child], tasks, child.key).select(SLICE, values(k for k in keys if k.child == child))
+        return rows.groupBy(SLICE, "number", "value").count().drop(SLICE).withColumn("is_child", F.lit(True))
 
-    def values(rows: DataFrame, own_keys: list[ForeignKey], is_child: bool) -> DataFrame:
-        pairs = [F.struct(F.lit(keys.index(key)), F.col(key.column).alias("value")) for key in own_keys]
-        return rows.select(F.inline(F.array(*pairs)), F.lit(is_child)).toDF("number", "value", "is_child")
+    def known(parent: Entity) -> DataFrame:
+        ids = merge_hot_keys(parents[parent].select(parent.key), parent.key, lambda hot: hot.distinct())
+        return ids.select(values(k for k in keys if k.parent == parent), F.lit(False).alias("is_child"))
 
-    used = {k.child: [key for key in keys if key.child == k.child] for k in keys}
-    known = {k.parent: [key for key in keys if key.parent == k.parent] for k in keys}
+    spark = next(iter(parents.values())).sparkSession
     both = union_all(
-        [values(children[child], own_keys, True) for child, own_keys in used.items()]
-        + [values(parents[parent], own_keys, False) for parent, own_keys in known.items()]
+        [used(child) for child in dict.fromkeys(key.child for key in keys)]
+        + concurrently(spark, known, dict.fromkeys(key.parent for key in keys))
     )
+    matched = match_values(both.repartition(tasks, "number", "value"), "number", weight="count")
     return (
-        with_placeholders(match_values(both, "number"), "number", range(len(keys)))
+        with_placeholders(matched, "number", range(len(keys)))
         .groupBy("number")
         .agg(F.sum("orphan_rows").alias("orphan_rows"), F.sum("row_count").alias("total_rows"))
         .fillna(0)

@@ -172,7 +172,8 @@ def orphan_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     limits = {key: Decimal(str(declared.get((key.child.clean_table, key.column), 0))) for key in FOREIGN_KEYS}
     data = Dataset(spark, data_dir)
-    return integrity.orphan_rates(_silver_keys(data, CHILDREN, data.task_count(MARKETPLACE)), data.raws(PARENTS), limits)
+    tasks = data.task_count(MARKETPLACE)
+    return integrity.orphan_rates(_silver_keys(data, CHILDREN, tasks), data.raws(PARENTS), limits, tasks)
 
 
 def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
