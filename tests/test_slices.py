@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, raw_frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, raw_frame, rows_of
 from tiergate import plain_sql
 from tiergate.entities import MARKETPLACE, ORDER_ITEMS, ORDERS, PAYMENTS
 from tiergate.named_queries import named_queries
@@ -73,6 +73,11 @@ def test_pricing_features_get_more_tasks_for_more_rows(run_as_if_large, messy_di
     assert_matches_sql(features, messy_dir, plain_sql.statement("pricing_features"))
 
 
+def test_recommended_prices_get_more_tasks_for_more_rows(spark, run_as_if_large, messy_dir):
+    expected = rows_of(named_queries()["dynamic_price_recommendation"](spark, messy_dir))
+    assert_same_rows(rows_of(run_as_if_large("dynamic_price_recommendation", [ORDER_ITEMS, ORDERS])), expected)
+
+
 def test_parent_delays_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("late_parents"), messy_dir, plain_sql.statement("late_parents"))
 
