@@ -82,5 +82,11 @@ def test_parent_delays_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("late_parents"), messy_dir, plain_sql.statement("late_parents"))
 
 
+def test_the_price_model_gets_more_tasks_for_more_rows(spark, run_as_if_large, messy_dir):
+    expected = rows_of(named_queries()["card_price_model"](spark, messy_dir))
+    priced = rows_of(run_as_if_large("card_price_model", [ORDER_ITEMS, ORDERS]))
+    assert priced and priced == [(*card, pytest.approx(price, rel=1e-3)) for *card, price in expected]
+
+
 def test_orphan_rates_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("orphan_proportion"), messy_dir, plain_sql.statement("orphan_proportion"))

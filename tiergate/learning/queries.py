@@ -12,7 +12,7 @@ from tiergate.functions.dates import utc
 from tiergate.learning.prices import price_new_cards
 from tiergate.learning.ratings import suggest_ratings
 from tiergate.learning.volume import forecast_volume
-from tiergate.models.cards import with_demand
+from tiergate.models.cards import DEMAND_INPUTS, with_demand
 from tiergate.operators.current import greatest_per_key, typed_versions
 from tiergate.operators.skew import find_hot_keys
 from tiergate.sources.dataset import Dataset
@@ -22,11 +22,14 @@ def card_price_model(spark: SparkSession, data_dir: str, new_from: datetime = ut
     """A predicted price for each card first listed from `new_from` on."""
     data = Dataset(spark, data_dir)
     versions = typed_versions(data.raw(CARDS), CARDS)
+    tasks = data.task_count(DEMAND_INPUTS)
+    silver = data.current_slices(DEMAND_INPUTS, tasks)
     cards = with_demand(
         greatest_per_key(versions, CARDS.key, listed_at=F.min(CARDS.load_column)),
-        data.current(ORDER_ITEMS, "order_id", "card_id", "quantity"),
-        data.current(ORDERS),
+        silver[ORDER_ITEMS],
+        silver[ORDERS],
         find_hot_keys(data.raw(ORDER_ITEMS), "order_id")["order_id"],
+        tasks,
     )
     return price_new_cards(cards, F.col("listed_at") >= new_from)
 
