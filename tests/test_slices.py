@@ -90,3 +90,7 @@ def test_the_price_model_gets_more_tasks_for_more_rows(spark, run_as_if_large, m
 
 def test_orphan_rates_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("orphan_proportion"), messy_dir, plain_sql.statement("orphan_proportion"))
+
+
+def test_suggested_thresholds_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
+    assert_matches_sql(run_as_if_large("suggested_thresholds"), messy_dir, plain_sql.statement("suggested_thresholds"))
