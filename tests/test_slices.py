@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, raw_frame, rows_of
 from tiergate import plain_sql
-from tiergate.entities import MARKETPLACE, ORDER_ITEMS, ORDERS, PAYMENTS
+from tiergate.entities import CARDS, MARKETPLACE, ORDER_ITEMS, ORDERS, PAYMENTS
+from tiergate.models import queries as models
 from tiergate.named_queries import named_queries
 from tiergate.operators import skew, slices
 from tiergate.operators.current import current_rows, current_slices
@@ -78,6 +79,24 @@ def test_recommended_prices_get_more_tasks_for_more_rows(spark, run_as_if_large,
     assert_same_rows(rows_of(run_as_if_large("dynamic_price_recommendation", [ORDER_ITEMS, ORDERS])), expected)
 
 
+def test_a_large_catalogue_is_priced_in_as_many_tasks_as_it_needs(spark, setting, monkeypatch, tmp_path, capsys):
+    tasks = max(spark.sparkContext.defaultParallelism, 8) + 5
+    catalogue = [(n, "name", "one set", "1/1", "plain", "type", 2.0) for n in range(100 * tasks)]
+    for entity, rows in {CARDS: catalogue, ORDER_ITEMS: [], ORDERS: []}.items():
+        raw_frame(spark, entity, {1: rows}).write.parquet(str(tmp_path / f"{entity.raw_table}.parquet"))
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 100)
+    # With nothing stored in between, one plan shows every shuffle.
+    monkeypatch.setattr(models, "materialize", lambda frame, label: frame)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = models.dynamic_price_recommendation(spark, str(tmp_path))
+    prices.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    priced = prices.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in priced)
+    assert len(per_task) > tasks / 2 and max(per_task.values()) < len(catalogue) / 4
+    assert sorted((row.card_id, row.recommended_price) for row in priced) == [(n, 2) for n in range(len(catalogue))]
+
+
 def test_parent_delays_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("late_parents"), messy_dir, plain_sql.statement("late_parents"))
 

@@ -22,7 +22,7 @@ def card_price_model(spark: SparkSession, data_dir: str, new_from: datetime = ut
     """A predicted price for each card first listed from `new_from` on."""
     data = Dataset(spark, data_dir)
     versions = typed_versions(data.raw(CARDS), CARDS)
-    tasks = data.task_count(DEMAND_INPUTS)
+    tasks = data.task_count([CARDS, *DEMAND_INPUTS])
     silver = data.current_slices(DEMAND_INPUTS, tasks)
     cards = with_demand(
         greatest_per_key(versions, CARDS.key, listed_at=F.min(CARDS.load_column)),

@@ -12,7 +12,7 @@ from tiergate.entities import CARDS, ORDER_ITEMS, ORDERS, PAYABLE_STATUSES
 from tiergate.functions.dates import utc_day
 from tiergate.operators.current import typed_versions
 from tiergate.operators.skew import find_hot_keys, lookup, with_group_sums
-from tiergate.operators.slices import in_slices, merge_groups, task_count
+from tiergate.operators.slices import SLICE, in_slices, merge_groups, merge_within_slices, task_count
 
 DEMAND_INPUTS = {ORDER_ITEMS: ["order_id", "card_id", "quantity"], ORDERS: ORDERS.columns}
 DEMAND_COUNTS = ["orders", "collectors", "units", "returned_units"]
@@ -55,7 +55,7 @@ def with_demand(
     """
     if hot_orders is None:
         hot_orders = find_hot_keys(lines, "order_id")["order_id"]
-    tasks = tasks or task_count([lines, orders])
+    tasks = tasks or task_count([cards, lines, orders])
     counted = lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull()).withColumnRenamed("quantity", "units")
     if hot_orders:
         sliced = in_slices(counted, tasks, *counted.columns)
@@ -71,33 +71,18 @@ def with_demand(
         (F.col("status") == "returned").alias("returned"),
     )
     sales = in_slices(lookup(per_order, payable, "order_id", hot_orders, "inner", tasks), tasks, "order_id", "card_id")
-    per_collector = merge_groups(
-        sales.withColumns({"orders": F.lit(1), "returned_units": F.when(F.col("returned"), F.col("units"))}),
-        ["card_id", "collector_id"],
-        tasks,
-        orders=F.sum,
-        units=F.sum,
-        returned_units=F.sum,
-        order_date=F.max,
-    )
-    demand = per_collector.groupBy("card_id").agg(
-        F.sum("orders").alias("orders"),
-        F.count("collector_id").alias("collectors"),
-        F.sum("units").alias("units"),
-        F.sum("returned_units").alias("returned_units"),
-        F.max("order_date").alias("last_order_date"),
-    )
     identified = cards.where(F.col("card_id").isNotNull())
-    return identified.join(demand, "card_id", "left").fillna(0, DEMAND_COUNTS)
+    return lookup(identified, _demand_per_card(sales, tasks), "card_id", hot=[], tasks=tasks).fillna(0, DEMAND_COUNTS)
 
 
-def with_peer_price(cards: DataFrame) -> DataFrame:
-    """Every card with an id, with the mean price of the cards of its set and rarity."""
+def with_peer_price(cards: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Every card with an id, with the mean price of the cards of its set and rarity, summed in so many `tasks`."""
     price = F.col("market_price")
     totals = with_group_sums(
         cards.where(F.col("card_id").isNotNull()),
         PEER_GROUP,
         "card_id",
+        tasks,
         peer_total=price,
         priced_peers=price.isNotNull().cast("int"),
     )
@@ -118,14 +103,16 @@ class PricingPolicy:
     prior_units: float = 10.0
 
 
-def recommend_prices(features: DataFrame, policy: PricingPolicy = PricingPolicy()) -> DataFrame:
+def recommend_prices(
+    features: DataFrame, policy: PricingPolicy = PricingPolicy(), tasks: int | None = None
+) -> DataFrame:
     """A selling price per card: its own price, or else its peers', moved by its relative demand.
 
     Demand is units sold and not returned, against the mean of the card's set and rarity. A card
-    with no positive price on either basis gets no recommendation.
+    with no positive price on either basis gets no recommendation. So many `tasks` share the cards.
     """
     kept_units = F.col("units") - F.col("returned_units")
-    peers = with_group_sums(features, PEER_GROUP, "card_id", peer_units=kept_units, peers=F.lit(1))
+    peers = with_group_sums(features, PEER_GROUP, "card_id", tasks, peer_units=kept_units, peers=F.lit(1))
     usual_units = F.col("peer_units") / F.col("peers")
     demand_index = (kept_units + policy.prior_units) / (usual_units + policy.prior_units)
     factor = F.least(
@@ -143,3 +130,14 @@ def recommend_prices(features: DataFrame, policy: PricingPolicy = PricingPolicy(
         factor.alias("price_factor"),
         price.cast("decimal(12,2)").alias("recommended_price"),
     )
+
+
+def _demand_per_card(sales: DataFrame, tasks: int) -> DataFrame:
+    """Sum sliced sales per card and buyer, then per card. Each slice is merged before either shuffle."""
+    pair = ["card_id", "collector_id"]
+    merges = {"orders": F.sum, "units": F.sum, "returned_units": F.sum, "last_order_date": F.max}
+    counted = sales.withColumns({"orders": F.lit(1), "returned_units": F.when(F.col("returned"), F.col("units"))})
+    subtotals = merge_within_slices(counted.withColumnRenamed("order_date", "last_order_date"), pair, **merges)
+    per_collector = merge_within_slices(in_slices(subtotals.drop(SLICE), tasks, *pair), pair, **merges)
+    buyers = per_collector.withColumn("collectors", F.isnotnull("collector_id").cast("int"))
+    return merge_groups(buyers, ["card_id"], tasks, **dict.fromkeys(DEMAND_COUNTS, F.sum), last_order_date=F.max)

@@ -33,6 +33,7 @@ from tiergate.models.restatement import restate
 from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, update_from_raw
 from tiergate.operators.current import current_rows
 from tiergate.operators.skew import find_hot_foreign_keys, find_hot_keys
+from tiergate.operators.slices import SLICE, task_count
 from tiergate.sources.dataset import Dataset
 from tiergate.sources.scratch import materialize
 from tiergate.sources.warehouse import Warehouse
@@ -170,7 +171,8 @@ def pricing_features(spark: SparkSession, data_dir: str, target: str | None = No
 
 def dynamic_price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A selling price per card, raised or lowered by its demand against its set and rarity."""
-    return cards.recommend_prices(materialize(_card_features(Dataset(spark, data_dir)), "features"))
+    features = materialize(_card_features(Dataset(spark, data_dir)), "features")
+    return cards.recommend_prices(features, tasks=task_count([features]))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -239,10 +241,11 @@ def _scores(reviews_raw: DataFrame, users_raw: DataFrame) -> DataFrame:
 
 
 def _card_features(data: Dataset) -> DataFrame:
-    tasks = data.task_count(cards.DEMAND_INPUTS)
-    silver = data.current_slices(cards.DEMAND_INPUTS, tasks)
+    inputs = {CARDS: [*cards.PEER_GROUP, "market_price"], **cards.DEMAND_INPUTS}
+    tasks = data.task_count(inputs)
+    silver = data.current_slices(inputs, tasks)
     return cards.with_demand(
-        cards.with_peer_price(data.current(CARDS, "set_name", "rarity", "market_price")),
+        cards.with_peer_price(silver[CARDS].drop(SLICE), tasks),
         silver[ORDER_ITEMS],
         silver[ORDERS],
         find_hot_keys(data.raw(ORDER_ITEMS), "order_id")["order_id"],

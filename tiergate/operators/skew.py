@@ -74,13 +74,11 @@ def lookup(
     """
 
     def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        if tasks:
-            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-        return left.join(right, list(keys), how)
+        return _dealt(left, tasks, *keys).join(_dealt(right, tasks, *keys), list(keys), how)
 
     if not hot:
         return join(rows, parents, key)
-    salts = max(_salts(rows), tasks or 0)
+    salts = _salts(rows, tasks)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(F.col(key).isNull() | is_hot, _salt(rows.columns, salts)).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
@@ -88,23 +86,31 @@ def lookup(
     return join(rows.withColumn("_salt", salt), copies, key, "_salt").drop("_salt")
 
 
-def with_salt(rows: DataFrame, row_id: str) -> DataFrame:
+def with_salt(rows: DataFrame, row_id: str, tasks: int | None = None) -> DataFrame:
     """Add `_salt`, which cuts any large group into at least as many slices as there are tasks."""
-    return rows.withColumn("_salt", _salt([row_id], _salts(rows)))
+    return rows.withColumn("_salt", _salt([row_id], _salts(rows, tasks)))
 
 
-def with_group_sums(rows: DataFrame, keys: Sequence[str], row_id: str, **values: Column) -> DataFrame:
+def with_group_sums(
+    rows: DataFrame, keys: Sequence[str], row_id: str, tasks: int | None = None, **values: Column
+) -> DataFrame:
     """Add to each row the sums of `values` over its group; null keys equal each other.
 
     A window would sort a whole group in one task. Here each group is cut into slices by `row_id`,
-    and only the slices' subtotals meet.
+    and only the slices' subtotals meet. So many `tasks` share each step, which is otherwise left to Spark.
     """
-    sliced = with_salt(rows, row_id).withColumn("_group", F.struct(*keys))
+    sliced = _dealt(with_salt(rows, row_id, tasks).withColumn("_group", F.struct(*keys)), tasks, "_group", "_salt")
     subtotals = sliced.groupBy("_group", "_salt").agg(
         *[F.sum(value).alias(name) for name, value in values.items()]
     )
-    totals = subtotals.withColumns({name: F.sum(name).over(Window.partitionBy("_group")) for name in values})
-    return sliced.join(totals, ["_group", "_salt"], "left").drop("_group", "_salt")
+    totals = _dealt(subtotals, tasks, "_group").withColumns(
+        {name: F.sum(name).over(Window.partitionBy("_group")) for name in values}
+    )
+    return sliced.join(_dealt(totals, tasks, "_group", "_salt"), ["_group", "_salt"], "left").drop("_group", "_salt")
+
+
+def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
 def _hot_share(rows: DataFrame) -> float:
@@ -120,8 +126,8 @@ def _salt(columns: Sequence[str], salts: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
-def _salts(rows: DataFrame) -> int:
-    return max(MIN_SALTS, _shuffle_partitions(rows))
+def _salts(rows: DataFrame, tasks: int | None) -> int:
+    return max(MIN_SALTS, _shuffle_partitions(rows), tasks or 0)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ partitions. Rows of a few ids compress so well that a task then sorts and hashes
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,18 @@ def in_slices(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.withColumn(SLICE, F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")).repartitionById(tasks, SLICE)
 
 
+def merge_within_slices(sliced: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]) -> DataFrame:
+    """One row per slice and group, with each column in `merges` under its aggregate. Nothing is shuffled."""
+    return sliced.groupBy(SLICE, *keys).agg(*_merged(merges))
+
+
 def merge_groups(sliced: DataFrame, keys: Sequence[str], tasks: int, **merges: Callable[[str], Column]) -> DataFrame:
     """One row per group, with each column in `merges` under its aggregate, such as a sum or a maximum.
 
     Each slice is merged on its own first, so even the largest group shuffles one row per slice.
     """
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    subtotals = sliced.groupBy(SLICE, *keys).agg(*merged)
-    return subtotals.repartition(tasks, *keys).groupBy(*keys).agg(*merged)
+    subtotals = merge_within_slices(sliced, keys, **merges)
+    return subtotals.repartition(tasks, *keys).groupBy(*keys).agg(*_merged(merges))
 
 
 def merge_hot_keys(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -52,3 +56,7 @@ def merge_hot_keys(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataF
         return rows
     is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin([one for one in hot if one is not None]))
     return rows.where(~is_hot).unionByName(merge(rows.where(is_hot)))
+
+
+def _merged(merges: Mapping[str, Callable[[str], Column]]) -> list[Column]:
+    return [merge(name).alias(name) for name, merge in merges.items()]
