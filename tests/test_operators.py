@@ -80,6 +80,16 @@ def test_with_many_tasks_even_a_rare_key_is_hot_and_is_spread(spark, setting, mo
     assert max(count for _, count in per_task) < 100
 
 
+@pytest.mark.parametrize("buckets_per_hot_key", [16, 0.001])
+def test_counted_hot_keys_are_exact_whichever_values_share_a_bucket(spark, setting, monkeypatch, buckets_per_hot_key):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(skew, "BUCKETS_PER_HOT_KEY", buckets_per_hot_key)
+    setting("spark.sql.shuffle.partitions", "300")
+    key = F.when(F.col("id") < 100, 7).when(F.col("id") < 199, 8).when(F.col("id") >= 299, F.col("id"))
+    hot = skew.find_hot_keys(spark.range(100_000).withColumn("key", key), "key", "id")
+    assert hot["key"] in ([7, None], [None, 7]) and hot["id"] == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_gives_the_rows_of_the_plain_join(spark, how):
     rows = literal_frame(spark, [([None, 1, 1, 2, 3, 4][n % 6], n) for n in range(300)], PAIR)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, raw_frame, rows_of
@@ -113,3 +114,23 @@ def test_orphan_rates_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
 
 def test_suggested_thresholds_get_more_tasks_for_more_rows(run_as_if_large, messy_dir):
     assert_matches_sql(run_as_if_large("suggested_thresholds"), messy_dir, plain_sql.statement("suggested_thresholds"))
+
+
+def test_with_many_partitions_thresholds_need_no_counter_per_id(spark, setting, monkeypatch, tmp_path):
+    lines = 200_000
+    one_line = raw_frame(spark, ORDER_ITEMS, {1: [(0, None, None, 1, "mint")]}).drop(ORDER_ITEMS.key)
+    tables = {entity: raw_frame(spark, entity, {}) for entity in MARKETPLACE}
+    tables[ORDER_ITEMS] = spark.range(lines).toDF(ORDER_ITEMS.key).crossJoin(one_line)
+    for entity, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{entity.raw_table}.parquet"))
+    counters, count = [], GroupedData.count
+
+    def recorded_count(groups):
+        counters.append(count(groups))
+        return counters[-1]
+
+    monkeypatch.setattr(GroupedData, "count", recorded_count)
+    setting("spark.sql.shuffle.partitions", "300")
+    thresholds = rows_of(named_queries()["suggested_thresholds"](spark, str(tmp_path)))
+    assert ("silver_order_items", "card_id", 0, 0, 160_000, 240_000) in thresholds
+    assert max(counted.count() for counted in counters if slices.SLICE not in counted.columns) < lines / 10

@@ -6,6 +6,7 @@ the parent side usually comes out of an aggregation, so the hot keys are salted
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,9 @@ MIN_HOT_ROWS = 10_000
 # A sketch finds the values above this share in one scan. Rarer ones have to be counted.
 MIN_SKETCHED_SHARE = 0.001
 
+# Counting starts with hash buckets, so many that at most one in this number has the rows of a hot value.
+BUCKETS_PER_HOT_KEY = 16
+
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     """Per column, the values that would overload a join task, null too.
@@ -35,7 +39,7 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     share = _hot_share(rows)
     if share < MIN_SKETCHED_SHARE:
         least = max(MIN_HOT_ROWS, share * rows.count())
-        return {name: _keys_with(rows.groupBy(name).count(), name, F.col("count") >= least) for name in columns}
+        return {name: _count_hot_keys(rows, name, least, math.ceil(BUCKETS_PER_HOT_KEY / share)) for name in columns}
 
     def measure(name: str) -> Column:
         hot = F.filter(frequent_values(name, share), lambda value: value["count"] >= MIN_HOT_ROWS)["item"]
@@ -109,6 +113,16 @@ def with_group_sums(
     return sliced.join(_dealt(totals, tasks, "_group", "_salt"), ["_group", "_salt"], "left").drop("_group", "_salt")
 
 
+def _count_hot_keys(rows: DataFrame, key: str, least: float, buckets: int) -> list:
+    """Exactly the values with `least` rows or more, without keeping a counter for every value.
+
+    A value has no more rows than its hash bucket, so only those in buckets that full are counted one by one.
+    """
+    bucket, is_full = _salt([key], buckets), F.col("count") >= least
+    full = _keys_with(rows.groupBy(bucket.alias("bucket")).count(), "bucket", is_full)
+    return _keys_with(rows.where(bucket.isin(full)).groupBy(key).count(), key, is_full) if full else []
+
+
 def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
