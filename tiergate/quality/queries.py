quarantine_cascade: find offenders from the keys alone

Symptom: Splitting 62 MB of orders, lines, payments and their parents shuffled 334 MB.
Evidence: Every whole row was shuffled to rank it and again for each foreign key; the lines wrote 68 MB to be ranked and 64 MB more for the card lookup alone, though about 1% of rows offend.
Fix: Broken values and offending versions are found from the key columns and joined by id to the ranked rows, which are then written without another shuffle or sort. Only the existing key filter is broadcast, and it is skipped beyond its fixed limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 767 -> 753 s, shuffle 3.58 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.89 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 404 MB; at 6 GB of input CPU 2663 -> 2656 s, shuffle 22.29 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 11.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 765 -> 768 s, shuffle 3.60 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.83 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 404 MB.

@@ -184,8 +184,9 @@ def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rows held back for broken keys, and those that depend on them, with their reasons."""
     data = Dataset(spark, data_dir)
-    hot, tasks = find_hot_foreign_keys(data.raws(CHILDREN)), data.task_count(MARKETPLACE)
-    return integrity.quarantine(data.currents(MARKETPLACE), hot, Warehouse.at(spark, target), tasks)
+    bronze = data.raws(CHILDREN)
+    hot, tasks = find_hot_foreign_keys(bronze), data.task_count(MARKETPLACE)
+    return integrity.quarantine(data.currents(MARKETPLACE), hot, Warehouse.at(spark, target), tasks, bronze)
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
