@@ -12,9 +12,8 @@ from tiergate.functions.dates import utc
 from tiergate.learning.prices import price_new_cards
 from tiergate.learning.ratings import suggest_ratings
 from tiergate.learning.volume import forecast_volume
-from tiergate.models.cards import DEMAND_INPUTS, with_demand
+from tiergate.models.cards import DEMAND_INPUTS, find_hot_sales, with_demand
 from tiergate.operators.current import greatest_per_key, typed_versions
-from tiergate.operators.skew import find_hot_keys
 from tiergate.sources.dataset import Dataset
 
 
@@ -28,7 +27,7 @@ def card_price_model(spark: SparkSession, data_dir: str, new_from: datetime = ut
         greatest_per_key(versions, CARDS.key, listed_at=F.min(CARDS.load_column)),
         silver[ORDER_ITEMS],
         silver[ORDERS],
-        find_hot_keys(data.raw(ORDER_ITEMS), "order_id")["order_id"],
+        find_hot_sales(data.raw(ORDER_ITEMS), data.raw(ORDERS), tasks),
         tasks,
     )
     return price_new_cards(cards, F.col("listed_at") >= new_from)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tiergate.entities import CARDS, ORDER_ITEMS, ORDERS, PAYABLE_STATUSES
 from tiergate.functions.dates import utc_day
 from tiergate.operators.current import typed_versions
-from tiergate.operators.skew import find_hot_keys, lookup, with_group_sums
+from tiergate.operators.skew import HotKeys, find_hot_keys, lookup, with_group_sums
 from tiergate.operators.slices import SLICE, in_slices, merge_groups, merge_within_slices, task_count
 
 DEMAND_INPUTS = {ORDER_ITEMS: ["order_id", "card_id", "quantity"], ORDERS: ORDERS.columns}
@@ -41,23 +40,28 @@ def price_periods(bronze_cards: DataFrame) -> DataFrame:
     )
 
 
+def find_hot_sales(lines: DataFrame, orders: DataFrame, tasks: int) -> HotKeys:
+    """The orders, cards and collectors that would overload one of the `tasks`. Raw tables serve as well."""
+    of_lines = find_hot_keys(lines, "order_id", "card_id", tasks=tasks)
+    return of_lines | find_hot_keys(orders, "collector_id", tasks=tasks)
+
+
 def with_demand(
     cards: DataFrame,
     lines: DataFrame,
     orders: DataFrame,
-    hot_orders: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Every card with an id, with its orders, buyers, units, returns and last day sold.
 
-    Only lines with a positive quantity in a payable order count. `hot_orders` are the orders with
-    very many lines, and so many `tasks` share each large shuffle; both are measured unless given.
+    Only lines with a positive quantity in a payable order count. `hot` is what `find_hot_sales`
+    returns, and so many `tasks` share each large shuffle; both are measured unless given.
     """
-    if hot_orders is None:
-        hot_orders = find_hot_keys(lines, "order_id")["order_id"]
     tasks = tasks or task_count([cards, lines, orders])
+    hot = hot or find_hot_sales(lines, orders, tasks)
     counted = lines.where((F.col("quantity") > 0) & F.col("card_id").isNotNull()).withColumnRenamed("quantity", "units")
-    if hot_orders:
+    if hot["order_id"]:
         sliced = in_slices(counted, tasks, *counted.columns)
         per_order = merge_groups(sliced, ["order_id", "card_id"], tasks, units=F.sum)
     else:
@@ -70,9 +74,9 @@ def with_demand(
         utc_day("order_ts").alias("order_date"),
         (F.col("status") == "returned").alias("returned"),
     )
-    sales = in_slices(lookup(per_order, payable, "order_id", hot_orders, "inner", tasks), tasks, "order_id", "card_id")
+    demand = _demand_per_card(lookup(per_order, payable, "order_id", hot["order_id"], "inner", tasks), hot, tasks)
     identified = cards.where(F.col("card_id").isNotNull())
-    return lookup(identified, _demand_per_card(sales, tasks), "card_id", hot=[], tasks=tasks).fillna(0, DEMAND_COUNTS)
+    return lookup(identified, demand, "card_id", hot=[], tasks=tasks).fillna(0, DEMAND_COUNTS)
 
 
 def with_peer_price(cards: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -132,12 +136,31 @@ def recommend_prices(
     )
 
 
-def _demand_per_card(sales: DataFrame, tasks: int) -> DataFrame:
-    """Sum sliced sales per card and buyer, then per card. Each slice is merged before either shuffle."""
+def _demand_per_card(sales: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
+    """Sum the sales, one per order and card, shuffling them once.
+
+    A card's sales meet in one slice, which counts its buyers. A hot card is spread by buyer, so the slices'
+    counts still add up. Its hot and unknown buyers are spread by order, and the hot ones counted once at the end.
+    """
+    hot_cards = [card for card in hot["card_id"] if card is not None]
+    hot_card, collector = F.col("card_id").isin(*hot_cards), F.col("collector_id")
+    hot_pair = hot_card & (collector.isNull() | collector.isin(*hot["collector_id"]))
+    sliced = in_slices(sales, tasks, "card_id", F.when(hot_card, collector), F.when(hot_pair, F.col("order_id")))
+
     pair = ["card_id", "collector_id"]
     merges = {"orders": F.sum, "units": F.sum, "returned_units": F.sum, "last_order_date": F.max}
-    counted = sales.withColumns({"orders": F.lit(1), "returned_units": F.when(F.col("returned"), F.col("units"))})
-    subtotals = merge_within_slices(counted.withColumnRenamed("order_date", "last_order_date"), pair, **merges)
-    per_collector = merge_within_slices(in_slices(subtotals.drop(SLICE), tasks, *pair), pair, **merges)
-    buyers = per_collector.withColumn("collectors", F.isnotnull("collector_id").cast("int"))
-    return merge_groups(buyers, ["card_id"], tasks, **dict.fromkeys(DEMAND_COUNTS, F.sum), last_order_date=F.max)
+    totals = dict.fromkeys(DEMAND_COUNTS, F.sum) | merges
+    counted = sliced.withColumns({"orders": F.lit(1), "returned_units": F.when(F.col("returned"), F.col("units"))})
+    per_collector = merge_within_slices(counted.withColumnRenamed("order_date", "last_order_date"), pair, **merges)
+    buyers = per_collector.withColumn("collectors", collector.isNotNull().cast("int"))
+    if not hot_cards:
+        return merge_groups(buyers, ["card_id"], tasks, **totals)
+
+    buyers = buyers.withColumn("hot_collector", F.when(hot_pair, collector))
+    subtotals = merge_groups(buyers, ["card_id", "hot_collector"], tasks, **totals)
+    return (
+        subtotals.withColumn("collectors", F.when(F.isnull("hot_collector"), F.col("collectors")).otherwise(1))
+        .repartition(tasks, "card_id")
+        .groupBy("card_id")
+        .agg(*[total(name).alias(name) for name, total in totals.items()])
+    )

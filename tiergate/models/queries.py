@@ -32,7 +32,7 @@ from tiergate.models.order_lines import wide_order_lines
 from tiergate.models.restatement import restate
 from tiergate.models.usd_revenue import convert_to_usd, daily_usd_revenue, update_from_raw
 from tiergate.operators.current import current_rows
-from tiergate.operators.skew import find_hot_foreign_keys, find_hot_keys
+from tiergate.operators.skew import find_hot_foreign_keys
 from tiergate.operators.slices import SLICE, task_count
 from tiergate.sources.dataset import Dataset
 from tiergate.sources.scratch import materialize
@@ -248,6 +248,6 @@ def _card_features(data: Dataset) -> DataFrame:
         cards.with_peer_price(silver[CARDS].drop(SLICE), tasks),
         silver[ORDER_ITEMS],
         silver[ORDERS],
-        find_hot_keys(data.raw(ORDER_ITEMS), "order_id")["order_id"],
+        cards.find_hot_sales(data.raw(ORDER_ITEMS), data.raw(ORDERS), tasks),
         tasks,
     )

@@ -30,13 +30,13 @@ MIN_SKETCHED_SHARE = 0.001
 BUCKETS_PER_HOT_KEY = 16
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
+def find_hot_keys(rows: DataFrame, *columns: str, tasks: int | None = None) -> dict[str, list]:
     """Per column, the values that would overload a join task, null too.
 
     A hot value has at least a quarter of the rows that a task gets on average, so there are at most
-    four per shuffle partition.
+    four per shuffle partition, or per one of the `tasks` if those are more.
     """
-    share = _hot_share(rows)
+    share = _hot_share(rows, tasks)
     if share < MIN_SKETCHED_SHARE:
         least = max(MIN_HOT_ROWS, share * rows.count())
         return {name: _count_hot_keys(rows, name, least, math.ceil(BUCKETS_PER_HOT_KEY / share)) for name in columns}
@@ -127,8 +127,8 @@ def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
-def _hot_share(rows: DataFrame) -> float:
-    return 1 / (4 * _shuffle_partitions(rows))
+def _hot_share(rows: DataFrame, tasks: int | None = None) -> float:
+    return 1 / (4 * max(_shuffle_partitions(rows), tasks or 0))
 
 
 def _keys_with(counted: DataFrame, key: str, condition: Column) -> list:

@@ -25,7 +25,7 @@ def task_count(tables: Iterable[DataFrame]) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
-def in_slices(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+def in_slices(rows: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
     """Deal the rows out by `keys`, adding the number of their task as `SLICE`, unless they have it already.
 
     Grouping by `SLICE` and any other columns then needs no shuffle.
