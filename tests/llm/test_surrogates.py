@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hmac
 import ipaddress
+import random
 import re
 
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, stored_documents
 from tests.support import assert_same_rows, rows_of
-from tiergate.llm.personal_data import GIVEN_NAMES
+from tiergate.llm.personal_data import GIVEN_NAMES, SHORT_TITLES, TITLES, may_have_mentions, mention_pattern
 from tiergate.llm.queries import with_surrogates
+from tiergate.llm.rows import attach_by_row
 from tiergate.llm.surrogate_values import keyed_digest
 from tiergate.llm.surrogates import replace_personal_data
 
@@ -111,6 +113,39 @@ def test_odd_rows_are_kept_and_long_texts_are_searched_to_their_end(spark):
     assert_same_rows(result, [(doc_id, text and f"{text} {card}", source) for doc_id, text, source in odd_rows()])
 
 
+def test_only_documents_with_personal_data_are_joined_and_odd_ones_pass_by(spark, monkeypatch, replaced):
+    joined = []
+
+    def recorded(docs, facts):
+        joined.extend(rows_of(docs))
+        return attach_by_row(docs, facts)
+
+    monkeypatch.setattr("tiergate.llm.surrogates.attach_by_row", recorded)
+    clean = [*odd_rows(), (5, TEXTS["harmless"], "a"), (6, "X" * 100_000, "a")]
+    private = [(doc_id, TEXTS["email"], "b") for doc_id in (4, 4, None)]
+    result = replace_personal_data(documents(spark, clean + private), key="one")
+    edited = [(doc_id, replaced["email"], source, ["email"]) for doc_id, _, source in private]
+    assert result.dtypes[-1] == ("replaced", "array<string>")
+    assert_same_rows(rows_of(result), [(*row, []) for row in clean] + edited)
+    assert_same_rows(joined, private)
+
+
+def test_the_screen_misses_no_text_that_has_a_mention(spark):
+    given = [name for names in GIVEN_NAMES.values() for name in names]
+    people = [f"{word} Quux" for word in (*given, *SHORT_TITLES, *TITLES, *(f"{title}." for title in SHORT_TITLES))]
+    unusual = ["Dr. господин Ёж", "Anna-Lena Ü", "Anna-Lena", "John Q. Quux", "Ms O'Quux", "Dr 𐐀𐐨", "𐐨_@é-1.рф"]
+    numbers = ["(202)555-0143", "+12025550143", "3714 496353 98431", "4111 1111 1111 1111"]
+    samples = [*TEXTS.values(), *unusual, *numbers]
+    chance, glue = random.Random(1), ["", " ", "\n", ".", "-", "(", "+", "@", "x", "7", "🙂", "𐐨"]
+    pieces = [text[chance.randrange(3) : chance.choice([None, -1, 9])] for text in samples * 20 + people]
+    mixed = ["".join(chance.choice(part) for part in (glue, pieces, glue, pieces, glue)) for _ in range(2000)]
+    text = F.col("text")
+    docs = documents(spark, enumerate(samples + people + mixed))
+    with_mentions = docs.where(F.regexp_like(text, mention_pattern(text)))
+    assert with_mentions.count() > 1000
+    assert rows_of(with_mentions.where(~may_have_mentions(text))) == []
+
+
 def test_the_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir):
     private = re.compile(r"[\w.]+@[\w.]+\w|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b|\(\d{3}\) \d{3}-\d{4}")
     result = {row.doc_id: row.text for row in with_surrogates(spark, sample_dir).collect()}

op2_pii_surrogates: keep clean documents out of the shuffle

Symptom: Replacing personal data in 0.51 GB of documents shuffled 573 MB.
Evidence: 563 MB of that carried all 256,410 texts to the join with the edits, though only 13,102 documents had any.
Fix: A cheap screen built from the same patterns picks the documents that may have a mention. Only those are searched and joined; the others go from the scan straight to the result. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 420 -> 433 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2612 -> 2319 s, shuffle 6.89 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 18.20 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 253 -> 218 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -30,11 +30,12 @@ COUNTRY_CODE = r"\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+_AT_DOMAIN = r"@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}"
 
 # Where several kinds fit one string, the first counts. A mistyped card number is still private, so
 # check digits are not tested.
 PATTERNS = {
-    "email": rf"{_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}",
+    "email": f"{_MAILBOX}++{_AT_DOMAIN}",
     "card": r"\d{16}|[2-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -50,6 +51,21 @@ _FULL_NAME = rf"(?:{_GIVEN}){{1,3}}(?:\p{{Lu}}\. )?{_NAME_WORD}|{_NAME_WORD}(?:
 _PERSON = rf"{_START}(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN}\p{{Lu}}))({_FULL_NAME})"
 
 
+def may_have_mentions(text: Column) -> Column:
+    """True for every text in which `mention_pattern` finds something, and for few others, at a fraction of its cost.
+
+    It tries the same patterns, but only at an `@` and at characters with which a number or a person can begin.
+    """
+    openers = [*SHORT_TITLES, *TITLES, *_ALL_GIVEN_NAMES]
+    small_initials = "".join(sorted({word[0] for word in openers if not word[0].isupper()}))
+    numbers = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
+    # The long lists of titles and names are tried only on a word that a capital follows.
+    person = rf"(?=\p{{L}}{{1,{max(map(len, openers))}}}+\.?[ -]\p{{Lu}}){_PERSON}"
+    trace = f"{_AT_DOMAIN}|{_START}(?:(?:{numbers}){_END}|{person})"
+    # Matching the first character and stepping back over it is faster than looking ahead from every position.
+    return text.rlike(rf"[@+(\d\p{{Lu}}{small_initials}](?<=(?={trace}).)")
+
+
 def mention_pattern(text: Column) -> Column:
     """A regular expression for all mentions in this text.
 

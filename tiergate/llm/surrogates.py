@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiergate.llm.personal_data import entity_of, mention_pattern
+from tiergate.llm.personal_data import entity_of, may_have_mentions, mention_pattern
 from tiergate.llm.rows import attach_by_row, checkpoint, row_key
 from tiergate.llm.surrogate_values import draw_surrogate, interleave, written_like
 from tiergate.llm.text import let, or_empty
@@ -27,14 +27,16 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     plans, and the original values from the checkpoint folder, so guard both like the input.
 
     Texts without personal data, null included, stay as they are. Repeated rows get the same result,
-    and all other columns pass through.
+    and all other columns pass through. Only the documents that may have mentions are shuffled.
     """
     text = or_empty("text")
+    is_suspect = may_have_mentions(text)
+    suspects, clean = docs.where(is_suspect), docs.where(~is_suspect)
     search = let(
         mention_pattern(text),
         lambda pattern: F.struct(pattern.alias("pattern"), F.regexp_extract_all(text, pattern, 0).alias("mentions")),
     )
-    searched = docs.select(row_key().alias("key"), F.inline(F.array(search)))
+    searched = suspects.select(row_key().alias("key"), F.inline(F.array(search)))
     found = checkpoint(searched.where(F.size("mentions") > 0).distinct(), "mentions")
     mentions = found.select("key", F.posexplode("mentions").alias("at", "mention"))
     mentions = mentions.withColumn("entity", entity_of(F.col("mention")))
@@ -44,15 +46,16 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     change = F.struct("at", kind, written_like(F.col("mention"), kind, F.col("surrogate")).alias("text"))
     matched = mentions.join(surrogates, "entity")
     changes = matched.groupBy("key").agg(F.sort_array(F.collect_list(change)).alias("changes"))
-    joined, name = attach_by_row(docs, checkpoint(changes.join(found.drop("mentions"), "key"), "changes"))
+    joined, name = attach_by_row(suspects, checkpoint(changes.join(found.drop("mentions"), "key"), "changes"))
     edit = F.col(name)
     rewritten = interleave(F.split(text, edit["pattern"]), edit["changes"]["text"])
-    return joined.withColumns(
+    edited = joined.withColumns(
         {
             "text": F.when(edit.isNull(), F.col("text")).otherwise(rewritten),
             "replaced": F.coalesce(edit["changes"]["kind"], F.array()),
         }
     ).drop(name)
+    return edited.union(clean.withColumn("replaced", F.array()))
 
 
 def assign_surrogates(mentions: DataFrame, key: str | None) -> DataFrame:
